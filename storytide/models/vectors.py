@@ -1,0 +1,91 @@
+"""Term counts as MLlib vectors of a bounded width.
+
+MLlib sends a model to every task, so its width must not grow with the corpus. The vocabulary
+therefore stays a table. If it has more terms than a model may have columns, the most widespread
+terms keep a column each and all others share the remaining ones: no term is ever left out.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from storytide.operators.corpus import numbered_terms
+from storytide.operators.joins import lookup
+from storytide.sources.schemas import INT, LONG, TEXT, record
+from storytide.sources.scratch import materialize
+
+# At this width a topic or a cluster centre takes 2 MB.
+MAX_WIDTH = 2**18
+SHARED_COLUMN_SHARE = 1 / 16
+MIN_STORIES_PER_TASK = 250
+MAX_STORIES_PER_TASK = 100_000
+
+VOCABULARY = record(term=TEXT, column=INT, occurrences=LONG)
+STORY_VECTORS = record(story_id=TEXT, features=VectorUDT())
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """``terms`` gives each of ``size`` terms one of ``width`` columns, and its corpus count."""
+
+    terms: DataFrame
+    size: int
+    width: int
+
+    @classmethod
+    def of(cls, counts: DataFrame, max_width: int = MAX_WIDTH) -> Vocabulary:
+        """The vocabulary of all terms in ``terms.term_counts`` rows."""
+        shared = math.ceil(max_width * SHARED_COLUMN_SHARE)
+        place = F.col("term_id") - 1
+        column = F.when(place < max_width, place).otherwise(max_width - 1 - place % shared)
+        terms = numbered_terms(counts).withColumn("column", column.cast("int"))
+        return cls._measured(materialize(terms.select(*VOCABULARY.names)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
+        return cls._measured(spark.read.schema(VOCABULARY).parquet(path))
+
+    @classmethod
+    def _measured(cls, terms: DataFrame) -> Vocabulary:
+        size, width = terms.agg(F.count("*"), F.zeroifnull(F.max("column") + 1)).first()
+        return cls(terms, size, width)
+
+    def save(self, path: str) -> None:
+        self.terms.write.parquet(path)
+
+    def portions(self) -> DataFrame:
+        """Each ``term`` with its ``column`` and its ``portion`` of that column's occurrences."""
+        # Terms take turns over the shared columns, so none of them is fuller than the others.
+        portion = F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy("column"))
+        return self.terms.select("term", "column", portion.alias("portion"))
+
+    def vectors(self, terms: DataFrame, weight: Column | str = "occurrences") -> DataFrame:
+        """One sparse ``features`` vector per story in ``terms``; unknown terms add nothing."""
+        cell = F.when(F.col("column").isNotNull(), F.struct("column", "weight"))
+        stories = (
+            lookup(terms, self.terms.select("term", "column"), ["term"], "left")
+            .groupBy("story_id", "column")
+            .agg(F.sum(weight).cast("double").alias("weight"))
+            .groupBy("story_id")
+            .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+        )
+        # This struct is how Parquet holds a sparse vector; reading it as one needs no Python.
+        stored_vector = (
+            f"named_struct('type', 0Y, 'size', {self.width}, "
+            "'indices', cells.column, 'values', cells.weight) AS features"
+        )
+        return materialize(stories.selectExpr("story_id", stored_vector), read_as=STORY_VECTORS)
+
+
+def in_stable_order(vectors: DataFrame) -> DataFrame:
+    """Vectors laid out by story id alone, so that a seeded fit repeats, after lost tasks too."""
+    stories = vectors.count()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(math.ceil(stories / MIN_STORIES_PER_TASK), cores)
+    tasks = max(worthwhile, math.ceil(stories / MAX_STORIES_PER_TASK), 1)
+    return vectors.repartition(tasks, "story_id").sortWithinPartitions("story_id")
