@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 # Comments, scripts and styles; an unclosed one runs to the end of the text.
 HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?![^\s/>]).*?(?:</\1\s*>|\z))"
-PARAGRAPH_START = r"(?i)<p(?:[\s/][^>]*)?>"
-PARAGRAPH_END_ONWARDS = r"(?is)</(?:p|div|article|section|body)\s*>.*"
+PARAGRAPH_START = r"<p(?:[\s/][^>]*+)?>"
+PARAGRAPH_END = r"</(?:p|div|article|section|body)\s*>"
+# Possessive repeats neither backtrack nor use the stack, however long a paragraph is.
+PARAGRAPH = f"(?i){PARAGRAPH_START}([^<]*+(?:(?!{PARAGRAPH_START}|{PARAGRAPH_END})<[^<]*+)*+)"
 # The second branch takes an unclosed "<" with all that follows, so it is scanned only once.
 TAG_OR_REST = r"<[^>]*+>|(<[^>]*+)"
 
@@ -30,12 +32,12 @@ def paragraphs(body: Column) -> Column:
     enclosing block, or to the end of the text.
     """
 
-    def content(piece: Column) -> Column:
-        paragraph = F.regexp_replace(piece, PARAGRAPH_END_ONWARDS, "")
-        return F.regexp_replace(paragraph, TAG_OR_REST, "$1")
+    def without_tags(content: Column) -> Column:
+        untagged = F.regexp_replace(content, TAG_OR_REST, "$1")
+        return F.when(content.contains("<"), untagged).otherwise(content)
 
-    pieces = F.split(F.regexp_replace(body, HIDDEN, ""), PARAGRAPH_START)
-    return F.transform(F.filter(pieces, lambda _, place: place > 0), content)
+    visible = F.regexp_replace(body, HIDDEN, "")
+    return F.transform(F.regexp_extract_all(visible, F.lit(PARAGRAPH), 1), without_tags)
 
 
 def joined_text(contents: Column) -> Column:

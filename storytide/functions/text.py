@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 # What cleaning deletes, in this order. Links go after punctuation, as one long word.
 LINE_FEED = "\n"
-HANDLE = r"@[\p{L}\p{N}_]+"
-PUNCTUATION_OR_DIGIT = r"[\p{P}\p{S}0-9]"
+# Ruling out the commonest characters first spares most of the Unicode lookups.
+PUNCTUATION_OR_DIGIT = r"[[^a-z ]&&[\p{P}\p{S}0-9]]"
+REST_OF_HANDLE = r"(?<=@)[\p{L}\p{N}_]+"
 LINK = r"http[\p{L}\p{N}_]+"
 BLANK_RUN = r"[ \t]{2,}"
-OUTER_SPACE = r"\A | \z"
+# Captures all but one leading and one trailing space, without testing every position.
+WITHIN_OUTER_SPACES = r"(?s)\A ?+(.*)(?:(?<! )| )\z"
 
-WORD = r"\P{IsWhite_Space}+"
+WHITE_SPACE = r"[[^!-~]&&\p{IsWhite_Space}]"
 
 LETTERS = "a-z"
 LETTERS_AND_DIGITS = "a-z0-9"
@@ -27,15 +29,15 @@ def clean_text(text: Column, join_words: bool = True) -> Column:
     """
     gap = "" if join_words else " "
     text = F.replace(F.lower(text), F.lit(LINE_FEED), F.lit(gap))
-    text = F.regexp_replace(text, f"{HANDLE}|{PUNCTUATION_OR_DIGIT}", "")
+    text = F.regexp_replace(text, f"{PUNCTUATION_OR_DIGIT}(?:{REST_OF_HANDLE})?", "")
     text = F.regexp_replace(text, LINK, "")
     text = F.regexp_replace(text, BLANK_RUN, gap)
-    return F.regexp_replace(text, OUTER_SPACE, "")
+    return F.regexp_extract(text, WITHIN_OUTER_SPACES, 1)
 
 
 def words(text: Column) -> Column:
     """The pieces of a text between Unicode white space, none of them empty."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
 def keep_characters(text: Column, character_class: str) -> Column:

@@ -17,7 +17,7 @@ from storytide.jobs.fact_load import (
 from storytide.jobs.gates import all_passed
 from storytide.jobs.story_load import facts_awaiting_stories, run_story_load
 from storytide.jobs.timing import StepTimer
-from storytide.jobs.topic_load import Extractor, run_topic_load
+from storytide.jobs.topic_load import Extractor, run_topic_load, was_promoted
 from storytide.models.topics import likely_words
 from storytide.operators.audit import VolumeBand
 from storytide.sources import tables
@@ -81,7 +81,7 @@ def _follow_up(
         outcomes += run_story_load(
             store, reads, inputs.metadata, job.job_number, job.sys_run_time, timer
         )
-    if loaded and all_passed(outcomes) and extractor is not None:
+    if loaded and all_passed(outcomes) and extractor and not was_promoted(store, job.sys_run_time):
         outcomes += run_topic_load(store, inputs.stop_list, extractor, job.sys_run_time).gates
 
     failures = [f"gate {gate.code} failed: {gate.message}" for gate in outcomes if not gate.passed]
@@ -95,5 +95,6 @@ def _log(store: Store, run_time: datetime, run: DailyRun) -> DailyRun:
     run_no = len(store.loads(tables.RUN_LOG)) + 1
     name = f"run-{run_no}" if run.job_number is None else load_name(run.job_number)
     store.log(tables.RUN_LOG, [dict(asdict(run), run_no=run_no, run_time=run_time)], name)
-    logger.log(logging.INFO if run.succeeded else logging.WARNING, "run %d: %s", run_no, run.message)
+    level = logging.INFO if run.succeeded else logging.WARNING
+    logger.log(level, "run %d: %s", run_no, run.message)
     return run

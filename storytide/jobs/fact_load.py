@@ -18,6 +18,7 @@ from storytide.operators.sessions import between_days, page_dimensions
 from storytide.operators.stories import current_labels
 from storytide.sources import tables
 from storytide.sources.inputs import Inputs
+from storytide.sources.scratch import temporary_tables
 from storytide.sources.store import Store
 
 
@@ -72,6 +73,13 @@ class AuditState:
     def next_job_number(self) -> int:
         return self.last.job_number + 1 if self.last else 1
 
+    def unused_run_time(self, wanted: datetime) -> datetime:
+        """Run times tie production rows to jobs, so a same-day retry must come after the last."""
+        taken = self.last and self.last.sys_run_time
+        if taken and taken.date() == wanted.date() and taken >= wanted:
+            return taken + timedelta(microseconds=1)
+        return wanted
+
 
 @dataclass(frozen=True)
 class FactLoad:
@@ -123,7 +131,8 @@ def start_fact_load(
         gates.record_gates(store, [guard], run_time=run_time)
         return FactLoad(None, [guard])
 
-    with timer.step("stage_facts"):
+    run_time = state.unused_run_time(run_time)
+    with timer.step("stage_facts"), temporary_tables():
         store.overwrite(tables.FACT_STAGING, _facts(inputs, state.first_unloaded_day, run_time))
     with timer.step("audit_facts"):
         days = [F.min("date_key").cast("string"), F.max("date_key").cast("string")]
@@ -166,5 +175,5 @@ def _facts(inputs: Inputs, first_day: date | None, run_time: datetime) -> DataFr
     sessions = between_days(inputs.sessions, first_day, run_time.date())
     labels = current_labels(inputs.metadata, *FACT_LABELS)
     facts = story_facts(page_dimensions(sessions), inputs.reader_areas, labels)
-    stamps = {"date_key": F.col("visit_date").cast("int"), "sys_run_time": timestamp_literal(run_time)}
-    return facts.withColumns(stamps).drop("visit_date")
+    keyed = facts.withColumn("date_key", F.col("visit_date").cast("int")).drop("visit_date")
+    return keyed.withColumn("sys_run_time", timestamp_literal(run_time))

@@ -7,15 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storytide.functions.dates import timestamp_literal
 from storytide.jobs import gates
 from storytide.jobs.fact_load import load_name
 from storytide.jobs.gates import Gate
 from storytide.jobs.timing import StepTimer
 from storytide.operators.audit import check_ledger, extend_ledger, ledger_by_job
-from storytide.operators.joins import among
 from storytide.operators.stories import new_stories
 from storytide.sources import tables
-from storytide.sources.store import ADOPTED, Store
+from storytide.sources.scratch import temporary_tables
+from storytide.sources.store import Store
 
 
 def run_story_load(
@@ -35,7 +36,7 @@ def run_story_load(
     name = load_name(job_number)
     published = name in store.loads(tables.STORIES)
 
-    with timer.step("stage_stories"):
+    with timer.step("stage_stories"), temporary_tables():
         if not published:
             stories = new_stories(reads, metadata, store.read(tables.STORIES))
             numbered = stories.withColumn("job_number", F.lit(job_number).cast("long"))
@@ -69,15 +70,14 @@ def facts_awaiting_stories(store: Store) -> DataFrame:
     """
     last_counted = store.read(tables.LEDGER).agg(F.zeroifnull(F.max("job_number"))).scalar()
     waiting = store.read(tables.LOAD_AUDIT).where(F.col("job_number") > last_counted)
-    return among(store.read(tables.FACTS), waiting, "sys_run_time")
+    # As a plain value, the run time lets the scan skip the files of all older loads.
+    since = waiting.agg(F.min("sys_run_time")).first()[0]
+    return store.read(tables.FACTS).where(F.col("sys_run_time") >= timestamp_literal(since))
 
 
 def rebuild_ledger(store: Store) -> Gate:
     """Replace the ledger with its checked self, one row per job, and record the outcome."""
-    jobs = check_ledger(ledger_by_job(store.read(tables.LEDGER)))
-    # The load keeps its name, which tells a stopped job that it is already counted.
-    names = [name for name in store.loads(tables.LEDGER) if name != ADOPTED]
-    store.overwrite(tables.LEDGER, jobs, *names[-1:])
+    store.overwrite(tables.LEDGER, check_ledger(ledger_by_job(store.read(tables.LEDGER))))
     outcome = gates.ledger(store.read(tables.LEDGER))
     gates.record_gates(store, [outcome])
     return outcome

@@ -13,11 +13,12 @@ from storytide.functions.dates import utc_now
 from storytide.jobs import gates
 from storytide.jobs.gates import Gate
 from storytide.jobs.timing import StepTimer
+from storytide.models.single_story import own_model_words
 from storytide.models.topics import likely_words
 from storytide.operators.corpus import distinctive_words
 from storytide.operators.terms import frequent_words, term_counts
 from storytide.sources import tables
-from storytide.sources.scratch import materialize
+from storytide.sources.scratch import materialize, temporary_tables
 from storytide.sources.store import Store
 
 # Takes story_id, term and occurrences; returns story_id, token, occurrences and word_rank.
@@ -25,6 +26,7 @@ Extractor = Callable[[DataFrame], DataFrame]
 
 EXTRACTORS: dict[str, Extractor] = {
     "model": likely_words,
+    "story-model": own_model_words,
     "counts": frequent_words,
     "tfidf": distinctive_words,
 }
@@ -42,6 +44,7 @@ class TopicLoad:
         return gates.all_passed(self.gates)
 
 
+@temporary_tables()
 def run_topic_load(
     store: Store,
     stop_list: DataFrame,
@@ -59,7 +62,7 @@ def run_topic_load(
     done = store.read(tables.TOPIC_LOG).where("flag = 1").agg(F.max("job_number")).first()[0]
     first_job = (done or 0) + 1
     is_pending = F.lit(True) if done is None else F.col("job_number") > done
-    attempt = f"topics-from-{first_job}-at-{run_time.isoformat()}"
+    attempt = f"topics-at-{run_time.isoformat()}"
 
     stories = store.read(tables.STORIES).where(is_pending)
     rows = stories.count()
@@ -87,5 +90,15 @@ def run_topic_load(
     job_number = last_job if promoted else first_job
     gates.record_gates(store, outcomes, attempt, job_number, run_time)
     entry = dict(job_number=job_number, input_count=rows, output_count=loaded, flag=int(promoted))
-    store.log(tables.TOPIC_LOG, [dict(timer.log_fields(), sys_run_time=run_time, **entry)], attempt)
+    entry.update(timer.log_fields(), sys_run_time=run_time)
+    store.log(tables.TOPIC_LOG, [entry], _promotion(run_time) if promoted else attempt)
     return TopicLoad(job_number, outcomes)
+
+
+def was_promoted(store: Store, run_time: datetime) -> bool:
+    """Whether a topic load with this run time has already succeeded."""
+    return _promotion(run_time) in store.loads(tables.TOPIC_LOG)
+
+
+def _promotion(run_time: datetime) -> str:
+    return f"promoted-at-{run_time.isoformat()}"

@@ -47,10 +47,28 @@ def central_words(terms: DataFrame) -> DataFrame:
 
 
 def own_model_words(counts: DataFrame) -> DataFrame:
-    """Per story, the ``topics`` of a model fitted on its own ``terms.term_counts`` alone.
+    """Topic words by a model fitted on each story's own ``terms.term_counts`` alone."""
+    words = _own_model_choices(counts).selectExpr("story_id", "posexplode_outer(chosen)")
+    return words.selectExpr(
+        "story_id", "col.term AS token", "col.occurrences", "pos + 1 AS word_rank"
+    )
+
+
+def own_model_summaries(counts: DataFrame) -> DataFrame:
+    """``own_model_words`` as one row per story, with the words joined into ``topics``."""
+    return _own_model_choices(counts).select(
+        "story_id",
+        F.array_join("chosen.term", TOPIC_SEPARATOR).alias("topics"),
+        F.size("chosen").alias("word_count"),
+        F.size("cells").cast("long").alias("distinct_terms"),
+    )
 
-    The heaviest cells of the topic-by-term matrix are taken first and made distinct afterwards,
-    so a term that leads several topics leaves the story fewer words.
+
+def _own_model_choices(counts: DataFrame) -> DataFrame:
+    """Per story: all its terms with their counts, ``cells``, and the ``chosen`` ones.
+
+    The heaviest entries of the topic-by-term matrix are taken first and made distinct
+    afterwards, so a term that leads several topics leaves the story fewer words.
     """
 
     @F.pandas_udf("array<int>")
@@ -59,14 +77,8 @@ def own_model_words(counts: DataFrame) -> DataFrame:
 
     cells = F.sort_array(F.collect_list(F.struct("term", "occurrences")))
     stories = counts.groupBy("story_id").agg(cells.alias("cells"))
-    chosen = stories.withColumn("places", F.array_distinct(heaviest("cells.occurrences")))
-    words = F.transform("places", lambda place: F.col("cells")[place]["term"])
-    return chosen.select(
-        "story_id",
-        F.array_join(words, TOPIC_SEPARATOR).alias("topics"),
-        F.size("places").alias("word_count"),
-        F.size("cells").cast("long").alias("distinct_terms"),
-    )
+    placed = stories.withColumn("places", F.array_distinct(heaviest("cells.occurrences")))
+    return placed.withColumn("chosen", F.transform("places", lambda place: F.col("cells")[place]))
 
 
 def textrank_scores(text: np.ndarray) -> np.ndarray:

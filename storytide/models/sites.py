@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storytide.models.vectors import MAX_WIDTH, Vocabulary
 from storytide.operators.joins import among, lookup
-from storytide.operators.ranking import number_rows
 from storytide.sources.scratch import materialize
 
 # The model has one number per site and column, and gets fewer columns if sites are many.
 MAX_MODEL_CELLS = 2**23
+MAX_SITES = 4096
 SMOOTHING = 0.3
 
 
@@ -24,15 +24,18 @@ def predict_sites(training: DataFrame, labels: DataFrame, others: DataFrame) ->
     non-null ``primary_site`` of training stories is used; without any, predictions are null.
     """
     labelled = materialize(among(labels.dropna(subset="primary_site"), training, "story_id"))
-    sites = number_rows(labelled.select("primary_site").distinct(), [], ["primary_site"], "number")
-    sites = sites.selectExpr("primary_site", "double(number - 1) AS label")
-    site_count = labelled.select("primary_site").distinct().count()
+    sites = labelled.select("primary_site").distinct()
+    site_count = sites.count()
     if site_count == 0:
         unknown = ["string(null) AS predicted_site", "double(null) AS confidence"]
         return others.selectExpr("story_id", *unknown).distinct()
+    if site_count > MAX_SITES:
+        raise ValueError(f"{site_count} different sites are too many to be editors' sections")
 
+    label = F.row_number().over(Window.orderBy("primary_site")) - 1
+    sites = materialize(sites.withColumn("label", label.cast("double")))
     training = among(training, labelled, "story_id")
-    vocabulary = Vocabulary.of(training, max(1, min(MAX_WIDTH, MAX_MODEL_CELLS // site_count)))
+    vocabulary = Vocabulary.of(training, min(MAX_WIDTH, MAX_MODEL_CELLS // site_count))
     # Damped counts keep one long story from speaking for its whole section.
     weight = F.log1p("occurrences")
     classes = lookup(labelled, sites, ["primary_site"])

@@ -30,15 +30,15 @@ SEED = 1234
 TERMS_PER_TOPIC = 10
 CANDIDATE_TOPIC_COUNTS = (2, 4, 8)
 
-# Batch variational EM: each pass reads every story and replaces the topics outright. Flat
+# Batch variational EM: each pass reads every story and replaces the topics outright. Broad
 # priors keep one very long story from claiming a topic, which sparse ones let it do.
 FIT_SETTINGS = dict(
     optimizer="online",
-    maxIter=15,
+    maxIter=10,
     subsamplingRate=1.0,
     learningOffset=1.0,
     learningDecay=1e-9,
-    docConcentration=[1.0],
+    docConcentration=[4.0],
     topicConcentration=1.0,
     optimizeDocConcentration=False,
 )
@@ -70,7 +70,8 @@ class TopicModel:
     ) -> TopicModel:
         if vocabulary.size == 0:
             return cls(vocabulary, None)
-        return cls(vocabulary, LDA(k=topics, seed=seed, **FIT_SETTINGS).fit(in_stable_order(vectors)))
+        lda = LDA(k=topics, seed=seed, **FIT_SETTINGS)
+        return cls(vocabulary, lda.fit(in_stable_order(vectors)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TopicModel:
@@ -196,8 +197,10 @@ def compare_topic_counts(
         surprise = -F.sum(F.col("occurrences") * F.ln("probability")) / occurrences
         return model.with_probability(held_out, held_out_vectors).agg(F.exp(surprise)).first()[0]
 
+    fits = {}
     with ThreadPoolExecutor(len(topic_counts)) as pool:
-        fits = {n: pool.submit(inheritable_thread_target(spark)(perplexity), n) for n in topic_counts}
+        for topics in topic_counts:
+            fits[topics] = pool.submit(inheritable_thread_target(spark)(perplexity), topics)
     perplexities = {topics: fit.result() for topics, fit in fits.items()}
     best = min(sorted(perplexities), key=perplexities.get)
     sizes = dict(

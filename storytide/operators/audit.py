@@ -183,6 +183,22 @@ def ledger_against_store(ledger: DataFrame, stories: DataFrame) -> DataFrame:
     )
 
 
+def topic_backlog_by_job(stories: DataFrame, ledger: DataFrame, log: DataFrame) -> DataFrame:
+    """The jobs that the next topic load must cover, and the runs that have failed on each."""
+    done = log.where("flag = 1").agg(F.max("job_number")).scalar()
+    entries = stack(
+        stories.select("job_number", "story_id"),
+        ledger.select("job_number", "distinct_story_load"),
+        log.where("flag != 1").select("job_number", "flag"),
+    )
+    jobs = entries.groupBy("job_number").agg(
+        F.count("story_id").alias("stored_rows"),
+        F.zeroifnull(F.sum("distinct_story_load")).alias("ledger_count"),
+        F.count("flag").alias("failed_runs"),
+    )
+    return jobs.where(F.coalesce(F.col("job_number") > done, F.lit(True)))
+
+
 def topic_gates_by_job(stories: DataFrame, ledger: DataFrame, stop_list: DataFrame) -> DataFrame:
     """The topic load's three checks for each job alone, with every body row staged separately."""
     row = ("job_number", "story_id", "digest", "copies")

@@ -17,6 +17,7 @@ from storytide.operators.terms import leading_terms
 # A term in more than this share of the stories says little about any of them.
 STOP_CANDIDATE_SHARE = 0.25
 
+COMPARED_DECIMALS = 9
 CLOUD_WORDS = 100
 FREQUENT_SHARE = 0.001
 SKETCH_MERGE_GROUPS = 256
@@ -58,7 +59,8 @@ def with_tfidf(counts: DataFrame) -> DataFrame:
 
 def distinctive_words(counts: DataFrame) -> DataFrame:
     """Topic words by TF-IDF: frequent in the story and rare in the others."""
-    return leading_terms(with_tfidf(counts), F.col("tfidf"))
+    # 2 ln(x) and ln(x * x) are a tie, although their last bits differ.
+    return leading_terms(with_tfidf(counts), F.round("tfidf", COMPARED_DECIMALS))
 
 
 def word_clouds(leading: DataFrame, counts: DataFrame, limit: int = CLOUD_WORDS) -> DataFrame:

@@ -43,7 +43,7 @@ def with_known_areas(reads: DataFrame, areas: DataFrame) -> DataFrame:
 
 def place_readers(reads: DataFrame) -> DataFrame:
     """Distinct visitors, ``uvs``, per day, place and story."""
-    return _distinct_reads(reads).groupBy(*RANKING_KEY).agg(F.count("*").alias("uvs"))
+    return reads.groupBy(*RANKING_KEY).agg(F.count_distinct(VISITOR).alias("uvs"))
 
 
 def estimated_place_readers(reads: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def place_rankings(reads: DataFrame) -> DataFrame:
 
 def area_readers(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
     """Distinct visitors, ``uvs_by_fa``, per day, city, story and known functional area."""
-    reads = _distinct_reads(named_stories(dimensions))
+    reads = named_stories(dimensions).select(*CITY_STORY_KEY, VISITOR).distinct()
     return (
         with_known_areas(reads, visitor_areas(dimensions, reader_areas))
         .groupBy(*CITY_STORY_KEY, "functional_area")
@@ -105,8 +105,3 @@ def latest_loads(facts: DataFrame) -> DataFrame:
 def repaired_facts(facts: DataFrame) -> DataFrame:
     """Production without superseded loads and without rows that were appended twice."""
     return latest_loads(facts).distinct()
-
-
-def _distinct_reads(reads: DataFrame) -> DataFrame:
-    """Both reader counts start here, so the fact scans and shuffles the reads only once."""
-    return reads.select(*RANKING_KEY, VISITOR).distinct()

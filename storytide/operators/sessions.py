@@ -61,20 +61,27 @@ def flatten_hits(sessions: DataFrame) -> DataFrame:
     """One row per custom dimension of each hit, with the session's columns and its place.
 
     Exploding twice stays in generated code, and is several times faster than filtering the
-    lists with lambda functions first. Catalyst moves filters on the hit between the two.
+    lists with lambda functions first. The hits are taken apart into one list per field
+    beforehand, so that the scan reads only the fields that a query goes on to use.
     """
     visit = ["session_id", VISITOR, "visit_date", "visit_start"]
-    hits = sessions.selectExpr(*visit, "geo_network.*", "posexplode(hits) AS (hit_place, hit)")
-    dimensions = hits.selectExpr(
+    lists = sessions.selectExpr(
+        *visit,
+        "geo_network.*",
+        "hits.hit_type AS types",
+        "hits.hit_ms AS offsets",
+        "hits.custom_dimensions AS dimensions",
+    )
+    hits = lists.selectExpr("*", "posexplode_outer(types) AS (hit, hit_type)")
+    return hits.selectExpr("*", "posexplode(dimensions[hit]) AS (place, dimension)").selectExpr(
         *visit,
         *PLACE,
-        "hit_place + 1 AS hit_position",
-        "hit.hit_type",
-        "hit.hit_ms",
-        "posexplode(hit.custom_dimensions) AS (dim_place, dimension)",
+        "hit + 1 AS hit_position",
+        "hit_type",
+        "offsets[hit] AS hit_ms",
+        "place + 1 AS dim_position",
+        "dimension.*",
     )
-    flat = dimensions.selectExpr("*", "dim_place + 1 AS dim_position", "dimension.*")
-    return flat.drop("dim_place", "dimension")
 
 
 def page_dimensions(sessions: DataFrame) -> DataFrame:
@@ -99,13 +106,12 @@ def story_shares(sessions: DataFrame) -> DataFrame:
     return named_stories(flatten_hits(sessions).where(F.col("hit_type") == SOCIAL_HIT))
 
 
-def session_story_views(sessions: DataFrame) -> DataFrame:
+def session_story_views(reads: DataFrame) -> DataFrame:
     """Per session and story read in it: how many hits read it, and when the first one did."""
     keys = ["session_id", "story_id", VISITOR, "visit_date", *CITY]
-    read_at = "visit_start + coalesce(hit_ms, 0) * INTERVAL 1 MILLISECOND AS read_at"
-    hits = story_reads(sessions).selectExpr(*keys, "hit_position", read_at).distinct()
-    return hits.groupBy(*keys).agg(
-        F.count("*").alias("page_views"), F.min("read_at").alias("first_read_at")
+    read_at = F.expr("visit_start + coalesce(hit_ms, 0) * INTERVAL 1 MILLISECOND")
+    return reads.groupBy(*keys).agg(
+        F.count_distinct("hit_position").alias("page_views"), F.min(read_at).alias("first_read_at")
     )
 
 
@@ -120,4 +126,5 @@ def delivery_summary(delivered: DataFrame, stored: DataFrame) -> DataFrame:
         F.max("visit_start").alias("last_start"),
     )
     days = lines.join(sessions, "visit_date", "left").join(reads, "visit_date", "left").fillna(0)
-    return days.select(*lines.columns, "sessions", "visitors", "hit_count", "story_reads", "last_start")
+    figures = ["delivered_rows", "sessions", "visitors", "hit_count", "story_reads", "last_start"]
+    return days.select("visit_date", *figures)

@@ -77,6 +77,12 @@ def story_ledger_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return audit.ledger_against_store(store.read(tables.LEDGER), inputs.body_history)
 
 
+def topic_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The jobs whose stories wait for topics, and how often a run starting there has failed."""
+    inputs = Inputs(spark, folder)
+    return audit.topic_backlog_by_job(inputs.body_history, inputs.body_ledger, inputs.topic_log)
+
+
 def topic_load_gates(spark: SparkSession, folder: str) -> DataFrame:
     """The topic load's input, missing-rate and duplicate checks, replayed for each stored job."""
     inputs = Inputs(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storytide.models import topics
 from storytide.models.clusters import cluster_stories
-from storytide.models.single_story import central_words, own_model_words
+from storytide.models.single_story import central_words, own_model_summaries
 from storytide.models.sites import predict_sites
 from storytide.operators.joins import among, not_among
 from storytide.operators.stories import current_labels, current_versions
@@ -60,7 +60,7 @@ def story_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def per_story_topic_words(spark: SparkSession, folder: str) -> DataFrame:
     """The leading words of a four-topic model fitted on each story alone."""
     inputs = Inputs(spark, folder)
-    return own_model_words(current_term_counts(inputs.metadata, inputs.stop_list))
+    return own_model_summaries(current_term_counts(inputs.metadata, inputs.stop_list))
 
 
 def textrank_keywords(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,60 +8,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storytide.operators.facts import FACT_LABELS
-from storytide.operators.joins import not_among
-from storytide.operators.stories import current_labels
-from storytide.operators.terms import current_keywords
 from storytide.sources import tables
 from storytide.sources.inputs import Inputs
-from storytide.sources.scratch import materialize
 from storytide.sources.store import Store
-from storytide.streaming import sessions, stories
+from storytide.streaming import catalogue as streams
 from storytide.streaming.feeds import replay
 
 
 def stream_story_reads(spark: SparkSession, folder: str) -> DataFrame:
     """The stories read in each session, exactly once despite repeated deliveries."""
-    store = Store.in_scratch(spark)
-    replay(Inputs(spark, folder).sessions, lambda feed: sessions.start_reads(store, feed))
+    inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
+    replay(inputs.sessions, streams.reads(store, inputs))
     return store.read(tables.LIVE_READS)
 
 
 def stream_story_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The story fact, kept current as sessions arrive."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
-    areas, labels = inputs.reader_areas, materialize(current_labels(inputs.metadata, *FACT_LABELS))
-    replay(inputs.sessions, lambda feed: sessions.start_facts(store, feed, areas, labels))
+    replay(inputs.sessions, streams.facts(store, inputs))
     return store.read(tables.LIVE_FACTS)
 
 
 def stream_city_readers_48h(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated readers by city and section, in 48-hour windows from every midnight UTC."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
-    sites = materialize(current_labels(inputs.metadata, "primary_site"))
-    replay(inputs.sessions, lambda feed: sessions.start_city_readers(store, feed, sites))
+    replay(inputs.sessions, streams.city_readers(store, inputs))
     return store.read(tables.LIVE_CITY_READERS).drop("start_day")
 
 
 def stream_new_stories(spark: SparkSession, folder: str) -> DataFrame:
     """The stories that are not stored yet, each with the first session that read it."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
-    labels = current_labels(inputs.metadata, "headline", "primary_site")
-    unstored = materialize(not_among(labels, inputs.body_history, "story_id"))
-    replay(inputs.sessions, lambda feed: sessions.start_new_stories(store, feed, unstored))
+    replay(inputs.sessions, streams.new_stories(store, inputs))
     return store.read(tables.LIVE_NEW_STORIES)
 
 
 def stream_topic_alert(spark: SparkSession, folder: str) -> DataFrame:
     """The topics that are trending in each city, kept current as sessions arrive."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
-    keywords = materialize(current_keywords(inputs.metadata, inputs.stop_list))
-    replay(inputs.sessions, lambda feed: sessions.start_topic_alerts(store, feed, keywords))
+    replay(inputs.sessions, streams.alerts(store, inputs))
     return store.read(tables.LIVE_ALERTS)
 
 
 def stream_story_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Each story's topic words, kept current as versions arrive in any order."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
-    replay(inputs.metadata, lambda feed: stories.start_keywords(store, feed, inputs.stop_list))
+    replay(inputs.metadata, streams.keywords(store, inputs))
     return store.read(tables.LIVE_KEYWORDS).drop("month")

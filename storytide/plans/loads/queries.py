@@ -18,12 +18,14 @@ from storytide.jobs.drills import run_until
 from storytide.jobs.fact_load import AuditState, load_name, run_fact_load
 from storytide.jobs.status import job_history, production_by_day, run_history
 from storytide.jobs.story_load import run_story_load
-from storytide.jobs.topic_load import run_topic_load
+from storytide.jobs.topic_load import Extractor, run_topic_load
+from storytide.models.single_story import own_model_words
+from storytide.models.topics import likely_words
 from storytide.operators.audit import VolumeBand
 from storytide.operators.sessions import between_days, day_range, story_reads
 from storytide.operators.terms import frequent_words
 from storytide.sources import tables
-from storytide.sources.inputs import Inputs
+from storytide.sources.inputs import HISTORY, Inputs
 from storytide.sources.store import Store
 
 ANY_ROWS = VolumeBand(1, sys.maxsize)
@@ -36,8 +38,7 @@ def story_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that the morning after the last session day adds to production."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
     inputs.hand_over(store, tables.FACTS, tables.LOAD_AUDIT)
-    run_time = datetime.combine(day_range(inputs.sessions).last + timedelta(days=1), MORNING)
-    job = run_fact_load(store, inputs, run_time, ANY_ROWS).job
+    job = run_fact_load(store, inputs, _next_morning(inputs), ANY_ROWS).job
     added = store.read(tables.FACTS, loads=[job.name] if job else [])
     return added.withColumn("job_number", F.lit(job and job.job_number).cast("long"))
 
@@ -51,21 +52,26 @@ def story_body_load(spark: SparkSession, folder: str) -> DataFrame:
     run_story_load(store, reads, inputs.metadata, state.next_job_number)
     added = store.read(tables.STORIES, loads=[load_name(state.next_job_number)])
     entry = store.read(tables.LEDGER).where(F.col("job_number") == state.next_job_number)
-    return added.withColumn("accumulated_story_load", entry.select("accumulated_story_load").scalar())
+    total = entry.select("accumulated_story_load").scalar()
+    return added.withColumn("accumulated_story_load", total)
 
 
 def story_topic_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The topic words that a model stages for the pending stories, and whether they pass."""
+    """The topic words that one model of all pending stories stages, and whether they pass."""
+    return _staged_topics(Inputs(spark, folder), likely_words)
+
+
+def per_story_topic_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic words that a separate model for each pending story stages, and if they pass."""
+    return _staged_topics(Inputs(spark, folder), own_model_words)
+
+
+def daily_run_gate_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of each gate that the next daily run would reach, starting from the history."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
-    inputs.hand_over(store, tables.STORIES, tables.LEDGER, tables.TOPIC_LOG)
-    load = run_topic_load(store, inputs.stop_list)
-    return store.read(tables.TOPIC_STAGING).select(
-        "story_id",
-        "word_rank",
-        "token",
-        F.lit(load.promoted).alias("promoted"),
-        F.lit(load.job_number).cast("long").alias("job_number"),
-    )
+    inputs.hand_over(store, *HISTORY)
+    run_daily(store, inputs, _next_morning(inputs), ANY_ROWS)
+    return store.read(tables.GATE_LOG)
 
 
 def daily_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +114,23 @@ def topic_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(tables.TOPICS).drop("word_rank")
 
 
+def _staged_topics(inputs: Inputs, extractor: Extractor) -> DataFrame:
+    store = Store.in_scratch(inputs.spark)
+    inputs.hand_over(store, tables.STORIES, tables.LEDGER, tables.TOPIC_LOG)
+    load = run_topic_load(store, inputs.stop_list, extractor)
+    return store.read(tables.TOPIC_STAGING).select(
+        "story_id",
+        "word_rank",
+        "token",
+        F.lit(load.promoted).alias("promoted"),
+        F.lit(load.job_number).cast("long").alias("job_number"),
+    )
+
+
+def _next_morning(inputs: Inputs) -> datetime:
+    return datetime.combine(day_range(inputs.sessions).last + timedelta(days=1), MORNING)
+
+
 def _noons(inputs: Inputs, *days_before_last: int) -> list[datetime]:
     last = datetime.combine(day_range(inputs.sessions).last, NOON)
     return [last - timedelta(days) for days in days_before_last]

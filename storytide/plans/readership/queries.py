@@ -34,7 +34,8 @@ def advisor_reading_48h(spark: SparkSession, folder: str) -> DataFrame:
 def top_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's ten most read articles worldwide."""
     inputs = Inputs(spark, folder)
-    labels = current_labels(inputs.metadata, "headline", "primary_site", "published_at", "story_type")
+    shown = ["headline", "primary_site", "published_at"]
+    labels = current_labels(inputs.metadata, *shown, "story_type")
     articles = labels.where(F.col("story_type") == "article").drop("story_type")
     leading = readership.most_read_by_day(story_reads(inputs.sessions), articles)
     return leading.select("visit_date", "day_rank", *articles.columns, "readers", "countries")

@@ -61,6 +61,12 @@ def story_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.with_tfidf(materialize(_term_counts(spark, folder)))
 
 
+def story_tfidf_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Each story's six terms of highest TF-IDF: topic words that set it apart from the others."""
+    words = corpus.distinctive_words(materialize(_term_counts(spark, folder)))
+    return words.select("story_id", "token", "occurrences", "tfidf", "word_rank")
+
+
 def story_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Each story's sentiment and tone, by the scores of its words in a lexicon."""
     inputs = Inputs(spark, folder)

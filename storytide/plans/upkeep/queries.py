@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from storytide.functions.dates import format_day
 from storytide.jobs import publish, upkeep
 from storytide.operators.facts import place_rankings
-from storytide.operators.sessions import day_range, delivery_summary, split_by_punctuality, story_reads
+from storytide.operators.sessions import (
+    day_range,
+    delivery_summary,
+    split_by_punctuality,
+    story_reads,
+)
 from storytide.operators.stories import PRECEDENCE, best_rows
 from storytide.operators.terms import current_keywords
 from storytide.sources import tables

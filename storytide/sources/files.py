@@ -50,3 +50,7 @@ class Folder:
             self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(self._path(name), target):
             raise FileExistsError(f"cannot rename {self.location(name)} to {new_name}")
+
+    def remove(self) -> None:
+        """Remove the folder itself. Only for a folder that this run has made."""
+        self._system.delete(self._path(""), True)

@@ -77,6 +77,11 @@ class Inputs:
         """The running count of loaded stories, by job and shard."""
         return self._read("body_ledger", schemas.BODY_LEDGER)
 
+    @cached_property
+    def topic_log(self) -> DataFrame:
+        """The log of earlier topic loads; older logs lack ``sys_run_time``."""
+        return self._read("topic_log", tables.TOPIC_LOG.schema)
+
     @cached_property
     def standard_stop_words(self) -> DataFrame:
         """English function words."""

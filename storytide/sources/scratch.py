@@ -5,15 +5,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storytide.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list[Folder] | None] = ContextVar("temporary_tables", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the folder that the session names in ``spark.checkpoint.dir``."""
@@ -30,9 +36,27 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
+    if (made := _temporary.get()) is not None:
+        made.append(Folder(spark, path))
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """At the end of a block or decorated function, remove the tables it has materialized.
+
+    For work whose results all go to a store, so that daily runs and streams leave no scratch.
+    """
+    made: list[Folder] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for table in made:
+            table.remove()
+
+
 def small_table(spark: SparkSession, schema: StructType, records: Sequence[Mapping]) -> DataFrame:
     """A few records, such as log entries, as a table; columns left out are null."""
     values = pa.Table.from_pylist(list(records), to_arrow_schema(schema))

@@ -16,13 +16,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
 def write_session_export(sessions: DataFrame, folder: str) -> None:
-    """Write sessions as the export delivers them, replacing the days they cover."""
-    (
-        sessions.hint("rebalance", "visit_date")
-        .write.partitionBy("visit_date")
-        .options(partitionOverwriteMode="dynamic", timestampNTZFormat=TIMESTAMP_FORMAT)
-        .json(folder, mode="overwrite", compression="snappy")
-    )
+    """Write sessions into a new folder, the way the export delivers them."""
+    writer = sessions.hint("rebalance", "visit_date").write.partitionBy("visit_date")
+    writer.option("timestampNTZFormat", TIMESTAMP_FORMAT).json(folder, compression="snappy")
 
 
 def exported_days(spark: SparkSession, folder: str, first_day: str, last_day: str) -> list[str]:

@@ -96,14 +96,14 @@ class Store:
         return rows if splits is None else rows.where(rows[table.split_by].isin(*splits))
 
     def loads(self, table: Table) -> list[str]:
-        """The names of the loads that make up the table."""
+        """The names of all loads that the table has taken in."""
         return list(self._loads(table))
 
-    def splits(self, table: Table) -> list[str]:
-        """The values of the split column that the store has written, as text, ascending."""
+    def splits(self, table: Table, load: str | None = None) -> list[str]:
+        """The values of the split column that all loads or one have written, as sorted text."""
         loads = self._loads(table)
-        loads.pop(ADOPTED, None)
-        return sorted({_split_value(folder) for load in loads.values() for folder in load})
+        names = loads.keys() - {ADOPTED} if load is None else [load]
+        return sorted({_split_value(folder) for name in names for folder in loads[name]})
 
     def adopt(self, table: Table, path: str) -> None:
         """Start an empty table from Parquet files that lie elsewhere, without copying them."""
@@ -112,8 +112,9 @@ class Store:
         self._publish(table, {ADOPTED: [path]})
 
     def overwrite(self, table: Table, rows: DataFrame, load: str = WHOLE_TABLE) -> None:
-        """Replace the whole table. ``rows`` may be derived from the table itself."""
-        self._publish(table, {load: self._write(table, rows)})
+        """Replace all rows, possibly with ones derived from them. Earlier loads stay known."""
+        emptied = {name: [] for name in self._loads(table) if name != ADOPTED}
+        self._publish(table, {**emptied, load: self._write(table, rows)})
 
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add a named load. Appending under the same name again replaces it, never doubles it."""

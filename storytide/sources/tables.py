@@ -222,7 +222,6 @@ LIVE_KEYWORDS = Table(
     record(**_KEYWORD_FIELDS, published_at=TIMESTAMP, month=TEXT),
     split_by="month",
 )
-LIVE_DAYS = Table("live", "days", record(visit_date=TEXT))
 LIVE_CITY_READS = Table(
     "live",
     "city_reads",

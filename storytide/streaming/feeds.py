@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from storytide.sources.files import Folder
-from storytide.sources.scratch import scratch_folder
+from storytide.sources.scratch import scratch_folder, temporary_tables
 from storytide.sources.store import Store, Table
 
 REPLAY_DELIVERIES = 3
@@ -44,7 +44,8 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = store.files.location(f"streams/{target.name}")
         writer = rows.writeStream.outputMode("update").trigger(**trigger)
-        return writer.foreachBatch(apply_batch).start(checkpointLocation=progress)
+        tidy_batch = temporary_tables()(apply_batch)
+        return writer.foreachBatch(tidy_batch).start(checkpointLocation=progress)
 
 
 def batch_name(batch_id: int) -> str:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storytide.functions.dates import date_to_key, instant_to_utc, utc_to_instant
+from storytide.functions.dates import date_to_key, instant_to_utc, parse_day, utc_to_instant
 from storytide.functions.sketches import estimated_readers, reader_sketch
 from storytide.jobs.upkeep import calendar_values, replace_rows
 from storytide.operators.alerts import daily_topic_readers, reading_alerts
-from storytide.operators.audiences import located
 from storytide.operators.facts import story_facts
-from storytide.operators.joins import lookup, not_among
+from storytide.operators.joins import lookup, stack
 from storytide.operators.sessions import (
     CITY,
-    day_range,
+    DayRange,
     page_dimensions,
     session_story_views,
     story_reads,
@@ -33,15 +32,17 @@ READER_WINDOW_STEP = "24 hours"
 def start_reads(store: Store, feed: Feed) -> StreamingQuery:
     """Append to ``LIVE_READS`` the story views of each session, the first time it arrives."""
 
-    def apply_batch(sessions: DataFrame, batch_id: int) -> None:
+    def apply_batch(reads: DataFrame, batch_id: int) -> None:
         if batch_name(batch_id) in store.loads(tables.LIVE_READS):
             return
+        views = materialize(session_story_views(reads))
         # Copies of a session share its day, so no other day can hold one.
-        stored = store.read(tables.LIVE_READS, calendar_values(sessions, "visit_date"))
-        views = not_among(session_story_views(sessions), stored, "session_id")
-        store.append(tables.LIVE_READS, views, batch_name(batch_id))
+        stored = store.read(tables.LIVE_READS, calendar_values(views, "visit_date"))
+        unseen = views.join(stored, "session_id", "left_anti").select(*views.columns)
+        store.append(tables.LIVE_READS, unseen, batch_name(batch_id))
 
-    return feed.start(feed.read(store.spark, WEB_SESSIONS), apply_batch, store, tables.LIVE_READS)
+    arrivals = story_reads(feed.read(store.spark, WEB_SESSIONS))
+    return feed.start(arrivals, apply_batch, store, tables.LIVE_READS)
 
 
 def start_facts(
@@ -53,13 +54,14 @@ def start_facts(
     of that day. So the days of a batch are derived again from their stored page dimensions.
     """
 
-    def apply_batch(sessions: DataFrame, batch_id: int) -> None:
-        days = calendar_values(sessions, "visit_date")
-        _keep(store, tables.LIVE_PAGE_DIMENSIONS, page_dimensions(sessions), batch_id)
+    def apply_batch(dimensions: DataFrame, batch_id: int) -> None:
+        days = _keep(store, tables.LIVE_PAGE_DIMENSIONS, dimensions, batch_id)
         facts = story_facts(store.read(tables.LIVE_PAGE_DIMENSIONS, days), reader_areas, labels)
         store.replace_splits(tables.LIVE_FACTS, facts, days)
 
-    return feed.start(feed.read(store.spark, WEB_SESSIONS), apply_batch, store, tables.LIVE_FACTS)
+    sessions = feed.read(store.spark, WEB_SESSIONS)
+    arrivals = page_dimensions(sessions).select(*tables.LIVE_PAGE_DIMENSIONS.schema.names)
+    return feed.start(arrivals, apply_batch, store, tables.LIVE_FACTS)
 
 
 def start_city_readers(
@@ -106,18 +108,17 @@ def start_new_stories(store: Store, feed: Feed, unstored: DataFrame) -> Streamin
         first = F.min(F.struct("first_visit_start", "first_session_id", "first_city"))
         return sightings.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
 
-    def apply_batch(sessions: DataFrame, _: int) -> None:
-        sightings = story_reads(sessions).selectExpr(
-            "story_id",
-            "visit_start AS first_visit_start",
-            "session_id AS first_session_id",
-            "city AS first_city",
-        )
+    def apply_batch(sightings: DataFrame, _: int) -> None:
         found = earliest(sightings, "story_id").join(unstored, "story_id")
         known = store.read(tables.LIVE_NEW_STORIES).unionByName(found)
         store.overwrite(tables.LIVE_NEW_STORIES, earliest(known, *unstored.columns))
 
-    arrivals = feed.read(store.spark, WEB_SESSIONS)
+    arrivals = story_reads(feed.read(store.spark, WEB_SESSIONS)).selectExpr(
+        "story_id",
+        "visit_start AS first_visit_start",
+        "session_id AS first_session_id",
+        "city AS first_city",
+    )
     return feed.start(arrivals, apply_batch, store, tables.LIVE_NEW_STORIES)
 
 
@@ -127,21 +128,26 @@ def start_topic_alerts(store: Store, feed: Feed, keywords: DataFrame) -> Streami
     A batch recounts the readers of its own days only. The test then runs on the daily counts.
     """
 
-    def apply_batch(sessions: DataFrame, batch_id: int) -> None:
-        days = calendar_values(sessions, "visit_date")
-        # A day without reads still moves the window or lengthens the baseline.
-        store.log(tables.LIVE_DAYS, [{"visit_date": day} for day in days], batch_name(batch_id))
-        _keep(store, tables.LIVE_CITY_READS, located(story_reads(sessions)), batch_id)
+    def apply_batch(reads: DataFrame, batch_id: int) -> None:
+        days = _keep(store, tables.LIVE_CITY_READS, reads, batch_id)
+        if not days:
+            return
         readers = daily_topic_readers(store.read(tables.LIVE_CITY_READS, days), keywords)
         store.replace_splits(tables.LIVE_TOPIC_READERS, readers, days)
 
-        seen = day_range(store.read(tables.LIVE_DAYS))
-        alerts = reading_alerts(store.read(tables.LIVE_TOPIC_READERS), seen).where("alert")
+        seen = store.splits(tables.LIVE_CITY_READS)
+        span = DayRange(parse_day(seen[0]), parse_day(seen[-1]))
+        alerts = reading_alerts(store.read(tables.LIVE_TOPIC_READERS), span).where("alert")
         store.overwrite(tables.LIVE_ALERTS, alerts.select(*tables.LIVE_ALERTS.schema.names))
 
-    return feed.start(feed.read(store.spark, WEB_SESSIONS), apply_batch, store, tables.LIVE_ALERTS)
+    sessions = feed.read(store.spark, WEB_SESSIONS)
+    reads = story_reads(sessions).select(*tables.LIVE_CITY_READS.schema.names)
+    # A day without reads still moves the window, so every day also gets a row without a story.
+    arrivals = stack(reads, sessions.select("visit_date"))
+    return feed.start(arrivals, apply_batch, store, tables.LIVE_ALERTS)
 
 
-def _keep(store: Store, table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append what later batches need of this one. A replayed batch replaces its own rows."""
-    store.append(table, rows.select(*table.schema.names).distinct(), batch_name(batch_id))
+def _keep(store: Store, table: Table, rows: DataFrame, batch_id: int) -> list[str]:
+    """Store a batch for later ones and return its days. A replayed batch replaces its rows."""
+    store.append(table, rows.distinct(), batch_name(batch_id))
+    return store.splits(table, batch_name(batch_id))

@@ -29,9 +29,11 @@ def start_keywords(store: Store, feed: Feed, stop_list: DataFrame) -> StreamingQ
     def apply_batch(versions: DataFrame, _: int) -> None:
         month = F.coalesce(F.date_format(F.to_date("published_at"), "yyyyMM"), F.lit(UNDATED))
         arrived = versions.withColumn("month", month)
-        rivals = among(store.read(tables.LIVE_STORY_VERSIONS), arrived, "story_id")
-        months = calendar_values(arrived.unionByName(rivals), "month")
-        better = materialize(_improvements(arrived, store.read(tables.LIVE_STORY_VERSIONS, months)))
+        ids = materialize(arrived.select("story_id", "month").distinct())
+        earlier = among(store.read(tables.LIVE_STORY_VERSIONS), ids, "story_id")
+        months = calendar_values(ids.union(earlier.select(*ids.columns)), "month")
+        rivals = among(store.read(tables.LIVE_STORY_VERSIONS, months), ids, "story_id")
+        better = materialize(_improvements(arrived, rivals))
 
         counts = term_counts(better, stop_list, ["story_id", "published_at", "month"])
         stale = better.select("story_id")
@@ -45,6 +47,6 @@ def start_keywords(store: Store, feed: Feed, stop_list: DataFrame) -> StreamingQ
 
 def _improvements(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The best arrived version of each story, where it beats the stored one."""
-    rivals = among(stored, arrived, "story_id").withColumn("stored", F.lit(True))
+    rivals = stored.withColumn("stored", F.lit(True))
     contest = arrived.withColumn("stored", F.lit(False)).unionByName(rivals)
     return best_rows(contest, [*PRECEDENCE, "month", "stored"]).where("NOT stored").drop("stored")
