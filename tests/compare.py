@@ -3,16 +3,37 @@
 from __future__ import annotations
 
 import math
+import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from storytide.plans.catalogue import sql_definition
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Result(NamedTuple):
+    """What a query returned, and the plan that produced it."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+    plan: str
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> Result:
+        return cls(frame.dtypes, frame.collect(), plan_of(frame))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after the frame has been collected, as it really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table in the folder."""
     database = duckdb.connect()
@@ -32,10 +53,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def in_order(rows) -> list[tuple]:
+    """Sorted with nulls first, and by floats last, since their last bits may differ."""
+
     def key(row: tuple) -> list:
-        return [(value is not None, value) for value in row if not isinstance(value, float)]
+        exact = [0 if isinstance(value, float) else value for value in row]
+        return [(value is not None, value) for value in (*exact, *row)]
 
-    return sorted(rows, key=lambda row: repr(key(row)))
+    return sorted(rows, key=key)
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -45,16 +69,22 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, name: str) -> None:
-    """The frame has the columns, types and rows of the SQL definition called ``name``."""
+def assert_matches_sql(result: Result, folder: str, name: str) -> None:
+    """The result has the columns, types and rows of the SQL definition called ``name``."""
     database = connect(folder)
     expected = database.sql(sql_definition(name))
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(rows_of(frame), expected.fetchall())
+    assert result.dtypes == list(zip(expected.columns, types))
+    assert_same_rows(result.rows, expected.fetchall())
 
 
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-15)
     return found == wanted
+
+
+def side_by_side(tasks: dict[str, Callable]) -> dict[str, Future]:
+    """Run independent Spark work at once. Tiny jobs mostly wait, so this saves minutes."""
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        return {name: pool.submit(task) for name, task in tasks.items()}
