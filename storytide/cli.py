@@ -146,10 +146,8 @@ def queries() -> None:
         print(f"{name}: {function.__doc__}")
 
 
-COMMANDS = (
-    *(adopt, ingest, daily, facts, stories, topics, repair, dashboards, stream),
-    *(status, sql, query, queries),
-)
+LOAD_COMMANDS = (adopt, ingest, daily, facts, stories, topics, repair, dashboards, stream)
+READ_COMMANDS = (status, sql, query, queries)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -172,7 +170,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="storytide", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for command in COMMANDS:
+    for command in LOAD_COMMANDS + READ_COMMANDS:
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():

@@ -7,8 +7,6 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 def key_to_date(key: str) -> Column:
     """The date in a yyyyMMdd column, text or integer."""
@@ -30,16 +28,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("long")
 
 
-def utc_to_instant(timestamp: Column) -> Column:
-    """A zoneless UTC timestamp as the instant that watermarks need, to the second."""
-    return F.timestamp_seconds(seconds_between(F.expr(_EPOCH), timestamp))
-
-
-def instant_to_utc(instant: Column) -> Column:
-    """The inverse of ``utc_to_instant``."""
-    return F.expr(_EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))
-
-
 def parse_day(key: str) -> date:
     return date.fromisoformat(key)
 

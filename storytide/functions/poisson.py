@@ -16,16 +16,18 @@ def poisson_tail(count: Column, mean: Column) -> Column:
     Sums the smaller tail outwards, relative to its first term, so that nothing underflows.
     Terms more than nine standard deviations further out no longer change a double.
     """
-    above = count > mean
-    first = F.when(above, count).otherwise(count - 1)
-
-    def add_term(total: Column, step: Column) -> Column:
-        ratio = F.when(above, mean / (first + step)).when(step <= first, (first - step + 1) / mean)
-        return F.coalesce(total * ratio, F.lit(0.0)) + 1
-
     steps = F.sequence(F.ceil(F.sqrt(mean) * 9) + 12, F.lit(1))
-    tail = F.exp(_log_probability(first, mean)) * F.aggregate(steps, F.lit(1.0), add_term)
-    return F.when(count <= 0, 1.0).when(mean == 0, 0.0).when(above, tail).otherwise(1 - tail)
+    one = F.lit(1.0)
+    upwards = F.aggregate(steps, one, lambda total, step: one + total * mean / (count + step))
+    downwards = F.aggregate(
+        steps, one, lambda total, step: one + total * F.greatest(count - step, F.lit(0)) / mean
+    )
+    return (
+        F.when(count <= 0, 1.0)
+        .when(mean == 0, 0.0)
+        .when(count > mean, F.exp(_log_probability(count, mean)) * upwards)
+        .otherwise(1 - F.exp(_log_probability(count - 1, mean)) * downwards)
+    )
 
 
 def _log_probability(count: Column, mean: Column) -> Column:

@@ -19,10 +19,10 @@ def reader_sketch(visitor: str = "full_visitor_id") -> Column:
     return F.theta_sketch_agg(F.xxhash64(visitor), LOG_ENTRIES)
 
 
-def merged_sketch(sketch: Column) -> Column:
+def merged_sketch(sketch: Column | str) -> Column:
     """Aggregate: the sketch of all visitors behind a group's sketches."""
     return F.theta_union_agg(sketch, LOG_ENTRIES)
 
 
-def estimated_readers(sketch: Column) -> Column:
+def estimated_readers(sketch: Column | str) -> Column:
     return F.theta_sketch_estimate(sketch)

@@ -18,7 +18,7 @@ from storytide.operators.sessions import between_days, page_dimensions
 from storytide.operators.stories import current_labels
 from storytide.sources import tables
 from storytide.sources.inputs import Inputs
-from storytide.sources.scratch import temporary_tables
+from storytide.sources.scratch import temporary_scratch
 from storytide.sources.store import Store
 
 
@@ -74,9 +74,9 @@ class AuditState:
         return self.last.job_number + 1 if self.last else 1
 
     def unused_run_time(self, wanted: datetime) -> datetime:
-        """Run times tie production rows to jobs, so a same-day retry must come after the last."""
+        """Run times tie production rows to jobs, so a retry may not repeat the last job's."""
         taken = self.last and self.last.sys_run_time
-        if taken and taken.date() == wanted.date() and taken >= wanted:
+        if taken and wanted <= taken < wanted + timedelta(seconds=1):
             return taken + timedelta(microseconds=1)
         return wanted
 
@@ -132,7 +132,7 @@ def start_fact_load(
         return FactLoad(None, [guard])
 
     run_time = state.unused_run_time(run_time)
-    with timer.step("stage_facts"), temporary_tables():
+    with timer.step("stage_facts"), temporary_scratch():
         store.overwrite(tables.FACT_STAGING, _facts(inputs, state.first_unloaded_day, run_time))
     with timer.step("audit_facts"):
         days = [F.min("date_key").cast("string"), F.max("date_key").cast("string")]

@@ -15,7 +15,7 @@ from storytide.jobs.timing import StepTimer
 from storytide.operators.audit import check_ledger, extend_ledger, ledger_by_job
 from storytide.operators.stories import new_stories
 from storytide.sources import tables
-from storytide.sources.scratch import temporary_tables
+from storytide.sources.scratch import temporary_scratch
 from storytide.sources.store import Store
 
 
@@ -36,7 +36,7 @@ def run_story_load(
     name = load_name(job_number)
     published = name in store.loads(tables.STORIES)
 
-    with timer.step("stage_stories"), temporary_tables():
+    with timer.step("stage_stories"), temporary_scratch():
         if not published:
             stories = new_stories(reads, metadata, store.read(tables.STORIES))
             numbered = stories.withColumn("job_number", F.lit(job_number).cast("long"))

@@ -18,7 +18,7 @@ from storytide.models.topics import likely_words
 from storytide.operators.corpus import distinctive_words
 from storytide.operators.terms import frequent_words, term_counts
 from storytide.sources import tables
-from storytide.sources.scratch import materialize, temporary_tables
+from storytide.sources.scratch import materialize, temporary_scratch
 from storytide.sources.store import Store
 
 # Takes story_id, term and occurrences; returns story_id, token, occurrences and word_rank.
@@ -44,7 +44,7 @@ class TopicLoad:
         return gates.all_passed(self.gates)
 
 
-@temporary_tables()
+@temporary_scratch()
 def run_topic_load(
     store: Store,
     stop_list: DataFrame,

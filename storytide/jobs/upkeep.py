@@ -13,7 +13,7 @@ from storytide.operators.sessions import story_reads
 from storytide.operators.stories import current_versions, merge_stories
 from storytide.operators.terms import frequent_words, keyword_changes, term_counts
 from storytide.sources import tables
-from storytide.sources.scratch import materialize, temporary_tables
+from storytide.sources.scratch import materialize, temporary_scratch
 from storytide.sources.session_export import exported_days, read_session_export
 from storytide.sources.store import Store, Table
 
@@ -45,7 +45,7 @@ def ingest_sessions(store: Store, export: str, first_day: str, last_day: str) ->
     return days
 
 
-@temporary_tables()
+@temporary_scratch()
 def restate_rankings(store: Store, sessions: DataFrame, late: DataFrame) -> DataFrame:
     """Rank again the days of the ``late`` sessions, and return the stored rows that changed.
 
@@ -70,7 +70,7 @@ def repair_facts(store: Store) -> None:
     store.overwrite(tables.FACTS, repaired_facts(store.read(tables.FACTS)))
 
 
-@temporary_tables()
+@temporary_scratch()
 def refresh_keywords(store: Store, metadata: DataFrame, stop_list: DataFrame) -> DataFrame:
     """Apply a longer stop list to the stored keywords, and return the words that moved.
 

@@ -11,7 +11,7 @@ from storytide.functions.dates import format_day, key_to_date
 from storytide.functions.poisson import poisson_tail
 from storytide.operators.audiences import located, with_topics
 from storytide.operators.joins import lookup
-from storytide.operators.sessions import CITY, VISITOR, DayRange, between_days, day_range
+from storytide.operators.sessions import CITY, NO_DAYS, VISITOR, DayRange, between_days, day_range
 
 WINDOW_DAYS = 2
 WRITING_BASELINE_WINDOWS = 14
@@ -64,6 +64,12 @@ def reading_alerts(daily: DataFrame, days: DayRange) -> DataFrame:
     return with_alerts(testable.withColumn("expected", expected))
 
 
+def last_publication_day(metadata: DataFrame) -> date:
+    """The latest date of any story; rows without an id are not stories."""
+    stories = metadata.where(F.col("story_id").isNotNull())
+    return stories.agg(F.max("published_at").cast("date")).first()[0] or NO_DAYS.last
+
+
 def recently_published(metadata: DataFrame, last_day: date) -> DataFrame:
     """The versions dated in the writing alert's window or baseline.
 

@@ -138,7 +138,7 @@ def daily_topic_sketches(reads: DataFrame, keywords: DataFrame) -> DataFrame:
     return (
         lookup(stories, keywords.select("story_id", "token"), ["story_id"])
         .groupBy("token", "visit_date")
-        .agg(merged_sketch(F.col("sketch")).alias("sketch"))
+        .agg(merged_sketch("sketch").alias("sketch"))
     )
 
 

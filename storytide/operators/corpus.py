@@ -89,10 +89,12 @@ def estimated_frequent_terms(terms: DataFrame, share: float = FREQUENT_SHARE) ->
         F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_occurrences"
+    # Combining no sketches is an error; under a grouping key, no input gives no row instead.
+    merged = partial.groupBy(F.lit("corpus")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        F.sum("rows").alias("total_occurrences"),
     )
-    estimates = merged.where("total_occurrences > 0").selectExpr(
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {candidates})) AS (term, occurrences)",
         "total_occurrences",
     )

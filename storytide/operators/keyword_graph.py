@@ -6,8 +6,7 @@ It is read several times, so pass a stored or materialized table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import combinations
+from collections.abc import Container
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +22,18 @@ MIN_SHARED_KEYWORDS = 2
 RELATED_STORIES = 3
 
 
-def keyword_subsets(keywords: DataFrame, sizes: Iterable[int]) -> DataFrame:
-    """Each story with every ascending ``subset`` of its keywords that has one of the sizes."""
+def keyword_subsets(keywords: DataFrame, sizes: Container[int]) -> DataFrame:
+    """Each story with every ``subset`` of its keywords whose ``size`` is one of the given ones.
+
+    A subset is its words in ascending order, joined by spaces, which no word contains.
+    """
     lists = keywords.groupBy("story_id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    choices = [choice for size in sizes for choice in combinations(range(TOPIC_WORDS), size)]
-    listed = ", ".join(f"array({', '.join(map(str, choice))})" for choice in choices)
+    masks = ", ".join(str(mask) for mask in range(2**TOPIC_WORDS) if mask.bit_count() in sizes)
+    chosen = ", ".join(f"if(bit_get(mask, {n}) = 1, tokens[{n}], null)" for n in range(TOPIC_WORDS))
     return (
-        lists.selectExpr("*", f"explode(array({listed})) AS places")
-        .where("array_max(places) < size(tokens)")
-        .selectExpr("story_id", "transform(places, place -> tokens[place]) AS subset")
+        lists.selectExpr("*", f"explode(array({masks})) AS mask")
+        .where("mask < shiftleft(1, size(tokens))")
+        .selectExpr("story_id", f"concat_ws(' ', {chosen}) AS subset", "bit_count(mask) AS size")
     )
 
 
@@ -39,9 +41,11 @@ def keyword_pairs(keywords: DataFrame) -> DataFrame:
     """The pairs of topic words that share stories, with their ``jaccard`` and ``lift``."""
     pairs = (
         keyword_subsets(keywords, [2])
-        .groupBy(F.col("subset")[0].alias("token_a"), F.col("subset")[1].alias("token_b"))
+        .groupBy("subset")
         .agg(F.count("*").alias("stories"))
         .where(F.col("stories") >= MIN_PAIR_STORIES)
+        .withColumn("pair", F.split("subset", " "))
+        .selectExpr("pair[0] AS token_a", "pair[1] AS token_b", "stories")
     )
     singles = keywords.groupBy("token").count()
     for side in "ab":
@@ -71,7 +75,7 @@ def closest_stories(keywords: DataFrame, limit: int = RELATED_STORIES) -> DataFr
         .withColumn("related_story_id", F.explode("nominees"))
         .where("related_story_id != story_id")
         .groupBy("story_id", "related_story_id")
-        .agg(F.max(F.size("subset")).alias("shared_keywords"))
+        .agg(F.max("size").alias("shared_keywords"))
     )
     closest_first = [F.desc("shared_keywords"), "related_story_id"]
     closest = top_rows(candidates, ["story_id"], closest_first, limit, "match_rank")

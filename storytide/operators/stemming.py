@@ -82,27 +82,25 @@ ONLY_AFTER = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 
 def with_stems(tokens: DataFrame) -> DataFrame:
     """Add the ``stem`` of each lower-case ``token``."""
-    token, stem = F.col("token"), F.col("stem")
-    r1, r2 = F.col("_r1"), F.col("_r2")
+    token, stem, r1, r2 = map(F.col, ("token", "stem", "r1", "r2"))
     # A y that acts as a consonant is written Y until the end.
     marked = F.regexp_replace(F.regexp_replace(token, "^'", ""), f"(^|{VOWEL})y", "$1Y")
-    rows = tokens.withColumn("stem", marked).withColumns(
-        {"_r1": _region_start(stem, BEFORE_R1), "_r2": _region_start(stem, BEFORE_R1 + SYLLABLE)}
+    words = tokens.withColumn("stem", marked).withColumns(
+        {
+            "r1": _region_start(stem, BEFORE_R1),
+            "r2": _region_start(stem, BEFORE_R1 + SYLLABLE),
+            "stem": _singular(stem),
+        }
     )
-    steps = (
-        _without_plural(F.regexp_replace(stem, "'(?:s'?)?$", "")),
-        _without_tense(stem, r1),
-        F.regexp_replace(stem, f"^(.+{CONSONANT})[yY]$", "$1i"),
-        _swap_suffix(stem, STEP_2_SUFFIXES, r1),
-        _swap_suffix(stem, STEP_3_SUFFIXES, F.when(stem.endswith("ative"), r2).otherwise(r1)),
-        _swap_suffix(stem, dict.fromkeys(STEP_4_SUFFIXES, ""), r2),
-        _without_last_letter(stem, r1, r2),
-    )
-    for step in steps:
-        rows = rows.withColumn("stem", step)
+    words = _drop_tense(words)
+    words = words.withColumn("stem", F.regexp_replace(stem, f"^(.+{CONSONANT})[yY]$", "$1i"))
+    words = _swap_suffix(words, STEP_2_SUFFIXES, r1)
+    words = _swap_suffix(words, STEP_3_SUFFIXES, F.when(stem.endswith("ative"), r2).otherwise(r1))
+    words = _swap_suffix(words, dict.fromkeys(STEP_4_SUFFIXES, ""), r2)
+    words = _drop_last_letter(words)
     unchanged = F.when((F.length(token) <= 2) | token.isin(*INVARIANT), token)
     final = F.coalesce(unchanged, _translated(token, IRREGULAR), F.translate(stem, "Y", "y"))
-    return rows.withColumn("stem", final).drop("_r1", "_r2")
+    return words.select(*tokens.columns, final.alias("stem"))
 
 
 def stem_counts(tokens: DataFrame) -> DataFrame:
@@ -127,46 +125,48 @@ def _region_start(word: Column, before: str) -> Column:
     return F.length(F.regexp_extract(word, f"^(?:{before}|.*)", 0))
 
 
-def _translated(text: Column, table: Mapping[str, str]) -> Column:
+def _translated(text: Column | str, table: Mapping[str, str]) -> Column:
     pairs = ",".join(f"{old}:{new}" for old, new in table.items())
     return F.try_element_at(F.str_to_map(F.lit(pairs)), text)
 
 
-def _split_suffix(word: Column, suffixes: Iterable[str]) -> tuple[Column, Column]:
-    """A word cut before the longest of ``suffixes`` that it ends in, or at its end."""
-    options = [f"(?<=[{ONLY_AFTER[s]}]){s}" if s in ONLY_AFTER else s for s in suffixes]
-    pattern = f"(?:{'|'.join(options)})$"
-    return F.regexp_replace(word, pattern, ""), F.regexp_extract(word, pattern, 0)
-
-
-def _swap_suffix(word: Column, table: Mapping[str, str], region: Column) -> Column:
-    base, suffix = _split_suffix(word, table)
-    swapped = F.when(F.length(base) >= region, F.concat(base, _translated(suffix, table)))
-    return F.coalesce(swapped, word)
-
-
-def _without_plural(word: Column) -> Column:
+def _singular(word: Column) -> Column:
+    word = F.regexp_replace(word, "'(?:s'?)?$", "")
     word = F.regexp_replace(word, "sses$", "ss")
     word = F.regexp_replace(word, "^(..+)ie[ds]$", "$1i")
     word = F.regexp_replace(word, "ie[ds]$", "ie")
     return F.regexp_replace(word, f"^({CONSONANT}*{VOWEL}.*[^su])s$", "$1")
 
 
-def _without_tense(word: Column, r1: Column) -> Column:
-    base, suffix = _split_suffix(word, ("eed", "eedly", "ed", "edly", "ing", "ingly"))
+def _cut(words: DataFrame, suffixes: Iterable[str]) -> DataFrame:
+    """Split each ``stem`` into a ``base`` and the longest ``suffix`` that fits, or none."""
+    options = [f"(?<=[{ONLY_AFTER[s]}]){s}" if s in ONLY_AFTER else s for s in suffixes]
+    found = words.withColumn("suffix", F.regexp_extract("stem", f"(?:{'|'.join(options)})$", 0))
+    return found.withColumn("base", F.expr("left(stem, length(stem) - length(suffix))"))
+
+
+def _swap_suffix(words: DataFrame, table: Mapping[str, str], region: Column) -> DataFrame:
+    swapped = F.when(F.length("base") >= region, F.concat("base", _translated("suffix", table)))
+    return _cut(words, table).withColumn("stem", F.coalesce(swapped, "stem"))
+
+
+def _drop_tense(words: DataFrame) -> DataFrame:
+    word, base, suffix, r1 = map(F.col, ("stem", "base", "suffix", "r1"))
     with_ee = F.when(F.length(base) >= r1, F.concat(base, F.lit("ee"))).otherwise(word)
     short = (F.length(base) == r1) & base.rlike(ENDS_IN_SHORT_SYLLABLE)
-    return (
+    stem = (
         F.when((suffix == "") | word.isin(*UNINFLECTED), word)
         .when(suffix.startswith("eed"), with_ee)
         .when(~base.rlike(VOWEL), word)
         .when(base.rlike("(?:at|bl|iz)$") | short, F.concat(base, F.lit("e")))
         .otherwise(F.regexp_replace(base, r"([bdfgmnprt])\1$", "$1"))
     )
+    return _cut(words, ("eed", "eedly", "ed", "edly", "ing", "ingly")).withColumn("stem", stem)
 
 
-def _without_last_letter(word: Column, r1: Column, r2: Column) -> Column:
-    base, letter = _split_suffix(word, ("e", "l"))
-    in_r1, in_r2 = F.length(base) >= r1, F.length(base) >= r2
-    mute_e = (letter == "e") & (in_r2 | (in_r1 & ~base.rlike(ENDS_IN_SHORT_SYLLABLE)))
-    return F.when(mute_e | (word.endswith("ll") & in_r2), base).otherwise(word)
+def _drop_last_letter(words: DataFrame) -> DataFrame:
+    word, base = F.col("stem"), F.col("base")
+    in_r1, in_r2 = F.length(base) >= F.col("r1"), F.length(base) >= F.col("r2")
+    mute_e = word.endswith("e") & (in_r2 | (in_r1 & ~base.rlike(ENDS_IN_SHORT_SYLLABLE)))
+    stem = F.when(mute_e | (word.endswith("ll") & in_r2), base).otherwise(word)
+    return _cut(words, ("e", "l")).withColumn("stem", stem)

@@ -46,7 +46,7 @@ def current_labels(metadata: DataFrame, *labels: str) -> DataFrame:
         .where("open")
         .select("story_id")
     )
-    if undecided.count() == 0:
+    if undecided.isEmpty():
         return current
     undecided = materialize(undecided)
     decided = current_versions(among(metadata, undecided, "story_id")).select("story_id", *labels)

@@ -33,7 +33,7 @@ def stream_city_readers_48h(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated readers by city and section, in 48-hour windows from every midnight UTC."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
     replay(inputs.sessions, streams.city_readers(store, inputs))
-    return store.read(tables.LIVE_CITY_READERS).drop("start_day")
+    return store.read(tables.LIVE_CITY_READERS).drop("sketch", "start_day")
 
 
 def stream_new_stories(spark: SparkSession, folder: str) -> DataFrame:

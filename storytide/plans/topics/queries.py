@@ -10,7 +10,6 @@ from storytide.operators.facts import visitor_areas, with_known_areas
 from storytide.operators.joins import among
 from storytide.operators.readership import reads_of_areas
 from storytide.operators.sessions import (
-    NO_DAYS,
     VISITOR,
     day_range,
     page_dimensions,
@@ -80,7 +79,7 @@ def topic_reading_alert(spark: SparkSession, folder: str) -> DataFrame:
 def topic_writing_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Poisson test of the stories published on each topic on the last two days."""
     inputs = Inputs(spark, folder)
-    last_day = inputs.metadata.agg(F.max("published_at").cast("date")).first()[0] or NO_DAYS.last
+    last_day = alerts.last_publication_day(inputs.metadata)
     stories = current_versions(alerts.recently_published(inputs.metadata, last_day))
     counts = term_counts(stories, inputs.stop_list, ["story_id", "published_at"])
     return alerts.writing_alerts(frequent_words(counts), last_day)

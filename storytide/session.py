@@ -12,6 +12,8 @@ SETTINGS = {
     # Lookups and writes by day count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of HTML is a second of work, so small shuffles should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Loads and stream batches run the same stages again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs several JVM calls for each column expression.

@@ -21,8 +21,9 @@ class Folder:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        return self._system.exists(self._path(name))
+    def absolute(self) -> str:
+        """The folder's own path, in a form that does not depend on the working directory."""
+        return self._system.makeQualified(self._path("")).toString()
 
     def matching(self, pattern: str) -> list[str]:
         """The last parts of the paths that match a glob pattern, in ascending order."""

@@ -18,13 +18,16 @@ from storytide.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_temporary: ContextVar[list[Folder] | None] = ContextVar("temporary_tables", default=None)
+_temporary: ContextVar[list[Folder] | None] = ContextVar("temporary_scratch", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the folder that the session names in ``spark.checkpoint.dir``."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/storytide-{application}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark)}/storytide-{application}/{purpose}-{uuid.uuid4().hex}"
+    if (made := _temporary.get()) is not None:
+        made.append(Folder(spark, path))
+    return path
 
 
 def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
@@ -36,14 +39,12 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
-    if (made := _temporary.get()) is not None:
-        made.append(Folder(spark, path))
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """At the end of a block or decorated function, remove the tables it has materialized.
+def temporary_scratch() -> Iterator[None]:
+    """At the end of a block or decorated function, remove the scratch folders it has made.
 
     For work whose results all go to a store, so that daily runs and streams leave no scratch.
     """

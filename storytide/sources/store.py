@@ -8,14 +8,15 @@ the table's current folders is put in place last::
     <root>/<layer>/<table>/v0000000007.json   {"job-1": [folders], "job-2": [folders]}
 
 The pointer names each load, which lets a restarted job see what it has already published.
-A store has one writer at a time and any number of readers.
+A table takes one writer at a time, and any number of readers; of two writers, the slower fails.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -107,19 +108,22 @@ class Store:
 
     def adopt(self, table: Table, path: str) -> None:
         """Start an empty table from Parquet files that lie elsewhere, without copying them."""
-        if self._loads(table):
-            raise FileExistsError(f"{table.folder} already has contents")
-        self._publish(table, {ADOPTED: [path]})
+        with self._new_version(table) as loads:
+            if loads:
+                raise FileExistsError(f"{table.folder} already has contents")
+            loads[ADOPTED] = [Folder(self.spark, path).absolute()]
 
     def overwrite(self, table: Table, rows: DataFrame, load: str = WHOLE_TABLE) -> None:
         """Replace all rows, possibly with ones derived from them. Earlier loads stay known."""
-        emptied = {name: [] for name in self._loads(table) if name != ADOPTED}
-        self._publish(table, {**emptied, load: self._write(table, rows)})
+        with self._new_version(table) as loads:
+            loads.pop(ADOPTED, None)
+            loads.update({name: [] for name in loads})
+            loads[load] = self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add a named load. Appending under the same name again replaces it, never doubles it."""
-        folders = self._write(table, rows)
-        self._publish(table, {**self._loads(table), load: folders})
+        with self._new_version(table) as loads:
+            loads[load] = self._write(table, rows)
 
     def log(self, table: Table, records: Sequence[Mapping], load: str) -> None:
         """``append`` a few records as one file."""
@@ -127,17 +131,15 @@ class Store:
 
     def replace_splits(self, table: Table, rows: DataFrame, splits: Collection) -> None:
         """Replace the given splits with ``rows`` and leave the files of all others alone."""
-        loads = self._loads(table)
-        if ADOPTED in loads:
-            raise ValueError(f"overwrite {table.folder} once before replacing parts of it")
-        written = self._write(table, rows)
-        if not all(_is_among(folder, splits) for folder in written):
-            raise ValueError(f"rows for {table.folder} lie outside the splits to replace")
-        kept = {
-            name: [folder for folder in load if not _is_among(folder, splits)]
-            for name, load in loads.items()
-        }
-        self._publish(table, {**kept, WHOLE_TABLE: kept.get(WHOLE_TABLE, []) + written})
+        with self._new_version(table) as loads:
+            if ADOPTED in loads:
+                raise ValueError(f"overwrite {table.folder} once before replacing parts of it")
+            written = self._write(table, rows)
+            if not all(_is_among(folder, splits) for folder in written):
+                raise ValueError(f"rows for {table.folder} lie outside the splits to replace")
+            for name, folders in loads.items():
+                loads[name] = [folder for folder in folders if not _is_among(folder, splits)]
+            loads.setdefault(WHOLE_TABLE, []).extend(written)
 
     def superseded(self, table: Table) -> list[str]:
         """Folders that the current version no longer uses, for a retention job to expire."""
@@ -157,22 +159,24 @@ class Store:
         balanced.write.partitionBy(table.split_by).parquet(self.files.location(folder))
         return [f"{name}/{split}" for split in self.files.matching(f"{folder}/{table.split_by}=*")]
 
-    def _version(self, table: Table) -> int:
+    def _current(self, table: Table) -> tuple[int, Loads]:
         pointer = self.files.last_matching(f"{table.folder}/v*.json")
-        return int(pointer.removeprefix("v").removesuffix(".json")) if pointer else 0
+        if pointer is None:
+            return 0, {}
+        version = int(pointer.removeprefix("v").removesuffix(".json"))
+        return version, json.loads(self.files.read_text(f"{table.folder}/{pointer}"))
 
     def _loads(self, table: Table) -> Loads:
-        version = self._version(table)
-        return json.loads(self.files.read_text(_pointer(table, version))) if version else {}
+        return self._current(table)[1]
 
-    def _publish(self, table: Table, loads: Loads) -> None:
+    @contextmanager
+    def _new_version(self, table: Table) -> Iterator[Loads]:
+        """Publish the loads as a block leaves them, unless it fails or another writer was first."""
+        version, loads = self._current(table)
+        yield loads
         draft = f"{table.folder}/draft-{uuid.uuid4().hex}"
         self.files.write_text(draft, json.dumps(loads, indent=1))
-        self.files.rename(draft, _pointer(table, self._version(table) + 1))
-
-
-def _pointer(table: Table, version: int) -> str:
-    return f"{table.folder}/v{version:010d}.json"
+        self.files.rename(draft, f"{table.folder}/v{version + 1:010d}.json")
 
 
 def _split_value(folder: str) -> str:

@@ -197,7 +197,8 @@ LIVE_CITY_READERS = Table(
         primary_site=TEXT,
         readers=LONG,
         last_visit=TIMESTAMP,
-        start_day=TEXT,
+        sketch=BINARY,
+        start_day=INT,
     ),
     split_by="start_day",
 )

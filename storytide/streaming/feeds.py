@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from storytide.sources.files import Folder
-from storytide.sources.scratch import scratch_folder, temporary_tables
+from storytide.sources.scratch import scratch_folder, temporary_scratch
 from storytide.sources.store import Store, Table
 
 REPLAY_DELIVERIES = 3
@@ -44,7 +44,7 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = store.files.location(f"streams/{target.name}")
         writer = rows.writeStream.outputMode("update").trigger(**trigger)
-        tidy_batch = temporary_tables()(apply_batch)
+        tidy_batch = temporary_scratch()(apply_batch)
         return writer.foreachBatch(tidy_batch).start(checkpointLocation=progress)
 
 
@@ -53,6 +53,7 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+@temporary_scratch()
 def replay(
     rows: DataFrame, start: Callable[[Feed], StreamingQuery], deliveries: int = REPLAY_DELIVERIES
 ) -> None:

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storytide.functions.dates import date_to_key, instant_to_utc, parse_day, utc_to_instant
-from storytide.functions.sketches import estimated_readers, reader_sketch
+from storytide.functions.dates import date_to_key, parse_day
+from storytide.functions.sketches import estimated_readers, merged_sketch, reader_sketch
 from storytide.jobs.upkeep import calendar_values, replace_rows
 from storytide.operators.alerts import daily_topic_readers, reading_alerts
 from storytide.operators.facts import story_facts
 from storytide.operators.joins import lookup, stack
 from storytide.operators.sessions import (
     CITY,
+    VISITOR,
     DayRange,
     page_dimensions,
     session_story_views,
@@ -64,62 +65,61 @@ def start_facts(
     return feed.start(arrivals, apply_batch, store, tables.LIVE_FACTS)
 
 
-def start_city_readers(
-    store: Store, feed: Feed, sites: DataFrame, lateness: str | None = None
-) -> StreamingQuery:
+def start_city_readers(store: Store, feed: Feed, sites: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_CITY_READERS``: estimated readers per sliding window, city and site.
 
-    The state is one bounded sketch per row. With a ``lateness`` such as "14 days", windows that
-    ended longer ago are released and take no more sessions; without one, all stay open.
+    Each row keeps a bounded sketch of its readers. Merging the same sessions into it again
+    changes nothing, and a late session can still reach a window of any age.
     """
-    reads = lookup(story_reads(feed.read(store.spark, WEB_SESSIONS)), sites, ["story_id"], "left")
-    timed = reads.withColumn("instant", utc_to_instant(F.col("visit_start")))
-    if lateness:
-        timed = timed.withWatermark("instant", lateness)
-    windows = (
-        timed.groupBy(F.window("instant", READER_WINDOW, READER_WINDOW_STEP), *CITY, "primary_site")
-        .agg(
-            estimated_readers(reader_sketch()).alias("readers"),
-            F.max("visit_start").alias("last_visit"),
+    group = ["window_start", "window_end", *CITY, "primary_site", "start_day"]
+
+    def apply_batch(reads: DataFrame, _: int) -> None:
+        window = F.window("visit_start", READER_WINDOW, READER_WINDOW_STEP)
+        arrived = materialize(
+            lookup(reads, sites, ["story_id"], "left")
+            .groupBy(window, *CITY, "primary_site")
+            .agg(reader_sketch().alias("sketch"), F.max("visit_start").alias("last_visit"))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .withColumn("start_day", date_to_key(F.col("window_start")))
         )
-        .withColumn("window_start", instant_to_utc(F.col("window.start")))
-        .withColumn("window_end", instant_to_utc(F.col("window.end")))
-        .withColumn("start_day", date_to_key(F.col("window_start")).cast("string"))
-        .drop("window")
-    )
-
-    def apply_batch(updates: DataFrame, _: int) -> None:
-        # Each further use of the batch would run the aggregation again.
-        updates = materialize(updates)
-        stale = updates.select("window_start", *CITY, "primary_site")
-        days = calendar_values(updates, "start_day")
-        replace_rows(store, tables.LIVE_CITY_READERS, stale, updates, days)
+        days = calendar_values(arrived, "start_day")
+        merged = (
+            stack(store.read(tables.LIVE_CITY_READERS, days), arrived)
+            .groupBy(*group)
+            .agg(merged_sketch("sketch").alias("sketch"), F.max("last_visit").alias("last_visit"))
+            .withColumn("readers", estimated_readers("sketch"))
+        )
+        store.replace_splits(tables.LIVE_CITY_READERS, merged, days)
 
-    return feed.start(windows, apply_batch, store, tables.LIVE_CITY_READERS)
+    reads = story_reads(feed.read(store.spark, WEB_SESSIONS))
+    arrivals = reads.select("visit_start", *CITY, VISITOR, "story_id")
+    return feed.start(arrivals, apply_batch, store, tables.LIVE_CITY_READERS)
 
 
 def start_new_stories(store: Store, feed: Feed, unstored: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_NEW_STORIES``: each ``unstored`` story that was read, with its first session.
 
     ``unstored`` has one row per ``story_id``, with its ``headline`` and ``primary_site``.
+    Spark's state holds one short row per story, however many sessions read it.
     """
 
-    def earliest(sightings: DataFrame, *keys: str) -> DataFrame:
-        first = F.min(F.struct("first_visit_start", "first_session_id", "first_city"))
-        return sightings.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
-
     def apply_batch(sightings: DataFrame, _: int) -> None:
-        found = earliest(sightings, "story_id").join(unstored, "story_id")
-        known = store.read(tables.LIVE_NEW_STORIES).unionByName(found)
-        store.overwrite(tables.LIVE_NEW_STORIES, earliest(known, *unstored.columns))
-
-    arrivals = story_reads(feed.read(store.spark, WEB_SESSIONS)).selectExpr(
-        "story_id",
-        "visit_start AS first_visit_start",
-        "session_id AS first_session_id",
-        "city AS first_city",
+        # Writing the batch down runs it whole and once, which Spark needs to save its state.
+        found = materialize(sightings).join(unstored, "story_id")
+        replace_rows(store, tables.LIVE_NEW_STORIES, found.select("story_id"), found)
+
+    earliest = (
+        story_reads(feed.read(store.spark, WEB_SESSIONS))
+        .groupBy("story_id")
+        .agg(F.min(F.struct("visit_start", "session_id", "city")).alias("first"))
+        .selectExpr(
+            "story_id",
+            "first.session_id AS first_session_id",
+            "first.visit_start AS first_visit_start",
+            "first.city AS first_city",
+        )
     )
-    return feed.start(arrivals, apply_batch, store, tables.LIVE_NEW_STORIES)
+    return feed.start(earliest, apply_batch, store, tables.LIVE_NEW_STORIES)
 
 
 def start_topic_alerts(store: Store, feed: Feed, keywords: DataFrame) -> StreamingQuery:

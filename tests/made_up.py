@@ -46,6 +46,10 @@ AWKWARD_TEXTS = [
     "both\r\nends\r",
     "#hash",
     "007",
+    "\ufeffmark",
+    "nul\x00\x1a",
+    "\x00",
+    "\x85\u2028",
     "Ünï 市場 📈",
 ]
 
@@ -136,7 +140,7 @@ def odd_rows() -> dict[str, list[dict]]:
             *[copied] * 3,
             session("", "20240310", hit("tie", account="R10"), place=None),
             session("007", "20240310", *broken_hits, place=nowhere),
-            session("07", "20240310", hit("￿", "📈", account="R9"), place=(None, *LONDON[1:])),
+            session("07", "20240310", hit("\uffff", "📈", account="R9"), place=(None, *LONDON[1:])),
             session("7", "20240131", hit("undated", account="unlisted")),
             session("7", "20240201", hit("undated"), exported_at=datetime(2024, 2, 2, 9)),
             session("8", "20240201", hit("tie"), exported_at=datetime(2024, 2, 2, 9, 0, 0, 1)),
@@ -149,7 +153,7 @@ def odd_rows() -> dict[str, list[dict]]:
             ],
         ],
         story_metadata=[
-            story(None),
+            story(None, published_at=datetime(2030, 1, 1)),
             story("tie", "zinc zinc copper", primary_site="energy", story_type="blog"),
             story("tie", "copper", primary_site="weekend"),
             story("tie", "older", published_at=datetime(2024, 2, 29, 23, 59, 59, 999999)),
@@ -158,7 +162,7 @@ def odd_rows() -> dict[str, list[dict]]:
             story("undated", None, published_at=None, headline=None),
             story("", "zinc&nbsp;copper &amp;lt; caf&#233; GRIM grim 𠀀𠀁 𠀀𠀁𠀂 ａａａ"),
             story("📈", ""),
-            story("￿", "the of and"),
+            story("\uffff", "the of and"),
             dict.fromkeys(schemas.STORY_FIELDS) | {"story_id": "blank"},
         ],
         reader_areas=[

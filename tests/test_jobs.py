@@ -268,15 +268,16 @@ def a_later_session_replaces_rows_of_the_streamed_fact(world):
 
 
 @scenario
-def a_lateness_bound_closes_old_reader_windows(world):
-    start = partial(streams.city_readers(world.store, world.inputs()), lateness="3 days")
-    world.deliver(start, session("u", "20240310", hit("a")))
-    world.deliver(start, session("v", "20240309", hit("a")), session("w", "20240101", hit("a")))
+def late_and_repeated_readers_are_merged_into_their_windows(world):
+    start = streams.city_readers(world.store, world.inputs())
+    midnight = datetime(2024, 3, 10)
+    world.deliver(start, session("u", "20240310", hit("a"), visit_start=midnight))
+    world.deliver(start, session("u", "20240309", hit("a")), session("v", "20240309", hit("a")))
     world.repeat_last_batch(start)
     assert world.stored(tables.LIVE_CITY_READERS, "window_start", "readers") == [
-        (datetime(2024, 3, 8), 1),
+        (datetime(2024, 3, 8), 2),
         (datetime(2024, 3, 9), 2),
-        (datetime(2024, 3, 10), 1),
+        (midnight, 1),
     ]
 
 

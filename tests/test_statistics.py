@@ -79,3 +79,8 @@ def test_frequent_terms_hold_when_the_vocabulary_overflows_the_sketch(spark):
     rows = estimated_frequent_terms(spark.range(0, 600_000, 1, 3).selectExpr(token)).collect()
     found = {row.term: row.occurrences for row in rows}
     assert found == pytest.approx({"hot": 200_000, "just common": 601}, abs=300)
+
+
+def test_an_empty_corpus_has_no_frequent_terms(spark):
+    tokens = spark.range(9).selectExpr("string(id) AS token").where("length(token) > 2")
+    assert estimated_frequent_terms(tokens).collect() == []

@@ -13,9 +13,9 @@ from storytide.jobs.upkeep import ingest_sessions, replace_rows
 from storytide.sources import tables
 from storytide.sources.daily_csv import read_daily_csv, write_daily_csv
 from storytide.sources.schemas import INT, TEXT, WEB_SESSIONS, record
-from storytide.sources.scratch import materialize, scratch_folder, small_table, temporary_tables
+from storytide.sources.scratch import materialize, scratch_folder, small_table, temporary_scratch
 from storytide.sources.session_export import write_session_export
-from storytide.sources.store import SchemaMismatch, Table
+from storytide.sources.store import SchemaMismatch, Store, Table
 from tests import made_up
 from tests.compare import rows_of
 from tests.made_up import frame
@@ -60,6 +60,17 @@ def test_a_write_that_breaks_the_schema_changes_nothing(store, notes):
     assert rows_of(store.read(NOTES)) == [("01", 1)]
 
 
+def test_the_slower_of_two_writers_fails_instead_of_hiding_the_other(spark, store, notes):
+    class Overtaken(Store):
+        def _write(self, table, rows):
+            store.append(NOTES, notes(("01", 1)), "faster")
+            return super()._write(table, rows)
+
+    with pytest.raises(FileExistsError):
+        Overtaken(spark, store.files.root).append(NOTES, notes(("02", 2)), "slower")
+    assert rows_of(store.read(NOTES)) == [("01", 1)]
+
+
 def test_replacing_splits_leaves_the_files_of_others_alone(store, notes):
     store.overwrite(NOTES, notes(("01", 1), ("02", 2), ("02", 3), ("03", 4)))
     untouched = store.read(NOTES, ["01"]).inputFiles()
@@ -86,7 +97,7 @@ def test_a_block_removes_only_the_scratch_tables_it_made(spark):
         return Path(urlparse(table.inputFiles()[0]).path)
 
     lasting = file_of(materialize(spark.range(1)))
-    with temporary_tables():
+    with temporary_scratch():
         passing = file_of(materialize(spark.range(1)))
         assert passing.exists()
     assert lasting.exists() and not passing.exists()

@@ -94,7 +94,7 @@ def test_cleaning_can_keep_words_apart(spark):
 
 
 def test_cleaning_equals_plain_python_on_scrambled_text(spark):
-    pieces = [*"aZé市İß_@.’$7٣½📈 \t\n\r\xa0́", "  ", "http", "HTTP", "ht", "tp"]
+    pieces = [*"aZé市İß_@.’$7٣½📈 \t\n\r\xa0\u0301", "  ", "http", "HTTP", "ht", "tp"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(3000)]
     assert applied(spark, clean_text, texts) == {text: plain_python.clean(text) for text in texts}
@@ -104,7 +104,7 @@ def test_only_unicode_white_space_splits_words(spark):
     cases = {
         None: None,
         "": [],
-        "\ta\xa0b\r　c​d\x85市場\x1fe ": ["a", "b", "c​d", "市場\x1fe"],
+        "\ta\xa0b\r\u3000c\u200bd\x85市場\x1fe ": ["a", "b", "c\u200bd", "市場\x1fe"],
     }
     assert applied(spark, words, cases) == cases
 
