@@ -183,4 +183,4 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show()
+        rows.show(truncate=80)

@@ -48,7 +48,8 @@ def place_readers(reads: DataFrame) -> DataFrame:
 
 def estimated_place_readers(reads: DataFrame) -> DataFrame:
     """``place_readers`` from sketches: one shuffle, of a bounded size per group."""
-    return reads.groupBy(*RANKING_KEY).agg(estimated_readers(reader_sketch()).alias("uvs"))
+    groups = reads.groupBy("story_id", *DAY_AND_PLACE)
+    return groups.agg(estimated_readers(reader_sketch()).alias("uvs")).select(*RANKING_KEY, "uvs")
 
 
 def place_rankings(reads: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def split_by_area(places: DataFrame, areas: DataFrame) -> DataFrame:
     ``uvs`` then repeats across areas and ``uvs_by_fa`` across a city's coordinates, so neither
     may be added up. A place without a country or city matches no area.
     """
-    split = lookup(places, areas, CITY_STORY_KEY, "left", match_nulls=False)
+    split = lookup(places, areas, ["story_id", "visit_date", *CITY], "left", match_nulls=False)
     return split.fillna(UNKNOWN_AREA, "functional_area")
 
 
@@ -87,7 +88,7 @@ def story_facts(dimensions: DataFrame, reader_areas: DataFrame, labels: DataFram
 def ranking_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of the ``new`` rankings that ``old`` lacks or has with other figures."""
     before = old.selectExpr(*RANKING_KEY, "uvs AS old_uvs", "daily_rank AS old_rank")
-    compared = lookup(new, before, RANKING_KEY, "left")
+    compared = lookup(new, before, ["story_id", *DAY_AND_PLACE], "left")
     changed = compared.where("NOT (uvs <=> old_uvs AND daily_rank <=> old_rank)")
     change = F.when(F.col("old_uvs").isNull(), "insert").otherwise("update")
     return changed.select(

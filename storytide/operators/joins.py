@@ -22,6 +22,8 @@ def lookup(
     and splits the partitions of hot keys. It can split them only if both sides were shuffled
     for this very join, and a table just grouped by the same keys would not be. Null-safe
     equality rules that shortcut out, which is why it is used even for keys without nulls.
+
+    Name the most varied key first: Spark sorts by a prefix of it before comparing whole rows.
     """
     aliases = {key: f"_table_{key}" for key in keys}
     conditions = [f"{key} <=> {alias}" for key, alias in aliases.items()]
