@@ -18,7 +18,6 @@ UNKNOWN_AREA = "n/a"
 
 DAY_AND_PLACE = ("visit_date", *PLACE)
 RANKING_KEY = (*DAY_AND_PLACE, "story_id")
-CITY_STORY_KEY = ("visit_date", *CITY, "story_id")
 VISITOR_DAY = (VISITOR, "visit_date")
 FACT_LABELS = ("primary_site", "published_at", "headline")
 
@@ -35,10 +34,11 @@ def visitor_areas(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
     return areas.fillna(UNKNOWN_AREA, "functional_area")
 
 
-def with_known_areas(reads: DataFrame, areas: DataFrame) -> DataFrame:
-    """Each read once per known area of its visitor that day, given ``visitor_areas``."""
-    known = areas.where(F.col("functional_area") != UNKNOWN_AREA).drop("account_id")
-    return lookup(reads, known, VISITOR_DAY)
+def known_area_reads(dimensions: DataFrame, reader_areas: DataFrame, *place: str) -> DataFrame:
+    """The distinct reads by visitor, day, story and ``place`` columns, once per known area."""
+    areas = visitor_areas(dimensions, reader_areas).drop("account_id")
+    reads = named_stories(dimensions).select(*VISITOR_DAY, "story_id", *place).distinct()
+    return lookup(reads, areas.where(F.col("functional_area") != UNKNOWN_AREA), VISITOR_DAY)
 
 
 def place_readers(reads: DataFrame) -> DataFrame:
@@ -60,10 +60,9 @@ def place_rankings(reads: DataFrame) -> DataFrame:
 
 def area_readers(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
     """Distinct visitors, ``uvs_by_fa``, per day, city, story and known functional area."""
-    reads = named_stories(dimensions).select(*CITY_STORY_KEY, VISITOR).distinct()
     return (
-        with_known_areas(reads, visitor_areas(dimensions, reader_areas))
-        .groupBy(*CITY_STORY_KEY, "functional_area")
+        known_area_reads(dimensions, reader_areas, *CITY)
+        .groupBy("visit_date", *CITY, "story_id", "functional_area")
         .agg(F.count_distinct(VISITOR).alias("uvs_by_fa"))
     )
 

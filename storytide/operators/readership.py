@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storytide.functions.dates import key_to_date, seconds_between
-from storytide.operators.facts import UNKNOWN_AREA, VISITOR_DAY, visitor_areas, with_known_areas
+from storytide.operators.facts import UNKNOWN_AREA, VISITOR_DAY, known_area_reads
 from storytide.operators.joins import lookup, stack
 from storytide.operators.ranking import number_rows, top_rows
-from storytide.operators.sessions import CITY, PLACE, VISITOR, page_dimensions, story_reads
+from storytide.operators.sessions import CITY, PLACE, VISITOR, page_dimensions
 from storytide.sources.scratch import materialize
 
 TOP_STORIES = 10
@@ -29,10 +30,19 @@ AGE_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 QUANTILE_ACCURACY = 10_000
 
 
-def reads_of_areas(sessions: DataFrame, reader_areas: DataFrame, areas: Sequence[str]) -> DataFrame:
-    """The reads of visitors who had one of the functional areas that day, once per such area."""
-    listed = reader_areas.where(F.col("functional_area").isin(*areas))
-    return with_known_areas(story_reads(sessions), visitor_areas(page_dimensions(sessions), listed))
+class Audience(NamedTuple):
+    """The readers of some functional areas in some places; ``level`` is "city" or "country"."""
+
+    areas: Sequence[str]
+    level: str
+    places: Sequence[str]
+
+
+def audience_reads(sessions: DataFrame, reader_areas: DataFrame, audience: Audience) -> DataFrame:
+    """The ``facts.known_area_reads`` of an audience; the account may come from another place."""
+    listed = reader_areas.where(F.col("functional_area").isin(*audience.areas))
+    reads = known_area_reads(page_dimensions(sessions), listed, audience.level)
+    return reads.where(F.col(audience.level).isin(*audience.places))
 
 
 def city_story_ranks(reads: DataFrame) -> DataFrame:

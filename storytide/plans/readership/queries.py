@@ -17,17 +17,15 @@ from storytide.operators.terms import term_counts
 from storytide.sources.inputs import Inputs
 from storytide.sources.scratch import materialize
 
-ADVISORS = ("Financial Advisor",)
-FINANCIAL_CENTRES = ("Hong Kong", "London", "New York")
+ADVISORS = readership.Audience(["Financial Advisor"], "city", ["Hong Kong", "London", "New York"])
 
 
 def advisor_reading_48h(spark: SparkSession, folder: str) -> DataFrame:
     """What financial advisors in Hong Kong, London and New York read on the last two days."""
     inputs = Inputs(spark, folder)
-    reads = readership.reads_of_areas(latest_window(inputs.sessions), inputs.reader_areas, ADVISORS)
-    ranked = readership.city_story_ranks(reads.where(F.col("city").isin(*FINANCIAL_CENTRES)))
+    reads = readership.audience_reads(latest_window(inputs.sessions), inputs.reader_areas, ADVISORS)
     labels = current_labels(inputs.metadata, "headline", "primary_site")
-    labelled = lookup(ranked, labels, ["story_id"], "left")
+    labelled = lookup(readership.city_story_ranks(reads), labels, ["story_id"], "left")
     return labelled.select("city", *labels.columns, "readers", "city_rank")
 
 

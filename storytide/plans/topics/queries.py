@@ -3,54 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storytide.operators import alerts, audiences, keyword_graph
-from storytide.operators.facts import visitor_areas, with_known_areas
+from storytide.operators.facts import known_area_reads
 from storytide.operators.joins import among
-from storytide.operators.readership import reads_of_areas
-from storytide.operators.sessions import (
-    VISITOR,
-    day_range,
-    page_dimensions,
-    story_reads,
-    story_shares,
-)
+from storytide.operators.readership import Audience, audience_reads
+from storytide.operators.sessions import day_range, page_dimensions, story_reads, story_shares
 from storytide.operators.stories import current_versions
 from storytide.operators.terms import current_keywords, frequent_words, term_counts
-from storytide.plans.readership.queries import ADVISORS, FINANCIAL_CENTRES
+from storytide.plans.readership.queries import ADVISORS
 from storytide.sources import tables
 from storytide.sources.inputs import Inputs
 from storytide.sources.scratch import materialize
 from storytide.sources.store import Store
 
-FINANCE_AREAS = ("Finance", "Accounting")
-COMPARED_COUNTRIES = ("Germany", "Japan")
+FINANCE_STAFF = Audience(["Finance", "Accounting"], "country", ["Germany", "Japan"])
 
 
 def common_topics_across_cities(spark: SparkSession, folder: str) -> DataFrame:
     """The topics that advisors in Hong Kong, London and New York all read on the last two days."""
     inputs = Inputs(spark, folder)
-    recent = reads_of_areas(alerts.latest_window(inputs.sessions), inputs.reader_areas, ADVISORS)
-    there = recent.where(F.col("city").isin(*FINANCIAL_CENTRES))
-    reads = materialize(there.select("city", VISITOR, "story_id"))
-    return audiences.topics_in_all_cities(reads, _keywords_of(inputs, reads), FINANCIAL_CENTRES)
+    recent = alerts.latest_window(inputs.sessions)
+    reads = materialize(audience_reads(recent, inputs.reader_areas, ADVISORS))
+    return audiences.topics_in_all_cities(reads, _keywords_of(inputs, reads), ADVISORS.places)
 
 
 def trending_topics_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The topics of finance and accounting professionals, Germany against Japan."""
     inputs = Inputs(spark, folder)
-    professional = reads_of_areas(inputs.sessions, inputs.reader_areas, FINANCE_AREAS)
-    there = professional.where(F.col("country").isin(*COMPARED_COUNTRIES))
-    reads = materialize(there.select("functional_area", "country", VISITOR, "story_id"))
-    return audiences.topics_by_country(reads, _keywords_of(inputs, reads), COMPARED_COUNTRIES)
+    reads = materialize(audience_reads(inputs.sessions, inputs.reader_areas, FINANCE_STAFF))
+    return audiences.topics_by_country(reads, _keywords_of(inputs, reads), FINANCE_STAFF.places)
 
 
 def area_topic_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """How much more than other known readers each professional group reads each topic."""
     inputs = Inputs(spark, folder)
-    areas = visitor_areas(page_dimensions(inputs.sessions), inputs.reader_areas)
-    reads = with_known_areas(story_reads(inputs.sessions), areas)
+    reads = known_area_reads(page_dimensions(inputs.sessions), inputs.reader_areas)
     return audiences.area_affinities(reads, _keywords(inputs))
 
 
