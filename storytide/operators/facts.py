@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storytide.functions.sketches import estimated_readers, reader_sketch
 from storytide.operators.joins import lookup
-from storytide.operators.ranking import number_rows
+from storytide.operators.ranking import rank_members
 from storytide.operators.sessions import ACCOUNT_DIMENSION, CITY, PLACE, VISITOR, named_stories
 from storytide.sources.schemas import FACT_FIELDS
 
@@ -34,16 +34,21 @@ def visitor_areas(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
     return areas.fillna(UNKNOWN_AREA, "functional_area")
 
 
+def distinct_reads(reads: DataFrame, *place: str) -> DataFrame:
+    """One row per visitor, day, story and value of the ``place`` columns."""
+    return reads.select(*VISITOR_DAY, "story_id", *place).distinct()
+
+
 def known_area_reads(dimensions: DataFrame, reader_areas: DataFrame, *place: str) -> DataFrame:
-    """The distinct reads by visitor, day, story and ``place`` columns, once per known area."""
+    """The ``distinct_reads``, once per known area of their visitor that day."""
     areas = visitor_areas(dimensions, reader_areas).drop("account_id")
-    reads = named_stories(dimensions).select(*VISITOR_DAY, "story_id", *place).distinct()
+    reads = distinct_reads(named_stories(dimensions), *place)
     return lookup(reads, areas.where(F.col("functional_area") != UNKNOWN_AREA), VISITOR_DAY)
 
 
 def place_readers(reads: DataFrame) -> DataFrame:
     """Distinct visitors, ``uvs``, per day, place and story."""
-    return reads.groupBy(*RANKING_KEY).agg(F.count_distinct(VISITOR).alias("uvs"))
+    return distinct_reads(reads, *PLACE).groupBy(*RANKING_KEY).agg(F.count("*").alias("uvs"))
 
 
 def estimated_place_readers(reads: DataFrame) -> DataFrame:
@@ -52,36 +57,41 @@ def estimated_place_readers(reads: DataFrame) -> DataFrame:
     return groups.agg(estimated_readers(reader_sketch()).alias("uvs")).select(*RANKING_KEY, "uvs")
 
 
+def with_daily_rank(places: DataFrame) -> DataFrame:
+    """Add to rows with ``uvs`` the ``daily_rank`` of their story at that day and place."""
+    return rank_members(places, DAY_AND_PLACE, "story_id", "uvs", "daily_rank")
+
+
 def place_rankings(reads: DataFrame) -> DataFrame:
-    """``place_readers`` with each story's ``daily_rank`` at its day and place."""
-    most_read_first = [F.desc("uvs"), "story_id"]
-    return number_rows(place_readers(reads), DAY_AND_PLACE, most_read_first, "daily_rank")
+    """``place_readers`` with their ``daily_rank``."""
+    return with_daily_rank(place_readers(reads))
 
 
 def area_readers(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
     """Distinct visitors, ``uvs_by_fa``, per day, city, story and known functional area."""
+    # Starting from the same rows as place_readers lets Spark scan and shuffle them once for both.
     return (
-        known_area_reads(dimensions, reader_areas, *CITY)
+        known_area_reads(dimensions, reader_areas, *PLACE)
         .groupBy("visit_date", *CITY, "story_id", "functional_area")
         .agg(F.count_distinct(VISITOR).alias("uvs_by_fa"))
     )
 
 
-def split_by_area(places: DataFrame, areas: DataFrame) -> DataFrame:
+def reader_counts(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
     """Each row of ``place_readers`` once per row of ``area_readers`` for its city and story.
 
     ``uvs`` then repeats across areas and ``uvs_by_fa`` across a city's coordinates, so neither
     may be added up. A place without a country or city matches no area.
     """
-    split = lookup(places, areas, ["story_id", "visit_date", *CITY], "left", match_nulls=False)
-    return split.fillna(UNKNOWN_AREA, "functional_area")
+    places, areas = place_readers(named_stories(dimensions)), area_readers(dimensions, reader_areas)
+    counts = lookup(places, areas, ["story_id", "visit_date", *CITY], "left", match_nulls=False)
+    return counts.fillna(UNKNOWN_AREA, "functional_area")
 
 
 def story_facts(dimensions: DataFrame, reader_areas: DataFrame, labels: DataFrame) -> DataFrame:
     """The story fact. ``labels`` holds the current ``FACT_LABELS`` of each known story."""
-    rankings = place_rankings(named_stories(dimensions))
-    split = split_by_area(rankings, area_readers(dimensions, reader_areas))
-    return lookup(split, labels, ["story_id"], "left").select("visit_date", *FACT_FIELDS)
+    ranked = with_daily_rank(reader_counts(dimensions, reader_areas))
+    return lookup(ranked, labels, ["story_id"], "left").select("visit_date", *FACT_FIELDS)
 
 
 def ranking_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -34,26 +34,34 @@ def top_rows(
     return rows.withColumn(name, place.over(window)).where(F.col(name) <= limit)
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Order, name: str, task_rows: int = TASK_ROWS
+def rank_members(
+    rows: DataFrame,
+    group: Sequence[str],
+    member: str,
+    score: str,
+    name: str,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
-    """Number all rows of each group from 1 in the given order, which must have no ties.
+    """Rank all members of each group from 1, by greater score and then by smaller member.
 
-    Group sizes are measured first. A plain window does the work if every group fits one task;
-    otherwise, and without any ``group``, the rows are numbered across tasks.
+    A member may have several rows, with one score. Group sizes are measured first: a plain
+    window does the work if every group fits one task, and ``number_rows`` otherwise.
     """
-    if group:
-        rows = materialize(rows)
-        if rows.groupBy(*group).count().where(F.col("count") > task_rows).isEmpty():
-            window = Window.partitionBy(*group).orderBy(*order)
-            return rows.withColumn(name, F.row_number().over(window).cast("long"))
-    return _number_across_tasks(rows, group, order, name)
+    order = [F.desc(score), member]
+    rows = materialize(rows)
+    if rows.groupBy(*group).count().where(F.col("count") > task_rows).isEmpty():
+        window = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumn(name, F.dense_rank().over(window).cast("long"))
+    ranks = number_rows(rows.select(*group, member, score).distinct(), group, order, name)
+    return lookup(rows, ranks.drop(score), [member, *group])
 
 
-def _number_across_tasks(
-    rows: DataFrame, group: Sequence[str], order: Order, name: str
-) -> DataFrame:
-    """Sort into even slices, then add to each row's place the rows in earlier slices."""
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of each group, or all rows, from 1 in an order that has no ties.
+
+    Rows are sorted into even slices, whatever the size of their groups. A row's number is its
+    place in its slice plus the rows that its group has in earlier slices.
+    """
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Slice borders come from a sample, so they are written down before anything relies on them.
     ordered = materialize(rows.orderBy(*group, *order).withColumns(places))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storytide.functions.dates import key_to_date, seconds_between
 from storytide.operators.facts import UNKNOWN_AREA, VISITOR_DAY, known_area_reads
 from storytide.operators.joins import lookup, stack
-from storytide.operators.ranking import number_rows, top_rows
+from storytide.operators.ranking import rank_members, top_rows
 from storytide.operators.sessions import CITY, PLACE, VISITOR, page_dimensions
 from storytide.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def audience_reads(sessions: DataFrame, reader_areas: DataFrame, audience: Audie
 def city_story_ranks(reads: DataFrame) -> DataFrame:
     """Distinct ``readers`` per city name and story, with the story's ``city_rank``."""
     stories = reads.groupBy("city", "story_id").agg(F.count_distinct(VISITOR).alias("readers"))
-    return number_rows(stories, ["city"], [F.desc("readers"), "story_id"], "city_rank")
+    return rank_members(stories, ["city"], "story_id", "readers", "city_rank")
 
 
 def most_read_by_day(reads: DataFrame, stories: DataFrame, limit: int = TOP_STORIES) -> DataFrame:
@@ -220,7 +220,7 @@ def rank_movements(facts: DataFrame) -> DataFrame:
         .groupBy(*city_day, "story_id")
         .agg(F.sum("uvs").alias("visitors"))
     )
-    ranked = number_rows(visitors, city_day, [F.desc("visitors"), "story_id"], "city_rank")
+    ranked = rank_members(visitors, city_day, "story_id", "visitors", "city_rank")
     day_number = F.unix_date(key_to_date("date_key"))
     day_before = Window.partitionBy(*CITY, "story_id").orderBy(day_number).rangeBetween(-1, -1)
     compared = ranked.withColumn("previous_rank", F.max("city_rank").over(day_before))

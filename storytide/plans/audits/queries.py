@@ -9,9 +9,9 @@ from storytide.jobs import gates
 from storytide.jobs.fact_load import AuditState, rebuild_reconciliation
 from storytide.jobs.story_load import rebuild_ledger
 from storytide.operators import audit
-from storytide.operators.facts import area_readers, place_readers, split_by_area, visitor_areas
+from storytide.operators.facts import reader_counts, visitor_areas
 from storytide.operators.readership import enrichment_by_country
-from storytide.operators.sessions import named_stories, page_dimensions, story_reads
+from storytide.operators.sessions import page_dimensions, story_reads
 from storytide.operators.stories import conflicting_new_stories, current_versions
 from storytide.operators.terms import termless_stories
 from storytide.sources import tables
@@ -30,10 +30,8 @@ def load_window_report(spark: SparkSession, folder: str) -> DataFrame:
 def load_volume_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's fact rows against the volume band, as if it were a load of its own."""
     inputs = Inputs(spark, folder)
-    dimensions = page_dimensions(inputs.sessions)
     # Ranks and story labels add no rows, so the count does without them.
-    places = place_readers(named_stories(dimensions))
-    facts = split_by_area(places, area_readers(dimensions, inputs.reader_areas))
+    facts = reader_counts(page_dimensions(inputs.sessions), inputs.reader_areas)
     return audit.daily_volumes(facts, inputs.load_audit)
 
 

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 
 from storytide.session import build_session
 from storytide.sources.store import Store
 from tests import made_up
+from tests.compare import side_by_side
+from tests.scenarios import World
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -47,3 +50,12 @@ def odd_sample(small_sample, tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture(scope="module")
+def scenario_outcomes(request, spark, tmp_path_factory):
+    """The finished runs of the module's selected scenarios, by name."""
+    tests = [item.function for item in request.session.items if item.module is request.module]
+    checks = [test.check for test in tests if hasattr(test, "check")]
+    worlds = [World(spark, tmp_path_factory.mktemp("world")) for _ in checks]
+    return side_by_side({c.__name__: partial(c, world) for c, world in zip(checks, worlds)})

@@ -1,4 +1,4 @@
-"""Loads, upkeep and streams over several calls. Each scenario has its own store and inputs."""
+"""Loads and upkeep over several calls: stops, restarts, failed gates and repeats."""
 
 from __future__ import annotations
 
@@ -6,12 +6,8 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from storytide import cli
 from storytide.jobs import upkeep
 from storytide.jobs.daily import run_daily
 from storytide.jobs.drills import run_until
@@ -19,72 +15,16 @@ from storytide.jobs.fact_load import run_fact_load
 from storytide.jobs.status import job_history, run_history
 from storytide.jobs.story_load import run_story_load
 from storytide.jobs.topic_load import run_topic_load
-from storytide.operators.audit import VolumeBand
 from storytide.operators.terms import frequent_words
-from storytide.sources import schemas, tables
+from storytide.sources import tables
 from storytide.sources.inputs import HISTORY, Inputs
-from storytide.sources.store import Store
-from storytide.streaming import catalogue as streams
-from storytide.streaming.feeds import Feed
-from tests.compare import rows_of, side_by_side
-from tests.made_up import audit_row, fact, frame, hit, ledger_row, session, story, write_tables
-
-ANY_ROWS = VolumeBand(1, 100)
-FIRST, SECOND, THIRD = (datetime(2024, 3, day, 12) for day in (1, 2, 3))
-THREE_DAYS = dict(
-    web_sessions=[
-        session("u", "20240301", hit("a", "unknown")),
-        session("u", "20240302", hit("a", "b")),
-        session("v", "20240303", hit("a")),
-    ],
-    story_metadata=[story("a", "bond"), story("b", "zinc")],
-)
-
-SCENARIOS = {}
-
-
-def scenario(check):
-    SCENARIOS[check.__name__] = check
-    return check
-
-
-class World:
-    """A store, an input folder and an arrivals folder of one scenario's own."""
-
-    def __init__(self, spark, folder: Path) -> None:
-        self.spark, self.folder = spark, folder
-        self.store = Store(spark, folder / "store")
-        self.feed = Feed(str(folder / "arrivals"))
-        Path(self.feed.folder).mkdir()
-
-    def inputs(self, **rows) -> Inputs:
-        return Inputs(self.spark, write_tables(self.folder / "inputs", **rows))
-
-    def daily(self, **rows):
-        inputs = self.inputs(**rows)
-        return partial(run_daily, inputs=inputs, band=ANY_ROWS, extractor=frequent_words)
-
-    def stored(self, table, *columns: str) -> list[tuple]:
-        return rows_of(self.store.read(table).select(*columns))
-
-    def deliver(self, start, *rows, schema=schemas.WEB_SESSIONS) -> None:
-        arrivals = Path(self.feed.folder)
-        table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
-        pq.write_table(table, arrivals / f"{len(list(arrivals.iterdir()))}.parquet")
-        start(self.feed).awaitTermination()
-
-    def repeat_last_batch(self, start) -> None:
-        """As after a stop between a batch's writes and Spark's note that the batch is done."""
-        commit = max(self.folder.glob("store/streams/*/commits/[0-9]"))
-        for note in commit.parent.glob(f"*{commit.name}*"):
-            note.unlink()
-        query = start(self.feed)
-        query.awaitTermination()
-        assert query.recentProgress[0]["batchId"] == int(commit.name)
+from tests.compare import rows_of
+from tests.made_up import audit_row, fact, frame, ledger_row, story
+from tests.scenarios import ANY_ROWS, FIRST, SECOND, THIRD, THREE_DAYS, scenario
 
 
 @scenario
-def a_run_stopped_after_every_write_ends_as_if_undisturbed(world):
+def test_a_run_stopped_after_every_write_ends_as_if_undisturbed(world):
     run = world.daily(**THREE_DAYS)
     run_until(world.store, tables.GATE_LOG, partial(run, run_time=FIRST.replace(hour=11)))
     run_until(world.store, tables.LOAD_AUDIT, partial(run, run_time=FIRST))
@@ -101,7 +41,7 @@ def a_run_stopped_after_every_write_ends_as_if_undisturbed(world):
 
 
 @scenario
-def a_job_stopped_yesterday_is_finished_before_todays(world):
+def test_a_job_stopped_yesterday_is_finished_before_todays(world):
     run = world.daily(**THREE_DAYS)
     run_until(world.store, tables.LOAD_AUDIT, partial(run, run_time=FIRST))
     assert run(world.store, run_time=SECOND).job_number == 2
@@ -116,7 +56,7 @@ def a_job_stopped_yesterday_is_finished_before_todays(world):
 
 
 @scenario
-def a_refused_call_changes_only_the_logs(world):
+def test_a_refused_call_changes_only_the_logs(world):
     def versions() -> set[Path]:
         return set(world.folder.glob("store/*/*/v*.json"))
 
@@ -129,7 +69,7 @@ def a_refused_call_changes_only_the_logs(world):
 
 
 @scenario
-def a_rejected_load_stays_in_staging_and_can_be_retried_the_same_day(world):
+def test_a_rejected_load_stays_in_staging_and_can_be_retried_the_same_day(world):
     load = partial(run_fact_load, inputs=world.inputs(**THREE_DAYS))
     assert load(world.store, run_time=SECOND).outcome == "rejected"
     assert len(world.stored(tables.FACT_STAGING, "story_id")) == 4
@@ -143,7 +83,7 @@ def a_rejected_load_stays_in_staging_and_can_be_retried_the_same_day(world):
 
 
 @scenario
-def stories_held_up_by_a_failed_reconciliation_follow_after_the_repair(world):
+def test_stories_held_up_by_a_failed_reconciliation_follow_after_the_repair(world):
     earlier = datetime(2024, 2, 28, 9)
     history = dict(
         fact_history=[fact(20240227, "old", earlier)] * 2,
@@ -161,14 +101,14 @@ def stories_held_up_by_a_failed_reconciliation_follow_after_the_repair(world):
 
 
 @scenario
-def an_error_is_logged_and_raised(world):
+def test_an_error_is_logged_and_raised(world):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         run_daily(world.store, Inputs(world.spark, world.folder / "absent"), FIRST)
     assert world.stored(tables.RUN_LOG, "outcome", "succeeded") == [("failed", False)]
 
 
 @scenario
-def a_job_without_new_stories_still_enters_the_ledger(world):
+def test_a_job_without_new_stories_still_enters_the_ledger(world):
     inputs = world.inputs(
         story_metadata=[story("a", "revised")],
         body_history=[story("a", "stored", job_number=1)],
@@ -182,7 +122,7 @@ def a_job_without_new_stories_still_enters_the_ledger(world):
 
 
 @scenario
-def topics_with_too_many_missing_stay_in_staging(world):
+def test_topics_with_too_many_missing_stay_in_staging(world):
     inputs = world.inputs(
         body_history=[story("a", "bond", job_number=1), story("b", None, job_number=2)],
         body_ledger=[ledger_row(1, 1, 1), ledger_row(2, 1, 2)],
@@ -196,7 +136,7 @@ def topics_with_too_many_missing_stay_in_staging(world):
 
 
 @scenario
-def a_topic_model_copes_with_no_readable_body_at_all(world):
+def test_a_topic_model_copes_with_no_readable_body_at_all(world):
     history = dict(body_history=[story("a", "", job_number=1)], body_ledger=[ledger_row(1, 1, 1)])
     inputs = world.inputs(**history)
     inputs.hand_over(world.store, *HISTORY)
@@ -205,7 +145,7 @@ def a_topic_model_copes_with_no_readable_body_at_all(world):
 
 
 @scenario
-def a_stopped_topic_load_is_not_doubled_when_more_jobs_are_pending(world):
+def test_a_stopped_topic_load_is_not_doubled_when_more_jobs_are_pending(world):
     inputs = world.inputs(**THREE_DAYS)
     load = partial(run_topic_load, stop_list=inputs.stop_list, extractor=frequent_words)
     run_story_load(world.store, frame(world.spark, "story_id string", ["a"]), inputs.metadata, 1)
@@ -216,7 +156,7 @@ def a_stopped_topic_load_is_not_doubled_when_more_jobs_are_pending(world):
 
 
 @scenario
-def restating_and_merging_a_second_time_change_nothing(world):
+def test_restating_and_merging_a_second_time_change_nothing(world):
     inputs = world.inputs(**THREE_DAYS)
     late = inputs.sessions.where("visit_date = '20240302'")
     assert upkeep.restate_rankings(world.store, inputs.sessions, late).count() == 2
@@ -225,107 +165,3 @@ def restating_and_merging_a_second_time_change_nothing(world):
         upkeep.merge_current_stories(world.store, inputs.metadata, job_number)
         merged = world.stored(tables.MERGED_STORIES, "job_number", "merge_action")
         assert merged == [(1, action)] * 2
-
-
-@scenario
-def the_command_line_runs_the_loads_and_reports_gates_by_status(world):
-    places = ["--store", world.store.files.root, "--inputs", world.inputs(**THREE_DAYS).folder]
-    run = partial(cli.main, spark=world.spark)
-    daily = ["daily", *places, "--run-time", "2024-03-02T12:00", "--min-rows", "1"]
-    assert run([*daily, "--extractor", "tfidf"]) == 0
-    assert run(daily) == 1
-    assert run(["dashboards", *places, "--output", f"{world.folder}/csv"]) == 0
-    assert len(list(world.folder.glob("csv/date_key=*/*.csv"))) == 2
-    statement = "SELECT DISTINCT token FROM published_topic_star WHERE story_id = :story"
-    answer = f"{world.folder}/answer"
-    run(["sql", *places[:2], "--statement", statement, "--parameter=story=b", "--output", answer])
-    assert rows_of(world.spark.read.parquet(answer)) == [("zinc",)]
-
-
-@scenario
-def streamed_reads_are_stored_once(world):
-    start = streams.reads(world.store, world.inputs())
-    repeated = session("u", "20240310", hit("a", "a"), hit("a"))
-    world.deliver(start, repeated, repeated)
-    world.deliver(start, repeated, session("late", "20230101", hit("a")))
-    world.repeat_last_batch(start)
-    views = world.stored(tables.LIVE_READS, "full_visitor_id", "page_views")
-    assert views == [("late", 1), ("u", 2)]
-
-
-@scenario
-def a_later_session_replaces_rows_of_the_streamed_fact(world):
-    areas = [{"account_id": "R1", "functional_area": "Finance"}]
-    start = streams.facts(world.store, world.inputs(reader_areas=areas))
-    figures = partial(world.stored, tables.LIVE_FACTS, "story_id", "functional_area", "daily_rank")
-    world.deliver(start, session("u", "20240301", hit("b")), session("u", "20240302", hit("c")))
-    assert figures() == [("b", "n/a", 1), ("c", "n/a", 1)]
-    other_day = world.store.read(tables.LIVE_FACTS, ["20240302"]).inputFiles()
-    world.deliver(start, session("u", "20240301", hit("a", "b", account="R1")))
-    world.repeat_last_batch(start)
-    assert figures() == [("a", "Finance", 1), ("b", "Finance", 2), ("c", "n/a", 1)]
-    assert world.store.read(tables.LIVE_FACTS, ["20240302"]).inputFiles() == other_day
-
-
-@scenario
-def late_and_repeated_readers_are_merged_into_their_windows(world):
-    start = streams.city_readers(world.store, world.inputs())
-    midnight = datetime(2024, 3, 10)
-    world.deliver(start, session("u", "20240310", hit("a"), visit_start=midnight))
-    world.deliver(start, session("u", "20240309", hit("a")), session("v", "20240309", hit("a")))
-    world.repeat_last_batch(start)
-    assert world.stored(tables.LIVE_CITY_READERS, "window_start", "readers") == [
-        (datetime(2024, 3, 8), 2),
-        (datetime(2024, 3, 9), 2),
-        (midnight, 1),
-    ]
-
-
-@scenario
-def an_earlier_session_corrects_a_new_story(world):
-    start = streams.new_stories(world.store, world.inputs(**THREE_DAYS))
-    world.deliver(start, session("u", "20240302", hit("a", "unknown"), session_id=1))
-    assert world.stored(tables.LIVE_NEW_STORIES, "first_session_id") == [(1,)]
-    world.deliver(start, session("v", "20240301", hit("a"), session_id=2, place=None))
-    world.repeat_last_batch(start)
-    assert world.stored(tables.LIVE_NEW_STORIES, "first_session_id", "first_city") == [(2, None)]
-
-
-@scenario
-def an_alert_is_withdrawn_when_the_window_moves_on(world):
-    start = streams.alerts(world.store, world.inputs(**THREE_DAYS))
-    readers = [session(visitor, "20240310", hit("a")) for visitor in "uvww"]
-    world.deliver(start, *readers, session("idle", "20240301"))
-    world.repeat_last_batch(start)
-    assert world.stored(tables.LIVE_ALERTS, "token", "observed") == [("bond", 3)]
-    world.deliver(start, session("idle", "20240312"))
-    assert world.stored(tables.LIVE_ALERTS, "token") == []
-
-
-@scenario
-def streamed_keywords_follow_the_best_version(world):
-    start = streams.keywords(world.store, world.inputs())
-    deliver = partial(world.deliver, start, schema=schemas.STORY_METADATA)
-    april = datetime(2024, 4, 1)
-    deliver(story("a", "bond"), story("b", "zinc"), story("c", "coal", published_at=None))
-    deliver(
-        story("a", "older", published_at=None),
-        story("b", None, published_at=april),
-        story("c", "wind", published_at=april),
-        story(None, "nobody"),
-    )
-    world.repeat_last_batch(start)
-    deliver(story("b", "zinc"))
-    assert world.stored(tables.LIVE_KEYWORDS, "story_id", "token") == [("a", "bond"), ("c", "wind")]
-
-
-@pytest.fixture(scope="module")
-def outcomes(request, spark, tmp_path_factory):
-    chosen = [item.callspec.id for item in request.session.items if item.module is request.module]
-    worlds = {name: World(spark, tmp_path_factory.mktemp("world")) for name in chosen}
-    return side_by_side({name: partial(SCENARIOS[name], worlds[name]) for name in chosen})
-
-
-@pytest.mark.parametrize("name", SCENARIOS)
-def test_scenario(outcomes, name):
-    outcomes[name].result()

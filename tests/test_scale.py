@@ -13,10 +13,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storytide.operators.audiences import city_overlaps
+from storytide.operators.facts import reader_counts
 from storytide.operators.joins import lookup, not_among
 from storytide.operators.keyword_graph import closest_stories, follow_picks
-from storytide.operators.ranking import number_rows, shared_ranks, top_rows
-from storytide.operators.sessions import between_days, story_reads
+from storytide.operators.ranking import number_rows, rank_members, shared_ranks, top_rows
+from storytide.operators.sessions import between_days, page_dimensions, story_reads
 from storytide.operators.stories import current_labels
 from storytide.operators.terms import current_keywords
 from storytide.sources.inputs import Inputs
@@ -47,11 +48,21 @@ def test_numbering_across_tasks_equals_a_window(spark, skewed, group):
     order = [F.desc("score"), "id"]
     window = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(skewed, group, order, "rank", task_rows=1000)
+        numbered = number_rows(skewed, group, order, "rank")
     assert len(numbered.inputFiles()) == 8 and "row_number" not in plan_of(numbered)
     assert rows_of(numbered) == rows_of(skewed.withColumn("rank", window))
 
 
+def test_an_oversized_group_gets_the_same_ranks_without_a_window(skewed):
+    repeated = skewed.union(skewed.where("score = 0"))
+    plain, split = (
+        rank_members(repeated, ["place"], "id", "score", "rank", task_rows)
+        for task_rows in (10_000, 1_000)
+    )
+    assert "dense_rank" in plan_of(plain) and "dense_rank" not in plan_of(split)
+    assert rows_of(plain) == rows_of(split)
+
+
 def test_shared_ranks_equal_a_window(skewed):
     window = F.rank().over(Window.partitionBy("place").orderBy(F.desc("score")))
     wanted = skewed.select("place", "score", window).distinct()
@@ -95,6 +106,14 @@ def test_keywords_take_one_shuffle_and_clean_each_text_once(spark, small_sample)
     assert keywords._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
 
 
+def test_both_reader_counts_share_one_pass_over_the_reads(spark, small_sample):
+    inputs = Inputs(spark, small_sample)
+    counts = reader_counts(page_dimensions(inputs.sessions), inputs.reader_areas)
+    counts.collect()
+    final_plan = plan_of(counts).partition("== Initial Plan ==")[0]
+    assert final_plan.count("web_sessions.parquet") == 2 and "ReusedExchange" in final_plan
+
+
 def test_labels_read_no_bodies_unless_a_tie_needs_them(spark, small_sample, odd_sample):
     def plan(folder: str) -> str:
         return plan_of(current_labels(Inputs(spark, folder).metadata, "primary_site"))
