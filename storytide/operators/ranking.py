@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storytide.operators.joins import lookup
+from storytide.operators.joins import among, lookup, not_among
 from storytide.sources.scratch import materialize
 
 # The largest group that one task may sort.
-TASK_ROWS = 1_000_000
+TASK_ROWS = 100_000
 
 Order = Sequence[Column | str]
 
@@ -44,16 +44,21 @@ def rank_members(
 ) -> DataFrame:
     """Rank all members of each group from 1, by greater score and then by smaller member.
 
-    A member may have several rows, with one score. Group sizes are measured first: a plain
-    window does the work if every group fits one task, and ``number_rows`` otherwise.
+    A member may have several rows, with one score. Group sizes are measured first: a window
+    ranks the groups that fit one task, and ``number_rows`` the larger ones.
     """
     order = [F.desc(score), member]
+    in_window = F.dense_rank().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
     rows = materialize(rows)
-    if rows.groupBy(*group).count().where(F.col("count") > task_rows).isEmpty():
-        window = Window.partitionBy(*group).orderBy(*order)
-        return rows.withColumn(name, F.dense_rank().over(window).cast("long"))
-    ranks = number_rows(rows.select(*group, member, score).distinct(), group, order, name)
-    return lookup(rows, ranks.drop(score), [member, *group])
+    oversized = rows.groupBy(*group).count().where(F.col("count") > task_rows)
+    if oversized.isEmpty():
+        return rows.withColumn(name, in_window)
+
+    oversized = materialize(oversized)
+    small, large = not_among(rows, oversized, *group), among(rows, oversized, *group)
+    ranks = number_rows(large.select(*group, member, score).distinct(), group, order, name)
+    numbered = lookup(large, ranks.drop(score), [member, *group])
+    return small.withColumn(name, in_window).unionByName(numbered)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:

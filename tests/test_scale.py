@@ -53,13 +53,13 @@ def test_numbering_across_tasks_equals_a_window(spark, skewed, group):
     assert rows_of(numbered) == rows_of(skewed.withColumn("rank", window))
 
 
-def test_an_oversized_group_gets_the_same_ranks_without_a_window(skewed):
+def test_an_oversized_group_gets_the_same_ranks_across_tasks(skewed):
     repeated = skewed.union(skewed.where("score = 0"))
     plain, split = (
         rank_members(repeated, ["place"], "id", "score", "rank", task_rows)
         for task_rows in (10_000, 1_000)
     )
-    assert "dense_rank" in plan_of(plain) and "dense_rank" not in plan_of(split)
+    assert "_slice" in plan_of(split) and "_slice" not in plan_of(plain)
     assert rows_of(plain) == rows_of(split)
 
 
