@@ -6,11 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storytide.functions.dates import utc_now
+from storytide.functions.dates import parse_day, utc_now
 from storytide.jobs import publish, upkeep
 from storytide.jobs.daily import run_daily
 from storytide.jobs.fact_load import AuditState, run_fact_load
@@ -19,6 +19,7 @@ from storytide.jobs.status import run_history
 from storytide.jobs.story_load import facts_awaiting_stories, run_story_load
 from storytide.jobs.topic_load import EXTRACTORS, run_topic_load
 from storytide.operators.audit import VolumeBand
+from storytide.operators.sessions import between_days
 from storytide.plans.catalogue import all_queries
 from storytide.session import build_session
 from storytide.sources import tables
@@ -37,8 +38,8 @@ OPTIONS = {
     "max_rows": dict(type=int, help="most fact rows that a load may have"),
     "extractor": dict(choices=EXTRACTORS, help="how topic words are picked"),
     "export": dict(help="folder of the daily session export"),
-    "first_day": dict(help="yyyyMMdd"),
-    "last_day": dict(help="yyyyMMdd, included"),
+    "first_day": dict(type=parse_day, help="the first session day to take, as yyyyMMdd"),
+    "last_day": dict(type=parse_day, help="the last session day to take, as yyyyMMdd"),
     "arrivals": dict(help="folder in which Parquet files arrive"),
     "interval": dict(help="such as '5 minutes'; without it, take what is there and stop"),
     "table": dict(choices=STREAMS, help="the live table to keep current"),
@@ -53,7 +54,7 @@ def adopt(store: Store, inputs: Inputs) -> None:
     inputs.hand_over(store, *HISTORY)
 
 
-def ingest(store: Store, export: str, first_day: str, last_day: str) -> None:
+def ingest(store: Store, export: str, first_day: date, last_day: date) -> None:
     """Store the exported sessions of a range of days. From then on, loads read those."""
     print("ingested days:", *upkeep.ingest_sessions(store, export, first_day, last_day))
 
@@ -64,9 +65,11 @@ def daily(
     run_time: datetime | None = None,
     min_rows: int = VolumeBand().least,
     max_rows: int = VolumeBand().most,
+    last_day: date | None = None,
     extractor: str = "model",
 ) -> bool:
     """Run the fact, story and topic loads."""
+    inputs.sessions = between_days(inputs.sessions, None, last_day)
     band = VolumeBand(min_rows, max_rows)
     return run_daily(store, inputs, run_time or utc_now(), band, EXTRACTORS[extractor]).succeeded
 
@@ -77,8 +80,10 @@ def facts(
     run_time: datetime | None = None,
     min_rows: int = VolumeBand().least,
     max_rows: int = VolumeBand().most,
+    last_day: date | None = None,
 ) -> bool:
     """Run the fact load alone."""
+    inputs.sessions = between_days(inputs.sessions, None, last_day)
     load = run_fact_load(store, inputs, run_time or utc_now(), VolumeBand(min_rows, max_rows))
     return all_passed(load.gates)
 

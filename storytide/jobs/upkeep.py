@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storytide.operators.facts import place_rankings, ranking_changes, repaired_facts
 from storytide.operators.joins import among, not_among
 from storytide.operators.sessions import story_reads
-from storytide.operators.stories import current_versions, merge_stories
+from storytide.operators.stories import current_versions, current_versions_of, merge_stories
 from storytide.operators.terms import frequent_words, keyword_changes, term_counts
 from storytide.sources import tables
 from storytide.sources.scratch import materialize, temporary_scratch
@@ -37,8 +37,8 @@ def replace_rows(
         store.replace_splits(table, rows, splits)
 
 
-def ingest_sessions(store: Store, export: str, first_day: str, last_day: str) -> list[str]:
-    """Store the exported sessions of a range of yyyyMMdd days, once each; return the days found."""
+def ingest_sessions(store: Store, export: str, first_day: date, last_day: date) -> list[str]:
+    """Store the exported sessions of a range of days, once each; return the days found."""
     days = exported_days(store.spark, export, first_day, last_day)
     sessions = read_session_export(store.spark, export, days).dropDuplicates(["session_id"])
     store.replace_splits(tables.SESSIONS, sessions, days)
@@ -79,6 +79,6 @@ def refresh_keywords(store: Store, metadata: DataFrame, stop_list: DataFrame) ->
     stored = store.read(tables.KEYWORDS)
     stopped = among(stored, stop_list.selectExpr("word AS token"), "token")
     affected = materialize(stopped.select("story_id").distinct())
-    stories = among(current_versions(metadata), affected, "story_id")
+    stories = current_versions_of(metadata, affected)
     replace_rows(store, tables.KEYWORDS, affected, frequent_words(term_counts(stories, stop_list)))
     return keyword_changes(stored, store.read(tables.KEYWORDS))

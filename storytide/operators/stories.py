@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storytide.functions.text import row_digest
-from storytide.operators.joins import among, not_among
 from storytide.sources.schemas import STORY_FIELDS
 from storytide.sources.scratch import materialize
 
@@ -28,6 +27,16 @@ def current_versions(metadata: DataFrame) -> DataFrame:
     return best_rows(metadata, PRECEDENCE).select(*STORY_FIELDS)
 
 
+def current_versions_of(metadata: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``current_versions`` of the stories in ``wanted``, which should be a materialized table.
+
+    If that table is small, Spark drops all other bodies in the scan. If not, the join uses the
+    shuffle that resolves the versions, so that no body moves twice.
+    """
+    ids = wanted.select("story_id").distinct()
+    return current_versions(metadata).join(ids, "story_id", "left_semi")
+
+
 def current_labels(metadata: DataFrame, *labels: str) -> DataFrame:
     """``story_id`` and some short columns of ``current_versions``, without moving the bodies.
 
@@ -48,9 +57,9 @@ def current_labels(metadata: DataFrame, *labels: str) -> DataFrame:
     )
     if undecided.isEmpty():
         return current
-    undecided = materialize(undecided)
-    decided = current_versions(among(metadata, undecided, "story_id")).select("story_id", *labels)
-    return not_among(current, undecided, "story_id").unionByName(decided)
+    undecided = materialize(undecided.distinct())
+    decided = current_versions_of(metadata, undecided).select("story_id", *labels)
+    return current.join(undecided, "story_id", "left_anti").unionByName(decided)
 
 
 def version_counts(metadata: DataFrame) -> DataFrame:
@@ -61,20 +70,19 @@ def version_counts(metadata: DataFrame) -> DataFrame:
 
 def unstored_ids(reads: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``story_id`` values of ``reads`` that ``stored`` lacks."""
-    return not_among(reads.select("story_id").distinct(), stored, "story_id")
+    read_ids, stored_ids = (rows.select("story_id").distinct() for rows in (reads, stored))
+    return read_ids.join(stored_ids, "story_id", "left_anti")
 
 
 def new_stories(reads: DataFrame, metadata: DataFrame, stored: DataFrame) -> DataFrame:
     """The current version of each story that was read but never stored."""
-    # Once Spark knows that the new ids are few, it drops all other bodies in the scan.
-    wanted = materialize(unstored_ids(reads, stored))
-    return among(current_versions(metadata), wanted, "story_id")
+    return current_versions_of(metadata, materialize(unstored_ids(reads, stored)))
 
 
 def conflicting_new_stories(reads: DataFrame, metadata: DataFrame, stored: DataFrame) -> DataFrame:
     """The stories that were read, never stored, and have several ``versions``."""
     revised = version_counts(metadata).where(F.col("versions") > 1)
-    return among(revised, unstored_ids(reads, stored), "story_id")
+    return revised.join(unstored_ids(reads, stored), "story_id", "left_semi")
 
 
 def merge_stories(target: DataFrame, source: DataFrame, job_number: int) -> DataFrame:

@@ -8,9 +8,8 @@ from storytide.models import topics
 from storytide.models.clusters import cluster_stories
 from storytide.models.single_story import central_words, own_model_summaries
 from storytide.models.sites import predict_sites
-from storytide.operators.joins import among, not_among
 from storytide.operators.stories import current_labels, current_versions
-from storytide.operators.terms import body_tokens, current_term_counts, only_terms
+from storytide.operators.terms import body_tokens, current_term_counts, only_terms, term_counts
 from storytide.sources import tables
 from storytide.sources.inputs import Inputs
 from storytide.sources.scratch import materialize, scratch_folder
@@ -75,5 +74,7 @@ def _counts(inputs: Inputs) -> DataFrame:
 
 
 def _training_and_new(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    counts, stored = _counts(inputs), inputs.body_history
-    return among(counts, stored, "story_id"), not_among(counts, stored, "story_id")
+    stored = inputs.body_history.selectExpr("story_id", "true AS stored").distinct()
+    stories = current_versions(inputs.metadata).join(stored, "story_id", "left")
+    counts = materialize(term_counts(stories, inputs.stop_list, ["story_id", "stored"]))
+    return counts.where("stored").drop("stored"), counts.where("stored IS NULL").drop("stored")

@@ -9,10 +9,10 @@ from storytide.operators import readership
 from storytide.operators.alerts import latest_window
 from storytide.operators.corpus import word_clouds
 from storytide.operators.facts import latest_loads
-from storytide.operators.joins import among, lookup
+from storytide.operators.joins import lookup
 from storytide.operators.sentiment import audience_tone, sentiment_scores
 from storytide.operators.sessions import story_reads
-from storytide.operators.stories import current_labels, current_versions
+from storytide.operators.stories import current_labels, current_versions, current_versions_of
 from storytide.operators.terms import term_counts
 from storytide.sources.inputs import Inputs
 from storytide.sources.scratch import materialize
@@ -43,7 +43,7 @@ def top_articles_word_cloud(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's word cloud: the terms of its top articles, weighted by their readers."""
     inputs = Inputs(spark, folder)
     leading = materialize(top_articles(spark, folder).select("visit_date", "story_id", "readers"))
-    stories = among(current_versions(inputs.metadata), leading, "story_id")
+    stories = current_versions_of(inputs.metadata, leading)
     return word_clouds(leading, term_counts(stories, inputs.stop_list))
 
 

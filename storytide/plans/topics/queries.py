@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storytide.operators import alerts, audiences, keyword_graph
 from storytide.operators.facts import known_area_reads
-from storytide.operators.joins import among
 from storytide.operators.readership import Audience, audience_reads
 from storytide.operators.sessions import day_range, page_dimensions, story_reads, story_shares
-from storytide.operators.stories import current_versions
+from storytide.operators.stories import current_versions, current_versions_of
 from storytide.operators.terms import current_keywords, frequent_words, term_counts
 from storytide.plans.readership.queries import ADVISORS
 from storytide.sources import tables
@@ -101,4 +100,5 @@ def _keywords(inputs: Inputs) -> DataFrame:
 
 def _keywords_of(inputs: Inputs, reads: DataFrame) -> DataFrame:
     """The keywords of just the stories in ``reads``, which spares cleaning all other texts."""
-    return current_keywords(among(inputs.metadata, reads, "story_id"), inputs.stop_list)
+    stories = current_versions_of(inputs.metadata, reads)
+    return frequent_words(term_counts(stories, inputs.stop_list))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.functions.dates import format_day
 from storytide.jobs import publish, upkeep
 from storytide.operators.facts import place_rankings
 from storytide.operators.sessions import (
@@ -28,7 +27,7 @@ def session_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     sessions, store = Inputs(spark, folder).sessions, Store.in_scratch(spark)
     export = scratch_folder(spark, "export")
     write_session_export(sessions, export)
-    days = upkeep.ingest_sessions(store, export, *map(format_day, day_range(sessions)))
+    days = upkeep.ingest_sessions(store, export, *day_range(sessions))
     return delivery_summary(read_session_export(spark, export, days), store.read(tables.SESSIONS))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storytide.functions.dates import format_day
 from storytide.sources.files import Folder
 from storytide.sources.schemas import WEB_SESSIONS
 
@@ -21,11 +22,11 @@ def write_session_export(sessions: DataFrame, folder: str) -> None:
     writer.option("timestampNTZFormat", TIMESTAMP_FORMAT).json(folder, compression="snappy")
 
 
-def exported_days(spark: SparkSession, folder: str, first_day: str, last_day: str) -> list[str]:
+def exported_days(spark: SparkSession, folder: str, first_day: date, last_day: date) -> list[str]:
     """The days of a range, both ends included, that have an export folder."""
     names = Folder(spark, folder).matching(f"{DAY_PREFIX}*")
     days = [name.removeprefix(DAY_PREFIX) for name in names]
-    return [day for day in days if first_day <= day <= last_day]
+    return [day for day in days if format_day(first_day) <= day <= format_day(last_day)]
 
 
 def read_session_export(spark: SparkSession, folder: str, days: Sequence[str]) -> DataFrame:

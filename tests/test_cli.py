@@ -20,7 +20,7 @@ def run(world, command: str, **options) -> int:
 @scenario
 def test_a_daily_run_feeds_the_dashboards_and_refuses_to_run_again(world):
     places = dict(store=world.store.files.root, inputs=world.inputs(**THREE_DAYS).folder)
-    load = dict(places, run_time="2024-03-02T12:00", min_rows=1)
+    load = dict(places, run_time="2024-03-03T12:00", last_day="20240302", min_rows=1)
     assert run(world, "daily", extractor="tfidf", **load) == 0
     assert run(world, "daily", **load) == 1
     assert run(world, "status", store=places["store"]) == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -128,9 +129,9 @@ def test_ingest_keeps_every_value_of_the_days_in_range_once(spark, store, tmp_pa
     sessions = small_table(spark, WEB_SESSIONS, made_up.odd_rows()["web_sessions"])
     export = f"{tmp_path}/export"
     write_session_export(sessions, export)
-    assert ingest_sessions(store, export, "20240301", "20240311") == ["20240310"]
-    ingest_sessions(store, export, "20240115", "20240310")
-    assert ingest_sessions(store, export, "20250101", "20250102") == []
+    assert ingest_sessions(store, export, date(2024, 3, 1), date(2024, 3, 11)) == ["20240310"]
+    ingest_sessions(store, export, date(2024, 1, 15), date(2024, 3, 10))
+    assert ingest_sessions(store, export, date(2025, 1, 1), date(2025, 1, 2)) == []
     wanted = sessions.where("visit_date <= '20240310'").distinct().orderBy("session_id")
     assert store.read(tables.SESSIONS).orderBy("session_id").collect() == wanted.collect()
 
@@ -142,5 +143,5 @@ def test_ingest_fails_on_lines_that_do_not_fit(store, tmp_path, line):
     day.mkdir(parents=True)
     (day / "sessions.json").write_text(line)
     with pytest.raises(Exception, match="MALFORMED_RECORD|must not be null"):
-        ingest_sessions(store, str(day.parent), "20240301", "20240301")
+        ingest_sessions(store, str(day.parent), date(2024, 3, 1), date(2024, 3, 1))
     assert store.loads(tables.SESSIONS) == []
