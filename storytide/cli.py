@@ -18,7 +18,7 @@ from storytide.jobs.gates import all_passed
 from storytide.jobs.status import run_history
 from storytide.jobs.story_load import facts_awaiting_stories, run_story_load
 from storytide.jobs.topic_load import EXTRACTORS, run_topic_load
-from storytide.operators.audit import VolumeBand
+from storytide.operators.audit import MAX_MISSING_RATE, VolumeBand
 from storytide.operators.sessions import between_days
 from storytide.plans.catalogue import all_queries
 from storytide.session import build_session
@@ -37,6 +37,7 @@ OPTIONS = {
     "min_rows": dict(type=int, help="fewest fact rows that a load may have"),
     "max_rows": dict(type=int, help="most fact rows that a load may have"),
     "extractor": dict(choices=EXTRACTORS, help="how topic words are picked"),
+    "max_missing": dict(type=float, help="share of the stories that may give no topic words"),
     "export": dict(help="folder of the daily session export"),
     "first_day": dict(type=parse_day, help="the first session day to take, as yyyyMMdd"),
     "last_day": dict(type=parse_day, help="the last session day to take, as yyyyMMdd"),
@@ -98,9 +99,12 @@ def stories(store: Store, inputs: Inputs) -> bool:
     return all_passed(gates)
 
 
-def topics(store: Store, inputs: Inputs, extractor: str = "model") -> bool:
+def topics(
+    store: Store, inputs: Inputs, extractor: str = "model", max_missing: float = MAX_MISSING_RATE
+) -> bool:
     """Run the topic load alone."""
-    return run_topic_load(store, inputs.stop_list, EXTRACTORS[extractor]).promoted
+    pick_words = EXTRACTORS[extractor]
+    return run_topic_load(store, inputs.stop_list, pick_words, utc_now(), max_missing).promoted
 
 
 def repair(store: Store) -> None:

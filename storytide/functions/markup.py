@@ -75,6 +75,7 @@ def _numeric(name: Column) -> Column:
     hexadecimal = F.conv(F.regexp_extract(name, r"^#[xX]0*(\p{XDigit}{1,7})\z", 1), 16, 10)
     code = F.coalesce(decimal.try_cast("int"), hexadecimal.try_cast("int"))
     valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    # The byte order mark keeps a decoded U+FEFF from being taken for one.
     utf32 = F.format_string("0000FEFF%08X", F.when(valid, code).otherwise(REPLACEMENT_CHARACTER))
     character = F.translate(
         F.decode(F.unhex(utf32), "UTF-32"),

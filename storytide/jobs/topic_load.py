@@ -15,6 +15,7 @@ from storytide.jobs.gates import Gate
 from storytide.jobs.timing import StepTimer
 from storytide.models.single_story import own_model_words
 from storytide.models.topics import likely_words
+from storytide.operators.audit import MAX_MISSING_RATE
 from storytide.operators.corpus import distinctive_words
 from storytide.operators.terms import frequent_words, term_counts
 from storytide.sources import tables
@@ -50,6 +51,7 @@ def run_topic_load(
     stop_list: DataFrame,
     extractor: Extractor = likely_words,
     run_time: datetime | None = None,
+    max_missing_rate: float = MAX_MISSING_RATE,
 ) -> TopicLoad:
     """Catch up on the stories of all jobs after the last successful topic load.
 
@@ -82,7 +84,8 @@ def run_topic_load(
 
     staged = store.read(tables.TOPIC_STAGING)
     loaded = staged.select("story_id").distinct().count()
-    outcomes += [gates.missing_topics(rows, loaded), gates.duplicate_topics(staged)]
+    outcomes.append(gates.missing_topics(rows, loaded, max_missing_rate))
+    outcomes.append(gates.duplicate_topics(staged))
     promoted = gates.all_passed(outcomes)
     if promoted:
         store.append(tables.TOPICS, staged, f"from-job-{first_job}")

@@ -54,8 +54,8 @@ def temporary_scratch() -> Iterator[None]:
         yield
     finally:
         _temporary.reset(token)
-        for table in made:
-            table.remove()
+        for folder in made:
+            folder.remove()
 
 
 def small_table(spark: SparkSession, schema: StructType, records: Sequence[Mapping]) -> DataFrame:

@@ -122,7 +122,7 @@ def test_a_job_without_new_stories_still_enters_the_ledger(world):
 
 
 @scenario
-def test_topics_with_too_many_missing_stay_in_staging(world):
+def test_topics_with_too_many_missing_stay_in_staging_until_tolerated(world):
     inputs = world.inputs(
         body_history=[story("a", "bond", job_number=1), story("b", None, job_number=2)],
         body_ledger=[ledger_row(1, 1, 1), ledger_row(2, 1, 2)],
@@ -134,6 +134,10 @@ def test_topics_with_too_many_missing_stay_in_staging(world):
     figures = ("job_number", "input_count", "output_count", "flag")
     assert world.stored(tables.TOPIC_LOG, *figures) == [(1, 2, 1, 0)]
 
+    run_topic_load(world.store, inputs.stop_list, frequent_words, max_missing_rate=0.5)
+    assert world.stored(tables.TOPICS, "token") == [("bond",)]
+    assert world.stored(tables.TOPIC_LOG, *figures) == [(1, 2, 1, 0), (2, 2, 1, 1)]
+
 
 @scenario
 def test_a_topic_model_copes_with_no_readable_body_at_all(world):
