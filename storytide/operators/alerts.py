@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storytide.functions.dates import format_day, key_to_date
 from storytide.functions.poisson import poisson_tail
 from storytide.operators.audiences import located, with_topics
-from storytide.operators.joins import lookup
+from storytide.operators.joins import among, lookup
 from storytide.operators.sessions import CITY, NO_DAYS, VISITOR, DayRange, between_days, day_range
 
 WINDOW_DAYS = 2
@@ -50,6 +50,24 @@ def daily_topic_readers(reads: DataFrame, keywords: DataFrame) -> DataFrame:
     )
 
 
+def added_topic_readers(arrived: DataFrame, earlier: DataFrame, keywords: DataFrame) -> DataFrame:
+    """What the ``arrived`` reads add to the ``daily_topic_readers`` of the ``earlier`` ones.
+
+    Of the earlier reads, only those of visitors who came back that day are looked at again.
+    """
+    reader = [VISITOR, "visit_date", *CITY]
+    new = located(arrived).withColumn("new", F.lit(True))
+    old = among(earlier, new, *reader).withColumn("new", F.lit(False))
+    return (
+        lookup(new.unionByName(old), keywords.select("story_id", "token"), ["story_id"])
+        .groupBy(*reader, "token")
+        .agg(F.bool_and("new").alias("new"))
+        .where("new")
+        .groupBy("visit_date", *CITY_TOPIC)
+        .agg(F.count("*").alias("readers"))
+    )
+
+
 def reading_alerts(daily: DataFrame, days: DayRange) -> DataFrame:
     """Test the last window of ``daily_topic_readers`` against all the days before it."""
     start = window_start(days.last)

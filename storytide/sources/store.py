@@ -129,7 +129,9 @@ class Store:
         """``append`` a few records as one file."""
         self.append(table, small_table(self.spark, table.schema, records).coalesce(1), load)
 
-    def replace_splits(self, table: Table, rows: DataFrame, splits: Collection) -> None:
+    def replace_splits(
+        self, table: Table, rows: DataFrame, splits: Collection, load: str = WHOLE_TABLE
+    ) -> None:
         """Replace the given splits with ``rows`` and leave the files of all others alone."""
         with self._new_version(table) as loads:
             if ADOPTED in loads:
@@ -139,7 +141,7 @@ class Store:
                 raise ValueError(f"rows for {table.folder} lie outside the splits to replace")
             for name, folders in loads.items():
                 loads[name] = [folder for folder in folders if not _is_among(folder, splits)]
-            loads.setdefault(WHOLE_TABLE, []).extend(written)
+            loads.setdefault(load, []).extend(written)
 
     def superseded(self, table: Table) -> list[str]:
         """Folders that the current version no longer uses, for a retention job to expire."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storytide.functions.dates import date_to_key, parse_day
 from storytide.functions.sketches import estimated_readers, merged_sketch, reader_sketch
 from storytide.jobs.upkeep import calendar_values, replace_rows
-from storytide.operators.alerts import daily_topic_readers, reading_alerts
+from storytide.operators.alerts import CITY_TOPIC, added_topic_readers, reading_alerts
 from storytide.operators.facts import story_facts
 from storytide.operators.joins import lookup, stack
 from storytide.operators.sessions import (
@@ -125,16 +125,28 @@ def start_new_stories(store: Store, feed: Feed, unstored: DataFrame) -> Streamin
 def start_topic_alerts(store: Store, feed: Feed, keywords: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_ALERTS``: the topics that a city reads unusually often in the latest window.
 
-    A batch recounts the readers of its own days only. The test then runs on the daily counts.
+    A batch adds the readers that are new to a day, city and topic to the stored daily counts.
+    The test then runs on those counts alone.
     """
 
+    def count_readers(batch: str, days: list[str]) -> None:
+        earlier_batches = set(store.loads(tables.LIVE_CITY_READS)) - {batch}
+        arrived = store.read(tables.LIVE_CITY_READS, days, [batch])
+        earlier = store.read(tables.LIVE_CITY_READS, days, earlier_batches)
+        totals = (
+            store.read(tables.LIVE_TOPIC_READERS, days)
+            .unionByName(added_topic_readers(arrived, earlier, keywords))
+            .groupBy("visit_date", *CITY_TOPIC)
+            .agg(F.sum("readers").alias("readers"))
+        )
+        store.replace_splits(tables.LIVE_TOPIC_READERS, totals, days, batch)
+
     def apply_batch(reads: DataFrame, batch_id: int) -> None:
         days = _keep(store, tables.LIVE_CITY_READS, reads, batch_id)
         if not days:
             return
-        readers = daily_topic_readers(store.read(tables.LIVE_CITY_READS, days), keywords)
-        store.replace_splits(tables.LIVE_TOPIC_READERS, readers, days)
-
+        if batch_name(batch_id) not in store.loads(tables.LIVE_TOPIC_READERS):
+            count_readers(batch_name(batch_id), days)
         seen = store.splits(tables.LIVE_CITY_READS)
         span = DayRange(parse_day(seen[0]), parse_day(seen[-1]))
         alerts = reading_alerts(store.read(tables.LIVE_TOPIC_READERS), span).where("alert")

@@ -61,10 +61,12 @@ def test_an_earlier_session_corrects_a_new_story(world):
 
 
 @scenario
-def test_an_alert_is_withdrawn_when_the_window_moves_on(world):
-    start = streams.alerts(world.store, world.inputs(**THREE_DAYS))
-    readers = [session(visitor, "20240310", hit("a")) for visitor in "uvww"]
-    world.deliver(start, *readers, session("idle", "20240301"))
+def test_an_alert_counts_readers_once_and_is_withdrawn_when_the_window_moves_on(world):
+    inputs = world.inputs(story_metadata=[story("a", "bond yield"), story("b", "bond")])
+    start = streams.alerts(world.store, inputs)
+    first = [session(visitor, "20240310", hit("a")) for visitor in "uvv"]
+    world.deliver(start, *first, session("idle", "20240301"))
+    world.deliver(start, *[session(visitor, "20240310", hit("b")) for visitor in "vw"])
     world.repeat_last_batch(start)
     assert world.stored(tables.LIVE_ALERTS, "token", "observed") == [("bond", 3)]
     world.deliver(start, session("idle", "20240312"))
