@@ -18,7 +18,7 @@ from storytide.operators.joins import lookup, not_among
 from storytide.operators.keyword_graph import closest_stories, follow_picks
 from storytide.operators.ranking import number_rows, rank_members, shared_ranks, top_rows
 from storytide.operators.sessions import between_days, page_dimensions, story_reads
-from storytide.operators.stories import current_labels
+from storytide.operators.stories import current_labels, current_versions_of
 from storytide.operators.terms import current_keywords
 from storytide.sources.inputs import Inputs
 from tests.compare import plan_of, rows_of
@@ -63,6 +63,14 @@ def test_an_oversized_group_gets_the_same_ranks_across_tasks(skewed):
     assert rows_of(plain) == rows_of(split)
 
 
+def test_resolving_some_stories_moves_their_bodies_once(spark, small_sample):
+    inputs = Inputs(spark, small_sample)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(current_versions_of(inputs.metadata, inputs.body_history))
+    # One shuffle of the versions and one of the wanted ids.
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_shared_ranks_equal_a_window(skewed):
     window = F.rank().over(Window.partitionBy("place").orderBy(F.desc("score")))
     wanted = skewed.select("place", "score", window).distinct()
