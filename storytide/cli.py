@@ -14,10 +14,12 @@ from storytide.functions.dates import parse_day, utc_now
 from storytide.jobs import publish, upkeep
 from storytide.jobs.daily import run_daily
 from storytide.jobs.fact_load import AuditState, run_fact_load
+from storytide.jobs.faults import accept_faults, current_faults
 from storytide.jobs.gates import all_passed
 from storytide.jobs.status import run_history
 from storytide.jobs.story_load import facts_awaiting_stories, run_story_load
-from storytide.jobs.topic_load import EXTRACTORS, run_topic_load
+from storytide.jobs.topic_load import EXTRACTORS, TopicOptions, named_extractor, run_topic_load
+from storytide.models.topics import TOPICS
 from storytide.operators.audit import MAX_MISSING_RATE, VolumeBand
 from storytide.operators.sessions import between_days
 from storytide.plans.catalogue import all_queries
@@ -38,6 +40,12 @@ OPTIONS = {
     "max_rows": dict(type=int, help="most fact rows that a load may have"),
     "extractor": dict(choices=EXTRACTORS, help="how topic words are picked"),
     "max_missing": dict(type=float, help="share of the stories that may give no topic words"),
+    "topic_count": dict(type=int, help="the number of topics of a model"),
+    "story_type": dict(help="give topics to stories of this type only"),
+    "stem": dict(action="store_true", help="take word stems as terms"),
+    "keep_gaps": dict(action="store_true", help="don't join the words around removed characters"),
+    "reason": dict(help="why the faults are accepted"),
+    "fault": dict(action="append", metavar="NAME", help="may be repeated; all faults by default"),
     "export": dict(help="folder of the daily session export"),
     "first_day": dict(type=parse_day, help="the first session day to take, as yyyyMMdd"),
     "last_day": dict(type=parse_day, help="the last session day to take, as yyyyMMdd"),
@@ -68,11 +76,17 @@ def daily(
     max_rows: int = VolumeBand().most,
     last_day: date | None = None,
     extractor: str = "model",
+    topic_count: int = TOPICS,
+    story_type: str | None = None,
+    stem: bool = False,
+    keep_gaps: bool = False,
+    max_missing: float = MAX_MISSING_RATE,
 ) -> bool:
     """Run the fact, story and topic loads."""
     inputs.sessions = between_days(inputs.sessions, None, last_day)
-    band = VolumeBand(min_rows, max_rows)
-    return run_daily(store, inputs, run_time or utc_now(), band, EXTRACTORS[extractor]).succeeded
+    band, pick_words = VolumeBand(min_rows, max_rows), named_extractor(extractor, topic_count)
+    options = TopicOptions(story_type, stem, not keep_gaps, max_missing)
+    return run_daily(store, inputs, run_time or utc_now(), band, pick_words, options).succeeded
 
 
 def facts(
@@ -100,11 +114,19 @@ def stories(store: Store, inputs: Inputs) -> bool:
 
 
 def topics(
-    store: Store, inputs: Inputs, extractor: str = "model", max_missing: float = MAX_MISSING_RATE
+    store: Store,
+    inputs: Inputs,
+    extractor: str = "model",
+    topic_count: int = TOPICS,
+    story_type: str | None = None,
+    stem: bool = False,
+    keep_gaps: bool = False,
+    max_missing: float = MAX_MISSING_RATE,
 ) -> bool:
     """Run the topic load alone."""
-    pick_words = EXTRACTORS[extractor]
-    return run_topic_load(store, inputs.stop_list, pick_words, utc_now(), max_missing).promoted
+    pick_words = named_extractor(extractor, topic_count)
+    options = TopicOptions(story_type, stem, not keep_gaps, max_missing)
+    return run_topic_load(store, inputs.stop_list, pick_words, utc_now(), options).promoted
 
 
 def repair(store: Store) -> None:
@@ -112,6 +134,17 @@ def repair(store: Store) -> None:
     upkeep.repair_facts(store)
 
 
+def faults(store: Store) -> None:
+    """List the discrepancies that fail the reconciliation or the ledger check."""
+    for name, figures in sorted(current_faults(store).collect()):
+        print(f"{name}: {figures}")
+
+
+def accept(store: Store, reason: str, fault: list[str] | None = None) -> None:
+    """Put known discrepancies on record, so that they no longer stop the daily run."""
+    print("accepted:", *sorted(row.name for row in accept_faults(store, reason, fault).collect()))
+
+
 def dashboards(store: Store, inputs: Inputs, output: str) -> None:
     """Publish the story text and the topic star, and export the daily top stories as CSV."""
     production = store.read(tables.FACTS)
@@ -155,8 +188,8 @@ def queries() -> None:
         print(f"{name}: {function.__doc__}")
 
 
-LOAD_COMMANDS = (adopt, ingest, daily, facts, stories, topics, repair, dashboards, stream)
-READ_COMMANDS = (status, sql, query, queries)
+LOAD_COMMANDS = (adopt, ingest, daily, facts, stories, topics, repair, accept, dashboards, stream)
+READ_COMMANDS = (status, faults, sql, query, queries)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from storytide.jobs.fact_load import (
     AuditState,
@@ -17,7 +18,7 @@ from storytide.jobs.fact_load import (
 from storytide.jobs.gates import all_passed
 from storytide.jobs.story_load import facts_awaiting_stories, run_story_load
 from storytide.jobs.timing import StepTimer
-from storytide.jobs.topic_load import Extractor, run_topic_load, was_promoted
+from storytide.jobs.topic_load import Extractor, TopicOptions, run_topic_load, was_promoted
 from storytide.models.topics import likely_words
 from storytide.operators.audit import VolumeBand
 from storytide.sources import tables
@@ -47,31 +48,38 @@ def run_daily(
     run_time: datetime,
     band: VolumeBand = VolumeBand(),
     extractor: Extractor | None = likely_words,
+    options: TopicOptions = TopicOptions(),
 ) -> DailyRun:
     """Load facts, stories and, unless ``extractor`` is None, topics. A failed gate ends the run.
 
     All state lies in the store. A job that was stopped is finished first, under its own number
     and run time; if it was that day's job, this is all the call does.
     """
+    follow_up = partial(_follow_up, store, inputs, extractor, options)
     try:
         state = AuditState.of(store.read(tables.LOAD_AUDIT))
         job = own_last_job(store, state)
         if job and job.name not in store.loads(tables.RUN_LOG):
             timer = StepTimer()
             facts = finish_fact_load(store, job, timer)
-            resumed = _log(store, run_time, _follow_up(store, inputs, facts, extractor, timer))
+            resumed = _log(store, run_time, follow_up(facts, timer))
             if job.sys_run_time.date() == run_time.date():
                 return resumed
         timer = StepTimer()
         facts = start_fact_load(store, inputs, state, run_time, band, timer)
-        return _log(store, run_time, _follow_up(store, inputs, facts, extractor, timer))
+        return _log(store, run_time, follow_up(facts, timer))
     except Exception as error:
         _log(store, run_time, DailyRun("failed", None, False, f"{type(error).__name__}: {error}"))
         raise
 
 
 def _follow_up(
-    store: Store, inputs: Inputs, facts: FactLoad, extractor: Extractor | None, timer: StepTimer
+    store: Store,
+    inputs: Inputs,
+    extractor: Extractor | None,
+    options: TopicOptions,
+    facts: FactLoad,
+    timer: StepTimer,
 ) -> DailyRun:
     """Run the loads that come after the facts, for as long as the gates pass."""
     job, outcomes = facts.job, list(facts.gates)
@@ -82,7 +90,8 @@ def _follow_up(
             store, reads, inputs.metadata, job.job_number, job.sys_run_time, timer
         )
     if loaded and all_passed(outcomes) and extractor and not was_promoted(store, job.sys_run_time):
-        outcomes += run_topic_load(store, inputs.stop_list, extractor, job.sys_run_time).gates
+        topics = run_topic_load(store, inputs.stop_list, extractor, job.sys_run_time, options)
+        outcomes += topics.gates
 
     failures = [f"gate {gate.code} failed: {gate.message}" for gate in outcomes if not gate.passed]
     times = [f"{step} took {seconds:.2f} s" for step, seconds in timer.seconds.items()]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storytide.functions.dates import parse_day, timestamp_literal
 from storytide.jobs import gates
+from storytide.jobs.faults import accepted_faults
 from storytide.jobs.gates import Gate
 from storytide.jobs.timing import StepTimer
 from storytide.operators.audit import VolumeBand, audited_jobs, reconcile
@@ -155,7 +156,7 @@ def finish_fact_load(store: Store, job: Job, timer: StepTimer) -> FactLoad:
         with timer.step("publish_facts"):
             store.append(tables.FACTS, store.read(tables.FACT_STAGING), job.name)
     with timer.step("reconcile_facts"):
-        verdict = gates.reconciliation(rebuild_reconciliation(store))
+        verdict = gates.reconciliation(rebuild_reconciliation(store), accepted_faults(store))
     gates.record_gates(store, [verdict], _reconciled(job), job.job_number, job.sys_run_time)
     return FactLoad(job, [verdict])
 

@@ -4,31 +4,54 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storytide.functions.dates import format_day, utc_now
-from storytide.operators.audit import MAX_MISSING_RATE, VolumeBand, reconciliation_verdict
+from storytide.operators import audit
+from storytide.operators.audit import MAX_MISSING_RATE, VolumeBand
+from storytide.operators.joins import among
 from storytide.sources import tables
 from storytide.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+# The gates in the order in which a daily run reaches them.
+CODES = (
+    "same_day",
+    "volume",
+    "reconciliation",
+    "duplicate_story",
+    "ledger",
+    "topic_input",
+    "missing_topics",
+    "duplicate_topic",
+)
+
 
 @dataclass(frozen=True)
 class Gate:
-    """The outcome of one check; it passes without violations."""
+    """The outcome of one check of ``checked`` things; it passes if all violations are accepted."""
 
     code: str
     violations: int
     message: str
+    checked: int | None = None
+    accepted: int = 0
 
     @property
     def passed(self) -> bool:
-        return self.violations == 0
+        return self.violations == self.accepted
+
+    def excusing(self, faults: DataFrame, accepted: DataFrame) -> Gate:
+        """This outcome, given its violations by name and those that are on record as they are."""
+        # Faults are days or daily jobs, which the calendar keeps few.
+        names = sorted(fault.name for fault in among(faults, accepted, "name", "figures").collect())
+        message = f"{self.message}; accepted: {', '.join(names) or 'none'}"
+        return replace(self, accepted=len(names), message=message)
 
 
 def all_passed(gates: Sequence[Gate]) -> bool:
@@ -67,47 +90,56 @@ def same_day_guard(day: date, mark: str | None, last_run: datetime | None) -> Ga
 def volume(rows: int, band: VolumeBand) -> Gate:
     """Fails if a load is implausibly small or large."""
     outside = not band.least <= rows <= band.most
-    return Gate("volume", int(outside), f"{rows} rows staged, {band.least} to {band.most} accepted")
+    message = f"{rows} rows staged, {band.least} to {band.most} accepted"
+    return Gate("volume", int(outside), message, rows)
 
 
-def reconciliation(reconciled: DataFrame) -> Gate:
+def reconciliation(reconciled: DataFrame, accepted: DataFrame | None = None) -> Gate:
     """Fails if production disagrees with the audit, or holds a day from several loads."""
-    verdict = reconciliation_verdict(reconciled).first()
+    verdict = audit.reconciliation_verdict(reconciled).first()
     message = (
         f"{verdict.failed_rows} of {verdict.checked_rows} loaded days disagree with the audit; "
         f"{verdict.contested_dates} days were loaded more than once"
     )
-    return Gate("reconciliation", verdict.violations, message)
+    gate = Gate("reconciliation", verdict.violations, message, verdict.checked_rows)
+    return gate.excusing(audit.reconciliation_faults(reconciled), accepted) if accepted else gate
 
 
 def duplicate_stories(stories: DataFrame) -> Gate:
     """Counts the rows of stories that come more than once, given each story's ``versions``."""
-    repeated = stories.where(F.col("versions") > 1)
-    count, rows = repeated.agg(F.count("*"), F.zeroifnull(F.sum("versions"))).first()
-    return Gate("duplicate_story", rows, f"{count} new stories come more than once, in {rows} rows")
+    repeated = F.when(F.col("versions") > 1, F.col("versions"))
+    figures = stories.agg(F.count("*"), F.count(repeated), F.zeroifnull(F.sum(repeated)))
+    checked, count, rows = figures.first()
+    message = f"{count} new stories come more than once, in {rows} rows"
+    return Gate("duplicate_story", rows, message, checked)
 
 
-def ledger(checked: DataFrame) -> Gate:
+def ledger(checked: DataFrame, accepted: DataFrame | None = None) -> Gate:
     """Counts the ledger rows whose total does not follow from the row before."""
-    broken = checked.where(F.col("story_load_success") != 1).count()
-    return Gate("ledger", broken, f"{broken} ledger rows do not follow from the one before")
+    jobs, broken = checked.selectExpr("count(*)", "count_if(story_load_success != 1)").first()
+    gate = Gate("ledger", broken, f"{broken} ledger rows do not follow from the one before", jobs)
+    return gate.excusing(audit.ledger_faults(checked), accepted) if accepted else gate
 
 
 def topic_input(rows: int, ledger_count: int) -> Gate:
     """Fails if no story waits for topics, or not as many as the ledger says."""
-    failed = rows == 0 or rows != ledger_count
-    return Gate("topic_input", int(failed), f"{rows} stories pending, {ledger_count} in the ledger")
+    message = f"{rows} stories pending, {ledger_count} in the ledger"
+    return Gate("topic_input", int(rows == 0 or rows != ledger_count), message, rows)
 
 
-def missing_topics(rows: int, loaded: int, max_rate: float = MAX_MISSING_RATE) -> Gate:
-    """Fails if too many of the pending rows gave no topic words."""
-    missing = rows - loaded
-    tolerated = rows > 0 and missing / rows <= max_rate
-    message = f"{missing} of {rows} stories have no topic words, {max_rate:.1%} are tolerated"
-    return Gate("missing_topics", int(not tolerated), message)
+def missing_topics(
+    rows: int, loaded: int, max_rate: float = MAX_MISSING_RATE, exempt: int = 0
+) -> Gate:
+    """Fails if too many of the pending rows, but for the ``exempt`` ones, gave no topic words."""
+    due = rows - exempt
+    tolerated = rows > 0 and (due == 0 or (due - loaded) / due <= max_rate)
+    message = f"{due - loaded} of {due} stories have no topic words, {max_rate:.1%} are tolerated"
+    return Gate("missing_topics", int(not tolerated), message, loaded)
 
 
 def duplicate_topics(staged: DataFrame) -> Gate:
     """Counts the pairs of story and word that were staged more than once."""
-    pairs = staged.groupBy("story_id", "token").count().where(F.col("count") > 1).count()
-    return Gate("duplicate_topic", pairs, f"{pairs} pairs of story and word come more than once")
+    counted = staged.groupBy("story_id", "token").count()
+    rows, pairs = counted.selectExpr("zeroifnull(sum(count))", "count_if(count > 1)").first()
+    message = f"{pairs} pairs of story and word come more than once"
+    return Gate("duplicate_topic", pairs, message, rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storytide.jobs.gates import CODES
 from storytide.operators.audit import audited_jobs, ledger_by_job
 from storytide.sources import tables
 from storytide.sources.store import Store
@@ -41,6 +42,22 @@ def run_history(store: Store) -> DataFrame:
     )
 
 
+def gate_summary(store: Store) -> DataFrame:
+    """The logged gates by their number in the daily run.
+
+    Violations are counted where they can be accepted; any other failed gate has one.
+    """
+    countable = F.col("code").isin("reconciliation", "ledger")
+    violations = F.when(countable, F.col("violations")).otherwise(F.least("violations", F.lit(1)))
+    return store.read(tables.GATE_LOG).select(
+        F.array_position(F.lit(list(CODES)), F.col("code")).cast("int").alias("gate_no"),
+        "checked",
+        violations.alias("violations"),
+        "accepted",
+        "passed",
+    )
+
+
 def job_history(store: Store) -> DataFrame:
     """One row per audited fact job, with the rows that production holds of it."""
     facts = store.read(tables.FACTS)

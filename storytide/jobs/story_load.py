@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from storytide.functions.dates import timestamp_literal
 from storytide.jobs import gates
 from storytide.jobs.fact_load import load_name
+from storytide.jobs.faults import accepted_faults
 from storytide.jobs.gates import Gate
 from storytide.jobs.timing import StepTimer
 from storytide.operators.audit import check_ledger, extend_ledger, ledger_by_job
 from storytide.operators.stories import new_stories
 from storytide.sources import tables
 from storytide.sources.scratch import temporary_scratch
-from storytide.sources.store import Store
+from storytide.sources.store import ADOPTED, Store
 
 
 def run_story_load(
@@ -54,7 +56,7 @@ def run_story_load(
                 jobs = ledger_by_job(store.read(tables.LEDGER))
                 extended = extend_ledger(jobs, job_number, staged.count())
                 store.overwrite(tables.LEDGER, check_ledger(extended), name)
-            outcomes.append(gates.ledger(store.read(tables.LEDGER)))
+            outcomes.append(gates.ledger(store.read(tables.LEDGER), accepted_faults(store)))
 
     times = dict(timer.log_fields(), job_number=job_number, total_run_time=timer.elapsed())
     store.log(tables.RUN_TIME_LOG, [times], name)
@@ -63,13 +65,14 @@ def run_story_load(
 
 
 def facts_awaiting_stories(store: Store) -> DataFrame:
-    """The published facts of all jobs after the ledger's last.
+    """The facts that this store's own jobs have published since the last story load.
 
     Normally that is one job. After a run that ended at a failed gate it is more, so that the
     stories of that run are not missed.
     """
-    last_counted = store.read(tables.LEDGER).agg(F.zeroifnull(F.max("job_number"))).scalar()
-    waiting = store.read(tables.LOAD_AUDIT).where(F.col("job_number") > last_counted)
+    counted = {ADOPTED, *store.loads(tables.LEDGER)}
+    jobs = takewhile(lambda job: job not in counted, reversed(store.loads(tables.LOAD_AUDIT)))
+    waiting = store.read(tables.LOAD_AUDIT, loads=list(jobs))
     # As a plain value, the run time lets the scan skip the files of all older loads.
     since = waiting.agg(F.min("sys_run_time")).first()[0]
     return store.read(tables.FACTS).where(F.col("sys_run_time") >= timestamp_literal(since))
@@ -78,6 +81,6 @@ def facts_awaiting_stories(store: Store) -> DataFrame:
 def rebuild_ledger(store: Store) -> Gate:
     """Replace the ledger with its checked self, one row per job, and record the outcome."""
     store.overwrite(tables.LEDGER, check_ledger(ledger_by_job(store.read(tables.LEDGER))))
-    outcome = gates.ledger(store.read(tables.LEDGER))
+    outcome = gates.ledger(store.read(tables.LEDGER), accepted_faults(store))
     gates.record_gates(store, [outcome])
     return outcome

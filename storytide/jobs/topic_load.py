@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +15,49 @@ from storytide.jobs import gates
 from storytide.jobs.gates import Gate
 from storytide.jobs.timing import StepTimer
 from storytide.models.single_story import own_model_words
-from storytide.models.topics import likely_words
+from storytide.models.topics import TOPICS, likely_words
 from storytide.operators.audit import MAX_MISSING_RATE
 from storytide.operators.corpus import distinctive_words
-from storytide.operators.terms import frequent_words, term_counts
+from storytide.operators.joins import stack
+from storytide.operators.stemming import stem_counts
+from storytide.operators.terms import body_tokens, count_terms, frequent_words, only_terms
 from storytide.sources import tables
-from storytide.sources.scratch import materialize, temporary_scratch
+from storytide.sources.scratch import materialize, small_table, temporary_scratch
 from storytide.sources.store import Store
 
-# Takes story_id, term and occurrences; returns story_id, token, occurrences and word_rank.
+# Takes story_id, term and occurrences; returns story_id, token, occurrences and word_rank, and
+# may add each word's score and its story's main topic.
 Extractor = Callable[[DataFrame], DataFrame]
 
-EXTRACTORS: dict[str, Extractor] = {
-    "model": likely_words,
-    "story-model": own_model_words,
-    "counts": frequent_words,
-    "tfidf": distinctive_words,
-}
+MODEL_EXTRACTORS = {"model": likely_words, "story-model": own_model_words}
+EXTRACTORS = MODEL_EXTRACTORS | {"counts": frequent_words, "tfidf": distinctive_words}
+
+
+def named_extractor(name: str, topics: int = TOPICS) -> Extractor:
+    """One of ``EXTRACTORS``; those that fit a model get the number of topics."""
+    extractor = EXTRACTORS[name]
+    return partial(extractor, topics=topics) if name in MODEL_EXTRACTORS else extractor
+
+
+@dataclass(frozen=True)
+class TopicOptions:
+    """Which stories get topics, what their terms are, and how many may end up without any.
+
+    With a ``story_type``, other stories get no topics and never count as missing. With
+    ``stemmed``, terms are word stems. For ``join_words``, see ``functions.text.clean_text``.
+    """
+
+    story_type: str | None = None
+    stemmed: bool = False
+    join_words: bool = True
+    max_missing_rate: float = MAX_MISSING_RATE
+
+    def term_counts(self, stories: DataFrame, stop_list: DataFrame) -> DataFrame:
+        tokens = body_tokens(stories, stop_list, join_words=self.join_words)
+        if not self.stemmed:
+            return count_terms(tokens)
+        stems = only_terms(stem_counts(tokens).withColumnRenamed("stem", "token"))
+        return stems.selectExpr("story_id", "token AS term", "occurrences")
 
 
 @dataclass(frozen=True)
@@ -51,7 +78,7 @@ def run_topic_load(
     stop_list: DataFrame,
     extractor: Extractor = likely_words,
     run_time: datetime | None = None,
-    max_missing_rate: float = MAX_MISSING_RATE,
+    options: TopicOptions = TopicOptions(),
 ) -> TopicLoad:
     """Catch up on the stories of all jobs after the last successful topic load.
 
@@ -66,8 +93,10 @@ def run_topic_load(
     is_pending = F.lit(True) if done is None else F.col("job_number") > done
     attempt = f"topics-at-{run_time.isoformat()}"
 
-    stories = store.read(tables.STORIES).where(is_pending)
-    rows = stories.count()
+    pending = store.read(tables.STORIES).where(is_pending)
+    is_due = F.lit(options.story_type is None) | (F.col("story_type") == options.story_type)
+    rows, due = pending.agg(F.count("*"), F.count_if(is_due)).first()
+    stories = pending.where(is_due)
     figures = [F.zeroifnull(F.sum("distinct_story_load")), F.max("job_number")]
     ledger_count, last_job = store.read(tables.LEDGER).where(is_pending).agg(*figures).first()
     outcomes = [gates.topic_input(rows, ledger_count)]
@@ -76,19 +105,22 @@ def run_topic_load(
         return TopicLoad(None, outcomes)
 
     with timer.step("body_run_time"):
-        counts = materialize(term_counts(stories, stop_list))
+        counts = materialize(options.term_counts(stories, stop_list))
     with timer.step("lda_run_time"):
         jobs = stories.groupBy("story_id").agg(F.max("job_number").alias("job_number"))
         words = extractor(counts).join(jobs, "story_id")
-        store.overwrite(tables.TOPIC_STAGING, words.select(*tables.TOPIC_STAGING.schema.names))
+        schema = tables.TOPIC_STAGING.schema
+        complete = stack(small_table(store.spark, schema, []), words).select(*schema.names)
+        store.overwrite(tables.TOPIC_STAGING, complete)
 
     staged = store.read(tables.TOPIC_STAGING)
     loaded = staged.select("story_id").distinct().count()
-    outcomes.append(gates.missing_topics(rows, loaded, max_missing_rate))
+    outcomes.append(gates.missing_topics(rows, loaded, options.max_missing_rate, rows - due))
     outcomes.append(gates.duplicate_topics(staged))
     promoted = gates.all_passed(outcomes)
     if promoted:
-        store.append(tables.TOPICS, staged, f"from-job-{first_job}")
+        published = staged.select(*tables.TOPICS.schema.names)
+        store.append(tables.TOPICS, published, f"from-job-{first_job}")
 
     job_number = last_job if promoted else first_job
     gates.record_gates(store, outcomes, attempt, job_number, run_time)

@@ -12,15 +12,20 @@ from storytide.operators.facts import place_rankings, ranking_changes, repaired_
 from storytide.operators.joins import among, not_among
 from storytide.operators.sessions import story_reads
 from storytide.operators.stories import current_versions, current_versions_of, merge_stories
-from storytide.operators.terms import frequent_words, keyword_changes, term_counts
+from storytide.operators.terms import (
+    current_keywords,
+    frequent_words,
+    keyword_changes,
+    term_counts,
+)
 from storytide.sources import tables
 from storytide.sources.scratch import materialize, temporary_scratch
 from storytide.sources.session_export import exported_days, read_session_export
 from storytide.sources.store import Store, Table
 
 
-def calendar_values(rows: DataFrame, column: str) -> list:
-    """The distinct values of a day or month column, which the calendar keeps few."""
+def split_values(rows: DataFrame, column: str) -> list:
+    """The distinct values of a column of days, months or buckets, of which there are few."""
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
@@ -52,7 +57,7 @@ def restate_rankings(store: Store, sessions: DataFrame, late: DataFrame) -> Data
 
     ``sessions`` must include the late ones: distinct readers cannot be patched from counts.
     """
-    days = calendar_values(late, "visit_date")
+    days = split_values(late, "visit_date")
     before = store.read(tables.RANKINGS, days)
     restated = place_rankings(story_reads(sessions.where(F.col("visit_date").isin(days))))
     store.replace_splits(tables.RANKINGS, restated, days)
@@ -72,14 +77,20 @@ def repair_facts(store: Store) -> None:
 
 
 @temporary_scratch()
-def refresh_keywords(store: Store, metadata: DataFrame, stop_list: DataFrame) -> DataFrame:
-    """Apply a longer stop list to the stored keywords, and return the words that moved.
+def refresh_keywords(
+    store: Store, metadata: DataFrame, old_list: DataFrame, new_list: DataFrame
+) -> DataFrame:
+    """Bring the stored keywords from one stop list to another, and return the words that moved.
 
-    Only a story that loses a keyword can gain one, so only those texts are cleaned again.
+    While the list only grows, just the stories that lose a keyword can gain one, so only those
+    texts are cleaned again. A word that has left the list may turn up in any story.
     """
     stored = store.read(tables.KEYWORDS)
-    stopped = among(stored, stop_list.selectExpr("word AS token"), "token")
-    affected = materialize(stopped.select("story_id").distinct())
-    stories = current_versions_of(metadata, affected)
-    replace_rows(store, tables.KEYWORDS, affected, frequent_words(term_counts(stories, stop_list)))
+    if not_among(old_list.dropna(), new_list, "word").isEmpty():
+        stopped = among(stored, new_list.selectExpr("word AS token"), "token")
+        affected = materialize(stopped.select("story_id").distinct())
+        counts = term_counts(current_versions_of(metadata, affected), new_list)
+        replace_rows(store, tables.KEYWORDS, affected, frequent_words(counts))
+    else:
+        store.overwrite(tables.KEYWORDS, current_keywords(metadata, new_list))
     return keyword_changes(stored, store.read(tables.KEYWORDS))

@@ -1 +1,8 @@
-"""Learned views of story text: topic models, clusters, a section classifier and TextRank."""
+"""Models of story text. Each is a table keyed by term, so no vocabulary is too large for it."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task functions travel with their tasks, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

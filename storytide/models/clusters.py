@@ -1,73 +1,144 @@
-"""Subjects as clusters of TF-IDF vectors, by spherical k-means."""
+"""Subjects as clusters of TF-IDF vectors, by spherical k-means.
+
+The centres are a table keyed by term. A pass joins the stories' terms to it and sums by story;
+only a few figures for each centre are collected. Draws are hashes and sums are exact, so the
+result depends on the rows alone.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from storytide.models.topics import REPORTED_DECIMALS, SEED
-from storytide.models.vectors import Vocabulary, in_stable_order
+from storytide.functions.sums import steady_sum, unit_draw
+from storytide.models.topics import SEED
 from storytide.operators.corpus import with_tfidf
 from storytide.operators.joins import lookup
-from storytide.sources.scratch import materialize
+from storytide.sources.schemas import DOUBLE, INT, LONG, TEXT, record
+from storytide.sources.scratch import materialize, small_table
 
 CLUSTERS = 4
 MAX_STARTS = 5
-# A start is poor if it leaves a cluster empty or one with more than this share of the stories.
+# A start is poor if it leaves one cluster with more than this share of the stories.
 MAX_CLUSTER_SHARE = 0.8
+# Passes end when no more than this share of the stories is nearer to another centre.
+RESTLESS_SHARE = 0.01
+MAX_PASSES = 100
+# Cosines that differ by less are equal.
+ROUNDING = 1e-9
+
+MEMBERS = record(story_id=TEXT, cluster_id=INT)
+CLUSTERED = record(
+    story_id=TEXT, cluster_id=INT, cluster_size=LONG, similarity=DOUBLE, distinct_terms=LONG
+)
+
+
+class Outcome(NamedTuple):
+    """Where one start ended."""
+
+    compared: DataFrame
+    sizes: dict[int, int]
+    settled: bool
 
 
 def cluster_stories(counts: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Each story's cluster, and the cosine ``similarity`` to the mean of that cluster.
 
     ``counts`` is a stored ``terms.term_counts`` table. A story whose terms are all in every
-    story has no direction and is left out.
+    story has no direction and is left out. The first good start is taken, or the least poor one.
     """
     terms = materialize(_unit_weights(counts))
-    vocabulary = Vocabulary.of(terms)
-    if vocabulary.size == 0:
-        members = terms.selectExpr("story_id", "1 AS cluster_id")
-    else:
-        members = materialize(_assign(vocabulary.vectors(terms, "weight"), clusters))
-
-    assigned = lookup(terms, members, ["story_id"])
-    centres = assigned.groupBy("cluster_id", "term").agg(F.sum("weight").alias("centre"))
-    lengths = centres.groupBy("cluster_id").agg(F.expr("sqrt(sum(centre * centre)) AS length"))
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    products = (
-        lookup(assigned, centres, ["cluster_id", "term"])
-        .groupBy("story_id", "cluster_id", "distinct_terms")
-        .agg(F.expr("sum(weight * centre) AS product"))
-    )
-    # One row per cluster.
-    figures = F.broadcast(sizes.join(lengths, "cluster_id"))
-    similarity = F.round(F.col("product") / F.col("length"), REPORTED_DECIMALS)
-    return lookup(products, figures, ["cluster_id"]).select(
-        "story_id", "cluster_id", "cluster_size", similarity.alias("similarity"), "distinct_terms"
-    )
+    if terms.isEmpty():
+        return small_table(counts.sparkSession, CLUSTERED, [])
+    outcomes = []
+    for seed in range(SEED, SEED + MAX_STARTS):
+        outcomes.append(last := _settle(terms, _first_members(terms, clusters, seed), clusters))
+        stories, largest = sum(last.sizes.values()), max(last.sizes.values())
+        # With fewer directions than clusters, every start ends the same.
+        if last.settled and (largest <= MAX_CLUSTER_SHARE * stories or len(last.sizes) < clusters):
+            break
+    best = min(outcomes, key=lambda own: (not own.settled, max(own.sizes.values())))
+    sizes = F.lit([best.sizes.get(number, 0) for number in range(1, clusters + 1)])
+    size = F.element_at(sizes, F.col("cluster_id")).cast("long")
+    return best.compared.withColumn("cluster_size", size).select(*CLUSTERED.names)
 
 
 def _unit_weights(counts: DataFrame) -> DataFrame:
-    story = Window.partitionBy("story_id")
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    story = Window.partitionBy("story_id").orderBy("term").rowsBetween(*whole)
     length = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")).over(story))
     scaled = with_tfidf(counts).select(
-        *counts.columns,
+        "story_id",
+        "term",
         F.try_divide("tfidf", length).alias("weight"),
         F.count("*").over(story).alias("distinct_terms"),
     )
     return scaled.where(F.col("weight") > 0)
 
 
-def _assign(vectors: DataFrame, clusters: int) -> DataFrame:
-    """``cluster_id`` per story from the first good start, or else from the least poor one."""
-    vectors = in_stable_order(vectors)
-    starts = []
-    for seed in range(SEED, SEED + MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine").fit(vectors)
-        sizes = [size for size in model.summary.clusterSizes if size]
-        starts.append(((len(sizes), -max(sizes)), model))
-        if len(sizes) == min(clusters, sum(sizes)) and max(sizes) <= MAX_CLUSTER_SHARE * sum(sizes):
+def _first_members(terms: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Every story with the nearest of a few that are drawn as in k-means++.
+
+    A story's chance grows with its distance from those drawn before, and with its terms, since a
+    story of few terms attracts no other.
+    """
+    compared = terms.selectExpr("story_id", "distinct_terms", "0D AS highest").distinct()
+    race = F.expr(f"-ln({unit_draw('story_id', str(seed))}) / (1 - highest) / distinct_terms")
+    drawn = []
+    while len(drawn) < clusters:
+        distant = compared.where(F.col("highest") < 1 - ROUNDING)
+        if (story := distant.orderBy(race, "story_id").first()) is None:
+            break
+        drawn.append(dict(story_id=story.story_id, cluster_id=len(drawn) + 1))
+        compared = _compare(terms, small_table(terms.sparkSession, MEMBERS, drawn), clusters)
+    return compared.selectExpr("story_id", "nearest AS cluster_id")
+
+
+def _settle(terms: DataFrame, members: DataFrame, clusters: int) -> Outcome:
+    """Move stories to their nearest centre until few want to, short of emptying a cluster."""
+    for _ in range(MAX_PASSES):
+        compared = _compare(terms, members, clusters)
+        moves = compared.groupBy("cluster_id", "nearest").count().collect()
+        sizes = {old: sum(n for other, _, n in moves if other == old) for old, _, _ in moves}
+        restless = sum(n for old, new, n in moves if old != new)
+        settled = restless <= RESTLESS_SHARE * sum(sizes.values())
+        if settled or {new for _, new, _ in moves} != set(sizes):
             break
-    _, model = max(starts, key=lambda start: start[0])
-    return model.transform(vectors).selectExpr("story_id", "prediction + 1 AS cluster_id")
+        members = compared.selectExpr("story_id", "nearest AS cluster_id")
+    return Outcome(compared, sizes, settled)
+
+
+def _compare(terms: DataFrame, members: DataFrame, clusters: int) -> DataFrame:
+    """Each story's ``similarity`` to its centre, the ``highest`` to any, and the ``nearest``."""
+    names = [f"centre_{number}" for number in range(1, clusters + 1)]
+    assigned = lookup(terms, members, ["story_id"])
+    own = [f"if(cluster_id = {number}, weight, 0)" for number in range(1, clusters + 1)]
+    sums = assigned.groupBy("term").agg(*map(steady_sum, own)).toDF("term", *names)
+    # Squares of sums can pass the range of steady_sum; decimals add up just as exactly.
+    squares = [F.expr(f"sum(cast({name} * {name} AS decimal(38, 14))) AS {name}") for name in names]
+    centres = materialize(sums.observe(measured := Observation(), *squares))
+    lengths = {name: float(square) ** 0.5 for name, square in measured.get.items()}
+
+    cosines = [
+        steady_sum(f"weight * {name} / {lengths[name]!r}D") if lengths[name] else F.lit(-1.0)
+        for name in names
+    ]
+    stories = (
+        lookup(terms, centres, ["term"], "left")
+        .fillna(0.0, names)
+        .groupBy("story_id", "distinct_terms")
+        .agg(F.array(*cosines).alias("cosines"))
+        .join(members, "story_id", "left")
+    )
+    compared = stories.selectExpr(
+        "story_id",
+        "distinct_terms",
+        "cluster_id",
+        "least(zeroifnull(cosines[cluster_id - 1]), 1) AS similarity",
+        "array_max(cosines) AS highest",
+        f"coalesce(if(similarity > highest - {ROUNDING}, cluster_id, null), "
+        "int(array_position(cosines, highest))) AS nearest",
+    )
+    return materialize(compared)

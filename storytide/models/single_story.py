@@ -1,25 +1,22 @@
 """Topic words from one story alone: TextRank, and a small topic model per story.
 
 Both iterate over the words of a single body, which no column expression does well. Spark
-cleans, counts and groups the text; NumPy runs only the iteration, on one story at a time.
+cleans, counts and groups the text; NumPy runs only the iteration, on a whole batch of stories at
+once. Each story keeps its own start and stopping rule, so its result owes nothing to the others.
 """
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storytide.models.inference import exp_digamma
 from storytide.models.topics import SEED, TOPICS
 from storytide.operators.terms import TOPIC_SEPARATOR, TOPIC_WORDS, in_order, leading_terms
 
-# The functions below travel with their tasks, so executors need not install this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DAMPING = 0.85
 BASE_SCORE = 0.15
 TEXTRANK_PASSES = 20
@@ -33,11 +30,7 @@ MAX_EM_PASSES = 100
 
 def central_words(terms: DataFrame) -> DataFrame:
     """Topic words by TextRank ``score``, from the positioned tokens of one body per story."""
-
-    @F.pandas_udf("array<double>")
-    def scores(texts: pd.Series) -> pd.Series:
-        return texts.map(textrank_scores)
-
+    scores = F.arrow_udf(textrank_scores, "array<double>")
     texts = terms.groupBy("story_id").agg(in_order("token", "token_position").alias("text"))
     scored = texts.select(
         "story_id", F.array_distinct("text").alias("term"), scores("text").alias("score")
@@ -46,17 +39,17 @@ def central_words(terms: DataFrame) -> DataFrame:
     return leading_terms(words, F.round("score", COMPARED_DECIMALS))
 
 
-def own_model_words(counts: DataFrame) -> DataFrame:
+def own_model_words(counts: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Topic words by a model fitted on each story's own ``terms.term_counts`` alone."""
-    words = _own_model_choices(counts).selectExpr("story_id", "posexplode_outer(chosen)")
+    words = _own_model_choices(counts, topics).selectExpr("story_id", "posexplode_outer(chosen)")
     return words.selectExpr(
         "story_id", "col.term AS token", "col.occurrences", "pos + 1 AS word_rank"
     )
 
 
-def own_model_summaries(counts: DataFrame) -> DataFrame:
+def own_model_summaries(counts: DataFrame, topics: int = TOPICS) -> DataFrame:
     """``own_model_words`` as one row per story, with the words joined into ``topics``."""
-    return _own_model_choices(counts).select(
+    return _own_model_choices(counts, topics).select(
         "story_id",
         F.array_join("chosen.term", TOPIC_SEPARATOR).alias("topics"),
         F.size("chosen").alias("word_count"),
@@ -64,16 +57,16 @@ def own_model_summaries(counts: DataFrame) -> DataFrame:
     )
 
 
-def _own_model_choices(counts: DataFrame) -> DataFrame:
+def _own_model_choices(counts: DataFrame, topics: int) -> DataFrame:
     """Per story: all its terms with their counts, ``cells``, and the ``chosen`` ones.
 
     The heaviest entries of the topic-by-term matrix are taken first and made distinct
     afterwards, so a term that leads several topics leaves the story fewer words.
     """
 
-    @F.pandas_udf("array<int>")
-    def heaviest(stories: pd.Series) -> pd.Series:
-        return stories.map(heaviest_term_places)
+    @F.arrow_udf("array<int>")
+    def heaviest(stories: pa.Array) -> pa.Array:
+        return heaviest_term_places(stories, topics)
 
     cells = F.sort_array(F.collect_list(F.struct("term", "occurrences")))
     stories = counts.groupBy("story_id").agg(cells.alias("cells"))
@@ -81,45 +74,73 @@ def _own_model_choices(counts: DataFrame) -> DataFrame:
     return placed.withColumn("chosen", F.transform("places", lambda place: F.col("cells")[place]))
 
 
-def textrank_scores(text: np.ndarray) -> np.ndarray:
-    """The score of each distinct term of a text, in order of first appearance."""
-    nodes, distinct = pd.factorize(text)
+def textrank_scores(texts: pa.Array) -> pa.Array:
+    """For each list of terms, the score of each distinct one in order of first appearance."""
+    coded = texts.flatten().dictionary_encode()
+    story = np.repeat(np.arange(len(texts)), texts.value_lengths())
+    nodes, distinct = pd.factorize(story * len(coded.dictionary) + coded.indices.to_numpy())
     size = len(distinct)
     left, right = nodes[:-1], nodes[1:]
-    neighbours = np.stack([left * size + right, right * size + left])[:, left != right]
-    source, target = np.divmod(np.unique(neighbours), size)
+    linked = (left != right) & (story[:-1] == story[1:])
+    neighbours = np.stack([left * size + right, right * size + left])[:, linked]
+    source, target = np.divmod(np.sort(pd.unique(neighbours.ravel())), size)
     links = np.bincount(source, minlength=size)[source]
     score = np.ones(size)
     for _ in range(TEXTRANK_PASSES):
         score = BASE_SCORE + DAMPING * np.bincount(target, score[source] / links, size)
-    return score
-
-
-def heaviest_term_places(counts: np.ndarray) -> np.ndarray:
-    """The places in ``counts`` of the heaviest cells of ``own_topics``, heaviest first."""
-    by_term = own_topics(counts).T.ravel()
-    return (np.argsort(-by_term, kind="stable")[:TOPIC_WORDS] // TOPICS).astype(np.int32)
-
-
-def own_topics(counts: np.ndarray) -> np.ndarray:
-    """Topic-by-term probabilities of a single story, by variational EM (Blei et al., 2003)."""
-    weights = np.random.default_rng(SEED).random((TOPICS, len(counts))) + 1 / len(counts)
-    weights /= weights.sum(axis=1, keepdims=True)
-    shares = np.full((TOPICS, 1), (SHARE_PRIOR + counts.sum()) / TOPICS)
-    before = -np.inf
+    starts = np.searchsorted(distinct // len(coded.dictionary), np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(starts.astype(np.int32), score)
+
+
+def heaviest_term_places(stories: pa.ListArray, topics: int = TOPICS) -> pa.ListArray:
+    """For each list of counts, the places of the heaviest cells of ``own_topics``, in order."""
+    weights = own_topics(stories, topics)
+    sizes, starts, place = _layout(stories.value_lengths().to_numpy())
+    chosen = []
+    for _ in range(TOPIC_WORDS):
+        best = weights.max(axis=0)
+        leads = best == np.repeat(np.maximum.reduceat(best, starts), sizes)
+        chosen.append(np.minimum.reduceat(np.where(leads, place, len(place)), starts))
+        term = starts + chosen[-1]
+        weights[weights[:, term].argmax(axis=0), term] = -1
+    ends = np.arange(len(stories) + 1, dtype=np.int32) * TOPIC_WORDS
+    return pa.ListArray.from_arrays(ends, np.stack(chosen, axis=1).ravel().astype(np.int32))
+
+
+def own_topics(stories: pa.ListArray, topics: int = TOPICS) -> np.ndarray:
+    """Each story's topic-by-term probabilities, side by side, by variational EM."""
+    counts = stories.flatten().to_numpy()
+    sizes, starts, place = _layout(stories.value_lengths().to_numpy())
+    draws = np.random.default_rng(SEED).random(topics * sizes.max())
+    terms = np.repeat(sizes, sizes)
+    weights = draws[np.arange(topics)[:, None] * terms + place] + 1 / terms
+    weights /= np.repeat(np.add.reduceat(weights, starts, axis=1), sizes, axis=1)
+    shares = np.tile((SHARE_PRIOR + np.add.reduceat(counts, starts)) / topics, (topics, 1))
+
+    fitted, columns, before = np.empty_like(weights), np.arange(len(counts)), -np.inf
     for _ in range(MAX_EM_PASSES):
-        joint = weights * _exp_digamma(shares) / _exp_digamma(shares.sum())
-        probability = joint.sum(axis=0)
+        joint = weights * np.repeat(exp_digamma(shares) / exp_digamma(sum(shares)), sizes, axis=1)
+        probability = sum(joint)
         assigned = joint * (counts / probability)
-        mass = assigned.sum(axis=1, keepdims=True)
-        weights, shares = assigned / mass, SHARE_PRIOR / TOPICS + mass
-        likelihood = (counts * np.log(probability)).sum()
-        if abs(likelihood - before) <= LIKELIHOOD_TOLERANCE * abs(likelihood):
+        mass = np.add.reduceat(assigned, starts, axis=1)
+        weights, shares = assigned / np.repeat(mass, sizes, axis=1), SHARE_PRIOR / topics + mass
+        likelihood = np.add.reduceat(counts * np.log(probability), starts)
+        going = np.abs(likelihood - before) > LIKELIHOOD_TOLERANCE * np.abs(likelihood)
+        before = likelihood[going]
+        if not going.all():
+            # Stories that have converged leave the batch.
+            kept = np.repeat(going, sizes)
+            fitted[:, columns[~kept]] = weights[:, ~kept]
+            weights, shares = weights.compress(kept, axis=1), shares.compress(going, axis=1)
+            counts, columns = counts[kept], columns[kept]
+            sizes, starts, _ = _layout(sizes[going])
+        if not going.any():
             break
-        before = likelihood
-    return weights
+    fitted[:, columns] = weights
+    return fitted
 
 
-def _exp_digamma(x: np.ndarray) -> np.ndarray:
-    """By its asymptotic series; the prior keeps x above 10, where that gives six digits."""
-    return (x - 0.5) + 1 / (24 * (x - 0.5))
+def _layout(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sizes of consecutive stories, where each begins, and each term's place in its story."""
+    starts = np.cumsum(sizes) - sizes
+    return sizes, starts, np.arange(sizes.sum()) - np.repeat(starts, sizes)

@@ -1,50 +1,60 @@
-"""Predicting the section that editors would give a story, by multinomial naive Bayes."""
+"""Predicting the section that editors would give a story, by multinomial naive Bayes.
+
+The model is a table of the pairs of site and term that occur, so it takes any number of both.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storytide.models.vectors import MAX_WIDTH, Vocabulary
-from storytide.operators.joins import among, lookup
+from storytide.functions.sums import steady_sum
+from storytide.operators.joins import among, lookup, stack
 from storytide.sources.scratch import materialize
 
-# The model has one number per site and column, and gets fewer columns if sites are many.
-MAX_MODEL_CELLS = 2**23
-MAX_SITES = 4096
 SMOOTHING = 0.3
+# Damped counts keep one long story from speaking for its whole section.
+WEIGHT = "log1p(occurrences)"
 
 
 def predict_sites(training: DataFrame, labels: DataFrame, others: DataFrame) -> DataFrame:
     """``predicted_site`` and ``confidence`` for each story in ``others``.
 
     ``training`` and ``others`` are stored ``terms.term_counts`` rows. Of ``labels``, only the
-    non-null ``primary_site`` of training stories is used; without any, predictions are null.
+    non-null ``primary_site`` of training stories is used; without any, predictions are null. A
+    story's candidates are the sites that share a term with it, and the commonest site.
     """
-    labelled = materialize(among(labels.dropna(subset="primary_site"), training, "story_id"))
-    sites = labelled.select("primary_site").distinct()
-    site_count = sites.count()
-    if site_count == 0:
+    examples = lookup(training, labels.dropna(subset="primary_site"), ["story_id"])
+    mass = steady_sum(WEIGHT)
+    model = materialize(examples.groupBy("term", "primary_site").agg(mass.alias("mass")))
+    vocabulary = model.select("term").distinct().count()
+    if vocabulary == 0:
         unknown = ["string(null) AS predicted_site", "double(null) AS confidence"]
         return others.selectExpr("story_id", *unknown).distinct()
-    if site_count > MAX_SITES:
-        raise ValueError(f"{site_count} different sites are too many to be editors' sections")
-
-    label = F.row_number().over(Window.orderBy("primary_site")) - 1
-    sites = materialize(sites.withColumn("label", label.cast("double")))
-    training = among(training, labelled, "story_id")
-    vocabulary = Vocabulary.of(training, min(MAX_WIDTH, MAX_MODEL_CELLS // site_count))
-    # Damped counts keep one long story from speaking for its whole section.
-    weight = F.log1p("occurrences")
-    classes = lookup(labelled, sites, ["primary_site"])
-    examples = vocabulary.vectors(training, weight).join(classes, "story_id")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(examples)
-    predictions = model.transform(vocabulary.vectors(others, weight)).select(
-        "story_id",
-        F.col("prediction").alias("label"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    sites = materialize(
+        examples.groupBy("primary_site").agg(
+            F.ln(F.count_distinct("story_id")).alias("prior"),
+            F.ln(SMOOTHING / (mass + SMOOTHING * vocabulary)).alias("unseen"),
+        )
+    )
+
+    # Each known term first counts as unseen by a site; the join corrects that where it was seen.
+    known = among(others, model, "term").groupBy("story_id").agg(mass.alias("known"))
+    seen = lookup(others, model, ["term"]).selectExpr(
+        "story_id", "primary_site", f"{WEIGHT} * log1p(mass / {SMOOTHING}) AS evidence"
+    )
+    commonest = sites.orderBy(F.desc("prior"), "primary_site").first().primary_site
+    fallback = others.select("story_id", F.lit(commonest).alias("primary_site")).distinct()
+    candidates = (
+        stack(seen, fallback)
+        .groupBy("story_id", "primary_site")
+        .agg(steady_sum("zeroifnull(evidence)").alias("evidence"))
+        .transform(lookup, sites, ["primary_site"])
+        .join(known, "story_id", "left")
+        .withColumn("score", F.expr("prior + zeroifnull(known) * unseen + evidence"))
+        .withColumn("top", F.max("score").over(Window.partitionBy("story_id")))
+    )
+    return candidates.groupBy("story_id").agg(
+        F.expr("min(primary_site) FILTER (WHERE score = top) AS predicted_site"),
+        (1 / steady_sum("exp(score - top)")).alias("confidence"),
     )
-    named = lookup(predictions, sites, ["label"])
-    return named.selectExpr("story_id", "primary_site AS predicted_site", "confidence")

@@ -1,4 +1,8 @@
-"""Latent Dirichlet allocation over a whole corpus.
+"""Latent Dirichlet allocation over a whole corpus, with the model as a table keyed by term.
+
+A pass joins the counts to the model, infers each story's topics and sums the outcome by term into
+the next model. Only one total for each topic leaves the cluster. The start is a hash and the sums
+are exact, so a fit depends on its rows and its seed alone.
 
 ``counts`` are the rows of ``terms.term_counts``. They are read several times, so pass a stored
 or materialized table.
@@ -6,20 +10,21 @@ or materialized table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.models.vectors import MAX_WIDTH, Vocabulary, in_stable_order
-from storytide.operators.joins import among, lookup
+from storytide.functions.sums import steady_sum, unit_draw
+from storytide.models.inference import Inferred, infer
+from storytide.operators.joins import among, lookup, not_among, stack
 from storytide.operators.ranking import top_rows
 from storytide.operators.terms import leading_terms
 from storytide.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, record
@@ -30,21 +35,15 @@ SEED = 1234
 TERMS_PER_TOPIC = 10
 CANDIDATE_TOPIC_COUNTS = (2, 4, 8)
 
-# Batch variational EM: each pass reads every story and replaces the topics outright. Broad
-# priors keep one very long story from claiming a topic, which sparse ones let it do.
-FIT_SETTINGS = dict(
-    optimizer="online",
-    maxIter=10,
-    subsamplingRate=1.0,
-    learningOffset=1.0,
-    learningDecay=1e-9,
-    docConcentration=[4.0],
-    topicConcentration=1.0,
-    optimizeDocConcentration=False,
-)
-
-# Sums over tasks differ in their last bits from run to run; reports stop short of those.
-REPORTED_DECIMALS = 12
+# Each topic counts as having so many occurrences of every term beforehand.
+TERM_PRIOR = 1.0
+# At the start, a term's masses differ by up to this much.
+START_SPREAD = 0.3
+# The likelihood rises slowly, then fast, then levels off. A fit has converged when a pass gains
+# less than this share of the greatest gain; an absolute bar would already stop the slow start.
+CONVERGED_SHARE = 0.05
+MIN_PASSES = 5
+MAX_PASSES = 50
 
 TOPIC_COUNT_REPORT = record(
     topic_count=INT,
@@ -59,72 +58,157 @@ TOPIC_COUNT_REPORT = record(
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A fitted model and its vocabulary. Fitted on no stories, it has no ``lda`` and no rows."""
+    """``terms`` has each ``term`` with the occurrences that each topic has taken of it.
 
-    vocabulary: Vocabulary
-    lda: LocalLDAModel | None
+    ``taken`` names the topics' columns and holds their sums. The model has learned ``size``
+    terms from ``stories`` stories; with none, it scores no story.
+    """
+
+    terms: DataFrame
+    taken: dict[str, float]
+    size: int
+    stories: int
 
     @classmethod
-    def fit(
-        cls, vocabulary: Vocabulary, vectors: DataFrame, topics: int = TOPICS, seed: int = SEED
-    ) -> TopicModel:
-        if vocabulary.size == 0:
-            return cls(vocabulary, None)
-        lda = LDA(k=topics, seed=seed, **FIT_SETTINGS)
-        return cls(vocabulary, lda.fit(in_stable_order(vectors)))
+    def fit(cls, counts: DataFrame, topics: int = TOPICS, seed: int = SEED) -> TopicModel:
+        """A model of all the stories and terms in ``counts``."""
+        nothing = {f"topic_{number}": 0.0 for number in range(1, topics + 1)}
+        terms = counts.selectExpr("term", *(f"0D AS {topic}" for topic in nothing)).limit(0)
+        blank = cls(terms, nothing, 0, 0)
+        draws = {topic: unit_draw("term", repr(topic), str(seed)) for topic in nothing}
+        start = [f"{TERM_PRIOR} + {START_SPREAD} * {draws[topic]} AS {topic}" for topic in draws]
+        cells = counts.selectExpr("story_id", "term", "occurrences", *start)
+        return blank._learn(counts, _Cells(cells, dict.fromkeys(nothing, 1.0)))
+
+    def update(self, counts: DataFrame) -> TopicModel:
+        """This model after it has also learned from other stories and their new terms.
+
+        What the topics have taken so far stays as it is (Broderick et al., 2013), so they keep
+        their numbers, and the earlier stories are not needed.
+        """
+        return self._learn(counts, self._cells(counts, "left"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TopicModel:
-        vocabulary = Vocabulary.load(spark, f"{folder}/vocabulary")
-        return cls(vocabulary, LocalLDAModel.load(f"{folder}/lda") if vocabulary.size else None)
+        figures = spark.read.parquet(f"{folder}/figures").first().asDict()
+        size, stories = figures.pop("size"), figures.pop("stories")
+        return cls(spark.read.parquet(f"{folder}/terms"), figures, size, stories)
 
     def save(self, folder: str) -> None:
-        """Write the model to a new folder."""
-        self.vocabulary.save(f"{folder}/vocabulary")
-        if self.lda is not None:
-            self.lda.save(f"{folder}/lda")
-
-    def shares(self, vectors: DataFrame) -> DataFrame:
-        """Each story's ``shares`` of the topics, as a list that adds up to 1."""
-        if self.lda is None:
-            return vectors.selectExpr("story_id", "array(1D) AS shares").limit(0)
-        inferred = self.lda.transform(vectors)
-        return inferred.select("story_id", vector_to_array("topicDistribution").alias("shares"))
+        """Write the model, with its whole vocabulary, to a new folder."""
+        schema = record(size=LONG, stories=LONG, **dict.fromkeys(self.taken, DOUBLE))
+        figures = dict(self.taken, size=self.size, stories=self.stories)
+        self.terms.write.parquet(f"{folder}/terms")
+        small_table(self.terms.sparkSession, schema, [figures]).write.parquet(f"{folder}/figures")
 
     def weights(self) -> DataFrame:
         """Each ``term`` with its probability within each topic, as the list ``weights``."""
-        terms = self.vocabulary.portions()
-        if self.lda is None:
-            return terms.selectExpr("term", "array(1D) AS weights")
-        matrix = self.lda.topicsMatrix().toArray()
-        topics = {f"topic_{n}": topic / topic.sum() for n, topic in enumerate(matrix.T)}
-        columns = pa.table({"column": np.arange(len(matrix), dtype=np.int32), **topics})
-        weights = F.array(*[F.col(topic) * F.col("portion") for topic in topics])
-        weighted = lookup(terms, terms.sparkSession.createDataFrame(columns), ["column"])
-        return weighted.select("term", weights.alias("weights"))
-
-    def with_probability(self, counts: DataFrame, vectors: DataFrame) -> DataFrame:
-        """Add each term's ``probability`` in its story: share times weight, over all topics."""
-        mixed = lookup(counts, self.shares(vectors), ["story_id"])
-        topics = range(1 if self.lda is None else self.lda.getK())
-        probability = F.expr(" + ".join(f"shares[{n}] * weights[{n}]" for n in topics))
-        weighted = lookup(mixed, self.weights(), ["term"])
-        return weighted.select(*counts.columns, probability.alias("probability"))
-
-
-def fit_corpus(
-    counts: DataFrame, topics: int = TOPICS, max_width: int = MAX_WIDTH
-) -> tuple[TopicModel, DataFrame]:
-    """A model of all the stories in ``counts``, and their vectors."""
-    vocabulary = Vocabulary.of(counts, max_width)
-    vectors = vocabulary.vectors(counts)
-    return TopicModel.fit(vocabulary, vectors, topics), vectors
-
-
-def likely_words(counts: DataFrame) -> DataFrame:
+        weights = [(F.col(topic) + TERM_PRIOR) / total for topic, total in self._totals().items()]
+        return self.terms.select("term", F.array(*weights).alias("weights"))
+
+    def shares(self, counts: DataFrame) -> DataFrame:
+        """Each story's ``shares`` of the topics, which add up to 1, by its ``known_terms``."""
+
+        def by_story(found: Inferred) -> dict:
+            ends = np.arange(0, found.shares.size + 1, len(found.shares), dtype=np.int32)
+            return {
+                "story_id": found.cells["story_id"].take(found.starts),
+                "shares": pa.ListArray.from_arrays(ends, found.shares.T.ravel()),
+                "known_terms": np.add.reduceat(found.cells["occurrences"].to_numpy(), found.starts),
+            }
+
+        columns = "story_id string, shares array<double>, known_terms long"
+        return self._cells(counts).inferred(by_story, columns)
+
+    def scores(self, counts: DataFrame) -> DataFrame:
+        """The counts of known terms, with their story's main ``topic`` and their ``score``.
+
+        The score is a term's probability in its story: share times weight, over all topics.
+        """
+
+        def by_cell(found: Inferred) -> dict:
+            sizes = np.diff(found.starts, append=len(found.cells))
+            main_topic = np.repeat(found.shares.argmax(axis=0).astype(np.int32) + 1, sizes)
+            cells = {name: found.cells[name] for name in ("story_id", "term", "occurrences")}
+            return cells | {"score": found.probability, "topic": main_topic}
+
+        columns = "story_id string, term string, occurrences long, score double, topic int"
+        return self._cells(counts).inferred(by_cell, columns)
+
+    def perplexity(self, counts: DataFrame) -> float | None:
+        """e to the mean surprise at the occurrences of known terms; None without any."""
+        sums = [steady_sum("occurrences * ln(score)"), F.sum("occurrences")]
+        likelihood, occurrences = self.scores(counts).agg(*sums).first()
+        return occurrences and math.exp(-likelihood / occurrences)
+
+    def _totals(self) -> dict[str, float]:
+        return {topic: own + TERM_PRIOR * max(self.size, 1) for topic, own in self.taken.items()}
+
+    def _cells(self, counts: DataFrame, how: str = "inner") -> _Cells:
+        masses = [f"zeroifnull({topic}) + {TERM_PRIOR} AS {topic}" for topic in self.taken]
+        joined = lookup(counts, self.terms, ["term"], how)
+        return _Cells(joined.selectExpr("story_id", "term", "occurrences", *masses), self._totals())
+
+    def _learn(self, counts: DataFrame, cells: _Cells) -> TopicModel:
+        stories = counts.select("story_id").distinct().count()
+        if not stories:
+            return self
+        sums = [steady_sum(name).alias(name) for name in (*self.taken, "likelihood")]
+        likelihoods = []
+        while not _converged(likelihoods):
+            measured = Observation()
+            summed = stack(cells.assignments(), self.terms).groupBy("term").agg(*sums)
+            terms = materialize(summed.observe(measured, F.count("*").alias("size"), *sums))
+            figures = dict(measured.get)
+            likelihoods.append(figures["likelihood"])
+            taken = {topic: figures[topic] for topic in self.taken}
+            model = TopicModel(
+                terms.drop("likelihood"), taken, figures["size"], self.stories + stories
+            )
+            cells = model._cells(counts)
+        return model
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Term counts with each term's mass in every topic, and the topics' total masses."""
+
+    rows: DataFrame
+    totals: dict[str, float]
+
+    def inferred(self, report: Callable[[Inferred], dict], columns: str) -> DataFrame:
+        totals = self.totals
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch(report(found)) for found in infer(batches, totals))
+
+        by_story = self.rows.repartition("story_id").sortWithinPartitions("story_id", "term")
+        return by_story.mapInArrow(task, columns)
+
+    def assignments(self) -> DataFrame:
+        """For each cell: the occurrences that each topic takes, and their log ``likelihood``."""
+        topics = list(self.totals)
+
+        def by_term(found: Inferred) -> dict:
+            likelihood = found.cells["occurrences"].to_numpy() * np.log(found.probability)
+            taken = dict(zip(topics, found.assigned))
+            return {"term": found.cells["term"], "likelihood": likelihood, **taken}
+
+        doubles = ", ".join(f"{name} double" for name in ("likelihood", *topics))
+        return self.inferred(by_term, f"term string, {doubles}")
+
+
+def _converged(likelihoods: Sequence[float]) -> bool:
+    if len(likelihoods) < MIN_PASSES:
+        return False
+    # The first likelihood is that of the start, which is no model.
+    gains = [after - before for before, after in pairwise(likelihoods[1:])]
+    return gains[-1] <= CONVERGED_SHARE * max(gains) or len(likelihoods) == MAX_PASSES
+
+
+def likely_words(counts: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Topic words by model: the terms of a story that its mix of topics makes most likely."""
-    model, vectors = fit_corpus(counts)
-    return leading_terms(model.with_probability(counts, vectors), F.col("probability"))
+    return leading_terms(TopicModel.fit(counts, topics).scores(counts), F.col("score"))
 
 
 def topic_term_weights(model: TopicModel) -> DataFrame:
@@ -135,84 +219,76 @@ def topic_term_weights(model: TopicModel) -> DataFrame:
 
 def heaviest_terms(weights: DataFrame, limit: int = TERMS_PER_TOPIC) -> DataFrame:
     """The leading ``topic_term_weights`` of each topic, ties by smaller term."""
-    reported = weights.withColumn("beta", F.round("beta", REPORTED_DECIMALS))
-    heaviest = top_rows(reported, ["topic"], [F.desc("beta"), "term"], limit, "term_rank")
+    heaviest = top_rows(weights, ["topic"], [F.desc("beta"), "term"], limit, "term_rank")
     return heaviest.select("topic", "term_rank", "term", "beta")
 
 
 def topic_mixtures(counts: DataFrame) -> DataFrame:
     """One row per story and topic of a model fitted on ``counts``, the greatest ``dominant``."""
-    model, vectors = fit_corpus(counts)
-    lengths = counts.groupBy("story_id").agg(F.sum("occurrences").alias("story_terms"))
-    stories = model.shares(vectors).join(lengths, "story_id")
+    stories = TopicModel.fit(counts).shares(counts)
     topic = F.col("place") + 1
     return stories.selectExpr("*", "posexplode_outer(shares) AS (place, topic_share)").select(
         "story_id",
         topic.alias("topic"),
         "topic_share",
         (topic == _dominant_topic()).alias("dominant"),
-        "story_terms",
+        F.col("known_terms").alias("story_terms"),
     )
 
 
 def classify_stories(model: TopicModel, counts: DataFrame) -> DataFrame:
     """Each story's main ``topic`` by the terms that the model knows; null if it knows none."""
-    known = model.vocabulary.terms.selectExpr("term", "true AS known")
-    coverage = (
-        lookup(counts, known, ["term"], "left")
-        .groupBy("story_id")
-        .agg(
-            F.expr("sum(if(known, occurrences, 0)) AS known_terms"),
-            F.expr("sum(if(known, 0, occurrences)) AS unseen_terms"),
-        )
-    )
-    scored = coverage.join(model.shares(model.vocabulary.vectors(counts)), "story_id", "left")
-    informed = F.col("known_terms") > 0
-    return scored.select(
+    unseen = not_among(counts, model.terms, "term").groupBy("story_id")
+    lacking = unseen.agg(F.sum("occurrences").alias("unseen_terms"))
+    return model.shares(counts).join(lacking, "story_id", "full").fillna(0).select(
         "story_id",
-        F.when(informed, _dominant_topic()).alias("topic"),
-        F.when(informed, F.array_max("shares")).alias("topic_share"),
+        _dominant_topic().alias("topic"),
+        F.array_max("shares").alias("topic_share"),
         "known_terms",
         "unseen_terms",
     )
 
 
+def version_report(versions: Sequence[TopicModel], counts: DataFrame) -> DataFrame:
+    """Each version's ``heaviest_terms``, and its perplexity on the terms that the first knows."""
+    tested = materialize(among(counts, versions[0].terms, "term"))
+
+    def report(number: int, model: TopicModel) -> DataFrame:
+        return heaviest_terms(topic_term_weights(model)).select(
+            F.lit(number).alias("model_version"),
+            "*",
+            F.lit(model.stories).cast("long").alias("stories"),
+            F.lit(model.size).cast("long").alias("vocabulary_size"),
+            F.lit(model.perplexity(tested)).cast("double").alias("perplexity"),
+        )
+
+    return stack(*(report(number, model) for number, model in enumerate(versions, 1)))
+
+
 def compare_topic_counts(
     training: DataFrame, others: DataFrame, topic_counts: Sequence[int] = CANDIDATE_TOPIC_COUNTS
 ) -> DataFrame:
     """For each number of topics, the perplexity on the other stories' known terms.
 
-    The models share one vocabulary and one set of vectors, and are fitted side by side.
+    The models are fitted side by side.
     """
     spark = training.sparkSession
-    vocabulary = Vocabulary.of(training)
-    held_out = materialize(among(others, vocabulary.terms, "term"))
+    held_out = materialize(among(others, training, "term"))
     stories, occurrences = held_out.agg(F.count_distinct("story_id"), F.sum("occurrences")).first()
     if stories == 0:
         return small_table(spark, TOPIC_COUNT_REPORT, [])
-    training_vectors, held_out_vectors = vocabulary.vectors(training), vocabulary.vectors(held_out)
 
-    def perplexity(topics: int) -> float:
-        model = TopicModel.fit(vocabulary, training_vectors, topics)
-        surprise = -F.sum(F.col("occurrences") * F.ln("probability")) / occurrences
-        return model.with_probability(held_out, held_out_vectors).agg(F.exp(surprise)).first()[0]
+    def trial(topics: int) -> dict:
+        model = TopicModel.fit(training, topics)
+        sizes = dict(train_stories=model.stories, vocabulary_size=model.size)
+        return dict(sizes, topic_count=topics, perplexity=model.perplexity(held_out))
 
-    fits = {}
     with ThreadPoolExecutor(len(topic_counts)) as pool:
-        for topics in topic_counts:
-            fits[topics] = pool.submit(inheritable_thread_target(spark)(perplexity), topics)
-    perplexities = {topics: fit.result() for topics, fit in fits.items()}
-    best = min(sorted(perplexities), key=perplexities.get)
-    sizes = dict(
-        train_stories=training_vectors.count(),
-        test_stories=stories,
-        vocabulary_size=vocabulary.size,
-        test_occurrences=occurrences,
-    )
-    report = [
-        dict(sizes, topic_count=topics, perplexity=value, best=topics == best)
-        for topics, value in perplexities.items()
-    ]
+        fits = [pool.submit(inheritable_thread_target(spark)(trial), n) for n in topic_counts]
+    trials = [fit.result() for fit in fits]
+    best = min(trials, key=lambda own: (own["perplexity"], own["topic_count"]))
+    tested = dict(test_stories=stories, test_occurrences=occurrences)
+    report = [dict(own, **tested, best=own is best) for own in trials]
     return small_table(spark, TOPIC_COUNT_REPORT, report)
 
 

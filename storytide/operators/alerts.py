@@ -41,17 +41,20 @@ def with_alerts(counts: DataFrame) -> DataFrame:
     return counts.withColumn("p_value", p_value).withColumn("alert", unusual)
 
 
-def daily_topic_readers(reads: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Distinct ``readers`` per day, city and topic."""
+def topic_readers(reads: DataFrame, keywords: DataFrame, days: DayRange) -> DataFrame:
+    """Per city and topic: the daily readers ``observed`` in the last window, and before it."""
+    recent = F.col("visit_date") >= format_day(window_start(days.last))
     return (
-        with_topics(located(reads), keywords, "visit_date", *CITY, VISITOR)
-        .groupBy("visit_date", *CITY_TOPIC)
-        .agg(F.count_distinct(VISITOR).alias("readers"))
+        with_topics(located(reads), keywords, VISITOR, "visit_date", *CITY)
+        .drop("story_id")
+        .distinct()
+        .groupBy(*CITY_TOPIC)
+        .agg(F.count_if(recent).alias("observed"), F.count_if(~recent).alias("baseline"))
     )
 
 
 def added_topic_readers(arrived: DataFrame, earlier: DataFrame, keywords: DataFrame) -> DataFrame:
-    """What the ``arrived`` reads add to the ``daily_topic_readers`` of the ``earlier`` ones.
+    """Per day, city and topic: the ``readers`` that ``arrived`` reads add to ``earlier`` ones.
 
     Of the earlier reads, only those of visitors who came back that day are looked at again.
     """
@@ -68,15 +71,9 @@ def added_topic_readers(arrived: DataFrame, earlier: DataFrame, keywords: DataFr
     )
 
 
-def reading_alerts(daily: DataFrame, days: DayRange) -> DataFrame:
-    """Test the last window of ``daily_topic_readers`` against all the days before it."""
-    start = window_start(days.last)
-    baseline_days = (start - days.first).days
-    recent = F.col("visit_date") >= format_day(start)
-    counts = daily.groupBy(*CITY_TOPIC).agg(
-        F.sum(F.when(recent, F.col("readers")).otherwise(0)).alias("observed"),
-        F.sum(F.when(~recent, F.col("readers")).otherwise(0)).alias("baseline"),
-    )
+def reading_alerts(counts: DataFrame, days: DayRange) -> DataFrame:
+    """Test the ``observed`` readers of ``topic_readers`` against their ``baseline``."""
+    baseline_days = (window_start(days.last) - days.first).days
     testable = counts.where((F.col("observed") > 0) & F.lit(baseline_days > 0))
     expected = WINDOW_DAYS * F.col("baseline") / baseline_days
     return with_alerts(testable.withColumn("expected", expected))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storytide.functions.dates import key_to_date
@@ -100,9 +100,9 @@ def leading_city_topics(
 def city_overlaps(cities: DataFrame, blocks: int = CITY_BLOCKS) -> DataFrame:
     """The pairs of ``leading_city_topics`` rows that have a topic in common.
 
-    Cities meet only through a shared topic, so the work follows the size of the result, which
-    geography bounds. A pair is kept at its first common topic alone and needs no further
-    shuffle, and blocks spread a topic that leads everywhere over many tasks.
+    The result is quadratic in the cities; prefer ``hub_overlaps`` where they are many. Cities
+    meet only through a shared topic, a pair is kept at its first common topic alone and needs no
+    further shuffle, and blocks spread a topic that leads everywhere over many tasks.
     """
     entries = materialize(cities).selectExpr("*", "posexplode(topics) AS (place, token)")
 
@@ -117,18 +117,38 @@ def city_overlaps(cities: DataFrame, blocks: int = CITY_BLOCKS) -> DataFrame:
         .join(right.hint("shuffle_hash"), ["token", "block"])
         .where("country_a < country_b OR (country_a = country_b AND city_a < city_b)")
         .where(~F.arrays_overlap("earlier_a", "earlier_b"))
-        .withColumn("common", F.sort_array(F.array_intersect("topics_a", "topics_b")))
     )
-    shared = F.size("common")
-    return pairs.select(
-        "country_a",
-        "city_a",
-        "country_b",
-        "city_b",
-        shared.alias("shared_topics"),
-        (shared / (F.size("topics_a") + F.size("topics_b") - shared)).alias("jaccard"),
-        F.array_join("common", TOPIC_SEPARATOR).alias("topics"),
+    names = ["country_a", "city_a", "country_b", "city_b"]
+    return pairs.select(*names, *_overlap("topics_a", "topics_b"))
+
+
+def hub_overlaps(cities: DataFrame, hubs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each ``leading_city_topics`` row with every other named city that shares a topic with it.
+
+    ``hubs`` are pairs of country and city. Work and result are linear in the cities.
+    """
+    cities = materialize(cities)
+    named = cities.where(F.array_contains(F.lit([list(hub) for hub in hubs]), F.array(*CITY)))
+    # One entry for each hub that the caller has named.
+    listed = named.agg(F.collect_list(F.struct(*CITY, "topics"))).scalar()
+    pairs = cities.withColumn("hubs", listed).selectExpr(
+        "*", "inline(hubs) AS (hub_country, hub_city, hub_topics)"
     )
+    return (
+        pairs.where("country != hub_country OR city != hub_city")
+        .select(*CITY, "hub_country", "hub_city", *_overlap("topics", "hub_topics"))
+        .where("shared_topics > 0")
+    )
+
+
+def _overlap(topics: str, others: str) -> list[Column]:
+    common = F.sort_array(F.array_intersect(topics, others))
+    shared = F.size(common)
+    return [
+        shared.alias("shared_topics"),
+        (shared / (F.size(topics) + F.size(others) - shared)).alias("jaccard"),
+        F.array_join(common, TOPIC_SEPARATOR).alias("topics"),
+    ]
 
 
 def daily_topic_sketches(reads: DataFrame, keywords: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from storytide.functions.dates import date_to_key, key_to_date, timestamp_literal
 from storytide.functions.text import row_digest
-from storytide.operators.joins import stack
-from storytide.operators.terms import frequent_words, term_counts
+from storytide.operators.joins import among, lookup, stack
+from storytide.operators.terms import body_tokens, frequent_words, only_terms, term_counts
 
 # The share of a topic load's stories that may end up without topic words.
 MAX_MISSING_RATE = 0.005
+TOPIC_STATES = ("unknown", "not_stored", "waiting", "no_text", "covered")
 
 
 class VolumeBand(NamedTuple):
@@ -112,6 +113,21 @@ def reconciliation_verdict(reconciliation: DataFrame) -> DataFrame:
     return totals.withColumns({"violations": violations, "passed": violations == 0})
 
 
+def reconciliation_faults(reconciliation: DataFrame) -> DataFrame:
+    """Each violation of ``reconciliation_verdict`` with a ``name`` and its ``figures``."""
+    load = F.format_string("job %s at %s", "job_number", F.col("sys_run_time").cast("string"))
+    described = reconciliation.withColumn("figures", F.format_string("%s: %s rows", load, "entry"))
+    failed = described.where("job_success != 1").select(
+        F.format_string("load-%s-%s", "job_number", "date_key").alias("name"), "figures"
+    )
+    contested = (
+        described.groupBy(F.format_string("day-%s", "date_key").alias("name"))
+        .agg(F.sort_array(F.collect_list("figures")).alias("loads"))
+        .where(F.size("loads") > 1)
+    )
+    return failed.union(contested.select("name", F.array_join("loads", "; ")))
+
+
 def calendar_coverage(facts: DataFrame, audit: DataFrame) -> DataFrame:
     """Every day in production's span with its loads, and the first accepted job to reach it."""
     loads = facts.groupBy("date_key", "sys_run_time").agg(F.count("*").alias("fact_rows"))
@@ -171,6 +187,15 @@ def check_ledger(jobs: DataFrame) -> DataFrame:
     return checked.withColumn("story_load_success", F.expr(fits).cast("int"))
 
 
+def ledger_faults(checked: DataFrame) -> DataFrame:
+    """Each unsuccessful row of ``check_ledger`` with a ``name``, and the ``figures`` behind it."""
+    counts = ["previous_load", "distinct_story_load", "accumulated_story_load"]
+    return checked.where("story_load_success != 1").select(
+        F.format_string("ledger-%s", "job_number").alias("name"),
+        F.format_string("%s stories and %s more gave %s", *counts).alias("figures"),
+    )
+
+
 def ledger_against_store(ledger: DataFrame, stories: DataFrame) -> DataFrame:
     """Add to ``check_ledger`` the stored rows of each job, and of all jobs up to it."""
     stored = stories.groupBy("job_number").agg(F.count("*").alias("stored_rows"))
@@ -199,6 +224,35 @@ def topic_backlog_by_job(stories: DataFrame, ledger: DataFrame, log: DataFrame)
     return jobs.where(F.coalesce(F.col("job_number") > done, F.lit(True)))
 
 
+def topic_states(
+    wanted: DataFrame, metadata: DataFrame, stories: DataFrame, log: DataFrame, stop_list: DataFrame
+) -> DataFrame:
+    """How far each distinct ``story_id`` of ``wanted`` has got on its way to topics.
+
+    The ``topic_state`` is the furthest of ``TOPIC_STATES``. Only the bodies of wanted stories that
+    a topic load has covered are cleaned, so ``wanted`` should be a materialized table.
+    """
+    done = log.where("flag = 1").agg(F.max("job_number")).scalar()
+    handled = stories.where(F.col("job_number") <= done)
+    with_terms = only_terms(body_tokens(among(handled, wanted, "story_id"), stop_list))
+    stages = (wanted, metadata, stories, handled, with_terms)
+    reached = [rows.select("story_id", F.lit(n).alias("stage")) for n, rows in enumerate(stages)]
+    furthest = stack(*reached).groupBy("story_id").agg(F.min("stage"), F.max("stage"))
+    state = F.lit(list(TOPIC_STATES))[F.col("last")].alias("topic_state")
+    return furthest.toDF("story_id", "first", "last").where("first = 0").select("story_id", state)
+
+
+def reads_by_state(reads: DataFrame, states: DataFrame) -> DataFrame:
+    """Per day and state of ``topic_states``: the stories of ``facts.daily_story_reads`` in it."""
+    days = (
+        lookup(reads, states, ["story_id"])
+        .groupBy("date_key", "topic_state")
+        .agg(F.count("*").alias("stories"), F.sum("story_reads").alias("story_reads"))
+    )
+    whole_day = F.sum("story_reads").over(Window.partitionBy("date_key"))
+    return days.withColumn("day_share", F.try_divide("story_reads", whole_day))
+
+
 def topic_gates_by_job(stories: DataFrame, ledger: DataFrame, stop_list: DataFrame) -> DataFrame:
     """The topic load's three checks for each job alone, with every body row staged separately."""
     row = ("job_number", "story_id", "digest", "copies")

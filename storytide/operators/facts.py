@@ -112,6 +112,12 @@ def latest_loads(facts: DataFrame) -> DataFrame:
     return lookup(facts, F.broadcast(latest), ["date_key", "sys_run_time"], "left_semi")
 
 
+def daily_story_reads(facts: DataFrame) -> DataFrame:
+    """Per day and story of the ``latest_loads``: its visitors at each place, summed up."""
+    places = latest_loads(facts).groupBy("story_id", "date_key", *PLACE).agg(F.max("uvs"))
+    return places.groupBy("story_id", "date_key").agg(F.sum("max(uvs)").alias("story_reads"))
+
+
 def repaired_facts(facts: DataFrame) -> DataFrame:
     """Production without superseded loads and without rows that were appended twice."""
     return latest_loads(facts).distinct()

@@ -48,7 +48,7 @@ def current_labels(metadata: DataFrame, *labels: str) -> DataFrame:
     current = best_rows(metadata, [*SHORT_PRECEDENCE, *later]).select("story_id", *labels)
     if not later:
         return current
-    undecided = (
+    undecided = materialize(
         metadata.where(F.col("story_id").isNotNull())
         .groupBy("story_id", *SHORT_PRECEDENCE)
         .agg((F.min(F.struct(*later)) != F.max(F.struct(*later))).alias("open"))
@@ -57,7 +57,6 @@ def current_labels(metadata: DataFrame, *labels: str) -> DataFrame:
     )
     if undecided.isEmpty():
         return current
-    undecided = materialize(undecided.distinct())
     decided = current_versions_of(metadata, undecided).select("story_id", *labels)
     return current.join(undecided, "story_id", "left_anti").unionByName(decided)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storytide.functions.markup import joined_text, paragraph_text, paragraphs
@@ -25,17 +25,21 @@ TOPIC_SEPARATOR = ", "
 STORY = ("story_id",)
 
 
-def body_words(stories: DataFrame, keys: Sequence[str] = STORY) -> DataFrame:
+def body_words(
+    stories: DataFrame, keys: Sequence[str] = STORY, join_words: bool = True
+) -> DataFrame:
     """One row per word of each cleaned ``body``: ``keys``, ``token_position`` and ``token``.
 
-    A body without words keeps one row, with a null token.
+    A body without words keeps one row, with a null token. For ``join_words``, see ``clean_text``.
     """
-    return _words_of(stories, keys, paragraph_text(F.col("body")))
+    return _words_of(stories, keys, paragraph_text(F.col("body")), join_words)
 
 
-def body_tokens(stories: DataFrame, stop_list: DataFrame, keys: Sequence[str] = STORY) -> DataFrame:
+def body_tokens(
+    stories: DataFrame, stop_list: DataFrame, keys: Sequence[str] = STORY, join_words: bool = True
+) -> DataFrame:
     """The ``body_words`` that are not on the stop list."""
-    found = body_words(stories, keys).where(F.col("token").isNotNull())
+    found = body_words(stories, keys, join_words).where(F.col("token").isNotNull())
     return lookup(found, stop_list.selectExpr("word AS token"), ["token"], "left_anti")
 
 
@@ -46,8 +50,13 @@ def only_terms(tokens: DataFrame) -> DataFrame:
 
 def term_counts(stories: DataFrame, stop_list: DataFrame, keys: Sequence[str] = STORY) -> DataFrame:
     """The sparse count matrix: ``keys``, ``term`` and ``occurrences``; equal keys are pooled."""
-    terms = only_terms(body_tokens(stories, stop_list, keys))
-    return terms.groupBy(*keys, F.col("token").alias("term")).agg(F.count("*").alias("occurrences"))
+    return count_terms(body_tokens(stories, stop_list, keys), keys)
+
+
+def count_terms(tokens: DataFrame, keys: Sequence[str] = STORY) -> DataFrame:
+    """``term_counts`` from the rows of ``body_tokens``."""
+    by_term = only_terms(tokens).groupBy(*keys, F.col("token").alias("term"))
+    return by_term.agg(F.count("*").alias("occurrences"))
 
 
 def leading_terms(
@@ -90,22 +99,21 @@ def in_order(value: str, position: str) -> Column:
 
 def story_dimension(stories: DataFrame, stop_list: DataFrame) -> DataFrame:
     """Every story with its tokens as one ``story_text`` and its keywords as ``topics``."""
+    occurrences = F.count("*").over(Window.partitionBy("story_id", "token"))
+    term = F.when(F.length("token") >= MIN_TERM_LENGTH, F.struct(-F.col("occurrences"), "token"))
+    keywords = F.slice(F.sort_array(F.collect_set(term)), 1, TOPIC_WORDS)["token"]
     texts = (
         body_tokens(stories, stop_list)
+        .withColumn("occurrences", occurrences)
         .groupBy("story_id")
         .agg(
             F.array_join(in_order("token", "token_position"), " ").alias("story_text"),
             F.count("*").alias("token_count"),
+            F.nullif(F.array_join(keywords, TOPIC_SEPARATOR), F.lit("")).alias("topics"),
         )
     )
-    topics = (
-        frequent_words(term_counts(stories, stop_list))
-        .groupBy("story_id")
-        .agg(F.array_join(in_order("token", "word_rank"), TOPIC_SEPARATOR).alias("topics"))
-    )
     labels = stories.select("story_id", "primary_site", "published_at", "headline")
-    joined = labels.join(texts, "story_id", "left").join(topics, "story_id", "left")
-    return joined.fillna(0, "token_count")
+    return labels.join(texts, "story_id", "left").fillna(0, "token_count")
 
 
 def termless_stories(stories: DataFrame, stop_list: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -132,8 +140,10 @@ def termless_stories(stories: DataFrame, stop_list: DataFrame, keys: Sequence[st
     return measured.select(*keys, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def _words_of(rows: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
-    listed = rows.select(*keys, words(clean_text(text)).alias("words"))
+def _words_of(
+    rows: DataFrame, keys: Sequence[str], text: Column, join_words: bool = True
+) -> DataFrame:
+    listed = rows.select(*keys, words(clean_text(text, join_words)).alias("words"))
     # Below a plain explode, Catalyst would add a not-empty filter that cleans each text again.
     exploded = listed.selectExpr(*keys, "posexplode_outer(words) AS (place, token)")
     return exploded.selectExpr(*keys, "place + 1 AS token_position", "token")

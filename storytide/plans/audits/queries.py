@@ -9,7 +9,7 @@ from storytide.jobs import gates
 from storytide.jobs.fact_load import AuditState, rebuild_reconciliation
 from storytide.jobs.story_load import rebuild_ledger
 from storytide.operators import audit
-from storytide.operators.facts import reader_counts, visitor_areas
+from storytide.operators.facts import daily_story_reads, reader_counts, visitor_areas
 from storytide.operators.readership import enrichment_by_country
 from storytide.operators.sessions import page_dimensions, story_reads
 from storytide.operators.stories import conflicting_new_stories, current_versions
@@ -94,6 +94,16 @@ def stories_without_topics(spark: SparkSession, folder: str) -> DataFrame:
     return termless_stories(current_versions(inputs.metadata), inputs.stop_list, keys)
 
 
+def fact_topic_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each day's readership has topics, and why the rest has none yet."""
+    inputs = Inputs(spark, folder)
+    reads = materialize(daily_story_reads(inputs.fact_history))
+    states = audit.topic_states(
+        reads, inputs.metadata, inputs.body_history, inputs.topic_log, inputs.stop_list
+    )
+    return audit.reads_by_state(reads, states)
+
+
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much readership the account list and the story metadata explain, by day and country."""
     inputs = Inputs(spark, folder)

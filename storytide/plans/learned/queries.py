@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storytide.models import topics
 from storytide.models.clusters import cluster_stories
+from storytide.models.coherence import term_coherence
 from storytide.models.single_story import central_words, own_model_summaries
 from storytide.models.sites import predict_sites
 from storytide.operators.stories import current_labels, current_versions
@@ -18,10 +19,13 @@ from storytide.sources.store import Store
 
 def corpus_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The ten heaviest terms of each of four topics learned from all stories."""
-    store = Store.in_scratch(spark)
-    model, _ = topics.fit_corpus(_counts(Inputs(spark, folder)))
-    store.overwrite(tables.TOPIC_WEIGHTS, topics.topic_term_weights(model))
-    return topics.heaviest_terms(store.read(tables.TOPIC_WEIGHTS))
+    return _leading_terms(_counts(Inputs(spark, folder)))
+
+
+def topic_coherence(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the leading terms of each learned topic occur in the same stories."""
+    counts = _counts(Inputs(spark, folder))
+    return term_coherence(_leading_terms(counts), counts)
 
 
 def story_topic_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,10 +36,16 @@ def story_topic_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def topic_model_score_new(spark: SparkSession, folder: str) -> DataFrame:
     """The main topic of each new story, by a model that was trained, saved and loaded again."""
     training, new = _training_and_new(Inputs(spark, folder))
-    saved = scratch_folder(spark, "model")
-    model, _ = topics.fit_corpus(training)
-    model.save(saved)
-    return topics.classify_stories(topics.TopicModel.load(spark, saved), new)
+    return topics.classify_stories(_saved_and_loaded(topics.TopicModel.fit(training)), new)
+
+
+def topic_model_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading terms of a saved topic model, before and after it learns the new stories."""
+    training, new = _training_and_new(Inputs(spark, folder))
+    first = _saved_and_loaded(topics.TopicModel.fit(training))
+    second = _saved_and_loaded(first.update(new))
+    report = topics.version_report([first, second], new)
+    return report if 0 < first.stories < second.stories else report.limit(0)
 
 
 def topic_count_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +79,18 @@ def textrank_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return central_words(only_terms(tokens))
 
 
+def _leading_terms(counts: DataFrame) -> DataFrame:
+    store = Store.in_scratch(counts.sparkSession)
+    store.overwrite(tables.TOPIC_WEIGHTS, topics.topic_term_weights(topics.TopicModel.fit(counts)))
+    return topics.heaviest_terms(store.read(tables.TOPIC_WEIGHTS))
+
+
+def _saved_and_loaded(model: topics.TopicModel) -> topics.TopicModel:
+    spark = model.terms.sparkSession
+    model.save(saved := scratch_folder(spark, "model"))
+    return topics.TopicModel.load(spark, saved)
+
+
 def _counts(inputs: Inputs) -> DataFrame:
     return materialize(current_term_counts(inputs.metadata, inputs.stop_list))
 

@@ -26,7 +26,7 @@ def stream_story_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The story fact, kept current as sessions arrive."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
     replay(inputs.sessions, streams.facts(store, inputs))
-    return store.read(tables.LIVE_FACTS)
+    return store.read(tables.LIVE_FACTS).drop("part")
 
 
 def stream_city_readers_48h(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def stream_new_stories(spark: SparkSession, folder: str) -> DataFrame:
     """The stories that are not stored yet, each with the first session that read it."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
     replay(inputs.sessions, streams.new_stories(store, inputs))
-    return store.read(tables.LIVE_NEW_STORIES)
+    return store.read(tables.LIVE_NEW_STORIES).drop("bucket")
 
 
 def stream_topic_alert(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from storytide.jobs.daily import run_daily
 from storytide.jobs.drills import run_until
 from storytide.jobs.fact_load import AuditState, load_name, run_fact_load
-from storytide.jobs.status import job_history, production_by_day, run_history
+from storytide.jobs.faults import accept_faults
+from storytide.jobs.status import gate_summary, job_history, production_by_day, run_history
 from storytide.jobs.story_load import run_story_load
-from storytide.jobs.topic_load import Extractor, run_topic_load
+from storytide.jobs.topic_load import Extractor, TopicOptions, run_topic_load
 from storytide.models.single_story import own_model_words
 from storytide.models.topics import likely_words
 from storytide.operators.audit import VolumeBand
@@ -32,6 +33,7 @@ ANY_ROWS = VolumeBand(1, sys.maxsize)
 UNREACHABLE = VolumeBand(sys.maxsize, sys.maxsize)
 MORNING = time(9)
 NOON = time(12)
+WORD_DETAILS = ("occurrences", "score", "topic")
 
 
 def story_fact_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,12 +60,18 @@ def story_body_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def story_topic_load(spark: SparkSession, folder: str) -> DataFrame:
     """The topic words that one model of all pending stories stages, and whether they pass."""
-    return _staged_topics(Inputs(spark, folder), likely_words)
+    return _staged_topics(Inputs(spark, folder), likely_words).drop(*WORD_DETAILS)
 
 
 def per_story_topic_load(spark: SparkSession, folder: str) -> DataFrame:
     """The topic words that a separate model for each pending story stages, and if they pass."""
-    return _staged_topics(Inputs(spark, folder), own_model_words)
+    return _staged_topics(Inputs(spark, folder), own_model_words).drop(*WORD_DETAILS)
+
+
+def article_stem_topic_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The word stems that a model of eight topics stages for the pending articles alone."""
+    options = TopicOptions(story_type="article", stemmed=True)
+    return _staged_topics(Inputs(spark, folder), partial(likely_words, topics=8), options)
 
 
 def daily_run_gate_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +79,16 @@ def daily_run_gate_log(spark: SparkSession, folder: str) -> DataFrame:
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
     inputs.hand_over(store, *HISTORY)
     run_daily(store, inputs, _next_morning(inputs), ANY_ROWS)
-    return store.read(tables.GATE_LOG)
+    return store.read(tables.GATE_LOG).drop("checked", "accepted")
+
+
+def daily_run_known_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """The gates of the next daily run, once the history's discrepancies have been accepted."""
+    inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
+    inputs.hand_over(store, *HISTORY)
+    accept_faults(store, "left behind by the loads before this store")
+    run_daily(store, inputs, _next_morning(inputs), ANY_ROWS)
+    return gate_summary(store)
 
 
 def daily_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,14 +131,17 @@ def topic_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(tables.TOPICS).drop("word_rank")
 
 
-def _staged_topics(inputs: Inputs, extractor: Extractor) -> DataFrame:
+def _staged_topics(
+    inputs: Inputs, extractor: Extractor, options: TopicOptions = TopicOptions()
+) -> DataFrame:
     store = Store.in_scratch(inputs.spark)
     inputs.hand_over(store, tables.STORIES, tables.LEDGER, tables.TOPIC_LOG)
-    load = run_topic_load(store, inputs.stop_list, extractor)
+    load = run_topic_load(store, inputs.stop_list, extractor, options=options)
     return store.read(tables.TOPIC_STAGING).select(
         "story_id",
         "word_rank",
         "token",
+        *WORD_DETAILS,
         F.lit(load.promoted).alias("promoted"),
         F.lit(load.job_number).cast("long").alias("job_number"),
     )

@@ -1,17 +1,7 @@
--- uses: topic_reads
-WITH leaders AS (
-    SELECT country, city, token
-    FROM topic_reads
-    WHERE country IS NOT NULL AND city IS NOT NULL
-    GROUP BY country, city, token
-    QUALIFY row_number() OVER (
-        PARTITION BY country, city ORDER BY count(DISTINCT full_visitor_id) DESC, token
-    ) <= 20
-), sized AS (
-    SELECT *, count(*) OVER (PARTITION BY country, city) AS listed FROM leaders
-)
+-- uses: leading_topics
 SELECT a.country AS country_a, a.city AS city_a, b.country AS country_b, b.city AS city_b,
     count(*)::INT AS shared_topics, count(*) / (a.listed + b.listed - count(*)) AS jaccard,
     string_agg(a.token, ', ' ORDER BY a.token) AS topics
-FROM sized AS a JOIN sized AS b ON a.token = b.token AND (a.country, a.city) < (b.country, b.city)
+FROM leading_topics AS a
+JOIN leading_topics AS b ON a.token = b.token AND (a.country, a.city) < (b.country, b.city)
 GROUP BY a.country, a.city, a.listed, b.country, b.city, b.listed

@@ -17,6 +17,7 @@ from storytide.sources.scratch import materialize
 from storytide.sources.store import Store
 
 FINANCE_STAFF = Audience(["Finance", "Accounting"], "country", ["Germany", "Japan"])
+HUBS = [("Hong Kong", "Hong Kong"), ("United Kingdom", "London"), ("United States", "New York")]
 
 
 def common_topics_across_cities(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +49,13 @@ def city_topic_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return audiences.city_overlaps(leading)
 
 
+def hub_topic_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading topics that each city shares with Hong Kong, London and New York."""
+    inputs = Inputs(spark, folder)
+    leading = audiences.leading_city_topics(story_reads(inputs.sessions), _keywords(inputs))
+    return audiences.hub_overlaps(leading, HUBS)
+
+
 def topic_reach_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic's estimated readers over one, two and seven days, from stored daily sketches."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
@@ -59,8 +67,9 @@ def topic_reach_windows(spark: SparkSession, folder: str) -> DataFrame:
 def topic_reading_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Poisson test of each topic's readers in each city on the last two days."""
     inputs = Inputs(spark, folder)
-    daily = alerts.daily_topic_readers(story_reads(inputs.sessions), _keywords(inputs))
-    return alerts.reading_alerts(daily, day_range(inputs.sessions))
+    days = day_range(inputs.sessions)
+    readers = alerts.topic_readers(story_reads(inputs.sessions), _keywords(inputs), days)
+    return alerts.reading_alerts(readers, days)
 
 
 def topic_writing_alert(spark: SparkSession, folder: str) -> DataFrame:

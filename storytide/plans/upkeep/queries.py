@@ -60,8 +60,9 @@ def fact_history_repair(spark: SparkSession, folder: str) -> DataFrame:
 def stop_list_keyword_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store keywords under the standard stop list, add the custom one and report what moves."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
-    store.overwrite(tables.KEYWORDS, current_keywords(inputs.metadata, inputs.standard_stop_words))
-    return upkeep.refresh_keywords(store, inputs.metadata, inputs.stop_list)
+    standard = inputs.standard_stop_words
+    store.overwrite(tables.KEYWORDS, current_keywords(inputs.metadata, standard))
+    return upkeep.refresh_keywords(store, inputs.metadata, standard, inputs.stop_list)
 
 
 def story_text_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,10 +30,8 @@ class Folder:
         found = self._system.globStatus(self._path(pattern)) or []
         return [status.getPath().getName() for status in found]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The last of ``matching(pattern)``, without fetching the others."""
-        found = self._system.globStatus(self._path(pattern))
-        return found[-1].getPath().getName() if found else None
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(name))
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._path(name))) as stream:
@@ -45,7 +43,7 @@ class Folder:
             stream.write(text.encode())
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file or folder a name that is not taken yet."""
+        """Give a file or folder a name that is not taken yet. Check and rename are two steps."""
         target = self._path(new_name)
         if not self._system.exists(target.getParent()):
             self._system.mkdirs(target.getParent())

@@ -30,7 +30,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Unlike a cache, the table survives lost executors, cuts the lineage and tells the
@@ -39,7 +39,7 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(read_as or rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

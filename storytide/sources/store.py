@@ -8,13 +8,16 @@ the table's current folders is put in place last::
     <root>/<layer>/<table>/v0000000007.json   {"job-1": [folders], "job-2": [folders]}
 
 The pointer names each load, which lets a restarted job see what it has already published.
-A table takes one writer at a time, and any number of readers; of two writers, the slower fails.
+A table takes one writer at a time, and any number of readers. Of two writers the slower fails,
+except that on a file system whose rename overwrites, two that publish in the same instant can both
+succeed. Pointers are numbered without gaps and must all stay, though old ones may be emptied.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -38,12 +41,16 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: where it lives, what it holds and which column splits it into folders."""
+    """A stored table: where it lives, what it holds and which column splits it into folders.
+
+    Within a split, files may be ``sorted_by`` a column, so that a filter on it skips their pages.
+    """
 
     layer: str
     name: str
     schema: StructType
     split_by: str | None = None
+    sorted_by: str | None = None
 
     @property
     def folder(self) -> str:
@@ -69,6 +76,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.files = Folder(spark, root)
+        self._seen_versions: Counter[str] = Counter()
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Store:
@@ -81,12 +89,12 @@ class Store:
         """The table as of now, whatever is written later; optionally some splits or loads only."""
         chosen = {n: load for n, load in self._loads(table).items() if loads is None or n in loads}
         parts = [self.spark.read.schema(table.schema).parquet(p) for p in chosen.pop(ADOPTED, [])]
-        base = self.files.location(table.folder)
+        base, wanted = self.files.location(table.folder), set(map(str, splits or ()))
         folders = [
             f"{base}/{folder}"
             for load in chosen.values()
             for folder in load
-            if splits is None or _is_among(folder, splits)
+            if splits is None or _split_value(folder) in wanted
         ]
         if folders:
             schema = StructType([*table.schema, StructField("write", StringType())])
@@ -106,6 +114,12 @@ class Store:
         names = loads.keys() - {ADOPTED} if load is None else [load]
         return sorted({_split_value(folder) for name in names for folder in loads[name]})
 
+    def crowded_splits(self, table: Table, folders: int) -> list[str]:
+        """The splits whose rows are spread over at least so many folders."""
+        written = (load for name, load in self._loads(table).items() if name != ADOPTED)
+        spread = Counter(_split_value(folder) for load in written for folder in load)
+        return [split for split, count in spread.items() if count >= folders]
+
     def adopt(self, table: Table, path: str) -> None:
         """Start an empty table from Parquet files that lie elsewhere, without copying them."""
         with self._new_version(table) as loads:
@@ -132,15 +146,21 @@ class Store:
     def replace_splits(
         self, table: Table, rows: DataFrame, splits: Collection, load: str = WHOLE_TABLE
     ) -> None:
-        """Replace the given splits with ``rows`` and leave the files of all others alone."""
+        """Replace the given splits with ``rows`` and leave the files of all others alone.
+
+        Other loads of which nothing is left are forgotten.
+        """
+        splits = set(map(str, splits))
         with self._new_version(table) as loads:
             if ADOPTED in loads:
                 raise ValueError(f"overwrite {table.folder} once before replacing parts of it")
             written = self._write(table, rows)
-            if not all(_is_among(folder, splits) for folder in written):
+            if not splits.issuperset(map(_split_value, written)):
                 raise ValueError(f"rows for {table.folder} lie outside the splits to replace")
-            for name, folders in loads.items():
-                loads[name] = [folder for folder in folders if not _is_among(folder, splits)]
+            for name in list(loads):
+                loads[name] = [old for old in loads[name] if _split_value(old) not in splits]
+                if not loads[name]:
+                    del loads[name]
             loads.setdefault(load, []).extend(written)
 
     def superseded(self, table: Table) -> list[str]:
@@ -158,15 +178,22 @@ class Store:
             return [name]
         # Rebalancing gives a small split one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", table.split_by)
+        if table.sorted_by:
+            balanced = balanced.sortWithinPartitions(table.split_by, table.sorted_by)
         balanced.write.partitionBy(table.split_by).parquet(self.files.location(folder))
         return [f"{name}/{split}" for split in self.files.matching(f"{folder}/{table.split_by}=*")]
 
     def _current(self, table: Table) -> tuple[int, Loads]:
-        pointer = self.files.last_matching(f"{table.folder}/v*.json")
-        if pointer is None:
-            return 0, {}
-        version = int(pointer.removeprefix("v").removesuffix(".json"))
-        return version, json.loads(self.files.read_text(f"{table.folder}/{pointer}"))
+        """The last pointer, found by doubling and halving steps instead of listing them all."""
+        version, step = self._seen_versions[table.folder], 1
+        while step:
+            if self.files.exists(_pointer(table, version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._seen_versions[table.folder] = version
+        loads = json.loads(self.files.read_text(_pointer(table, version))) if version else {}
+        return version, loads
 
     def _loads(self, table: Table) -> Loads:
         return self._current(table)[1]
@@ -178,12 +205,12 @@ class Store:
         yield loads
         draft = f"{table.folder}/draft-{uuid.uuid4().hex}"
         self.files.write_text(draft, json.dumps(loads, indent=1))
-        self.files.rename(draft, f"{table.folder}/v{version + 1:010d}.json")
+        self.files.rename(draft, _pointer(table, version + 1))
 
 
-def _split_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _pointer(table: Table, version: int) -> str:
+    return f"{table.folder}/v{version:010d}.json"
 
 
-def _is_among(folder: str, splits: Collection) -> bool:
-    return _split_value(folder) in map(str, splits)
+def _split_value(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -26,19 +26,24 @@ DAILY_STEPS = (
     "extend_ledger",
 )
 
+_VISITOR_FIELDS = dict(visit_date=TEXT, full_visitor_id=TEXT)
 _KEYWORD_FIELDS = dict(story_id=TEXT, token=TEXT, occurrences=LONG, word_rank=INT)
-_TOPIC_WORDS = record(**_KEYWORD_FIELDS, job_number=LONG, required=("story_id", "token"))
+_TOPIC_FIELDS = dict(**_KEYWORD_FIELDS, job_number=LONG)
 
 # Staging: replaced by every load, and kept for inspection when a gate blocks it.
 FACT_STAGING = Table("staging", "facts", schemas.FACT_HISTORY)
 STORY_STAGING = Table("staging", "stories", schemas.BODY_HISTORY)
-TOPIC_STAGING = Table("staging", "topics", _TOPIC_WORDS)
+TOPIC_STAGING = Table(
+    "staging",
+    "topics",
+    record(**_TOPIC_FIELDS, score=DOUBLE, topic=INT, required=("story_id", "token")),
+)
 
 # Production: what the daily loads have accepted.
 SESSIONS = Table("production", "sessions", schemas.WEB_SESSIONS, split_by="visit_date")
 FACTS = Table("production", "facts", schemas.FACT_HISTORY, split_by="date_key")
 STORIES = Table("production", "stories", schemas.BODY_HISTORY)
-TOPICS = Table("production", "topics", _TOPIC_WORDS)
+TOPICS = Table("production", "topics", record(**_TOPIC_FIELDS, required=("story_id", "token")))
 
 # Audit: all the state that one run leaves for the next.
 LOAD_AUDIT = Table("audit", "loads", schemas.LOAD_AUDIT)
@@ -85,8 +90,15 @@ GATE_LOG = Table(
         passed=BOOLEAN,
         violations=LONG,
         message=TEXT,
+        checked=LONG,
+        accepted=LONG,
     ),
 )
+ACCEPTED_FAULTS = Table(
+    "audit",
+    "accepted_faults",
+    record(name=TEXT, figures=TEXT, reason=TEXT, accepted_at=TIMESTAMP, required=("reason",)),
+)
 RUN_TIME_LOG = Table(
     "audit",
     "run_times",
@@ -179,13 +191,23 @@ LIVE_READS = Table(
     ),
     split_by="visit_date",
 )
+LIVE_VISITS = Table(
+    "live",
+    "visits",
+    record(**_VISITOR_FIELDS, country=TEXT, city=TEXT, account_id=TEXT, slot=INT),
+    split_by="visit_date",
+    sorted_by="slot",
+)
 LIVE_PAGE_DIMENSIONS = Table(
     "live",
     "page_dimensions",
-    record(visit_date=TEXT, **PLACE_FIELDS, full_visitor_id=TEXT, dim_index=INT, dim_value=TEXT),
+    record(**_VISITOR_FIELDS, **PLACE_FIELDS, dim_index=INT, dim_value=TEXT, slot=INT),
     split_by="visit_date",
+    sorted_by="slot",
+)
+LIVE_FACTS = Table(
+    "live", "facts", record(visit_date=TEXT, **FACT_FIELDS, part=TEXT), split_by="part"
 )
-LIVE_FACTS = Table("live", "facts", record(visit_date=TEXT, **FACT_FIELDS), split_by="visit_date")
 LIVE_CITY_READERS = Table(
     "live",
     "city_readers",
@@ -212,10 +234,18 @@ LIVE_NEW_STORIES = Table(
         first_session_id=LONG,
         first_visit_start=TIMESTAMP,
         first_city=TEXT,
+        bucket=INT,
     ),
+    split_by="bucket",
 )
 LIVE_STORY_VERSIONS = Table(
-    "live", "story_versions", record(**STORY_FIELDS, month=TEXT), split_by="month"
+    "live", "story_versions", record(**STORY_FIELDS, week=TEXT), split_by="week"
+)
+LIVE_STORY_DATES = Table(
+    "live",
+    "story_dates",
+    record(story_id=TEXT, published_at=TIMESTAMP, bucket=INT),
+    split_by="bucket",
 )
 LIVE_KEYWORDS = Table(
     "live",
@@ -235,6 +265,12 @@ LIVE_TOPIC_READERS = Table(
     record(visit_date=TEXT, country=TEXT, city=TEXT, token=TEXT, readers=LONG),
     split_by="visit_date",
 )
+LIVE_TOPIC_TOTALS = Table(
+    "live",
+    "topic_totals",
+    record(country=TEXT, city=TEXT, token=TEXT, readers=LONG, bucket=INT),
+    split_by="bucket",
+)
 LIVE_ALERTS = Table(
     "live",
     "alerts",

@@ -1,6 +1,7 @@
 """Streams that keep the store's live tables current as files arrive.
 
 Sessions can be days late and none may be dropped, so no watermark could ever release state.
-Most streams therefore keep theirs in tables split by day, and a batch reads and rewrites only
-the days it touches. Applying a batch twice changes nothing, which makes a restart exact.
+The streams therefore keep theirs in tables split by day, by hash bucket or by both. A batch
+appends what it brings, and reads and rewrites only the splits it touches. Applying a batch twice
+changes nothing, which makes a restart exact.
 """

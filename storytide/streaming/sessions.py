@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storytide.functions.dates import date_to_key, parse_day
+from storytide.functions.dates import date_to_key, format_day, parse_day
 from storytide.functions.sketches import estimated_readers, merged_sketch, reader_sketch
-from storytide.jobs.upkeep import calendar_values, replace_rows
-from storytide.operators.alerts import CITY_TOPIC, added_topic_readers, reading_alerts
-from storytide.operators.facts import story_facts
-from storytide.operators.joins import lookup, stack
+from storytide.jobs.upkeep import replace_rows, split_values
+from storytide.operators.alerts import (
+    CITY_TOPIC,
+    added_topic_readers,
+    reading_alerts,
+    window_start,
+)
+from storytide.operators.facts import VISITOR_DAY, story_facts
+from storytide.operators.joins import among, lookup, stack
 from storytide.operators.sessions import (
+    ACCOUNT_DIMENSION,
     CITY,
+    PLACE,
+    STORY_DIMENSION,
     VISITOR,
     DayRange,
     page_dimensions,
@@ -23,12 +31,16 @@ from storytide.operators.sessions import (
 from storytide.sources import tables
 from storytide.sources.schemas import WEB_SESSIONS
 from storytide.sources.scratch import materialize
-from storytide.sources.store import Store, Table
+from storytide.sources.store import Store
 from storytide.streaming.feeds import Feed, batch_name
+from storytide.streaming.state import bucket, extend, slot, stored_near
 
 READER_WINDOW = "48 hours"
 READER_WINDOW_STEP = "24 hours"
 
+CITY_DAY = (*CITY, "visit_date")
+FIRST_SESSION = ("first_visit_start", "first_session_id", "first_city")
+
 
 def start_reads(store: Store, feed: Feed) -> StreamingQuery:
     """Append to ``LIVE_READS`` the story views of each session, the first time it arrives."""
@@ -38,9 +50,9 @@ def start_reads(store: Store, feed: Feed) -> StreamingQuery:
             return
         views = materialize(session_story_views(reads))
         # Copies of a session share its day, so no other day can hold one.
-        stored = store.read(tables.LIVE_READS, calendar_values(views, "visit_date"))
+        stored = store.read(tables.LIVE_READS, split_values(views, "visit_date"))
         unseen = views.join(stored, "session_id", "left_anti").select(*views.columns)
-        store.append(tables.LIVE_READS, unseen, batch_name(batch_id))
+        extend(store, tables.LIVE_READS, unseen, batch_name(batch_id))
 
     arrivals = story_reads(feed.read(store.spark, WEB_SESSIONS))
     return feed.start(arrivals, apply_batch, store, tables.LIVE_READS)
@@ -51,20 +63,56 @@ def start_facts(
 ) -> StreamingQuery:
     """Keep ``LIVE_FACTS`` equal to the story fact of all sessions so far.
 
-    One session can shift every rank of its place, and its visitor's area in every other place
-    of that day. So the days of a batch are derived again from their stored page dimensions.
+    One session can shift every rank of its city that day, so a batch derives the cities and days
+    it touches again, from their stored page dimensions. If it changes a visitor's account, the
+    new one is handed to each city that the visitor was in that day, which touches those too.
     """
+    part = F.concat_ws("-", "visit_date", bucket(*CITY))
 
     def apply_batch(dimensions: DataFrame, batch_id: int) -> None:
-        days = _keep(store, tables.LIVE_PAGE_DIMENSIONS, dimensions, batch_id)
-        facts = story_facts(store.read(tables.LIVE_PAGE_DIMENSIONS, days), reader_areas, labels)
-        store.replace_splits(tables.LIVE_FACTS, facts, days)
-
-    sessions = feed.read(store.spark, WEB_SESSIONS)
-    arrivals = page_dimensions(sessions).select(*tables.LIVE_PAGE_DIMENSIONS.schema.names)
+        batch = batch_name(batch_id)
+        if batch in store.loads(tables.LIVE_VISITS):
+            return
+        dimensions = materialize(dimensions.distinct())
+        visits = materialize(_changed_visits(store, dimensions))
+        accounts = visits.where("account_id IS NOT NULL").selectExpr(
+            VISITOR, *CITY_DAY, f"{ACCOUNT_DIMENSION} AS dim_index", "account_id AS dim_value"
+        )
+        news = stack(dimensions.where(F.col("dim_index") == STORY_DIMENSION), accounts)
+        extend(store, tables.LIVE_PAGE_DIMENSIONS, news.withColumn("slot", slot(*CITY)), batch)
+
+        touched = materialize(news.select(*CITY_DAY).distinct())
+        placed = touched.withColumns({"slot": slot(*CITY), "part": part})
+        known = among(stored_near(store, tables.LIVE_PAGE_DIMENSIONS, placed), touched, *CITY_DAY)
+        facts = story_facts(known, reader_areas, labels).withColumn("part", part)
+        replace_rows(store, tables.LIVE_FACTS, touched, facts, split_values(placed, "part"))
+        # Visits go last: until they are stored, a replayed batch finds the same changes.
+        extend(store, tables.LIVE_VISITS, visits, batch)
+
+    dimensions = page_dimensions(feed.read(store.spark, WEB_SESSIONS)).dropna(subset="dim_value")
+    arrivals = dimensions.select(*VISITOR_DAY, *PLACE, "dim_index", "dim_value")
     return feed.start(arrivals, apply_batch, store, tables.LIVE_FACTS)
 
 
+def _changed_visits(store: Store, dimensions: DataFrame) -> DataFrame:
+    """Each visitor, day and city that is new or has a new account, with the account of the day."""
+    account = F.when(F.col("dim_index") == ACCOUNT_DIMENSION, F.col("dim_value"))
+    arrived = dimensions.select(
+        *VISITOR_DAY, *CITY, account.alias("account_id"), slot(VISITOR).alias("slot")
+    )
+    stored = stored_near(store, tables.LIVE_VISITS, arrived)
+    earlier = among(stored, arrived, *VISITOR_DAY).withColumn("told", F.struct("account_id"))
+    cities = (
+        stack(arrived, earlier)
+        .groupBy(*VISITOR_DAY, *CITY, "slot")
+        .agg(F.max("account_id").alias("account_id"), F.max("told").alias("told"))
+    )
+    # A visitor has one row for each city here, however many sessions they have.
+    greatest = F.max("account_id").over(Window.partitionBy(*VISITOR_DAY))
+    current = cities.withColumn("account_id", greatest)
+    return current.where(~F.col("told").eqNullSafe(F.struct("account_id"))).drop("told")
+
+
 def start_city_readers(store: Store, feed: Feed, sites: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_CITY_READERS``: estimated readers per sliding window, city and site.
 
@@ -82,7 +130,7 @@ def start_city_readers(store: Store, feed: Feed, sites: DataFrame) -> StreamingQ
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .withColumn("start_day", date_to_key(F.col("window_start")))
         )
-        days = calendar_values(arrived, "start_day")
+        days = split_values(arrived, "start_day")
         merged = (
             stack(store.read(tables.LIVE_CITY_READERS, days), arrived)
             .groupBy(*group)
@@ -100,56 +148,61 @@ def start_new_stories(store: Store, feed: Feed, unstored: DataFrame) -> Streamin
     """Keep ``LIVE_NEW_STORIES``: each ``unstored`` story that was read, with its first session.
 
     ``unstored`` has one row per ``story_id``, with its ``headline`` and ``primary_site``.
-    Spark's state holds one short row per story, however many sessions read it.
+    The table is its own state: nothing is kept of other stories, and a batch rewrites only the
+    buckets in which it finds a new story or an earlier session.
     """
+    first_session = F.struct(*FIRST_SESSION)
 
-    def apply_batch(sightings: DataFrame, _: int) -> None:
-        # Writing the batch down runs it whole and once, which Spark needs to save its state.
-        found = materialize(sightings).join(unstored, "story_id")
-        replace_rows(store, tables.LIVE_NEW_STORIES, found.select("story_id"), found)
-
-    earliest = (
-        story_reads(feed.read(store.spark, WEB_SESSIONS))
-        .groupBy("story_id")
-        .agg(F.min(F.struct("visit_start", "session_id", "city")).alias("first"))
-        .selectExpr(
-            "story_id",
-            "first.session_id AS first_session_id",
-            "first.visit_start AS first_visit_start",
-            "first.city AS first_city",
-        )
+    def apply_batch(reads: DataFrame, _: int) -> None:
+        earliest = reads.groupBy("story_id").agg(F.min(first_session).alias("first"))
+        placed = earliest.select("story_id", "first.*", bucket("story_id").alias("bucket"))
+        sighted = materialize(placed.join(unstored, "story_id"))
+        stored = store.read(tables.LIVE_NEW_STORIES, split_values(sighted, "bucket"))
+        so_far = stored.select("story_id", first_session.alias("so_far"))
+        earlier = F.col("so_far").isNull() | (first_session < F.col("so_far"))
+        found = materialize(sighted.join(so_far, "story_id", "left").where(earlier).drop("so_far"))
+        if buckets := split_values(found, "bucket"):
+            replace_rows(store, tables.LIVE_NEW_STORIES, found.select("story_id"), found, buckets)
+
+    reads = story_reads(feed.read(store.spark, WEB_SESSIONS))
+    arrivals = reads.select("story_id", "visit_start", "session_id", "city")
+    return feed.start(
+        arrivals.toDF("story_id", *FIRST_SESSION), apply_batch, store, tables.LIVE_NEW_STORIES
     )
-    return feed.start(earliest, apply_batch, store, tables.LIVE_NEW_STORIES)
 
 
 def start_topic_alerts(store: Store, feed: Feed, keywords: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_ALERTS``: the topics that a city reads unusually often in the latest window.
 
-    A batch adds the readers that are new to a day, city and topic to the stored daily counts.
-    The test then runs on those counts alone.
+    A batch appends the readers that are new to a day, city and topic, once by day and once to
+    a running total. The test then reads the window's two days and the totals, and no history.
     """
 
     def count_readers(batch: str, days: list[str]) -> None:
         earlier_batches = set(store.loads(tables.LIVE_CITY_READS)) - {batch}
         arrived = store.read(tables.LIVE_CITY_READS, days, [batch])
         earlier = store.read(tables.LIVE_CITY_READS, days, earlier_batches)
-        totals = (
-            store.read(tables.LIVE_TOPIC_READERS, days)
-            .unionByName(added_topic_readers(arrived, earlier, keywords))
-            .groupBy("visit_date", *CITY_TOPIC)
-            .agg(F.sum("readers").alias("readers"))
-        )
-        store.replace_splits(tables.LIVE_TOPIC_READERS, totals, days, batch)
+        added = added_topic_readers(arrived, earlier, keywords)
+        extend(store, tables.LIVE_TOPIC_READERS, added, batch, _summed)
+        by_day = store.read(tables.LIVE_TOPIC_READERS, loads=[batch])
+        in_all = _summed(by_day.drop("visit_date")).withColumn("bucket", bucket(*CITY))
+        extend(store, tables.LIVE_TOPIC_TOTALS, in_all, batch, _summed)
 
     def apply_batch(reads: DataFrame, batch_id: int) -> None:
-        days = _keep(store, tables.LIVE_CITY_READS, reads, batch_id)
+        days = extend(store, tables.LIVE_CITY_READS, reads.distinct(), batch_name(batch_id))
         if not days:
             return
-        if batch_name(batch_id) not in store.loads(tables.LIVE_TOPIC_READERS):
-            count_readers(batch_name(batch_id), days)
+        count_readers(batch_name(batch_id), days)
         seen = store.splits(tables.LIVE_CITY_READS)
         span = DayRange(parse_day(seen[0]), parse_day(seen[-1]))
-        alerts = reading_alerts(store.read(tables.LIVE_TOPIC_READERS), span).where("alert")
+        window = [day for day in seen if day >= format_day(window_start(span.last))]
+        recent = store.read(tables.LIVE_TOPIC_READERS, window).withColumnRenamed("readers", "new")
+        counts = (
+            stack(recent, store.read(tables.LIVE_TOPIC_TOTALS))
+            .groupBy(*CITY_TOPIC)
+            .agg(F.sum("new").alias("observed"), F.expr("sum(readers) - sum(new) AS baseline"))
+        )
+        alerts = reading_alerts(counts, span).where("alert")
         store.overwrite(tables.LIVE_ALERTS, alerts.select(*tables.LIVE_ALERTS.schema.names))
 
     sessions = feed.read(store.spark, WEB_SESSIONS)
@@ -159,7 +212,5 @@ def start_topic_alerts(store: Store, feed: Feed, keywords: DataFrame) -> Streami
     return feed.start(arrivals, apply_batch, store, tables.LIVE_ALERTS)
 
 
-def _keep(store: Store, table: Table, rows: DataFrame, batch_id: int) -> list[str]:
-    """Store a batch for later ones and return its days. A replayed batch replaces its rows."""
-    store.append(table, rows.distinct(), batch_name(batch_id))
-    return store.splits(table, batch_name(batch_id))
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*counts.drop("readers").columns).agg(F.sum("readers").alias("readers"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storytide.jobs.upkeep import calendar_values, replace_rows
+from storytide.jobs.upkeep import replace_rows, split_values
 from storytide.operators.joins import among
 from storytide.operators.stories import PRECEDENCE, best_rows
 from storytide.operators.terms import frequent_words, term_counts
@@ -14,7 +14,8 @@ from storytide.sources import tables
 from storytide.sources.schemas import STORY_METADATA
 from storytide.sources.scratch import materialize
 from storytide.sources.store import Store
-from storytide.streaming.feeds import Feed
+from storytide.streaming.feeds import Feed, batch_name
+from storytide.streaming.state import bucket, extend
 
 UNDATED = "undated"
 
@@ -22,31 +23,63 @@ UNDATED = "undated"
 def start_keywords(store: Store, feed: Feed, stop_list: DataFrame) -> StreamingQuery:
     """Keep ``LIVE_KEYWORDS`` equal to the keywords of each story's best version so far.
 
-    The tables are split by month of publication. New stories and revisions fall into few
-    months, so the rest of the archive is neither cleaned nor written again.
+    Winning versions are appended. A narrow index of their dates, in buckets by story, settles
+    nearly every contest; a stored body is read only for a rival of the very same date. Keywords
+    are rewritten only in the months that a story leaves or enters.
     """
 
-    def apply_batch(versions: DataFrame, _: int) -> None:
-        month = F.coalesce(F.date_format(F.to_date("published_at"), "yyyyMM"), F.lit(UNDATED))
-        arrived = versions.withColumn("month", month)
-        ids = materialize(arrived.select("story_id", "month").distinct())
-        earlier = among(store.read(tables.LIVE_STORY_VERSIONS), ids, "story_id")
-        months = calendar_values(ids.union(earlier.select(*ids.columns)), "month")
-        rivals = among(store.read(tables.LIVE_STORY_VERSIONS, months), ids, "story_id")
-        better = materialize(_improvements(arrived, rivals))
-
+    def apply_batch(versions: DataFrame, batch_id: int) -> None:
+        batch = batch_name(batch_id)
+        if batch in store.loads(tables.LIVE_STORY_DATES):
+            return
+        better = materialize(_improvements(store, versions))
+        months = split_values(better.selectExpr("explode(array(month, old_month))").dropna(), "col")
+        if not months:
+            return
         counts = term_counts(better, stop_list, ["story_id", "published_at", "month"])
         stale = better.select("story_id")
-        # Versions go last: until they are stored, a replayed batch finds the same improvements.
         replace_rows(store, tables.LIVE_KEYWORDS, stale, frequent_words(counts), months)
-        replace_rows(store, tables.LIVE_STORY_VERSIONS, stale, better, months)
+        extend(store, tables.LIVE_STORY_VERSIONS, better.drop("old_month", "month"), batch)
+        # The index goes last: until it has the batch, a replay finds the same improvements.
+        dates = better.select("story_id", "published_at", bucket("story_id").alias("bucket"))
+        extend(store, tables.LIVE_STORY_DATES, dates, batch, _latest_dates)
 
     arrivals = feed.read(store.spark, STORY_METADATA)
     return feed.start(arrivals, apply_batch, store, tables.LIVE_KEYWORDS)
 
 
-def _improvements(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The best arrived version of each story, where it beats the stored one."""
-    rivals = stored.withColumn("stored", F.lit(True))
-    contest = arrived.withColumn("stored", F.lit(False)).unionByName(rivals)
-    return best_rows(contest, [*PRECEDENCE, "month", "stored"]).where("NOT stored").drop("stored")
+def _improvements(store: Store, versions: DataFrame) -> DataFrame:
+    """The best arrived version of each story, where it beats the stored one.
+
+    ``week`` and ``month`` are those of its date, ``old_month`` that of the version it replaces.
+    """
+    dated = {period: _first_day_of(period) for period in ("week", "month")}
+    buckets = split_values(versions.select(bucket("story_id").alias("bucket")), "bucket")
+    index = among(store.read(tables.LIVE_STORY_DATES, buckets), versions, "story_id")
+    known = _latest_dates(index).select(
+        "story_id", F.struct("published_at").alias("old"), dated["month"].alias("old_month")
+    )
+    # Inside a struct, a null date compares as the earliest.
+    date, old = F.struct("published_at"), F.col("old")
+    contenders = materialize(
+        best_rows(versions, PRECEDENCE)
+        .join(known, "story_id", "left")
+        .where(old.isNull() | (date >= old))
+        .withColumns({**dated, "tied": date == old})
+    )
+
+    tied = contenders.where("tied")
+    stored = store.read(tables.LIVE_STORY_VERSIONS, split_values(tied, "week"))
+    rivals = among(stored, tied, "story_id").withColumn("stored", F.lit(True))
+    contest = contenders.withColumn("stored", F.lit(False)).unionByName(rivals, True)
+    winners = best_rows(contest, [*PRECEDENCE, "stored", *dated, "old_month"])
+    return winners.where("NOT stored").drop("stored")
+
+
+def _latest_dates(dates: DataFrame) -> DataFrame:
+    return dates.groupBy("story_id", "bucket").agg(F.max("published_at").alias("published_at"))
+
+
+def _first_day_of(period: str) -> Column:
+    first_day = F.trunc(F.to_date("published_at"), period)
+    return F.coalesce(F.date_format(first_day, "yyyyMMdd"), F.lit(UNDATED))

@@ -21,7 +21,8 @@ def run(world, command: str, **options) -> int:
 def test_a_daily_run_feeds_the_dashboards_and_refuses_to_run_again(world):
     places = dict(store=world.store.files.root, inputs=world.inputs(**THREE_DAYS).folder)
     load = dict(places, run_time="2024-03-03T12:00", last_day="20240302", min_rows=1)
-    assert run(world, "daily", extractor="tfidf", **load) == 0
+    topics = dict(extractor="tfidf", story_type="article", max_missing=0.1)
+    assert run(world, "daily", **topics, **load) == 0
     assert run(world, "daily", **load) == 1
     assert run(world, "status", store=places["store"]) == 0
     assert run(world, "dashboards", output=world.folder / "csv", **places) == 0
@@ -44,6 +45,8 @@ def test_single_loads_read_the_ingested_sessions(world):
     assert run(world, "facts", min_rows=1, **places) == 0
     assert run(world, "stories", **places) == 0
     assert [run(world, "topics", extractor="counts", **places) for _ in range(2)] == [0, 1]
+    assert run(world, "faults", store=places["store"]) == 0
+    assert run(world, "accept", store=places["store"], reason="none to accept") == 0
     assert run(world, "repair", store=places["store"]) == 0
     assert world.stored(tables.FACTS, "date_key", "story_id") == [(20240303, "a")]
     assert world.stored(tables.TOPICS, "story_id", "token") == [("a", "bond")]

@@ -95,5 +95,5 @@ def test_a_rejected_job_takes_a_number_but_does_not_move_the_mark(spark):
 def test_outcomes_are_kept_with_code_and_message(store):
     gates.record_gates(store, [gates.volume(0, VolumeBand(1, 2))], job_number=7, run_time=MONDAY)
     assert rows_of(store.read(tables.GATE_LOG)) == [
-        (MONDAY, 7, "volume", False, 1, "0 rows staged, 1 to 2 accepted")
+        (MONDAY, 7, "volume", False, 1, "0 rows staged, 1 to 2 accepted", 0, 0)
     ]

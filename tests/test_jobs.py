@@ -8,16 +8,19 @@ from pathlib import Path
 
 import pytest
 
-from storytide.jobs import upkeep
+from storytide.jobs import gates, upkeep
 from storytide.jobs.daily import run_daily
 from storytide.jobs.drills import run_until
-from storytide.jobs.fact_load import run_fact_load
+from storytide.jobs.fact_load import rebuild_reconciliation, run_fact_load
+from storytide.jobs.faults import accept_faults, accepted_faults, current_faults
 from storytide.jobs.status import job_history, run_history
 from storytide.jobs.story_load import run_story_load
-from storytide.jobs.topic_load import run_topic_load
+from storytide.jobs.topic_load import TopicOptions, named_extractor, run_topic_load
 from storytide.operators.terms import frequent_words
 from storytide.sources import tables
 from storytide.sources.inputs import HISTORY, Inputs
+from storytide.sources.scratch import small_table
+from storytide.sources.store import Store
 from tests.compare import rows_of
 from tests.made_up import audit_row, fact, frame, ledger_row, story
 from tests.scenarios import ANY_ROWS, FIRST, SECOND, THIRD, THREE_DAYS, scenario
@@ -100,6 +103,81 @@ def test_stories_held_up_by_a_failed_reconciliation_follow_after_the_repair(worl
     assert world.stored(tables.STORIES, "story_id", "job_number") == [("a", 3), ("b", 3)]
 
 
+@scenario
+def test_accepted_faults_let_the_run_pass_until_they_change_or_a_new_one_comes(world):
+    earlier = datetime(2024, 2, 28, 9)
+    history = dict(
+        fact_history=[fact(20240227, "old", earlier)] * 2,
+        load_audit=[audit_row(1, "20240227", earlier)],
+        body_ledger=[ledger_row(1, 0, 5)],
+    )
+    run = world.daily(**THREE_DAYS, **history)
+    inputs = run.keywords["inputs"]
+    inputs.hand_over(world.store, *HISTORY)
+    assert rows_of(current_faults(world.store)) == [
+        ("ledger-1", "0 stories and 0 more gave 5"),
+        ("load-1-20240227", "job 1 at 2024-02-28 09:00:00: 2 rows"),
+    ]
+    with pytest.raises(ValueError, match="no fault called"):
+        accept_faults(world.store, "a typo", ["ledger-2"])
+
+    accept_faults(world.store, "appended twice", ["load-1-20240227"])
+    assert "gate ledger failed" in run(world.store, run_time=FIRST).message
+    accept_faults(world.store, "counted by hand", ["ledger-1"])
+    assert run(world.store, run_time=SECOND).succeeded
+    assert world.stored(tables.TOPICS, "token") == [("bond",), ("zinc",)]
+    assert any("accepted: ledger-1" in text for (text,) in world.stored(tables.GATE_LOG, "message"))
+
+    world.store.append(tables.FACTS, inputs.fact_history.limit(1), "tampering")
+    assert "gate reconciliation failed" in run(world.store, run_time=THIRD).message
+    stray = small_table(world.spark, tables.FACTS.schema, [fact(20200101, "a", datetime.min)])
+    world.store.append(tables.FACTS, stray, "tampering")
+    reconciled = rebuild_reconciliation(world.store)
+    verdict = gates.reconciliation(reconciled, accepted_faults(world.store))
+    assert (verdict.violations, verdict.accepted, verdict.passed) == (2, 1, False)
+
+
+@scenario
+def test_a_story_staged_twice_blocks_its_load(world):
+    class Stuttering(Store):
+        def overwrite(self, table, rows, load="all"):
+            super().overwrite(table, rows.union(rows), load)
+
+    metadata = world.inputs(**THREE_DAYS).metadata
+    faulty = Stuttering(world.spark, world.store.files.root)
+    [outcome] = run_story_load(faulty, metadata, metadata, 1)
+    assert (outcome.code, outcome.violations) == ("duplicate_story", 4)
+    assert world.store.loads(tables.STORIES) == world.store.loads(tables.LEDGER) == []
+
+
+@scenario
+def test_a_topic_word_staged_twice_blocks_its_load(world):
+    history = dict(body_history=[story("a", job_number=1)], body_ledger=[ledger_row(1, 1, 1)])
+    inputs = world.inputs(**history)
+    inputs.hand_over(world.store, *HISTORY)
+    load = run_topic_load(world.store, inputs.stop_list, lambda c: frequent_words(c.union(c)))
+    assert [(g.code, g.violations) for g in load.gates if not g.passed] == [("duplicate_topic", 2)]
+    assert world.store.loads(tables.TOPICS) == []
+    assert world.stored(tables.TOPIC_LOG, "flag") == [(0,)]
+
+
+@scenario
+def test_topic_options_choose_stories_terms_and_the_number_of_topics(world):
+    stories = [story("a", "running 5 runs"), story("b", None, story_type="video")]
+    inputs = world.inputs(
+        body_history=[dict(row, job_number=1) for row in (*stories, story("c", story_type=None))],
+        body_ledger=[ledger_row(1, 3, 3)],
+    )
+    inputs.hand_over(world.store, *HISTORY)
+    options = TopicOptions(story_type="article", stemmed=True, join_words=False)
+    load = partial(run_topic_load, world.store, inputs.stop_list, options=options)
+    assert load(named_extractor("model", topics=1)).promoted
+    assert world.stored(tables.TOPIC_STAGING, "story_id", "token", "occurrences", "topic") == [
+        ("a", "run", 2, 1)
+    ]
+    assert load().gates[0].checked == 0
+
+
 @scenario
 def test_an_error_is_logged_and_raised(world):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
@@ -134,7 +212,8 @@ def test_topics_with_too_many_missing_stay_in_staging_until_tolerated(world):
     figures = ("job_number", "input_count", "output_count", "flag")
     assert world.stored(tables.TOPIC_LOG, *figures) == [(1, 2, 1, 0)]
 
-    run_topic_load(world.store, inputs.stop_list, frequent_words, max_missing_rate=0.5)
+    lenient = TopicOptions(max_missing_rate=0.5)
+    run_topic_load(world.store, inputs.stop_list, frequent_words, options=lenient)
     assert world.stored(tables.TOPICS, "token") == [("bond",)]
     assert world.stored(tables.TOPIC_LOG, *figures) == [(1, 2, 1, 0), (2, 2, 1, 1)]
 

@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from storytide.models import topics
 from storytide.models.clusters import cluster_stories
+from storytide.models.inference import exp_digamma
 from storytide.models.single_story import heaviest_term_places, own_topics, textrank_scores
-from storytide.models.sites import predict_sites
+from storytide.models.sites import SMOOTHING, predict_sites
+from storytide.models.topics import TopicModel
 from storytide.operators.joins import among, not_among
 from storytide.operators.stories import current_labels
 from storytide.operators.terms import current_term_counts
 from storytide.sources.inputs import Inputs
 from storytide.sources.scratch import materialize
-from tests.compare import rows_of, side_by_side
+from tests.compare import assert_same_rows, rows_of, side_by_side
 from tests.made_up import frame
 
 COUNTS = "story_id string, term string, occurrences long"
@@ -33,39 +36,44 @@ def sites(inputs):
 
 
 @pytest.fixture(scope="module")
-def fitted(spark, inputs, sites, tmp_path_factory):
+def counts(inputs):
+    return materialize(current_term_counts(inputs.metadata, inputs.stop_list))
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, inputs, counts, sites, tmp_path_factory):
     """The result of each fit that a test below looks at."""
-    counts = materialize(current_term_counts(inputs.metadata, inputs.stop_list))
-    training = among(counts, inputs.body_history, "story_id")
-    new = not_among(counts, inputs.body_history, "story_id")
+    training = materialize(among(counts, inputs.body_history, "story_id"))
+    new = materialize(not_among(counts, inputs.body_history, "story_id"))
     saved = str(tmp_path_factory.mktemp("model"))
     nothing = frame(spark, COUNTS, [])
     copies = frame(spark, COUNTS, [(f"s{n}", f"term{min(n, 3)}", 1) for n in range(60)])
 
-    def held_out():
-        model, _ = topics.fit_corpus(training)
+    def versions():
+        model = TopicModel.fit(training)
         model.save(saved)
-        reloaded = topics.TopicModel.load(spark, saved)
-        return [rows_of(topics.classify_stories(one, new)) for one in (model, reloaded)]
+        reloaded = TopicModel.load(spark, saved)
+        return model, reloaded, reloaded.update(new), new
 
-    def narrow():
-        model, vectors = topics.fit_corpus(training, max_width=2000)
-        return model, topics.topic_term_weights(model).collect(), model.shares(vectors).collect()
-
-    def leading_terms(layout: int):
-        model, _ = topics.fit_corpus(copies.repartition(layout))
-        return rows_of(topics.heaviest_terms(topics.topic_term_weights(model)))
+    def in_tasks(tasks: int):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 9000 // tasks)
+        rows = session.read.parquet(*counts.inputFiles()).repartition(tasks)
+        return materialize(rows)
 
     running = side_by_side(
         {
-            "held out": held_out,
-            "narrow": narrow,
+            "versions": versions,
+            "topics": lambda: TopicModel.fit(in_tasks(1)),
+            "topics in many tasks": lambda: TopicModel.fit(in_tasks(5)),
             "sites": lambda: predict_sites(training, sites, new).collect(),
-            "clusters": lambda: cluster_stories(counts).collect(),
+            "clusters": lambda: cluster_stories(in_tasks(1)).collect(),
+            "clusters in many tasks": lambda: cluster_stories(in_tasks(5)).collect(),
             "clusters of copies": lambda: cluster_stories(copies).collect(),
-            "two layouts": lambda: (leading_terms(1), leading_terms(5)),
             "untrained": lambda: (
-                topics.classify_stories(topics.fit_corpus(nothing)[0], copies).collect(),
+                topics.classify_stories(TopicModel.fit(nothing), copies).collect(),
                 predict_sites(nothing, sites, copies).collect(),
                 topics.compare_topic_counts(nothing, copies).collect(),
                 cluster_stories(nothing).collect(),
@@ -75,6 +83,14 @@ def fitted(spark, inputs, sites, tmp_path_factory):
     return lambda name: running[name].result()
 
 
+def probabilities(model: TopicModel, counts) -> dict[tuple[str, str], tuple[float, int]]:
+    """For each story and known term: share times weight over the topics, and its occurrences."""
+    weights = dict(model.weights().collect())
+    shares = {row.story_id: row.shares for row in model.shares(counts).collect()}
+    known = [row for row in counts.collect() if row.term in weights]
+    return {(story, term): (np.dot(shares[story], weights[term]), n) for story, term, n in known}
+
+
 def gain_over_guessing(groups: dict[str, int], sites) -> float:
     """Accuracy of naming each group after its commonest site, less that of the commonest site."""
     members = defaultdict(Counter)
@@ -87,24 +103,73 @@ def gain_over_guessing(groups: dict[str, int], sites) -> float:
 
 
 def test_a_saved_topic_model_sorts_unseen_stories_by_section(fitted, sites):
-    original, reloaded = fitted("held out")
+    *models, _, new = fitted("versions")
+    original, reloaded = (rows_of(topics.classify_stories(model, new)) for model in models)
     assert original == reloaded
     assert gain_over_guessing({story: topic for story, topic, *_ in reloaded}, sites) > 0.15
 
 
-def test_a_vocabulary_wider_than_the_model_loses_no_term(fitted, sites):
-    model, weights, shares = fitted("narrow")
-    assert model.vocabulary.width == 2000 < model.vocabulary.size
+def test_every_term_has_a_weight_and_all_its_occurrences_are_shared_out(fitted, counts, sites):
+    model, occurrences = fitted("topics"), dict(counts.groupBy("term").sum().collect())
+    assert {row.term: sum(row[1:]) for row in model.terms.collect()} == pytest.approx(occurrences)
+    weights = np.array([row.weights for row in model.weights().collect()])
+    assert weights.min() > 0 and weights.sum(axis=0) == pytest.approx(np.ones(4))
+    main_topics = {row.story_id: np.argmax(row.shares) for row in model.shares(counts).collect()}
+    assert gain_over_guessing(main_topics, sites) > 0.15
+
+
+def test_fits_are_the_same_to_the_bit_in_one_task_and_in_many(fitted):
+    one, many = fitted("topics"), fitted("topics in many tasks")
+    assert one.stories >= 400 and len(many.terms.inputFiles()) > len(one.terms.inputFiles())
+    assert rows_of(one.weights()) == rows_of(many.weights())
+    assert sorted(fitted("clusters")) == sorted(fitted("clusters in many tasks"))
+
+
+def test_topic_words_are_the_six_of_greatest_share_times_weight(fitted, counts):
+    stories = defaultdict(list)
+    for (story, term), (probability, _) in probabilities(fitted("topics"), counts).items():
+        stories[story].append((-probability, term))
+    wanted = [
+        (story, rank, term, -score)
+        for story, terms in stories.items()
+        for rank, (score, term) in enumerate(sorted(terms)[:6], 1)
+    ]
+    found = topics.likely_words(counts).select("story_id", "word_rank", "token", "score")
+    assert_same_rows(found.collect(), wanted)
+
+
+def test_perplexity_is_e_to_the_mean_surprise_at_known_terms(fitted):
+    model, *_, new = fitted("versions")
+    probability, occurrences = zip(*probabilities(model, new).values())
+    surprise = -np.average(np.log(probability), weights=occurrences)
+    assert model.perplexity(new) == pytest.approx(np.exp(surprise), rel=1e-9)
+
+
+def test_an_update_learns_new_terms_and_keeps_the_topics_numbers(fitted):
+    _, first, second, new = fitted("versions")
+    whole = fitted("topics")
+    assert first.size < second.size == whole.size and second.stories == whole.stories
+    listed, perplexity = defaultdict(set), {}
+    for row in topics.version_report([first, second], new).collect():
+        listed[row.model_version, row.topic].add(row.term)
+        perplexity[row.model_version] = row.perplexity
+    assert perplexity[2] < perplexity[1]
     for topic in range(1, 5):
-        betas = [row.beta for row in weights if row.topic == topic]
-        assert len(betas) == model.vocabulary.size and min(betas) > 0
-        assert sum(betas) == pytest.approx(1)
-    assert gain_over_guessing({story: np.argmax(mix) for story, mix in shares}, sites) > 0.15
+        shared = [len(listed[2, topic] & listed[1, old]) for old in range(1, 5)]
+        assert shared[topic - 1] == max(shared) > 0
+
 
+def test_naive_bayes_by_hand_and_with_thousands_of_sites(spark):
+    def predicted(training, labels, term):
+        known = frame(spark, "story_id string, primary_site string", labels)
+        asked = frame(spark, COUNTS, [("new", term, 1), ("new", "unseen", 9)])
+        return predict_sites(frame(spark, COUNTS, training), known, asked).first()[1:]
 
-def test_a_fit_does_not_depend_on_the_layout_of_its_input(fitted):
-    one, other = fitted("two layouts")
-    assert one == other and len(one) == 16
+    odds = ((np.log(2) + SMOOTHING) / SMOOTHING) ** np.log(2)
+    found = predicted([("a", "x", 1), ("b", "y", 1)], ["aA", "bB"], "y")
+    assert found == ("B", pytest.approx(odds / (odds + 1)))
+    names = list(map(str, range(5000)))
+    assert predicted([(n, n, 1) for n in names], zip(names, names), "4321")[0] == "4321"
 
 
 def test_the_site_classifier_beats_guessing_on_unseen_stories(fitted, sites):
@@ -135,15 +200,32 @@ def test_without_training_stories_nothing_is_predicted(fitted):
     assert compared == clustered == []
 
 
+def test_the_digamma_function_at_known_points():
+    euler = np.euler_gamma
+    wanted = np.exp([-euler - 2 * np.log(2), -euler, 1.5 - euler])
+    assert exp_digamma(np.array([0.5, 1, 3])) == pytest.approx(wanted, rel=1e-5)
+
+
 def test_textrank_of_a_lone_term_and_of_a_pair():
-    assert textrank_scores(np.array(["a", "a"], dtype=object)) == pytest.approx([0.15])
-    assert textrank_scores(np.array(["a", "b", "a"], dtype=object)) == pytest.approx([1, 1])
+    lone, pair = textrank_scores(pa.array([["a", "a"], ["b", "a", "b"]])).to_pylist()
+    assert lone == pytest.approx([0.15]) and pair == pytest.approx([1, 1])
 
 
 def test_a_storys_own_topics_are_distributions_that_mix_to_its_counts():
-    counts = np.array([40, 9, 3, *[1] * 48])
-    weights = own_topics(counts)
+    stories = pa.array([[40, 9, 3, *[1] * 48], [1]])
+    weights = own_topics(stories[:1])
     assert weights.sum(axis=1) == pytest.approx(np.ones(4))
     assert weights[:, 0].min() < 0.4 < weights[:, 0].max()
-    assert heaviest_term_places(counts)[0] == 0
-    assert set(heaviest_term_places(np.array([1]))) == {0}
+    places, lone = heaviest_term_places(stories).to_pylist()
+    assert places[0] == 0 and set(lone) == {0}
+    assert places == list(np.argsort(-weights.T.ravel(), kind="stable")[:6] // 4)
+    assert own_topics(stories[:1], topics=60).sum(axis=1) == pytest.approx(np.ones(60))
+
+
+def test_a_storys_result_is_the_same_alone_and_among_others():
+    chance = np.random.default_rng(1)
+    stories = pa.array([chance.zipf(1.6, size) % 40 + 1 for size in chance.integers(1, 300, 50)])
+    singles = [stories[n : n + 1] for n in range(len(stories))]
+    assert np.array_equal(own_topics(stories), np.hstack([*map(own_topics, singles)]))
+    for function in (textrank_scores, heaviest_term_places):
+        assert function(stories) == pa.concat_arrays([*map(function, singles)])

@@ -204,6 +204,22 @@ def test_topic_loads_stage_ranked_terms_of_each_pending_story(results, expected,
         assert {(row.promoted, row.job_number) for row in rows} == {(True, last_job)}
 
 
+def test_the_article_load_stages_stems_by_falling_score(results, expected, spark, odd_sample):
+    history = spark.read.parquet(f"{odd_sample}/body_history.parquet")
+    articles = {row.story_id for row in history.where("story_type = 'article'").collect()}
+    stems = defaultdict(Counter)
+    for _, _, story, term, occurrences in expected("stored_row_terms"):
+        if len(stem := plain_python.stem(term)) >= 3:
+            stems[story][stem] += occurrences
+    stories = grouped(results("article_stem_topic_load").rows, "story_id")
+    assert set(stories) == articles & {row[0] for row in expected("topic_load_restart")}
+    for story, rows in stories.items():
+        scores = [row.score for row in sorted(rows)]
+        assert len(rows) == min(6, len(stems[story])) and len({row.topic for row in rows}) == 1
+        assert scores == sorted(scores, reverse=True) and 0 < scores[-1] <= sum(scores) <= 1
+        assert all(row.occurrences == stems[story][row.token] and row.promoted for row in rows)
+
+
 def test_three_daily_runs_load_twice_and_refuse_once(results, expected):
     jobs = {job: (entry, new) for _, job, _, _, _, entry, new in expected("daily_run_restart")}
     first, second, third = sorted(results("daily_run_end_to_end").rows)
@@ -216,3 +232,9 @@ def test_three_daily_runs_load_twice_and_refuse_once(results, expected):
 def test_a_history_that_does_not_reconcile_ends_the_next_run(results):
     outcomes = {row.code: row.passed for row in results("daily_run_gate_log").rows}
     assert outcomes == {"same_day": True, "volume": True, "reconciliation": False}
+
+
+def test_the_same_history_reaches_all_gates_once_its_faults_are_accepted(results):
+    gates = sorted(results("daily_run_known_faults").rows)
+    assert [row.gate_no for row in gates] == list(range(1, 9))
+    assert [row.gate_no for row in gates if row.accepted] == [3, 5]

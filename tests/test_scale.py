@@ -18,8 +18,8 @@ from storytide.operators.joins import lookup, not_among
 from storytide.operators.keyword_graph import closest_stories, follow_picks
 from storytide.operators.ranking import number_rows, rank_members, shared_ranks, top_rows
 from storytide.operators.sessions import between_days, page_dimensions, story_reads
-from storytide.operators.stories import current_labels, current_versions_of
-from storytide.operators.terms import current_keywords
+from storytide.operators.stories import current_labels, current_versions, current_versions_of
+from storytide.operators.terms import current_keywords, story_dimension
 from storytide.sources.inputs import Inputs
 from tests.compare import plan_of, rows_of
 from tests.made_up import frame
@@ -114,6 +114,12 @@ def test_keywords_take_one_shuffle_and_clean_each_text_once(spark, small_sample)
     assert keywords._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
 
 
+def test_the_story_dimension_cleans_each_text_once(spark, small_sample):
+    inputs = Inputs(spark, small_sample)
+    dimension = story_dimension(current_versions(inputs.metadata), inputs.stop_list)
+    assert dimension._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
+
+
 def test_both_reader_counts_share_one_pass_over_the_reads(spark, small_sample):
     inputs = Inputs(spark, small_sample)
     counts = reader_counts(page_dimensions(inputs.sessions), inputs.reader_areas)

@@ -6,11 +6,22 @@ from datetime import datetime
 from functools import partial
 
 from storytide.sources import schemas, tables
+from storytide.sources.schemas import INT, TEXT, record
+from storytide.sources.store import Table
 from storytide.streaming import catalogue as streams
-from tests.made_up import hit, session, story
+from storytide.streaming.state import BUCKETS, MAX_FOLDERS, extend
+from tests.made_up import frame, hit, session, story
 from tests.scenarios import THREE_DAYS, scenario
 
 
+def files_of(world, table: Table, folder: str = "") -> set[str]:
+    return {path for path in world.store.read(table).inputFiles() if folder in path}
+
+
+def town(number: int) -> tuple:
+    return ("Land", f"Town {number}", "1", "2")
+
+
 @scenario
 def test_streamed_reads_are_stored_once(world):
     start = streams.reads(world.store, world.inputs())
@@ -29,11 +40,44 @@ def test_a_later_session_replaces_rows_of_the_streamed_fact(world):
     figures = partial(world.stored, tables.LIVE_FACTS, "story_id", "functional_area", "daily_rank")
     world.deliver(start, session("u", "20240301", hit("b")), session("u", "20240302", hit("c")))
     assert figures() == [("b", "n/a", 1), ("c", "n/a", 1)]
-    other_day = world.store.read(tables.LIVE_FACTS, ["20240302"]).inputFiles()
+    other_day = files_of(world, tables.LIVE_FACTS, "part=20240302")
     world.deliver(start, session("u", "20240301", hit("a", "b", account="R1")))
     world.repeat_last_batch(start)
     assert figures() == [("a", "Finance", 1), ("b", "Finance", 2), ("c", "n/a", 1)]
-    assert world.store.read(tables.LIVE_FACTS, ["20240302"]).inputFiles() == other_day
+    assert other_day and files_of(world, tables.LIVE_FACTS, "part=20240302") == other_day
+
+
+@scenario
+def test_one_session_leaves_most_files_of_a_large_day_untouched(world):
+    start = streams.facts(world.store, world.inputs())
+    crowd = [session(f"v{n}", "20240301", hit("b"), place=town(n % 200)) for n in range(2000)]
+    world.deliver(start, *crowd)
+    before = files_of(world, tables.LIVE_FACTS)
+    world.deliver(start, session("v7", "20240301", hit("a"), place=town(3)))
+    assert len(before) == BUCKETS and len(before - files_of(world, tables.LIVE_FACTS)) == 1
+    figures = world.stored(tables.LIVE_FACTS, "story_id", "uvs", "daily_rank")
+    assert figures == [("a", 1, 2)] + [("b", 10, 1)] * 200
+
+
+@scenario
+def test_an_account_reaches_the_visitors_earlier_and_later_cities(world):
+    areas = [{"account_id": f"R{n}", "functional_area": f"area {n}"} for n in (1, 2)]
+    start = streams.facts(world.store, world.inputs(reader_areas=areas))
+    for number, account in enumerate(["R1", "R2", None]):
+        visit = session("u", "20240301", hit("a", account=account), place=town(number))
+        world.deliver(start, visit)
+    assert world.stored(tables.LIVE_FACTS, "functional_area") == [("area 2",)] * 3
+
+
+@scenario
+def test_neither_folders_nor_batch_names_pile_up(world):
+    notes = Table("live", "notes", record(day=TEXT, value=INT), split_by="day")
+    for number in range(MAX_FOLDERS + 2):
+        rows = frame(world.spark, "day string, value int", [("busy", number)])
+        for _ in range(2):
+            assert extend(world.store, notes, rows, f"batch-{number}") == ["busy"]
+    assert len(world.store.loads(notes)) == len(files_of(world, notes)) == 3
+    assert world.stored(notes, "value") == [(number,) for number in range(MAX_FOLDERS + 2)]
 
 
 @scenario
@@ -58,6 +102,9 @@ def test_an_earlier_session_corrects_a_new_story(world):
     world.deliver(start, session("v", "20240301", hit("a"), session_id=2, place=None))
     world.repeat_last_batch(start)
     assert world.stored(tables.LIVE_NEW_STORIES, "first_session_id", "first_city") == [(2, None)]
+    before = files_of(world, tables.LIVE_NEW_STORIES)
+    world.deliver(start, session("w", "20240303", hit("a")))
+    assert files_of(world, tables.LIVE_NEW_STORIES) == before
 
 
 @scenario
@@ -88,3 +135,9 @@ def test_streamed_keywords_follow_the_best_version(world):
     world.repeat_last_batch(start)
     deliver(story("b", "zinc"))
     assert world.stored(tables.LIVE_KEYWORDS, "story_id", "token") == [("a", "bond"), ("c", "wind")]
+
+    bodies = files_of(world, tables.LIVE_STORY_VERSIONS)
+    deliver(story("a", "tied and greater"), story("c", "tied and less", published_at=april))
+    assert ("a", "greater") in world.stored(tables.LIVE_KEYWORDS, "story_id", "token")
+    assert ("c", "wind") in world.stored(tables.LIVE_KEYWORDS, "story_id", "token")
+    assert bodies < files_of(world, tables.LIVE_STORY_VERSIONS)
