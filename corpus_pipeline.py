@@ -7,6 +7,8 @@ unchanged and with any further columns they have. An empty table passes through
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from storytide.llm.exact_dedup import drop_exact_duplicates
 from storytide.llm.language import drop_unidentified, learn_languages
 from storytide.llm.queries import KEPT_COPY, pack_for_training, read_table
 from storytide.llm.simhash import drop_near_duplicates
+from storytide.session import build_session
 from storytide.sources.scratch import materialize
 
 
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("inputs", help="folder with the tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.inputs).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
