@@ -6,7 +6,7 @@ A level's bitmap says which of its entries continue, and its rank directory coun
 before each block of the bitmap. A token's place in the next level is thus one directory entry
 and one popcount away, and any token or range is read without decoding those before it.
 
-The file, all in little-endian numbers:
+A shard, all in little-endian numbers:
 
     header     8 bytes of magic; u64 documents, symbols, and the entries of each of 4 levels
     documents  i64 id, u64 first token, u64 tokens, u8 whether the id is known
@@ -33,7 +33,7 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("start", "<u8"), ("tokens", "<u8"), ("h
 
 
 def encode_shard(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
-    """The parts of the file for documents whose ``ids`` lie between consecutive ``offsets``."""
+    """The parts of the shard for documents whose ``ids`` lie between consecutive ``offsets``."""
     documents = np.empty(len(doc_ids), DOCUMENT)
     documents["doc_id"], documents["has_id"] = doc_ids.fill_null(0), doc_ids.is_valid()
     documents["start"], documents["tokens"] = offsets[:-1], np.diff(offsets)
@@ -67,12 +67,12 @@ class Level(NamedTuple):
 
 
 class Shard:
-    """Reads tokens from an open shard file, fetching only the bytes that they need."""
+    """Reads tokens from a shard in an open file, fetching only the bytes that they need."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
+    def __init__(self, file: pa.NativeFile, first_byte: int = 0) -> None:
         self._file = file
-        self._documents_at = struct.calcsize(HEADER)
-        header = file.read_at(self._documents_at, 0)
+        self._documents_at = first_byte + struct.calcsize(HEADER)
+        header = file.read_at(struct.calcsize(HEADER), first_byte)
         if not header.startswith(MAGIC):
             raise ValueError("not a shard of token ids")
         _, self._documents, symbols, *entries = struct.unpack(HEADER, header)

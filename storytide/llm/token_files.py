@@ -1,15 +1,15 @@
-"""A tokenized corpus as binary shard files with random access; see ``direct_codes``.
+"""A tokenized corpus as binary files with random access; see ``direct_codes``.
 
-Tasks write shards under names of their own, and Spark commits a Parquet ``manifest`` of them
-last. Files of failed or repeated attempts are in no manifest, so no reader sees them. The folder
-must be on a file system that both Spark and PyArrow reach.
+Each task writes its shards one after the other into a file of its own, and Spark commits a Parquet
+``manifest`` of them last. Files of failed or repeated attempts are in no manifest, so no reader
+sees them. The folder must be on a file system that both Spark and PyArrow reach.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from storytide.llm.batches import as_binary, offsets_of
 from storytide.llm.direct_codes import Shard, encode_shard
 from storytide.llm.documents import IDENTITY, document_id, text_hash
-from storytide.llm.tokenizing import Vocabulary, encodable_text
+from storytide.llm.tokenizing import Encoded, Vocabulary, encodable_text
 from storytide.operators.joins import lookup
 from storytide.sources.files import Folder
 from storytide.sources.scratch import materialize, temporary_scratch
 
-MANIFEST = "file string, start long, tokens long, documents long"
+SHARD = "file string, first_byte long, tokens long, documents long"
 # Positions find their shard by an equi-join on stretches of so many tokens.
 STRETCH_TOKENS = 1 << 20
 
@@ -54,32 +54,19 @@ class TokenFiles:
         if Folder(self._spark, folder).matching("manifest"):
             raise FileExistsError(f"{folder} already holds token files")
 
-        def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = _file_system(folder)
-            system.create_dir(root)
-            task = TaskContext.get().partitionId()
-            for part, (doc_ids, ids, offsets) in enumerate(vocabulary.encode(batches)):
-                name = f"shard-{task:06}-{part:04}-{uuid.uuid4().hex}.dac"
-                with system.open_output_stream(f"{root}/{name}") as file:
-                    file.writelines(encode_shard(doc_ids, ids, offsets))
-                shard = {"file": name, "task": task, "part": part}
-                yield pa.RecordBatch.from_pylist(
-                    [shard | {"tokens": len(ids), "documents": len(doc_ids)}]
-                )
-
         shards = materialize(
             documents.select(document_id(), text_hash(), encodable_text())
             .repartitionByRange(*IDENTITY)
             .sortWithinPartitions(*IDENTITY)
             .mapInArrow(
-                write_shards, "file string, task long, part long, tokens long, documents long"
+                lambda texts: _write_shards(folder, vocabulary.encode(texts)), f"{SHARD}, task long"
             )
         )
         _with_starts(shards).write.parquet(f"{folder}/manifest")
 
     def manifest(self) -> DataFrame:
-        """Each shard's ``file``, ``start`` in the stream, ``tokens`` and ``documents``."""
-        return self._spark.read.schema(MANIFEST).parquet(f"{self.folder}/manifest")
+        """Each shard's ``file``, ``first_byte``, ``tokens``, ``documents`` and ``start``."""
+        return self._spark.read.schema(f"{SHARD}, start long").parquet(f"{self.folder}/manifest")
 
     def documents(self) -> DataFrame:
         """Each document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
@@ -90,7 +77,7 @@ class TokenFiles:
 
         def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for listed in (row for batch in batches for row in batch.to_pylist()):
-                with open_shard(folder, listed["file"]) as shard:
+                with open_shard(folder, listed["file"], listed["first_byte"]) as shard:
                     index, ids = shard.documents(), shard.read(0, shard.tokens)
                 yield pa.record_batch(
                     {
@@ -103,7 +90,7 @@ class TokenFiles:
 
         # The manifest is tiny beside the work that it stands for, so the tasks are counted here.
         tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        shards = self.manifest().repartition(tasks, "file")
+        shards = self.manifest().repartition(tasks, "start")
         return shards.mapInArrow(read_shards, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
@@ -112,9 +99,10 @@ class TokenFiles:
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for name in batch["file"].unique():
-                    asked = batch.filter(pc.equal(batch["file"], name))
-                    with open_shard(folder, name.as_py()) as shard:
+                for start in batch["start"].unique():
+                    asked = batch.filter(pc.equal(batch["start"], start))
+                    [listed] = asked[:1].to_pylist()
+                    with open_shard(folder, listed["file"], listed["first_byte"]) as shard:
                         ids = [shard.read(at, at + 1)[0] for at in asked["place"].to_pylist()]
                     yield pa.record_batch(
                         {"position": asked["position"], "token_id": np.array(ids, np.int64)}
@@ -128,18 +116,30 @@ class TokenFiles:
         return (
             lookup(wanted.distinct(), shards, ["stretch"])
             .where("position >= start AND position < start + tokens")
-            .selectExpr("file", "position", "position - start AS place")
+            .selectExpr("file", "first_byte", "start", "position", "position - start AS place")
             .sortWithinPartitions("position")
             .mapInArrow(fetch, "position long, token_id long")
         )
 
 
 @contextmanager
-def open_shard(folder: str, name: str) -> Iterator[Shard]:
+def open_shard(folder: str, name: str, first_byte: int) -> Iterator[Shard]:
     """A shard named in the manifest. A trainer can use this without a Spark session."""
     system, root = _file_system(folder)
     with system.open_input_file(f"{root}/{name}") as file:
-        yield Shard(file)
+        yield Shard(file, first_byte)
+
+
+def _write_shards(folder: str, shards: Iterable[Encoded]) -> Iterator[pa.RecordBatch]:
+    system, root = _file_system(folder)
+    system.create_dir(root)
+    task = TaskContext.get().partitionId()
+    name = f"tokens-{task:06}-{uuid.uuid4().hex}.dac"
+    with system.open_output_stream(f"{root}/{name}") as file:
+        for doc_ids, ids, offsets in shards:
+            entry = dict(file=name, first_byte=file.tell(), tokens=len(ids), documents=len(doc_ids))
+            file.writelines(encode_shard(doc_ids, ids, offsets))
+            yield pa.RecordBatch.from_pylist([dict(entry, task=task)])
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
@@ -155,5 +155,5 @@ def _with_starts(shards: DataFrame) -> DataFrame:
 
     tasks = shards.groupBy("task").agg(F.sum("tokens").alias("tokens"))
     tasks = tasks.select("task", tokens_before(Window.orderBy("task")).alias("task_start"))
-    start = F.col("task_start") + tokens_before(Window.partitionBy("task").orderBy("part"))
-    return shards.join(tasks, "task").select("file", start.alias("start"), "tokens", "documents")
+    start = F.col("task_start") + tokens_before(Window.partitionBy("task").orderBy("first_byte"))
+    return shards.join(tasks, "task").withColumn("start", start).drop("task", "task_start")

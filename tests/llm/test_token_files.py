@@ -56,16 +56,17 @@ def test_a_foreign_file_is_refused():
         Shard(CountingFile(b"something else"))
 
 
-def test_odd_rows_make_the_round_trip(spark, tokenizer, tmp_path):
+def test_odd_rows_make_the_round_trip(spark, tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr("storytide.llm.tokenizing.TEXT_BYTES", 100_000)
     chance = random.Random(6)
     rows = [*ODD_ROWS, *((n, prose(chance, 900)) for n in chance.sample(range(800), 250))]
     files = TokenFiles(spark, str(tmp_path / "token files"))
     files.write(documents(spark, rows), default_vocabulary(spark, 2))
-    (tmp_path / "token files" / "shard-of-a-failed-attempt.dac").write_bytes(b"DAC")
+    (tmp_path / "token files" / "tokens-of-a-failed-attempt.dac").write_bytes(b"DAC")
 
     found = sorted(files.documents().collect(), key=lambda row: row.start)
     wanted = in_order((doc_id, ids_of(tokenizer, text).tobytes()) for doc_id, text in rows)
-    assert files.manifest().count() > 1
+    assert files.manifest().count() > files.manifest().select("file").distinct().count() > 1
     assert in_order((row.doc_id, row.ids) for row in found) == wanted
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in wanted]
     assert [row.start + row.n_tokens for row in found] == [*accumulate(r.n_tokens for r in found)]
