@@ -27,6 +27,8 @@ from storytide.llm.templates import SLOT_MARK, templated
 from storytide.operators.joins import lookup, stack
 from storytide.sources.scratch import materialize
 
+OPENING_WORDS = 3
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -105,14 +107,19 @@ def leaked_passages(
     return passages.where("matched_words >= needed").drop("passage", "needed")
 
 
-def _windows(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every run of ``size`` words, with its ``position``, ``words``, ``template`` and ``key``.
+def _starts(texts: DataFrame) -> DataFrame:
+    """Each text once for every ``position`` at which a window of its ``size`` begins."""
+    starts = F.expr("if(size(words) >= size, sequence(1, size(words) - size + 1), array())")
+    return texts.withColumn("position", F.explode(starts))
+
+
+def _windows(starts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``words``, ``template`` and ``key`` of the window at each of the ``_starts``.
 
     The key is the hash of the template. A window that is mostly slots would match any table of
     numbers or list of names, so its key is the hash of its words.
     """
-    starts = F.expr("if(size(words) >= size, sequence(1, size(words) - size + 1), array())")
-    windows = texts.withColumn("position", F.explode(starts)).withColumns(
+    windows = starts.withColumns(
         {name: F.slice(name, F.col("position"), F.col("size")) for name in ("words", "template")}
     )
     shape = F.col("shape")
@@ -153,33 +160,45 @@ def _window_index(benchmark: DataFrame, matching: Matching) -> DataFrame:
             }
         )
     )
-    windows = _windows(items, ["item_id", "needed", "narrowness"]).select("*", _both_keys())
-    return windows.groupBy(F.col("filed").alias("key")).agg(
+    windows = _windows(_starts(items), ["item_id", "needed", "narrowness"])
+    opening = F.when(F.col("choice") == 0, F.slice("template", 1, OPENING_WORDS))
+    return windows.select("*", _both_keys()).groupBy(F.col("filed").alias("key")).agg(
         F.min(F.struct("narrowness", "item_id", "position", "words", "template")).alias("item"),
         F.min("needed").alias("needed"),
         F.min("size").alias("size"),
-        (F.min("choice") == 0).alias("sought"),
+        F.collect_set(opening).alias("openings"),
     )
 
 
 def _hits(documents: DataFrame, index: DataFrame, block_keys: int) -> DataFrame:
     """The document windows whose key the index has."""
-    sought = index.where("sought")
+    sought = index.where(F.size("openings") > 0)
     keys, sizes = sought.agg(F.count("*"), F.collect_set("size")).first()
     # Generators, unlike projections, are never copied into the filters and joins above them.
     texts = documents.select(document_id(), text_hash(), whole_text().alias("text")).select(
         F.inline(F.array(F.struct(*IDENTITY, templated(F.col("text")).alias("parsed"))))
     )
     sized = texts.select(*IDENTITY, "parsed.*", F.explode(F.lit(sizes or [1])).alias("size"))
-    windows = _windows(sized, IDENTITY).drop("template")
+    # A window is cut out only if its first words, hashed where they lie, open one of the index.
+    ahead = range(min([OPENING_WORDS, *sizes]))
+    opening = F.xxhash64(*(F.col("template")[F.col("position") + (n - 1)] for n in ahead))
+    starts = _starts(sized).withColumn("opening", opening)
+    openings = F.explode(F.transform("openings", lambda own: F.xxhash64(*(own[n] for n in ahead))))
+
     blocks = max(1, math.ceil(keys / block_keys))
     hits = []
     for block in range(blocks):
-        wanted = sought.select("key").where(F.pmod("key", F.lit(blocks)) == block)
-        hits.append(materialize(windows.join(F.broadcast(wanted), "key", "left_semi")))
+        # A condition on the key itself would be carried over to every window of the corpus.
+        wanted = sought.where(F.pmod(F.xxhash64("item.words"), F.lit(blocks)) == block)
+        promising = _among_few(starts, wanted.select(openings.alias("opening")))
+        hits.append(materialize(_among_few(_windows(promising, IDENTITY), wanted.select("key"))))
     return stack(*hits)
 
 
+def _among_few(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+
+
 def _alignments(hits: DataFrame, index: DataFrame) -> DataFrame:
     """For each item and place in a document: the ``matched`` positions and the slot fillings."""
     item = F.col("item")

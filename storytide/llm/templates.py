@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storytide.llm.expressions import let
 
 SLOT_MARK = "<"
-TOKEN = r"[0-9]++(?:[.,][0-9]++)*+|[a-z\p{L}\p{M}\p{N}]++"
+TOKEN = r"\p{L}++[\p{L}\p{M}\p{N}]*+|\p{N}++(?:[.,]\p{N}++)*+"
 
 NUMBER_WORDS = """
 zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -45,12 +45,15 @@ def templated(text: Column) -> Column:
     """
 
     def placeholder(token: Column, word: Column) -> Column:
-        plain = (token == word) | word.isin(OPENERS) | (token == F.upper(token))
+        in_digits = F.ascii(word) <= ord("9")
+        special = in_digits | word.isin([*NUMBER_WORDS, *UNITS, *PRONOUNS])
         return (
-            F.when(((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS), "<number>")
+            # The common case comes first, and costs a single lookup.
+            F.when((token == word) & ~special, word)
+            .when(in_digits | word.isin(NUMBER_WORDS), "<number>")
             .when(word.isin(UNITS), "<unit>")
             .when(word.isin(PRONOUNS), "they")
-            .when(plain, word)
+            .when(word.isin(OPENERS) | (token == F.upper(token)), word)
             .otherwise("<name>")
         )
 
