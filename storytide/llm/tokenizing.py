@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -20,13 +21,12 @@ from storytide.llm.documents import whole_text
 # What a Python worker holds at a time: bytes of text in hand, and bytes of remembered words.
 TEXT_BYTES = 8 << 20
 MEMO_BYTES = 64 << 20
-# Bytes of text for one call of the library, which needs over a hundred times as much memory.
-CALL_BYTES = 16 << 10
 
 ID_LISTS = pa.list_(pa.uint32())
-# A word that prose lacks, put between others so that one call can encode them all.
-DIVIDER = "\x00"
-SPACING_PROBE = " It's  3.14,\tNAÏVE\r\né ́x\x0b(a)\x0c'll 字 "
+SPACING_PROBE = " It's  3.14,\tNAÏVE\r\ne\u0301 \u0301x\x0b(a)\x0c'll 字 "
+# Letters that never combine with each other, and what usually follows a word.
+LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+WORD_ENDINGS = ".,;:!?"
 
 
 class Encoded(NamedTuple):
@@ -75,12 +75,20 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._memo_bytes = tokenizer, memo_bytes
+        self._tokenizer, self._model, self._memo_bytes = tokenizer, tokenizer.model, memo_bytes
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
-        self._divider_ids = self._ids(DIVIDER)
+        self._letters = self._plain_letters()
+        self._endings = {
+            ending: self._ids(ending)
+            for ending in ("", *WORD_ENDINGS)
+            if self._pieces(f"a{ending}") == ["a", *ending]
+        }
+        letters, endings = "".join(map(chr, self._letters)), map(re.escape, self._endings)
+        self._plain_word = re.compile(f"([a{letters}]+)({'|'.join(endings)})")
         one_by_one = [token for word in SPACING_PROBE.split() for token in self._ids(word)]
         marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-        self.by_word = marks_word_ends and one_by_one == self._ids(SPACING_PROBE)
+        drops_spacing = one_by_one == self._ids(SPACING_PROBE) and "" in self._endings
+        self.by_word = marks_word_ends and drops_spacing
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self.by_word:
@@ -91,28 +99,44 @@ class TextEncoder:
         word_ids = self._word_ids.take(places).take(coded.indices)
         return pa.ListArray.from_arrays(word_ids.offsets.take(words.offsets), word_ids.values)
 
-    def _remember(self, words: pa.Array) -> pa.Array:
+    def _remember(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words in the memo, after adding those that it lacks."""
         while len(self._words) and self._words.nbytes + self._word_ids.nbytes > self._memo_bytes:
             # Frequent words are met early, so the older half is the more useful one.
             half = len(self._words) // 2
             self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        places = pc.index_in(words, value_set=self._words)
-        new = words.filter(places.is_null())
-        new_places = pa.array(len(self._words) + np.arange(len(new), dtype=np.int32))
-        runs = bounded_runs(pc.binary_length(new), CALL_BYTES)
-        new_ids = [self._encode_words(new[run].to_pylist()) for run in runs]
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        return pc.replace_with_mask(places, places.is_null(), new_places)
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids = np.array(self._ids(f" {DIVIDER} ".join([*words, ""])), np.uint32)
-        divides = np.isin(ids, self._divider_ids)
-        if len(self._divider_ids) != 1 or divides.sum() != len(words):
-            return pa.array([self._ids(word) for word in words], ID_LISTS)
-        sizes = np.diff(np.flatnonzero(divides), prepend=-1) - 1
-        return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), ids[~divides])
+        # Probing the words with the memo spares building a hash table of the whole memo.
+        met = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[met.drop_null()] = pc.indices_nonzero(met.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        new_words = words.take(new)
+        new_ids = map(self._word, new_words.to_numpy(zero_copy_only=False))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._word_ids = pa.concat_arrays([self._word_ids, pa.array(new_ids, ID_LISTS)])
+        return places
+
+    def _word(self, word: str) -> list[int]:
+        """Most of the tokenizer's time goes into finding pieces, which a plain word can skip."""
+        if plain := self._plain_word.fullmatch(word):
+            tokens = self._model.tokenize(plain[1].translate(self._letters))
+            return [token.id for token in tokens] + self._endings[plain[2]]
+        return self._ids(word)
+
+    def _plain_letters(self) -> dict[int, str]:
+        """The letters that this tokenizer keeps together in a piece, with their form there."""
+        forms = {letter: "".join(self._pieces(letter)) for letter in LATIN_LETTERS}
+        return {
+            ord(letter): form
+            for letter, form in forms.items()
+            if self._pieces(f"{letter}a{letter}") == [f"{form}a{form}"]
+        }
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from storytide.llm.tokenizing import TextEncoder
 from tests.llm.corpus import prose
 
-TRICKY = [" ", "\n", "\x0b", "\x1c", " ", "́", "'s", "Σ", "İ", "\x00", "<|endoftext|>"]
+TRICKY = [" ", "\n", "\x0b", "\x1c", "\xa0", "\u0301", "'s", "Σ", "İ", "\x00", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join), max_size=5)
 
 
@@ -27,6 +27,13 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(encoder, tokenizer, texts
     assert encoder.encode(pa.array(["cut off", *texts])[1:]).to_pylist() == wanted
 
 
+def test_every_latin_character_is_encoded_alike_in_every_place_of_a_word(tokenizer):
+    signs = map(chr, range(0x370))
+    texts = [f"{c} {c}{c}. A{c}e, {c}É! ab{c} ß{c}? n{c};: .{c}" for c in signs]
+    wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert TextEncoder(tokenizer).encode(pa.array(texts)).to_pylist() == wanted
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     text = f"  {prose(random.Random(1), 20)}\n\nend "
