@@ -81,7 +81,11 @@ ONLY_AFTER = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 
 
 def with_stems(tokens: DataFrame) -> DataFrame:
-    """Add the ``stem`` of each lower-case ``token``."""
+    """Add the ``stem`` of each lower-case ``token``.
+
+    Materialize the result before filtering on the stem: pushed through all the steps, a filter
+    grows too large to plan.
+    """
     token, stem, r1, r2 = map(F.col, ("token", "stem", "r1", "r2"))
     # A y that acts as a consonant is written Y until the end.
     marked = F.regexp_replace(F.regexp_replace(token, "^'", ""), f"(^|{VOWEL})y", "$1Y")
@@ -107,7 +111,7 @@ def stem_counts(tokens: DataFrame) -> DataFrame:
     """Per story and ``stem``: its occurrences, its distinct ``forms`` and the ``usual_form``."""
     forms = materialize(tokens.groupBy("story_id", "token").count())
     # Words repeat across stories, so each is stemmed once and looked up.
-    stems = with_stems(forms.select("token").distinct())
+    stems = materialize(with_stems(forms.select("token").distinct()))
     usual_first = F.struct(-F.col("count"), "token")
     return (
         lookup(forms, stems, ["token"])
