@@ -14,7 +14,8 @@ from storytide.jobs.faults import accepted_faults
 from storytide.jobs.gates import Gate
 from storytide.jobs.timing import StepTimer
 from storytide.operators.audit import VolumeBand, audited_jobs, reconcile
-from storytide.operators.facts import FACT_LABELS, story_facts
+from storytide.operators.facts import FACT_LABELS, ranked_reader_counts, with_labels
+from storytide.operators.joins import among
 from storytide.operators.sessions import between_days, page_dimensions
 from storytide.operators.stories import current_labels
 from storytide.sources import tables
@@ -174,7 +175,9 @@ def _reconciled(job: Job) -> str:
 
 def _facts(inputs: Inputs, first_day: date | None, run_time: datetime) -> DataFrame:
     sessions = between_days(inputs.sessions, first_day, run_time.date())
-    labels = current_labels(inputs.metadata, *FACT_LABELS)
-    facts = story_facts(page_dimensions(sessions), inputs.reader_areas, labels)
+    ranked = ranked_reader_counts(page_dimensions(sessions), inputs.reader_areas)
+    # A day's reading touches a small part of the archive.
+    versions = among(inputs.metadata, ranked, "story_id")
+    facts = with_labels(ranked, current_labels(versions, *FACT_LABELS))
     keyed = facts.withColumn("date_key", F.col("visit_date").cast("int")).drop("visit_date")
     return keyed.withColumn("sys_run_time", timestamp_literal(run_time))

@@ -83,15 +83,22 @@ def reader_counts(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
     ``uvs`` then repeats across areas and ``uvs_by_fa`` across a city's coordinates, so neither
     may be added up. A place without a country or city matches no area.
     """
-    places, areas = place_readers(named_stories(dimensions)), area_readers(dimensions, reader_areas)
-    counts = lookup(places, areas, ["story_id", "visit_date", *CITY], "left", match_nulls=False)
-    return counts.fillna(UNKNOWN_AREA, "functional_area")
+    return _with_areas(place_readers(named_stories(dimensions)), dimensions, reader_areas)
+
+
+def ranked_reader_counts(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
+    """``reader_counts`` with their ``daily_rank``, found before the areas multiply the rows."""
+    return _with_areas(place_rankings(named_stories(dimensions)), dimensions, reader_areas)
+
+
+def with_labels(ranked: DataFrame, labels: DataFrame) -> DataFrame:
+    """The story fact, from ``ranked_reader_counts`` and the current ``FACT_LABELS`` of stories."""
+    return lookup(ranked, labels, ["story_id"], "left").select("visit_date", *FACT_FIELDS)
 
 
 def story_facts(dimensions: DataFrame, reader_areas: DataFrame, labels: DataFrame) -> DataFrame:
     """The story fact. ``labels`` holds the current ``FACT_LABELS`` of each known story."""
-    ranked = with_daily_rank(reader_counts(dimensions, reader_areas))
-    return lookup(ranked, labels, ["story_id"], "left").select("visit_date", *FACT_FIELDS)
+    return with_labels(ranked_reader_counts(dimensions, reader_areas), labels)
 
 
 def ranking_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -121,3 +128,9 @@ def daily_story_reads(facts: DataFrame) -> DataFrame:
 def repaired_facts(facts: DataFrame) -> DataFrame:
     """Production without superseded loads and without rows that were appended twice."""
     return latest_loads(facts).distinct()
+
+
+def _with_areas(places: DataFrame, dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
+    areas = area_readers(dimensions, reader_areas)
+    counts = lookup(places, areas, ["story_id", "visit_date", *CITY], "left", match_nulls=False)
+    return counts.fillna(UNKNOWN_AREA, "functional_area")
