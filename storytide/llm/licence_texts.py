@@ -141,7 +141,7 @@ LOOKALIKES = (
     "She studied at MIT and teaches computer science there now.",
     "The Apache lived in the Southwest long before the railway came.",
     "Restart the Apache server after you modify this file.",
-    "The driver lost his license after the accident.",
+    "The motorist lost his license after the accident.",
     "The restaurant is licensed to serve wine.",
     "You need a licence to fish in this lake.",
     "The museum is open to the general public, free of charge.",

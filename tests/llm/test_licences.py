@@ -45,6 +45,15 @@ def test_unseen_wordings_get_their_family(spark, model):
     assert {row.text: row.licence for row in found} == NOTICES
 
 
+def test_licences_never_seen_fall_into_the_unknown_class(spark, model):
+    chance = random.Random(2)
+    wordings = ["Our fonts come under the {} Font License.", "Made available under {} Licence 1.2"]
+    texts = [wording.format(prose(chance, 1).title()) for wording in wordings * 10]
+    found = scan_licences(documents(spark, enumerate(texts)), model).collect()
+    verdicts = [own for row in found for own in row.findings]
+    assert [(own.family, own.probability > 0.5) for own in verdicts] == [("unknown", True)] * 20
+
+
 def test_every_paragraph_of_a_long_text_is_scanned(spark, model):
     text = f"All rights reserved.\n{LONG_TEXT}\n\nReleased under the MIT License."
     [row] = scan_licences(documents(spark, [(1, text)]), model).collect()
