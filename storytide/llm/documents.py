@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storytide.functions.sums import unit_draw
 from storytide.operators.joins import lookup
 from storytide.operators.ranking import top_rows
 
@@ -33,6 +34,16 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def thinned(rows: DataFrame, limit: int, key: str) -> DataFrame:
+    """About twice ``limit`` rows at most, those whose ``draw``, a hash of ``key``, is least.
+
+    Ordering by the draw and taking ``limit`` rows then gives a sample. Without this step, one
+    task would get that many rows from every partition.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.withColumn("draw", F.expr(unit_draw(key))).where(F.col("draw") < share)
+
+
 def keep_once(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """One whole row for each ``IDENTITY`` in ``chosen``. The texts are shuffled once."""
     other_columns = F.to_json(F.col("row").dropFields("text"))

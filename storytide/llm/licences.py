@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storytide.llm.documents import whole_text
+from storytide.llm.documents import thinned, whole_text
 from storytide.llm.expressions import constant, let
 from storytide.llm.licence_texts import FAMILIES, NO_LICENCE, UNKNOWN, labelled_examples
 from storytide.sources.scratch import materialize, temporary_scratch
@@ -193,8 +193,8 @@ def _texts(beside: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 def _ordinary_paragraphs(documents: DataFrame, limit: int) -> DataFrame:
     paragraphs = F.split(whole_text(), PARAGRAPH_BREAK)
     one = let(paragraphs, lambda own: own[F.pmod(F.hash(own), F.size(own))])
-    drawn = documents.select(F.xxhash64(whole_text()).alias("draw"), F.explode(F.array(one)))
-    sample = drawn.toDF("draw", "text").orderBy("draw").limit(limit)
+    drawn = thinned(documents.select(whole_text().alias("text")), limit, "text")
+    sample = drawn.withColumn("text", one).distinct().orderBy("draw").limit(limit)
     ordinary = sample.where(~F.col("text").rlike(LEGAL_WORDS))
     return ordinary.select(F.lit(NO_LICENCE).alias("family"), "text").distinct()
 
