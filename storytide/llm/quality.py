@@ -11,8 +11,6 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -20,8 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storytide.llm.documents import document_id, whole_text
-from storytide.llm.expressions import let
+from storytide.llm.documents import document_id, thinned, whole_text
 from storytide.llm.text_statistics import text_statistics
 from storytide.sources.scratch import materialize, temporary_scratch
 
@@ -41,10 +38,6 @@ class Condition(NamedTuple):
     comparison: str
     threshold: float
 
-    def holds(self, statistics: Column) -> Column:
-        value = statistics[self.statistic]
-        return value > self.threshold if self.comparison == ">" else value <= self.threshold
-
 
 Rule = tuple[Condition, ...]
 
@@ -56,10 +49,11 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
-    def score(self, statistics: Column) -> Column:
-        terms = [_indicator(rule, statistics) * weight for rule, weight in self.weights.items()]
-        log_odds = F.aggregate(F.array(*terms), F.lit(self.intercept), lambda a, b: a + b)
-        return 1 / (1 + F.exp(-log_odds))
+    def score(self, statistics: str) -> Column:
+        """The compiled model, over the named column of ``text_statistics``."""
+        rules = self.weights.items()
+        terms = [f"{weight!r}D * {_indicator(rule, statistics)}" for rule, weight in rules]
+        return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.intercept!r}D", *terms]))))
 
     def describe(self) -> list[str]:
         """The rules in words, the weightiest first."""
@@ -89,9 +83,14 @@ def learn_quality(
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
 
-    holding = let(F.col("statistics"), lambda own: F.array(*(_indicator(r, own) for r in rules)))
-    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False)
-    fitted = lasso.fit(examples.select("label", array_to_vector(holding).alias("features")))
+    # Examples that meet the same rules are fitted as one, with their number as its weight.
+    holding = F.expr(f"array({', '.join(_indicator(rule, 'statistics') for rule in rules)})")
+    patterns = examples.groupBy("label", holding.alias("holding")).count().coalesce(1)
+    patterns = materialize(patterns.sortWithinPartitions("label", "holding")).coalesce(1)
+    lasso = LogisticRegression(
+        regParam=penalty, elasticNetParam=1.0, standardization=False, weightCol="count"
+    )
+    fitted = lasso.fit(patterns.withColumn("features", array_to_vector("holding")))
     weights = zip(rules, fitted.coefficients.toArray().tolist())
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
@@ -102,7 +101,9 @@ def score_quality(documents: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
     Only the whole text counts; a null one is scored as empty. Rows, also repeated ones, keep
     their other columns; columns with those two names are replaced.
     """
-    scored = documents.withColumn("score", let(text_statistics(whole_text()), ensemble.score))
+    # The statistics borrow the result's name, so that no further name can clash.
+    measured = documents.withColumn("score", text_statistics(whole_text()))
+    scored = measured.withColumn("score", ensemble.score("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -119,18 +120,18 @@ def tree_rules(description: str, statistics: Sequence[str]) -> list[Rule]:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    draw = F.xxhash64("doc_id")
     texts = documents.select(document_id(), whole_text().alias("text"))
     known = labels.where("quality IN (0, 1)").select(document_id(), F.col("quality").alias("label"))
     present = known.join(texts.select("doc_id"), "doc_id", "left_semi").distinct()
-    chosen = materialize(present.orderBy(draw, "label").limit(limit))
+    drawn = thinned(materialize(present), limit, "doc_id")
+    chosen = drawn.orderBy("draw", "label").limit(limit)
     # Measured before the second limit, which holds the bound if ids repeat, moves rows to one task.
     measured = materialize(
         texts.join(F.broadcast(chosen), "doc_id").select(
-            "doc_id", "label", text_statistics(F.col("text")).alias("statistics")
+            "draw", "label", text_statistics(F.col("text")).alias("statistics")
         )
     )
-    return measured.orderBy(draw, "label", "statistics").limit(limit)
+    return measured.orderBy("draw", "label", "statistics").limit(limit)
 
 
 def _forest_rules(examples: DataFrame) -> list[Rule]:
@@ -140,5 +141,7 @@ def _forest_rules(examples: DataFrame) -> list[Rule]:
     return tree_rules(grown.toDebugString, examples.schema["statistics"].dataType.names)
 
 
-def _indicator(rule: Rule, statistics: Column) -> Column:
-    return reduce(and_, (condition.holds(statistics) for condition in rule)).cast("double")
+def _indicator(rule: Rule, statistics: str) -> str:
+    """SQL that gives 1 where the rule holds, and 0 elsewhere."""
+    conditions = (f"{statistics}.{name} {comparison} {bar!r}D" for name, comparison, bar in rule)
+    return f"double({' AND '.join(conditions)})"
