@@ -128,8 +128,9 @@ def bounded_cells(distinct: DataFrame, max_distance: int, cell_rows: int) -> Dat
     """
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     divisible = (F.col("members") > cell_rows) & (F.bit_count("varying") > max_distance)
-    all_bits = F.lit(-1).cast("long")
-    waiting = distinct.withColumns({"cell": F.lit(0), "blocks": _blocks(all_bits, max_distance)})
+    # Spark would evaluate these constant lambdas for every row; as a subquery they run once.
+    all_bits = distinct.sparkSession.range(-1, 0).select(_blocks(F.col("id"), max_distance))
+    waiting = distinct.withColumns({"cell": F.lit(0), "blocks": all_bits.scalar()})
     settled = []
     while True:
         dealt = waiting.withColumn("block", F.explode("blocks")).selectExpr(
