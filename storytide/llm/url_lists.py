@@ -5,13 +5,15 @@ A list is a log of changes: from ``effective_at`` on, list ``list_name`` does ``
 its subdomains and everything below its path. The log becomes validity intervals, and an as-of
 join judges each capture by the entries that were in force when it was fetched.
 
-Both steps walk along time in two levels: within each hour, and over one row for each hour. So
-neither a host with most of the captures nor an entry with a long history falls to one task, and
-no capture is paired with every interval of its entry.
+Both steps walk along time in levels: within a short period, and then over one row for each period.
+So neither a host with most of the captures nor an entry with a long history falls to one task,
+and no capture is paired with every interval of its entry.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,22 +86,22 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         _entry(address["labels"], address["segments"]).alias("entry"),
         "list_name",
         "valid_from",
-        _hour("valid_from").alias("hour"),
+        F.to_date("valid_from").alias("day"),
         F.size(address["labels"]).alias("labels"),
         F.size(address["segments"]).alias("segments"),
     ).agg(F.max("strength").alias("strength"))
 
-    by_hour = Window.partitionBy(*TIMELINE).orderBy("hour")
-    hours = settled.groupBy(*TIMELINE, "hour").agg(F.min("valid_from").alias("first"))
-    hours = hours.select(*TIMELINE, "hour", F.lead("first").over(by_hour).alias("after_hour"))
-    in_hour = F.lead("valid_from").over(Window.partitionBy(*TIMELINE, "hour").orderBy("valid_from"))
+    by_day = Window.partitionBy(*TIMELINE).orderBy("day")
+    days = settled.groupBy(*TIMELINE, "day").agg(F.min("valid_from").alias("first"))
+    days = days.select(*TIMELINE, "day", F.lead("first").over(by_day).alias("later"))
+    same_day = F.lead("valid_from").over(Window.partitionBy(*TIMELINE, "day").orderBy("valid_from"))
     return (
-        settled.withColumn("in_hour", in_hour)
-        .transform(lookup, hours, [*TIMELINE, "hour"])
-        .withColumn("valid_to", F.coalesce("in_hour", "after_hour"))
+        settled.withColumn("same_day", same_day)
+        .transform(lookup, days, [*TIMELINE, "day"])
+        .withColumn("valid_to", F.coalesce("same_day", "later"))
         .withColumn("action", F.element_at(F.lit(list(ACTIONS)), F.col("strength")))
         .where("action != 'remove'")
-        .drop("hour", "in_hour", "after_hour")
+        .drop("day", "same_day", "later")
     )
 
 
@@ -109,24 +111,29 @@ def _as_of(questions: DataFrame, intervals: DataFrame) -> DataFrame:
     starts = intervals.select(
         *TIMELINE, F.col("valid_from").alias("at"), F.struct("valid_from", *details).alias("span")
     )
-    events = stack(starts, questions.withColumn("asked", F.lit(True)))
-    events = events.withColumn("hour", _hour("at"))
-
-    # Each hour opens with the last interval that began in an earlier one.
-    by_hour = Window.partitionBy(*TIMELINE).orderBy("hour")
-    earlier = F.max("span").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
-    hours = events.groupBy(*TIMELINE, "hour").agg(F.max("span").alias("span"))
-    latest = F.max("span").over(Window.partitionBy(*TIMELINE, "hour").orderBy("at"))
+    clock = {
+        "day": F.to_date("at"),
+        "minute": F.hour("at") * 60 + F.minute("at"),
+        # An interval that begins at the very moment of a question comes before it.
+        "turn": F.struct("at", F.isnull("span").alias("asked")),
+    }
     return (
-        stack(events, hours.withColumn("span", earlier))
-        .withColumn("span", latest)
-        .where("asked AND span IS NOT NULL AND (span.valid_to IS NULL OR at < span.valid_to)")
+        _last_begun(stack(starts, questions).withColumns(clock), list(clock))
+        .where("turn.asked AND span IS NOT NULL AND (span.valid_to IS NULL OR at < span.valid_to)")
         .select(*TIMELINE, "at", "span.*")
     )
 
 
-def _hour(moment: str) -> Column:
-    return F.unix_date(F.to_date(moment)).cast("long") * 24 + F.hour(moment)
+def _last_begun(events: DataFrame, clock: Sequence[str]) -> DataFrame:
+    """Give each event the latest ``span`` before it, by ever finer ``clock`` columns."""
+    *period, tick = clock
+    if period:
+        # Each period gets an opening row with what came before it. Its null tick sorts first.
+        periods = events.groupBy(*TIMELINE, *period).agg(F.max("span").alias("span"))
+        events = stack(events, _last_begun(periods, period))
+    in_period = Window.partitionBy(*TIMELINE, *period).orderBy(tick)
+    earlier = F.max("span").over(in_period.rowsBetween(Window.unboundedPreceding, -1))
+    return events.withColumn("span", earlier).where(F.col(tick).isNotNull())
 
 
 def _address(url: Column) -> Column:

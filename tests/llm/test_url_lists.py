@@ -46,7 +46,7 @@ def test_verdicts_equal_a_replay_of_the_log(spark):
     chance = random.Random(8)
     hosts = ["a.example", "x.a.example", "y.x.a.example", "xa.example", "b.example"]
     urls = [host + path for host in hosts for path in ("", "/p", "/p/q", "/pq")]
-    moments = [at(minutes) for minutes in range(0, 600, 20)]
+    moments = [at(1440 * day + n) for day in (0, 1, 4) for n in (0, 0.25, 0.5, 1, 130, 150, 190)]
     pick = chance.choice
     changes = [(pick("12"), pick(urls), pick(ACTIONS), pick(moments)) for _ in range(150)]
     captures = [(n, pick(urls), pick(moments)) for n in range(600)]
