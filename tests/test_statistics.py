@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storytide.functions.poisson import poisson_tail
 from storytide.functions.sketches import estimated_readers, reader_sketch
-from storytide.operators.alerts import reading_alerts, with_alerts
+from storytide.operators.alerts import reading_alerts, topic_readers, with_alerts
 from storytide.operators.audiences import trailing_reach
 from storytide.operators.corpus import estimated_frequent_terms
 from storytide.operators.sessions import DayRange
@@ -49,10 +49,12 @@ def test_an_alert_needs_three_observations(spark):
 
 @pytest.mark.parametrize("first_day, tested", [(1, 1), (2, 0), (3, 0)])
 def test_reading_is_tested_only_with_a_day_before_the_window(spark, first_day, tested):
-    columns = "visit_date string, country string, city string, token string, readers long"
-    daily = frame(spark, columns, [("20240303", "Japan", "Tokyo", "bond", 5)])
+    place = "country string, city string"
+    columns = f"visit_date string, {place}, story_id string, full_visitor_id string"
+    reads = frame(spark, columns, [("20240303", "Japan", "Tokyo", "a", who) for who in "uvwxy"])
+    keywords = frame(spark, "story_id string, token string", [("a", "bond")])
     days = DayRange(date(2024, 3, first_day), date(2024, 3, 3))
-    assert len(reading_alerts(daily, days).collect()) == tested
+    assert len(reading_alerts(topic_readers(reads, keywords, days), days).collect()) == tested
 
 
 def test_reader_estimates_are_close_and_ignore_repeats_and_order(spark):
