@@ -55,15 +55,19 @@ def leave_out(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The whole rows whose ``IDENTITY`` is not in ``rejected``."""
     # An anti join would be pushed below the projection, and hash the text in every comparison.
     marks = _identities(rejected).withColumn("rejected", F.lit(True))
-    marked = lookup(_boxed(documents), marks.select("identity.*", "rejected"), IDENTITY, "left")
+    marked = lookup(_boxed(documents), marks, ["identity"], "left")
     return marked.where("rejected IS NULL").select("row.*")
 
 
 def _boxed(documents: DataFrame) -> DataFrame:
     """Each row inside a struct, where its column names cannot clash with any of ours."""
-    boxed = documents.select(document_id(), text_hash(), F.struct("*").alias("row"))
-    return boxed.withColumn("identity", F.struct(*IDENTITY))
+    return documents.select(_identity(document_id(), text_hash()), F.struct("*").alias("row"))
 
 
 def _identities(rows: DataFrame) -> DataFrame:
-    return rows.select(F.struct(*IDENTITY).alias("identity")).distinct()
+    return rows.select(_identity(*IDENTITY)).distinct()
+
+
+def _identity(*parts: Column | str) -> Column:
+    """One string that is never null, so that a window and a join can share their shuffle."""
+    return F.concat_ws(":", *parts).alias("identity")

@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from storytide.llm.documents import keep_once
 from storytide.llm.exact_dedup import ENTRY, drop_exact_duplicates, exact_duplicates, trie_terminals
 from storytide.llm.queries import EXACT_COPIES_SQL, exact_copies
 from storytide.llm.radix_trie import RadixTrie
-from tests.compare import connect, in_order, rows_of
+from tests.compare import connect, in_order, plan_of, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_whole_rows, documents
 
 ROWS = [
@@ -63,6 +64,15 @@ def test_dropping_leaves_one_whole_row_for_each_text(spark):
     assert sorted(row.text or "" for row in kept.collect()) == sorted({t or "" for _, t in ROWS})
 
 
+def test_returning_whole_rows_shuffles_them_once(spark, small_sample):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    chosen = session.range(9).selectExpr("nullif(id, 0) AS doc_id", "nullif(id, 1) AS text_hash")
+    kept = keep_once(session.read.parquet(f"{small_sample}/documents.parquet"), chosen)
+    # One shuffle of the documents and one of the chosen identities.
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 
