@@ -13,6 +13,7 @@ from storytide.operators.joins import lookup
 from storytide.operators.ranking import rank_members
 from storytide.operators.sessions import ACCOUNT_DIMENSION, CITY, PLACE, VISITOR, named_stories
 from storytide.sources.schemas import FACT_FIELDS
+from storytide.sources.scratch import materialize
 
 UNKNOWN_AREA = "n/a"
 
@@ -41,14 +42,13 @@ def distinct_reads(reads: DataFrame, *place: str) -> DataFrame:
 
 def known_area_reads(dimensions: DataFrame, reader_areas: DataFrame, *place: str) -> DataFrame:
     """The ``distinct_reads``, once per known area of their visitor that day."""
-    areas = visitor_areas(dimensions, reader_areas).drop("account_id")
     reads = distinct_reads(named_stories(dimensions), *place)
-    return lookup(reads, areas.where(F.col("functional_area") != UNKNOWN_AREA), VISITOR_DAY)
+    return _in_known_areas(reads, visitor_areas(dimensions, reader_areas))
 
 
 def place_readers(reads: DataFrame) -> DataFrame:
     """Distinct visitors, ``uvs``, per day, place and story."""
-    return distinct_reads(reads, *PLACE).groupBy(*RANKING_KEY).agg(F.count("*").alias("uvs"))
+    return _count_by_place(distinct_reads(reads, *PLACE))
 
 
 def estimated_place_readers(reads: DataFrame) -> DataFrame:
@@ -70,11 +70,7 @@ def place_rankings(reads: DataFrame) -> DataFrame:
 def area_readers(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
     """Distinct visitors, ``uvs_by_fa``, per day, city, story and known functional area."""
     # Starting from the same rows as place_readers lets Spark scan and shuffle them once for both.
-    return (
-        known_area_reads(dimensions, reader_areas, *PLACE)
-        .groupBy("visit_date", *CITY, "story_id", "functional_area")
-        .agg(F.count_distinct(VISITOR).alias("uvs_by_fa"))
-    )
+    return _count_by_area(known_area_reads(dimensions, reader_areas, *PLACE))
 
 
 def reader_counts(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
@@ -83,12 +79,21 @@ def reader_counts(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
     ``uvs`` then repeats across areas and ``uvs_by_fa`` across a city's coordinates, so neither
     may be added up. A place without a country or city matches no area.
     """
-    return _with_areas(place_readers(named_stories(dimensions)), dimensions, reader_areas)
+    places = place_readers(named_stories(dimensions))
+    return _with_areas(places, area_readers(dimensions, reader_areas))
 
 
 def ranked_reader_counts(dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
-    """``reader_counts`` with their ``daily_rank``, found before the areas multiply the rows."""
-    return _with_areas(place_rankings(named_stories(dimensions)), dimensions, reader_areas)
+    """``reader_counts`` with their ``daily_rank``, found before the areas multiply the rows.
+
+    The nested sessions are scanned once. Places, accounts and areas are all counted from the
+    distinct values that each visitor showed, which are a small part of the sessions' bytes.
+    """
+    shown = dimensions.select(*VISITOR_DAY, "dim_index", "dim_value", *PLACE)
+    shown = materialize(shown.distinct())
+    reads = named_stories(shown)
+    areas = _count_by_area(_in_known_areas(reads, visitor_areas(shown, reader_areas)))
+    return _with_areas(with_daily_rank(_count_by_place(reads)), areas)
 
 
 def with_labels(ranked: DataFrame, labels: DataFrame) -> DataFrame:
@@ -130,7 +135,20 @@ def repaired_facts(facts: DataFrame) -> DataFrame:
     return latest_loads(facts).distinct()
 
 
-def _with_areas(places: DataFrame, dimensions: DataFrame, reader_areas: DataFrame) -> DataFrame:
-    areas = area_readers(dimensions, reader_areas)
+def _in_known_areas(reads: DataFrame, areas: DataFrame) -> DataFrame:
+    known = areas.where(F.col("functional_area") != UNKNOWN_AREA).drop("account_id")
+    return lookup(reads, known, VISITOR_DAY)
+
+
+def _count_by_place(distinct: DataFrame) -> DataFrame:
+    return distinct.groupBy(*RANKING_KEY).agg(F.count("*").alias("uvs"))
+
+
+def _count_by_area(area_reads: DataFrame) -> DataFrame:
+    groups = area_reads.groupBy("visit_date", *CITY, "story_id", "functional_area")
+    return groups.agg(F.count_distinct(VISITOR).alias("uvs_by_fa"))
+
+
+def _with_areas(places: DataFrame, areas: DataFrame) -> DataFrame:
     counts = lookup(places, areas, ["story_id", "visit_date", *CITY], "left", match_nulls=False)
     return counts.fillna(UNKNOWN_AREA, "functional_area")

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storytide.operators.audiences import city_overlaps
-from storytide.operators.facts import reader_counts
+from storytide.operators.facts import ranked_reader_counts, reader_counts
 from storytide.operators.joins import lookup, not_among
 from storytide.operators.keyword_graph import closest_stories, follow_picks
 from storytide.operators.ranking import number_rows, rank_members, shared_ranks, top_rows
@@ -21,6 +21,7 @@ from storytide.operators.sessions import between_days, page_dimensions, story_re
 from storytide.operators.stories import current_labels, current_versions, current_versions_of
 from storytide.operators.terms import current_keywords, story_dimension
 from storytide.sources.inputs import Inputs
+from storytide.sources.scratch import materialize
 from tests.compare import plan_of, rows_of
 from tests.made_up import frame
 
@@ -120,6 +121,20 @@ def test_the_story_dimension_cleans_each_text_once(spark, small_sample):
     assert dimension._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
 
 
+def test_the_ranked_fact_scans_the_sessions_once(spark, small_sample, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    for module in ("facts", "ranking"):
+        monkeypatch.setattr(f"storytide.operators.{module}.materialize", noted)
+    inputs = Inputs(spark, small_sample)
+    ranked = ranked_reader_counts(page_dimensions(inputs.sessions), inputs.reader_areas)
+    assert len(re.findall(r"FileScan.*hits#", "\n".join([*plans, plan_of(ranked)]))) == 1
+
+
 def test_both_reader_counts_share_one_pass_over_the_reads(spark, small_sample):
     inputs = Inputs(spark, small_sample)
     counts = reader_counts(page_dimensions(inputs.sessions), inputs.reader_areas)
