@@ -4,8 +4,9 @@ Length and hash only choose a text's bucket, and with it a partition and a subtr
 texts are equal is decided by the trie, byte for byte, so a hash collision merges nothing.
 
 Buckets arrive in order, so a trie that outgrows its memory spills its finished subtrees to the
-output. A crowded bucket of n rows is salted into sqrt(n) parts, whose terminals meet in a second
-trie; no task sees much more than sqrt(n) of its rows.
+output. The copies in a crowded bucket of n rows are combined by the task that reads them, so that
+it ships their text once. Those tasks are salted into sqrt(n) parts, whose terminals meet in a last
+trie; a part holds about sqrt(n) ids, or those of one reading task if that is more.
 """
 
 from __future__ import annotations
@@ -18,15 +19,19 @@ from functools import partial
 from typing import Literal
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from storytide.llm.batches import bounded_runs
 from storytide.llm.documents import document_id, keep_once, text_hash, whole_text
 from storytide.llm.radix_trie import RadixTrie
 from storytide.sources.scratch import materialize
 
 TRIE_BYTES = 32 << 20
+# Texts that are not combined are handed on in batches of this size.
+PASSED_BYTES = 2 << 20
 CROWDED_ROWS = 512
 # Bounds the broadcast list of salted buckets. Any other holds less than 1 in so many of all rows.
 SALTED_BUCKETS = 100_000
@@ -37,18 +42,18 @@ BUCKET = ("length", "text_hash", "salt")
 BUCKET_LAYOUT = ">Iqi"
 UNSALTED = -1
 MEMBER_BYTES = 40
-ENTRY = (*BUCKET, "content", "member", "owner", "copies")
-TERMINALS = pa.schema(
+ENTRIES = pa.schema(
     {
         "length": pa.int32(),
         "text_hash": pa.int64(),
-        "text_sha256": pa.string(),
+        "salt": pa.int32(),
         "content": pa.binary(),
         "members": pa.list_(pa.int64()),
         "owner": pa.int64(),
         "copies": pa.int64(),
     }
 )
+TERMINALS = ENTRIES.append(pa.field("text_sha256", pa.string()))
 
 
 def exact_duplicates(
@@ -71,16 +76,16 @@ def exact_duplicates(
         document_id(), text_hash(), content.alias("content"), F.length(content).alias("length")
     )
     entries = _with_salt(rows, crowded_rows).withColumns(
-        {"member": F.col("doc_id"), "owner": oriented("doc_id"), "copies": F.lit(1)}
+        {"members": F.array("doc_id"), "owner": oriented("doc_id"), "copies": F.lit(1)}
     )
-    parts = _terminals(entries, trie_bytes).withColumn("member", F.monotonically_increasing_id())
-    parts = materialize(parts)
-
-    salted = parts.where("content IS NOT NULL")
-    merged = _terminals(salted.withColumn("salt", F.lit(UNSALTED)), trie_bytes)
-    by_part = merged.withColumn("member", F.explode("members")).drop("members")
-    groups = parts.where("content IS NULL").unionByName(
-        by_part.join(salted.select("member", "members"), "member")
+    parts = _terminals(_combined(entries, trie_bytes), trie_bytes)
+    parts = materialize(parts.withColumn("part", F.monotonically_increasing_id()))
+
+    salted = parts.where(F.col("salt") != UNSALTED)
+    reunited = salted.withColumns({"salt": F.lit(UNSALTED), "members": F.array("part")})
+    by_part = _terminals(reunited, trie_bytes).withColumn("part", F.explode("members"))
+    groups = parts.where(F.col("salt") == UNSALTED).unionByName(
+        by_part.drop("members").join(salted.select("part", "members"), "part")
     )
     return groups.withColumn("doc_id", F.explode("members")).select(
         "doc_id",
@@ -100,13 +105,19 @@ def drop_exact_duplicates(documents: DataFrame, keep: Keep = "smallest") -> Data
 def _with_salt(rows: DataFrame, crowded_rows: int) -> DataFrame:
     sizes = rows.groupBy("length", "text_hash").count().where(F.col("count") > crowded_rows)
     crowded = materialize(sizes.orderBy(F.desc("count")).limit(SALTED_BUCKETS))
-    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.sqrt("count")))
+    # Unlike a row's place in its task, this is the same when a lost task is run again.
+    salt = F.pmod(F.spark_partition_id(), F.ceil(F.sqrt("count")))
     sized = rows.join(F.broadcast(crowded), ["length", "text_hash"], "left")
     return sized.withColumn("salt", F.coalesce(salt, F.lit(UNSALTED)))
 
 
+def _combined(entries: DataFrame, trie_bytes: int) -> DataFrame:
+    task = partial(combine_crowded, trie_bytes=trie_bytes)
+    return entries.select(*ENTRIES.names).mapInArrow(task, from_arrow_schema(ENTRIES))
+
+
 def _terminals(entries: DataFrame, trie_bytes: int) -> DataFrame:
-    in_buckets = entries.select(*ENTRY).repartition(*BUCKET).sortWithinPartitions(*BUCKET)
+    in_buckets = entries.select(*ENTRIES.names).repartition(*BUCKET).sortWithinPartitions(*BUCKET)
     task = partial(trie_terminals, trie_bytes=trie_bytes)
     return in_buckets.mapInArrow(task, from_arrow_schema(TERMINALS))
 
@@ -119,43 +130,78 @@ class Terminal:
     owner: int | None = None
     copies: int = 0
 
-    def add(self, member: int | None, owner: int | None, copies: int) -> None:
-        self.members.append(member)
+    def add(self, members: list[int | None], owner: int | None, copies: int) -> None:
+        self.members += members
         self.copies += copies
         if owner is not None and (self.owner is None or owner < self.owner):
             self.owner = owner
 
 
+class OwnerTrie:
+    """Folds rows of ``ENTRIES`` into one for each bucket and text."""
+
+    def __init__(self) -> None:
+        self._trie, self._members = RadixTrie(), 0
+
+    @property
+    def held_bytes(self) -> int:
+        return self._trie.held_bytes + self._members * MEMBER_BYTES
+
+    def add(self, entry: dict) -> None:
+        node = self._trie.insert(_subtree(entry) + entry["content"])
+        node.value = node.value or Terminal()
+        node.value.add(entry["members"], entry["owner"], entry["copies"])
+        self._members += len(entry["members"])
+
+    def spill(self) -> Iterator[dict]:
+        self._members = 0
+        for key, terminal in self._trie.spill():
+            bucket = dict(zip(BUCKET, struct.unpack_from(BUCKET_LAYOUT, key)))
+            yield dict(bucket, content=key[struct.calcsize(BUCKET_LAYOUT) :], **vars(terminal))
+
+
+def combine_crowded(batches: Iterable[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``ENTRIES`` in any order, with the salted ones folded as far as ``trie_bytes`` allows."""
+    trie = OwnerTrie()
+    for batch in _in_small_batches(batches):
+        crowded = pc.not_equal(batch["salt"], UNSALTED)
+        yield batch.filter(pc.invert(crowded)).cast(ENTRIES)
+        for entry in batch.filter(crowded).to_pylist():
+            trie.add(entry)
+        if trie.held_bytes > trie_bytes:
+            yield pa.RecordBatch.from_pylist(list(trie.spill()), ENTRIES)
+    yield pa.RecordBatch.from_pylist(list(trie.spill()), ENTRIES)
+
+
 def trie_terminals(batches: Iterable[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row of ``TERMINALS`` for each bucket and text, from ``ENTRY`` rows in bucket order."""
-    trie, open_bucket, members = RadixTrie(), None, 0
-    for batch in batches:
-        for entry in zip(*batch.columns):
-            *place, content, member, owner, copies = (value.as_py() for value in entry)
-            bucket = struct.pack(BUCKET_LAYOUT, *place)
-            if bucket != open_bucket and trie.held_bytes + members * MEMBER_BYTES > trie_bytes:
-                yield _spilled(trie)
-                members = 0
-            node = trie.insert(bucket + content)
-            node.value = node.value or Terminal()
-            node.value.add(member, owner, copies)
-            open_bucket, members = bucket, members + 1
-    yield _spilled(trie)
-
-
-def _spilled(trie: RadixTrie) -> pa.RecordBatch:
-    rows = []
-    for key, terminal in trie.spill():
-        length, content_hash, salt = struct.unpack_from(BUCKET_LAYOUT, key)
-        content = key[struct.calcsize(BUCKET_LAYOUT) :]
-        rows.append(
-            {
-                "length": length,
-                "text_hash": content_hash,
-                "text_sha256": hashlib.sha256(content).hexdigest(),
-                # Only a part of a salted bucket has to be compared again.
-                "content": None if salt == UNSALTED else content,
-                **vars(terminal),
-            }
+    """One row of ``TERMINALS`` for each bucket and text, from ``ENTRIES`` in bucket order."""
+    trie, open_subtree = OwnerTrie(), None
+    for batch in _in_small_batches(batches):
+        for entry in batch.to_pylist():
+            subtree = _subtree(entry)
+            if subtree != open_subtree and trie.held_bytes > trie_bytes:
+                yield _finished(trie)
+            trie.add(entry)
+            open_subtree = subtree
+    yield _finished(trie)
+
+
+def _in_small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[run] for batch in batches for run in bounded_runs(batch["length"], PASSED_BYTES))
+
+
+def _subtree(entry: dict) -> bytes:
+    return struct.pack(BUCKET_LAYOUT, *(entry[name] for name in BUCKET))
+
+
+def _finished(trie: OwnerTrie) -> pa.RecordBatch:
+    rows = [
+        dict(
+            entry,
+            text_sha256=hashlib.sha256(entry["content"]).hexdigest(),
+            # Only a part of a salted bucket has to be compared again.
+            content=None if entry["salt"] == UNSALTED else entry["content"],
         )
+        for entry in trie.spill()
+    ]
     return pa.RecordBatch.from_pylist(rows, TERMINALS)

@@ -7,7 +7,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from storytide.llm.documents import keep_once
-from storytide.llm.exact_dedup import ENTRY, drop_exact_duplicates, exact_duplicates, trie_terminals
+from storytide.llm.exact_dedup import (
+    ENTRIES,
+    UNSALTED,
+    combine_crowded,
+    drop_exact_duplicates,
+    exact_duplicates,
+    trie_terminals,
+)
 from storytide.llm.queries import EXACT_COPIES_SQL, exact_copies
 from storytide.llm.radix_trie import RadixTrie
 from tests.compare import connect, in_order, plan_of, rows_of
@@ -22,6 +29,10 @@ ROWS = [
 ]
 
 
+def one_by_one(entries):
+    return [pa.RecordBatch.from_pylist([dict(zip(ENTRIES.names, own))], ENTRIES) for own in entries]
+
+
 @given(st.lists(st.text("ab", max_size=6).map(str.encode)))
 def test_the_trie_acts_like_a_dictionary(keys):
     trie = RadixTrie()
@@ -34,12 +45,35 @@ def test_the_trie_acts_like_a_dictionary(keys):
 
 def test_texts_with_one_hash_stay_apart_and_spills_split_no_bucket():
     texts = [(7, b"abc"), (7, b"abd"), (7, b"abc"), (8, b"xyz"), (8, b"xyz")]
-    entries = [(3, code, -1, text, n, n, 1) for n, (code, text) in enumerate(texts)]
-    batches = [pa.RecordBatch.from_pylist([dict(zip(ENTRY, entry))]) for entry in entries]
+    entries = [(3, code, UNSALTED, text, [n], n, 1) for n, (code, text) in enumerate(texts)]
+    batches = one_by_one(entries)
     spills = [batch["members"].to_pylist() for batch in trie_terminals(batches, trie_bytes=0)]
     assert list(map(sorted, spills)) == [[[0, 2], [1]], [[3, 4]]]
 
 
+def test_a_task_ships_each_crowded_text_once_while_its_trie_has_room():
+    texts = [(0, b"hot"), (UNSALTED, b"odd"), (0, b"hat"), (0, b"hot"), (UNSALTED, b"odd")]
+    batches = one_by_one((3, 7, salt, text, [n], n, 1) for n, (salt, text) in enumerate(texts))
+
+    def shipped(trie_bytes):
+        rows = pa.Table.from_batches(combine_crowded(batches, trie_bytes)).to_pylist()
+        return sorted((row["content"], row["members"], row["owner"], row["copies"]) for row in rows)
+
+    alone = [(text, [n], n, 1) for n, (_, text) in enumerate(texts)]
+    assert shipped(10_000) == [alone[2], (b"hot", [0, 3], 0, 2), alone[1], alone[4]]
+    assert shipped(0) == sorted(alone)
+
+
+def test_a_hot_row_without_an_id_is_split_into_parts(spark):
+    rows = spark.range(0, 900, 1, 9).selectExpr(
+        "if(id % 3 = 0, null, id) AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text"
+    )
+    found = exact_duplicates(rows, crowded_rows=10)
+    parts = spark.read.parquet(*found.inputFiles())
+    assert parts.selectExpr("max(size(members))").first()[0] == 34
+    assert rows_of(found.groupBy("group_size").count()) == [(1, 600), (300, 300)]
+
+
 @pytest.mark.parametrize(
     "keep, choose, settings",
     [("smallest", min, {}), ("largest", max, {"trie_bytes": 1000, "crowded_rows": 2})],
