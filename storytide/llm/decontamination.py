@@ -9,8 +9,9 @@ Only DataFrame operations are used:
 4. Neighbouring alignments form a passage, which bridges small edits. A long enough passage
    contaminates its document.
 
-A window that several items have is credited to one of them, that with the most distinct slot
-values. So each document window has one partner, however many items share their wording.
+Items with one template that repeat their values in the same places form a family. They all pass or
+fail the slot check together, so a family is aligned once, however many items it has. A window is
+aligned with every family that has it, at every place where it does.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storytide.llm.documents import IDENTITY, document_id, leave_out, text_hash, whole_text
+from storytide.llm.expressions import let
 from storytide.llm.templates import SLOT_MARK, templated
 from storytide.operators.joins import lookup, stack
 from storytide.sources.scratch import materialize
@@ -84,8 +86,11 @@ def leaked_passages(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """One row for each leak, with its ``first_word`` and ``last_word`` in the text, from 1."""
-    index = materialize(_window_index(benchmark, matching))
-    alignments = _alignments(_hits(documents, index, matching.block_keys), index)
+    items = materialize(_items(benchmark, matching))
+    windows = _windows(_starts(items), ["family", "spelling", "needed"])
+    index = materialize(_window_index(windows))
+    hits = _with_verbatim(_hits(documents, index, matching.block_keys), windows)
+    alignments = _alignments(hits, index)
     distinct_slots = F.size(F.array_distinct("fillings.slot"))
     consistent = alignments.where(distinct_slots >= matching.consistency * F.size("fillings"))
 
@@ -98,13 +103,25 @@ def leaked_passages(
         .agg(
             F.min("first_word").alias("first_word"),
             F.max("last_word").alias("last_word"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("family").alias("families"),
             F.size(_united("matched")).alias("matched_words"),
             (F.size(_united("verbatim")) < F.size(_united("matched"))).alias("reparameterized"),
             F.min("needed").alias("needed"),
         )
     )
-    return passages.where("matched_words >= needed").drop("passage", "needed")
+    return _with_item_ids(passages.where("matched_words >= needed"), items)
+
+
+def _with_item_ids(passages: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace the ``families`` of each passage by the items that belong to them."""
+    place, findings = [*IDENTITY, "first_word", "last_word"], ["matched_words", "reparameterized"]
+    families = members.groupBy("family").agg(F.collect_set("item_id").alias("item_ids"))
+    return (
+        lookup(passages.withColumn("family", F.explode("families")), families, ["family"])
+        .groupBy(*place, *findings)
+        .agg(F.sort_array(_united("item_ids")).alias("item_ids"))
+        .select(*place, "item_ids", *findings)
+    )
 
 
 def _starts(texts: DataFrame) -> DataFrame:
@@ -134,19 +151,17 @@ def _verbatim_key() -> Column:
     return F.xxhash64(F.concat_ws(" ", "words"))
 
 
-def _both_keys() -> Column:
-    """A window is also filed under its very words, so that a plain copy finds its own item."""
-    return F.posexplode(F.array_distinct(F.array("key", _verbatim_key()))).alias("choice", "filed")
-
-
-def _window_index(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """For each ``key``: the item window that stands for it, and the words that a leak needs."""
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's ``words``, ``template`` and ``family``, and the words that a leak needs."""
     # Names show by their case, so each item is also entered as a copy that lost its case would be.
     text = whole_text()
     casings = F.array_distinct(F.array(text, F.lower(text), F.upper(text), F.initcap(text)))
     length = F.size("words")
     slot_values = F.filter("words", lambda _, n: F.col("template")[n].startswith(SLOT_MARK))
-    items = (
+    repetitions = let(
+        slot_values, lambda values: F.transform(values, lambda own: F.array_position(values, own))
+    )
+    return (
         benchmark.select("item_id", F.explode(casings).alias("text"))
         .select("item_id", F.inline(F.array(templated(F.col("text")))))
         .where(length >= matching.min_item_words)
@@ -156,24 +171,24 @@ def _window_index(benchmark: DataFrame, matching: Matching) -> DataFrame:
                 "needed": F.least(
                     F.ceil(length * matching.item_share), F.lit(matching.passage_words)
                 ),
-                "narrowness": -F.size(F.array_distinct(slot_values)),
+                "family": F.xxhash64("template", repetitions),
+                "spelling": _verbatim_key(),
             }
         )
     )
-    windows = _windows(_starts(items), ["item_id", "needed", "narrowness"])
-    opening = F.when(F.col("choice") == 0, F.slice("template", 1, OPENING_WORDS))
-    return windows.select("*", _both_keys()).groupBy(F.col("filed").alias("key")).agg(
-        F.min(F.struct("narrowness", "item_id", "position", "words", "template")).alias("item"),
-        F.min("needed").alias("needed"),
-        F.min("size").alias("size"),
-        F.collect_set(opening).alias("openings"),
-    )
+
+
+def _window_index(windows: DataFrame) -> DataFrame:
+    """One row for each window of each family, with the words of the item that stands for it."""
+    # The same item must stand for all windows of a family, or its slots would not line up.
+    item = F.min(F.struct("spelling", "position", "words", "template"))
+    index = windows.groupBy("key", "family", "position", "size", "needed").agg(item.alias("item"))
+    return index.drop("position")
 
 
 def _hits(documents: DataFrame, index: DataFrame, block_keys: int) -> DataFrame:
     """The document windows whose key the index has."""
-    sought = index.where(F.size("openings") > 0)
-    keys, sizes = sought.agg(F.count("*"), F.collect_set("size")).first()
+    keys, sizes = index.agg(F.count_distinct("key"), F.collect_set("size")).first()
     # Generators, unlike projections, are never copied into the filters and joins above them.
     texts = documents.select(document_id(), text_hash(), whole_text().alias("text")).select(
         F.inline(F.array(F.struct(*IDENTITY, templated(F.col("text")).alias("parsed"))))
@@ -183,14 +198,17 @@ def _hits(documents: DataFrame, index: DataFrame, block_keys: int) -> DataFrame:
     ahead = range(min([OPENING_WORDS, *sizes]))
     opening = F.xxhash64(*(F.col("template")[F.col("position") + (n - 1)] for n in ahead))
     starts = _starts(sized).withColumn("opening", opening)
-    openings = F.explode(F.transform("openings", lambda own: F.xxhash64(*(own[n] for n in ahead))))
+    openings = F.xxhash64(*(F.col("item.template")[n] for n in ahead))
 
     blocks = max(1, math.ceil(keys / block_keys))
+    # Stored, as a condition on the key itself would be carried over to every window of the corpus.
+    sought = materialize(
+        index.select("key", openings.alias("opening"), F.pmod("key", F.lit(blocks)).alias("block"))
+    )
     hits = []
     for block in range(blocks):
-        # A condition on the key itself would be carried over to every window of the corpus.
-        wanted = sought.where(F.pmod(F.xxhash64("item.words"), F.lit(blocks)) == block)
-        promising = _among_few(starts, wanted.select(openings.alias("opening")))
+        wanted = sought.where(F.col("block") == block)
+        promising = _among_few(starts, wanted.select("opening"))
         hits.append(materialize(_among_few(_windows(promising, IDENTITY), wanted.select("key"))))
     return stack(*hits)
 
@@ -199,20 +217,26 @@ def _among_few(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
 
 
+def _with_verbatim(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Add ``verbatim``, which is true if some item has the window's very words, and else null."""
+    known = item_windows.select(_verbatim_key().alias("spelled"), F.lit(True).alias("verbatim"))
+    spelled = hits.withColumn("spelled", _verbatim_key())
+    return lookup(spelled, materialize(known.distinct()), ["spelled"], "left").drop("spelled")
+
+
 def _alignments(hits: DataFrame, index: DataFrame) -> DataFrame:
-    """For each item and place in a document: the ``matched`` positions and the slot fillings."""
+    """For each family and place in a document: the ``matched`` positions and the slot fillings."""
     item = F.col("item")
-    probes = hits.select("*", _both_keys()).withColumn("key", F.col("filed"))
     positions = F.expr("sequence(position, position + size - 1)")
     pairs = F.arrays_zip(item["words"].alias("slot"), F.col("words").alias("value"))
     fillings = F.filter(pairs, lambda _, n: item["template"][n].startswith(SLOT_MARK))
     shift = F.col("position") - item["position"]
     return (
-        lookup(probes, index.select("key", "item", "needed"), ["key"])
-        .groupBy(*IDENTITY, item["item_id"].alias("item_id"), shift.alias("shift"))
+        lookup(hits, index.drop("size"), ["key"])
+        .groupBy(*IDENTITY, "family", shift.alias("shift"))
         .agg(
             _united(positions).alias("matched"),
-            _united(F.when(item["words"] == F.col("words"), positions)).alias("verbatim"),
+            _united(F.when(F.col("verbatim"), positions)).alias("verbatim"),
             _united(fillings).alias("fillings"),
             F.min("needed").alias("needed"),
         )

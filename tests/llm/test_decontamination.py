@@ -28,6 +28,10 @@ ESSAY = (
     "turns beneath the bulge that this pull has raised."
 )
 SERIES = "Continue: 2 3 5 7 11 13 17 19 23 29 31 37 41 43"
+SHOP = (
+    "A shop has {} red apples and buys {} more apples at the market, then sells {} of them. "
+    "How many are left?"
+)
 ITEMS = [
     (1, QUESTION),
     (1, QUESTION),
@@ -89,6 +93,25 @@ def test_items_with_one_template_each_find_their_own_copy(spark):
     assert {(row.doc_id in row.item_ids, row.reparameterized) for row in found} == {(True, False)}
 
 
+def items_found(spark, items, texts, matching=Matching()):
+    """For each text, the items that it leaks, numbered from 1."""
+    given = table(spark, [*enumerate(items, 1)], "item_id long, text string")
+    found = find_contamination(documents(spark, [*enumerate(texts)]), given, matching).collect()
+    return [row.item_ids for row in sorted(found)]
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_keys=40)])
+def test_every_item_of_a_shared_template_is_checked(spark, matching):
+    items = [SHOP.format(*values) for values in [(5, 5, 2), (7, 3, 3), (1, 8, 8)]]
+    texts = [SHOP.format(*values) for values in [(9, 4, 4), (9, 9, 4), (6, 6, 6), (9, 4, 6)]]
+    assert items_found(spark, items, texts, matching) == [[2, 3], [1], [1, 2, 3], []]
+
+
+def test_a_passage_that_different_items_share_is_credited_to_all(spark):
+    items = [f"{ESSAY} Is that true?", f"Explain this to a child. {ESSAY}"]
+    assert items_found(spark, items, [ESSAY]) == [[1, 2]]
+
+
 def test_dropping_leaves_the_clean_rows_whole(spark, benchmark):
     given = documents(spark, ROWS)
     kept = drop_contaminated(given, benchmark)
