@@ -12,6 +12,10 @@ Only DataFrame operations are used:
 Items with one template that repeat their values in the same places form a family. They all pass or
 fail the slot check together, so a family is aligned once, however many items it has. A window is
 aligned with every family that has it, at every place where it does.
+
+Slots alone would match any table of numbers or list of names. So a template counts where the
+family's passage as a whole has half a window of wording, that is, of words that are no slots.
+Windows that are mostly slots are also filed under their very words, which need no wording.
 """
 
 from __future__ import annotations
@@ -25,11 +29,12 @@ from pyspark.sql import functions as F
 
 from storytide.llm.documents import IDENTITY, document_id, leave_out, text_hash, whole_text
 from storytide.llm.expressions import let
-from storytide.llm.templates import SLOT_MARK, templated
+from storytide.llm.templates import NAME_SLOT, SLOT_MARK, templated
 from storytide.operators.joins import lookup, stack
 from storytide.sources.scratch import materialize
 
 OPENING_WORDS = 3
+BY_TEMPLATE, BY_NAMES, BY_WORDS = range(3)
 
 
 @dataclass(frozen=True)
@@ -87,18 +92,16 @@ def leaked_passages(
 ) -> DataFrame:
     """One row for each leak, with its ``first_word`` and ``last_word`` in the text, from 1."""
     items = materialize(_items(benchmark, matching))
-    windows = _windows(_starts(items), ["family", "spelling", "needed"])
+    windows = _windows(_starts(items), ["family", "spelling", "slot_ids", "needed", "titled"])
     index = materialize(_window_index(windows))
     hits = _with_verbatim(_hits(documents, index, matching.block_keys), windows)
-    alignments = _alignments(hits, index)
+    longest_item = items.agg(F.max(F.size("words"))).first()[0] or 0
+    alignments = _alignments(_probes(hits, longest_item), index)
     distinct_slots = F.size(F.array_distinct("fillings.slot"))
     consistent = alignments.where(distinct_slots >= matching.consistency * F.size("fillings"))
 
-    in_text = Window.partitionBy(*IDENTITY).orderBy("first_word", "last_word")
-    reached = F.max("last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     passages = (
-        consistent.withColumn("opens", F.col("first_word") > reached + matching.window_words)
-        .withColumn("passage", F.count_if("opens").over(in_text))
+        _with_passage(_worded(consistent, matching), IDENTITY, matching)
         .groupBy(*IDENTITY, "passage")
         .agg(
             F.min("first_word").alias("first_word"),
@@ -109,7 +112,27 @@ def leaked_passages(
             F.min("needed").alias("needed"),
         )
     )
-    return _with_item_ids(passages.where("matched_words >= needed"), items)
+    members = items.select("item_id", F.explode(F.array("family", "spelling")).alias("family"))
+    return _with_item_ids(passages.where("matched_words >= needed"), members)
+
+
+def _with_passage(alignments: DataFrame, within: Sequence[str], matching: Matching) -> DataFrame:
+    """Number the runs of neighbouring alignments."""
+    in_text = Window.partitionBy(*within).orderBy("first_word", "last_word")
+    reached = F.max("last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    opened = alignments.withColumn("opens", F.col("first_word") > reached + matching.window_words)
+    return opened.withColumn("passage", F.count_if("opens").over(in_text))
+
+
+def _worded(alignments: DataFrame, matching: Matching) -> DataFrame:
+    """The literal alignments, and those that add wording to a passage that has enough of it."""
+    in_family = [*IDENTITY, "family"]
+    wording = F.collect_set("wording").over(Window.partitionBy(*in_family, "passage"))
+    return (
+        _with_passage(alignments.where("literal OR size(wording) > 0"), in_family, matching)
+        .withColumn("wording", F.size(F.array_distinct(F.flatten(wording))))
+        .where("literal OR 2 * wording >= size")
+    )
 
 
 def _with_item_ids(passages: DataFrame, members: DataFrame) -> DataFrame:
@@ -131,24 +154,34 @@ def _starts(texts: DataFrame) -> DataFrame:
 
 
 def _windows(starts: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``words``, ``template`` and ``key`` of the window at each of the ``_starts``.
+    """The ``words``, ``template`` and ``slots`` of the window at each start, once for each ``key``.
 
-    The key is the hash of the template. A window that is mostly slots would match any table of
-    numbers or list of names, so its key is the hash of its words.
+    Every window has the hash of its template for a key. One that is mostly slots has two more,
+    told apart by ``kind``: that of the template with its names spelled out, and that of its words.
     """
     windows = starts.withColumns(
         {name: F.slice(name, F.col("position"), F.col("size")) for name in ("words", "template")}
     )
     shape = F.col("shape")
     slots = F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(SLOT_MARK)))
-    key = F.when(2 * slots <= F.col("size"), F.xxhash64(shape)).otherwise(_verbatim_key())
-    return windows.withColumn("shape", F.concat_ws(" ", "template")).select(
-        *keep, "position", "size", "words", "template", key.alias("key")
+    named = F.zip_with("template", "words", lambda a, b: F.when(a == NAME_SLOT, b).otherwise(a))
+    keys = [F.xxhash64(shape), F.xxhash64(shape, F.concat_ws(" ", named)), _verbatim_key()]
+    own_keys = F.when(_mostly_slots(), F.array(*keys)).otherwise(F.array(keys[BY_TEMPLATE]))
+    return (
+        windows.withColumn("shape", F.concat_ws(" ", "template"))
+        .withColumn("slots", slots)
+        .select("*", F.posexplode(own_keys).alias("kind", "key"))
+        .select(*keep, "position", "size", "words", "template", "slots", "kind", "key")
     )
 
 
+def _mostly_slots() -> Column:
+    return 2 * F.col("slots") > F.col("size")
+
+
 def _verbatim_key() -> Column:
-    return F.xxhash64(F.concat_ws(" ", "words"))
+    """The separator keeps it apart from the hash of any template."""
+    return F.xxhash64(F.concat_ws("|", "words"), F.lit("|"))
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -157,21 +190,24 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     text = whole_text()
     casings = F.array_distinct(F.array(text, F.lower(text), F.upper(text), F.initcap(text)))
     length = F.size("words")
-    slot_values = F.filter("words", lambda _, n: F.col("template")[n].startswith(SLOT_MARK))
-    repetitions = let(
+    slot_values = F.zip_with("template", "words", lambda a, b: F.when(a.startswith(SLOT_MARK), b))
+    # A slot is known by the first place of its value, which is the same throughout a family.
+    slot_ids = let(
         slot_values, lambda values: F.transform(values, lambda own: F.array_position(values, own))
     )
     return (
         benchmark.select("item_id", F.explode(casings).alias("text"))
-        .select("item_id", F.inline(F.array(templated(F.col("text")))))
+        .withColumn("titled", F.col("text") == F.initcap("text"))
+        .select("item_id", "titled", F.inline(F.array(templated(F.col("text")))))
         .where(length >= matching.min_item_words)
+        .withColumn("slot_ids", slot_ids)
         .withColumns(
             {
                 "size": F.least(length, F.lit(matching.window_words)),
                 "needed": F.least(
                     F.ceil(length * matching.item_share), F.lit(matching.passage_words)
                 ),
-                "family": F.xxhash64("template", repetitions),
+                "family": F.xxhash64("template", "slot_ids"),
                 "spelling": _verbatim_key(),
             }
         )
@@ -179,11 +215,19 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _window_index(windows: DataFrame) -> DataFrame:
-    """One row for each window of each family, with the words of the item that stands for it."""
-    # The same item must stand for all windows of a family, or its slots would not line up.
-    item = F.min(F.struct("spelling", "position", "words", "template"))
-    index = windows.groupBy("key", "family", "position", "size", "needed").agg(item.alias("item"))
-    return index.drop("position")
+    """One row for each key of each window of each family."""
+    # In title case the wording looks like names too, and has to be spelled out to be compared.
+    kind = F.when(F.col("titled") & _mostly_slots(), BY_NAMES).otherwise(BY_TEMPLATE)
+    # Under their very words, only items with the same words are one family.
+    literal = F.col("kind") == BY_WORDS
+    family = F.when(literal, F.col("spelling")).otherwise(F.col("family"))
+    slot_ids = F.slice("slot_ids", F.col("position"), F.col("size")).alias("slot_ids")
+    item = F.struct("position", "template", slot_ids)
+    return (
+        windows.where(literal | (F.col("kind") == kind))
+        .select("key", "kind", family.alias("family"), "size", "needed", item.alias("item"))
+        .distinct()
+    )
 
 
 def _hits(documents: DataFrame, index: DataFrame, block_keys: int) -> DataFrame:
@@ -224,21 +268,46 @@ def _with_verbatim(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
     return lookup(spelled, materialize(known.distinct()), ["spelled"], "left").drop("spelled")
 
 
-def _alignments(hits: DataFrame, index: DataFrame) -> DataFrame:
-    """For each family and place in a document: the ``matched`` positions and the slot fillings."""
+def _probes(hits: DataFrame, longest_item: int) -> DataFrame:
+    """The hits that can count, so that a table of numbers is not joined to all items that have one.
+
+    A template of nothing but slots needs wording in its alignment, which no item's length exceeds.
+    """
+    position, worded = F.col("position"), F.col("slots") < F.col("size")
+    in_text, place = Window.partitionBy(*IDENTITY), F.when(worded, position)
+    behind = position - F.max(place).over(in_text.orderBy(position))
+    ahead = F.min(place).over(in_text.orderBy(position.desc())) - position
+    near = hits.withColumn("near", F.least(behind, ahead) < longest_item)
+    named = (F.col("kind") == BY_NAMES) & F.array_contains("template", NAME_SLOT)
+    return near.where(F.col("near") | named | (F.col("kind") == BY_WORDS)).drop("near", "kind")
+
+
+def _alignments(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """For each family and place in a document: the ``matched`` positions and the slot fillings.
+
+    ``wording`` has the positions in the item of the words that were compared as they are.
+    """
     item = F.col("item")
     positions = F.expr("sequence(position, position + size - 1)")
-    pairs = F.arrays_zip(item["words"].alias("slot"), F.col("words").alias("value"))
-    fillings = F.filter(pairs, lambda _, n: item["template"][n].startswith(SLOT_MARK))
+    pairs = F.arrays_zip(item["slot_ids"].alias("slot"), F.col("words").alias("value"))
+
+    def is_open(n: Column) -> Column:
+        spelled_out = (F.col("kind") == BY_NAMES) & (item["template"][n] == NAME_SLOT)
+        return item["template"][n].startswith(SLOT_MARK) & ~spelled_out
+
+    fillings = F.filter(pairs, lambda _, n: is_open(n))
+    in_item = F.sequence(item["position"], item["position"] + F.col("size") - 1)
+    wording = F.filter(in_item, lambda _, n: ~is_open(n))
     shift = F.col("position") - item["position"]
     return (
-        lookup(hits, index.drop("size"), ["key"])
-        .groupBy(*IDENTITY, "family", shift.alias("shift"))
+        lookup(probes, index.drop("size"), ["key"])
+        .groupBy(*IDENTITY, "family", "size", "needed", shift.alias("shift"))
         .agg(
             _united(positions).alias("matched"),
             _united(F.when(F.col("verbatim"), positions)).alias("verbatim"),
             _united(fillings).alias("fillings"),
-            F.min("needed").alias("needed"),
+            _united(wording).alias("wording"),
+            F.bool_and(F.col("kind") == BY_WORDS).alias("literal"),
         )
         .withColumns({"first_word": F.array_min("matched"), "last_word": F.array_max("matched")})
     )

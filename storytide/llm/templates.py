@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storytide.llm.expressions import let
 
 SLOT_MARK = "<"
+NAME_SLOT = "<name>"
 TOKEN = r"\p{L}++[\p{L}\p{M}\p{N}]*+|\p{N}++(?:[.,]\p{N}++)*+"
 
 NUMBER_WORDS = """
@@ -54,7 +55,7 @@ def templated(text: Column) -> Column:
             .when(word.isin(UNITS), "<unit>")
             .when(word.isin(PRONOUNS), "they")
             .when(word.isin(OPENERS) | (token == F.upper(token)), word)
-            .otherwise("<name>")
+            .otherwise(NAME_SLOT)
         )
 
     def both(tokens: Column) -> Column:

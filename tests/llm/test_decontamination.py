@@ -32,6 +32,7 @@ SHOP = (
     "A shop has {} red apples and buys {} more apples at the market, then sells {} of them. "
     "How many are left?"
 )
+RACE = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who is faster?"
 ITEMS = [
     (1, QUESTION),
     (1, QUESTION),
@@ -112,6 +113,22 @@ def test_a_passage_that_different_items_share_is_credited_to_all(spark):
     assert items_found(spark, items, [ESSAY]) == [[1, 2]]
 
 
+def test_questions_dense_in_slots_match_by_template_and_tables_do_not(spark):
+    squares = "Continue: 1 4 9 16 25 36 49 64 81 100 121 144 169 196"
+    items = [RACE.format("Alice", 5, 20, "Bob", 3, 15), SERIES, squares, ESSAY]
+    copy = RACE.format("Carol", 8, 40, "Dan", 6, 25)
+    wanted = {
+        copy: [1],
+        copy.replace("and", "and then"): [1],
+        RACE.format("Alice", 8, 40, "Bob", 6, 25).title(): [1],
+        SERIES: [2],
+        squares: [3],
+        "Continue: " + " ".join(map(str, range(200))): [],
+        "The Band Plays In Paris A Week Before The Tour Reaches The Coast Near Nice": [],
+    }
+    assert items_found(spark, items, wanted) == list(wanted.values())
+
+
 def test_dropping_leaves_the_clean_rows_whole(spark, benchmark):
     given = documents(spark, ROWS)
     kept = drop_contaminated(given, benchmark)
