@@ -21,8 +21,8 @@ def predict_sites(training: DataFrame, labels: DataFrame, others: DataFrame) ->
     """``predicted_site`` and ``confidence`` for each story in ``others``.
 
     ``training`` and ``others`` are stored ``terms.term_counts`` rows. Of ``labels``, only the
-    non-null ``primary_site`` of training stories is used; without any, predictions are null. A
-    story's candidates are the sites that share a term with it, and the commonest site.
+    non-null ``primary_site`` of training stories is used; without any, predictions are null.
+    Every story is scored against every site, also those that share no term with it.
     """
     examples = lookup(training, labels.dropna(subset="primary_site"), ["story_id"])
     mass = steady_sum(WEIGHT)
@@ -43,10 +43,9 @@ def predict_sites(training: DataFrame, labels: DataFrame, others: DataFrame) ->
     seen = lookup(others, model, ["term"]).selectExpr(
         "story_id", "primary_site", f"{WEIGHT} * log1p(mass / {SMOOTHING}) AS evidence"
     )
-    commonest = sites.orderBy(F.desc("prior"), "primary_site").first().primary_site
-    fallback = others.select("story_id", F.lit(commonest).alias("primary_site")).distinct()
+    all_pairs = others.select("story_id").distinct().crossJoin(sites.select("primary_site"))
     candidates = (
-        stack(seen, fallback)
+        stack(seen, all_pairs)
         .groupBy("story_id", "primary_site")
         .agg(steady_sum("zeroifnull(evidence)").alias("evidence"))
         .transform(lookup, sites, ["primary_site"])

@@ -172,6 +172,23 @@ def test_naive_bayes_by_hand_and_with_thousands_of_sites(spark):
     assert predicted([(n, n, 1) for n in names], zip(names, names), "4321")[0] == "4321"
 
 
+def test_sites_that_share_no_term_with_a_story_are_scored_too(spark):
+    training = [("a1", "x", 1), ("a1", "y", 9999), ("a2", "y", 9999), ("b", "z", 1)]
+    labels = [("a1", "A"), ("a2", "A"), ("b", "B")]
+    found = predict_sites(
+        frame(spark, COUNTS, training),
+        frame(spark, "story_id string, primary_site string", labels),
+        frame(spark, COUNTS, [("short", "x", 1), ("strange", "unseen", 1)]),
+    )
+    once, spread = np.log(2), 3 * SMOOTHING
+    large = 2 * ((once + SMOOTHING) / (once + 2 * np.log(10_000) + spread)) ** once
+    small = (SMOOTHING / (once + spread)) ** once
+    assert {row.story_id: row[1:] for row in found.collect()} == {
+        "short": ("B", pytest.approx(small / (small + large))),
+        "strange": ("A", pytest.approx(2 / 3)),
+    }
+
+
 def test_the_site_classifier_beats_guessing_on_unseen_stories(fitted, sites):
     truth = dict(sites.collect())
     judged = [row for row in fitted("sites") if row.story_id in truth]
