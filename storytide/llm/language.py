@@ -1,9 +1,10 @@
 """Language identification by bit-sliced Bloom filters of letter n-grams.
 
-Every language has a Bloom filter of its typical n-grams. All filters use the same hash functions
-and are stored side by side, one bit a language in each slot, so that a few probes return the mask
-of all languages that have an n-gram. The set bits are counted for each language over the whole
-text, corrected for that filter's false positives, and the highest count wins.
+Every language has a Bloom filter of all its n-grams. In a large corpus each language has seen most
+n-grams of its neighbours, so a second filter marks its typical ones, which thus count twice. All
+filters use the same hash functions and are stored side by side, one bit a filter in each slot, so
+that a few probes return the mask of all languages that have an n-gram. The set bits are counted
+over the whole text and corrected for each filter's false positives, and the highest count wins.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ UNDETERMINED = "und"
 MIN_SCORE = 0.2
 
 LONGEST_NGRAM = 4
-# An n-gram is typical of a language if it has this share of the language's n-grams, which bounds
-# their number, and if its share is not far below the one it has in any other language.
-MIN_SHARE = 2e-6
+# An n-gram is typical of a language unless its share there is far below that in another language.
+# The other must have seen it often enough, since in very little text every share is large.
 MIN_RELATIVE_SHARE = 0.3
+MIN_SIGHTINGS = 20
 
 SLOTS_PER_NGRAM = 10
 # Bounds the broadcast filters. Beyond it false positives rise, and are corrected for.
@@ -50,9 +51,10 @@ MASK_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitor
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit n of a byte in ``planes[p]`` belongs to ``languages[8 * p + n]``.
+    """Bit n of a byte in ``planes[p]`` belongs to filter ``8 * p + n``.
 
-    Languages are listed by falling amount of training text.
+    Languages are listed by falling amount of training text. The filters of all their n-grams come
+    first, in that order, and then those of their typical ones.
     """
 
     languages: list[str]
@@ -75,7 +77,8 @@ class LanguageFilters:
         by_chance = self.false_positive_rates
         shares = (hits / np.maximum(ngrams, 1)[:, None] - by_chance) / (1 - by_chance)
         known = len(self.languages)
-        best = shares[:, : max(known, 1)].argmax(axis=1)
+        votes = shares[:, :known] + shares[:, known : 2 * known]
+        best = votes.argmax(axis=1) if known else np.zeros(len(texts), np.int64)
         names = pa.array([*self.languages, UNDETERMINED]).take(np.where(ngrams > 0, best, known))
         scores = shares[np.arange(len(texts)), best].clip(0, 1)
         return pa.StructArray.from_arrays([names, scores, ngrams], ["lang_pred", "score", "ngrams"])
@@ -91,33 +94,28 @@ def learn_languages(labelled: DataFrame, filter_bytes: int = MAX_FILTER_BYTES) -
     counts = materialize(_ngram_counts(labelled))
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     shares = lookup(counts, totals, ["lang"]).withColumn("share", F.expr("count / total"))
-    typical = materialize(
-        shares.where(F.col("share") >= MIN_SHARE)
-        .withColumn("highest", F.max("share").over(Window.partitionBy("ngram")))
-        .where(F.col("share") >= MIN_RELATIVE_SHARE * F.col("highest"))
-        .groupBy("lang", "total")
-        .agg(F.collect_list("ngram").alias("ngrams"), F.count("*").alias("size"))
+    attested = F.when(F.col("count") >= MIN_SIGHTINGS, F.col("share")).otherwise(0)
+    highest = F.max(attested).over(Window.partitionBy("ngram"))
+    graded = materialize(
+        shares.withColumn("typical", F.col("share") >= MIN_RELATIVE_SHARE * highest)
     )
-    profiles = sorted(typical.drop("ngrams").collect(), key=lambda row: (-row.total, row.lang))
+    sizes = graded.groupBy("lang", "total").agg(F.count("*").alias("size"))
+    profiles = sorted(sizes.collect(), key=lambda row: (-row.total, row.lang))
     languages = [profile.lang for profile in profiles]
 
-    width = max(1, (len(languages) + 7) // 8)
+    width = max(1, (2 * len(languages) + 7) // 8)
     wanted = SLOTS_PER_NGRAM * max((profile.size for profile in profiles), default=1)
     slot_bits = max(1, min(wanted.bit_length(), (filter_bytes // width).bit_length() - 1))
-    planes = np.zeros((width, 1 << slot_bits), np.uint8)
-    filled = np.zeros(8 * width)
-    for lang, ngrams in typical.select("lang", "ngrams").toLocalIterator():
-        number = languages.index(lang)
-        slots = np.unique(_probes(np.array(ngrams, np.int64).view(np.uint64), 1 << slot_bits))
-        planes[number // 8, slots] |= 1 << number % 8
-        filled[number] = len(slots) / ((1 << slot_bits) + 1)
+    planes = _planes(graded, languages, (width, 1 << slot_bits))
+    set_bits = [np.count_nonzero(plane & (1 << bit)) for plane in planes for bit in range(8)]
+    filled = np.array(set_bits) / ((1 << slot_bits) + 1)
     return LanguageFilters(languages, planes, filled ** len(PROBE_MULTIPLIERS))
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add to every row ``lang_pred`` and ``score``, from its whole text alone.
 
-    The score, from 0 to 1, is the corrected share of the text's n-grams that are typical of that
+    The score, from 0 to 1, is the corrected share of the text's n-grams that were seen in that
     language. A text that is null or has no letter is ``und`` with score 0, as is every text if
     no language was learned. Ties go to the language with more training text. Rows, also repeated
     ones, keep their other columns; columns with those two names are replaced.
@@ -175,6 +173,27 @@ def _probes(hashes: np.ndarray, slots: int) -> list[np.ndarray]:
     return [(hashes * multiplier >> shift).view(np.int64) for multiplier in PROBE_MULTIPLIERS]
 
 
+def _planes(graded: DataFrame, languages: list[str], shape: tuple[int, int]) -> np.ndarray:
+    """Each task enters its n-grams into planes of its own, which are united one at a time."""
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(shape, np.uint8)
+        for batch in batches:
+            numbers = pc.index_in(batch["lang"], pa.array(languages, pa.string())).to_numpy()
+            typical = batch["typical"].to_numpy(zero_copy_only=False)
+            filters = np.concatenate([numbers, numbers[typical] + len(languages)])
+            hashes = batch["ngram"].to_numpy().view(np.uint64)
+            for slots in _probes(np.concatenate([hashes, hashes[typical]]), shape[1]):
+                np.bitwise_or.at(own, (filters // 8, slots), (1 << filters % 8).astype(np.uint8))
+        yield pa.record_batch({"planes": [own.tobytes()]})
+
+    planes = np.zeros(shape, np.uint8)
+    parts = graded.select("lang", "ngram", "typical").mapInArrow(enter, "planes binary")
+    for part in parts.toLocalIterator():
+        planes |= np.frombuffer(part.planes, np.uint8).reshape(shape)
+    return planes
+
+
 def _verdict(spark: SparkSession, filters: LanguageFilters) -> Column:
     shared = spark.sparkContext.broadcast(vars(filters))
 

@@ -82,6 +82,20 @@ def test_ties_go_to_the_language_with_more_text(spark):
     assert twins.identify(["ab"], letter_table())[0]["lang_pred"].as_py() == "second"
 
 
+def test_a_label_with_little_text_takes_no_ngrams_from_a_large_language(spark):
+    rows = [(1, "the " * 30 + "quick brown fox " * 300, "large"), (2, "the", "rare")]
+    found = learn_languages(documents(spark, rows)).identify(["the"], letter_table())[0].as_py()
+    assert (found["lang_pred"], found["score"]) == ("large", 1)
+
+
+def test_rare_and_borrowed_ngrams_count_for_their_language(spark):
+    rows = [(1, "banana " * 40_000 + "quiz fjord", "large"), (2, "fjord " * 50, "other")]
+    learned = learn_languages(documents(spark, rows))
+    found = learned.identify(["quiz", "banana banana fjord", "fjord"], letter_table()).to_pylist()
+    assert [row["lang_pred"] for row in found] == ["large", "large", "other"]
+    assert [row["score"] for row in found] == [1, 1, 1]
+
+
 def test_texts_in_no_known_language_are_dropped(spark, filters):
     given = documents(spark, [*speakers(300, 3), (50, "字母表"), (51, None), (52, "42")])
     kept = drop_unidentified(given, filters)
