@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storytide.llm.decontamination import find_contamination
 from storytide.llm.documents import in_fold
 from storytide.llm.exact_dedup import exact_duplicates
+from storytide.llm.jaccard import similar_documents
 from storytide.llm.language import identify_languages, learn_languages
 from storytide.llm.licences import learn_licences, scan_licences
 from storytide.llm.packing import Packing, pack_documents
@@ -26,6 +27,8 @@ SEQUENCE_TOKENS = 4096
 SEQUENCE_END_ID = 1
 STREAM_END_ID = 2
 KEPT_COPY = "largest"
+OVERLAP_SHINGLE_WORDS = 3
+OVERLAP_PERCENT = 90
 
 PSEUDONYM_KEY_SETTING = "spark.storytide.pseudonym.secret"
 # Used where the setting is absent. It is public, so it serves for trials only.
@@ -39,6 +42,34 @@ FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
+# What ``overlapping_documents`` returns. It compares all pairs that share a shingle.
+OVERLAPPING_DOCUMENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^ \t-\r]+'
+    ) AS words
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 1, 2)), lambda i: array_to_string(words[i:i + 2], ' ')
+    )) AS shingle
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS overlap
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * overlap >= 90 * (a.n + b.n - overlap)
+), reached(doc_id, member) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON member = one
+)
+SELECT doc_id, n AS n_shingles, min(member) AS component_id, count(*) AS component_size
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -113,3 +144,9 @@ def token_stream_index(spark: SparkSession, folder: str) -> DataFrame:
     files = TokenFiles(spark, scratch_folder(spark, "tokens"))
     files.write(read_table(spark, folder, "documents"), default_vocabulary(spark, STREAM_END_ID))
     return files.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the group of those that share nine tenths of their three-word shingles."""
+    documents = read_table(spark, folder, "documents")
+    return similar_documents(documents, OVERLAP_SHINGLE_WORDS, OVERLAP_PERCENT)
