@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+
 
 def key_to_date(key: str) -> Column:
     """The date in a yyyyMMdd column, text or integer."""
@@ -28,6 +30,20 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("long")
 
 
+def interval(duration: timedelta) -> Column:
+    return F.expr(f"INTERVAL {duration // timedelta(microseconds=1)} MICROSECONDS")
+
+
+def start_of_hour(moment: Column) -> Column:
+    """For a zoneless timestamp; ``date_trunc`` would pass through the session's time zone."""
+    return moment.cast("date").cast("timestamp_ntz") + F.hour(moment) * F.expr("INTERVAL 1 HOUR")
+
+
+def event_time(moment: Column) -> Column:
+    """A zoneless UTC timestamp as an instant in whole seconds, the type that watermarks need."""
+    return F.timestamp_seconds(seconds_between(timestamp_literal(EPOCH), moment))
+
+
 def parse_day(key: str) -> date:
     return date.fromisoformat(key)
 

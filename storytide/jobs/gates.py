@@ -143,3 +143,20 @@ def duplicate_topics(staged: DataFrame) -> Gate:
     rows, pairs = counted.selectExpr("zeroifnull(sum(count))", "count_if(count > 1)").first()
     message = f"{pairs} pairs of story and word come more than once"
     return Gate("duplicate_topic", pairs, message, rows)
+
+
+def content(ranges: DataFrame, checked: int) -> Gate:
+    """Counts the id ranges of production whose fingerprints are not the sealed ones."""
+    load = F.col("sys_run_time").cast("string")
+    named = F.min(F.format_string("load %s, day %s, ids '%s'", load, "date_key", "id_range"))
+    changed, hidden, first = ranges.agg(F.count("*"), F.count_if("counts_agree"), named).first()
+    message = f"{changed} id ranges differ from their seals, {hidden} on days whose counts agree"
+    return Gate("content", changed, f"{message}; first: {first}" if first else message, checked)
+
+
+def rollback(first_job: int, removals: DataFrame) -> Gate:
+    """The record of a rollback, which has no violations."""
+    sums = [F.zeroifnull(F.sum(name)) for name in ("removed_facts", "removed_stories")]
+    jobs, facts, stories = removals.agg(F.count("*"), *sums).first()
+    message = f"undid {jobs} jobs from job {first_job} on: {facts} facts and {stories} stories"
+    return Gate("rollback", 0, message, jobs)

@@ -8,10 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storytide.operators.facts import place_rankings, ranking_changes, repaired_facts
+from storytide.operators.facts import (
+    FACT_LABELS,
+    place_rankings,
+    ranking_changes,
+    relabelled_facts,
+    repaired_facts,
+)
 from storytide.operators.joins import among, not_among
 from storytide.operators.sessions import story_reads
-from storytide.operators.stories import current_versions, current_versions_of, merge_stories
+from storytide.operators.stories import (
+    current_labels,
+    current_versions,
+    current_versions_of,
+    merge_stories,
+)
 from storytide.operators.terms import (
     current_keywords,
     frequent_words,
@@ -76,6 +87,13 @@ def repair_facts(store: Store) -> None:
     store.overwrite(tables.FACTS, repaired_facts(store.read(tables.FACTS)))
 
 
+@temporary_scratch()
+def relabel_facts(store: Store, metadata: DataFrame) -> None:
+    """Give production's rows the section, date and headline that their stories have now."""
+    labels = current_labels(metadata, *FACT_LABELS)
+    store.overwrite(tables.FACTS, relabelled_facts(store.read(tables.FACTS), labels))
+
+
 @temporary_scratch()
 def refresh_keywords(
     store: Store, metadata: DataFrame, old_list: DataFrame, new_list: DataFrame

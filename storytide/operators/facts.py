@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storytide.functions.sketches import estimated_readers, reader_sketch
-from storytide.operators.joins import lookup
+from storytide.operators.joins import lookup, stack
 from storytide.operators.ranking import rank_members
 from storytide.operators.sessions import ACCOUNT_DIMENSION, CITY, PLACE, VISITOR, named_stories
 from storytide.sources.schemas import FACT_FIELDS
@@ -19,7 +19,10 @@ UNKNOWN_AREA = "n/a"
 
 DAY_AND_PLACE = ("visit_date", *PLACE)
 RANKING_KEY = (*DAY_AND_PLACE, "story_id")
+FACT_KEY = (*RANKING_KEY, "functional_area")
 VISITOR_DAY = (VISITOR, "visit_date")
+# The rows of the fact that depend on each other, apart from their ranks.
+CITY_STORY = ("story_id", "visit_date", *CITY)
 FACT_LABELS = ("primary_site", "published_at", "headline")
 
 
@@ -96,6 +99,32 @@ def ranked_reader_counts(dimensions: DataFrame, reader_areas: DataFrame) -> Data
     return _with_areas(with_daily_rank(_count_by_place(reads)), areas)
 
 
+def count_changes(earlier: DataFrame, added: DataFrame, reader_areas: DataFrame) -> DataFrame:
+    """What some ``added`` dimensions change: rows of ``uvs`` by place and ``uvs_by_fa`` by area.
+
+    Readers add up over visitors, so ``earlier`` need hold only what the same visitors showed
+    before. A new account can take a visitor out of an area, which is a negative change.
+    """
+    before = area_readers(earlier, reader_areas).withColumn("uvs_by_fa", -F.col("uvs_by_fa"))
+    areas = _summed_by_area(stack(before, area_readers(stack(earlier, added), reader_areas)))
+    return stack(place_readers(named_stories(added)), areas.dropna(subset=CITY))
+
+
+def changed_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that ``count_changes`` alter in whole ``CITY_STORY`` groups of ``reader_counts``.
+
+    A row that no longer holds has null counts.
+    """
+    places = stack(counts.select(*RANKING_KEY, "uvs").distinct(), changes.where("uvs > 0"))
+    areas = stack(counts.select(*CITY_STORY, "functional_area", "uvs_by_fa").distinct(), changes)
+    summed = places.groupBy(*RANKING_KEY).agg(F.sum("uvs").alias("uvs"))
+    states = {"old": counts, "new": _with_areas(summed, _summed_by_area(areas))}
+    figures = F.struct("uvs", "uvs_by_fa")
+    both = stack(*(rows.select(*FACT_KEY, figures.alias(name)) for name, rows in states.items()))
+    paired = both.groupBy(*FACT_KEY).agg(*(F.max(name).alias(name) for name in states))
+    return paired.where("NOT old <=> new").select(*FACT_KEY, "new.*")
+
+
 def with_labels(ranked: DataFrame, labels: DataFrame) -> DataFrame:
     """The story fact, from ``ranked_reader_counts`` and the current ``FACT_LABELS`` of stories."""
     return lookup(ranked, labels, ["story_id"], "left").select("visit_date", *FACT_FIELDS)
@@ -135,6 +164,14 @@ def repaired_facts(facts: DataFrame) -> DataFrame:
     return latest_loads(facts).distinct()
 
 
+def relabelled_facts(facts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Production with the current ``FACT_LABELS``, nulls too, of each story that ``labels`` has."""
+    current = labels.select("story_id", F.struct(*FACT_LABELS).alias("current"))
+    chosen = F.coalesce("current", F.struct(*FACT_LABELS))
+    joined = lookup(facts, current, ["story_id"], "left")
+    return joined.withColumns({label: chosen[label] for label in FACT_LABELS}).drop("current")
+
+
 def _in_known_areas(reads: DataFrame, areas: DataFrame) -> DataFrame:
     known = areas.where(F.col("functional_area") != UNKNOWN_AREA).drop("account_id")
     return lookup(reads, known, VISITOR_DAY)
@@ -149,6 +186,11 @@ def _count_by_area(area_reads: DataFrame) -> DataFrame:
     return groups.agg(F.count_distinct(VISITOR).alias("uvs_by_fa"))
 
 
+def _summed_by_area(counts: DataFrame) -> DataFrame:
+    areas = counts.groupBy(*CITY_STORY, "functional_area")
+    return areas.agg(F.sum("uvs_by_fa").alias("uvs_by_fa")).where("uvs_by_fa != 0")
+
+
 def _with_areas(places: DataFrame, areas: DataFrame) -> DataFrame:
-    counts = lookup(places, areas, ["story_id", "visit_date", *CITY], "left", match_nulls=False)
+    counts = lookup(places, areas, CITY_STORY, "left", match_nulls=False)
     return counts.fillna(UNKNOWN_AREA, "functional_area")

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many keys may be collected and handed to a scan as a filter.
+PUSHED_KEYS = 1000
+
 
 def lookup(
     rows: DataFrame,
@@ -38,6 +41,17 @@ def among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, key: str, pushed: int = PUSHED_KEYS) -> DataFrame:
+    """The stored rows whose ``key`` is a non-null one of ``wanted``, which is read twice.
+
+    A few keys go into the scan, where Parquet's statistics and Bloom filters skip what cannot hold
+    them. More are joined.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    some = [value for (value,) in keys.take(pushed + 1)]
+    return rows.where(F.col(key).isin(some)) if len(some) <= pushed else among(rows, keys, key)
+
+
 def not_among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys do not occur in ``others``. A null there hides only null keys."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")

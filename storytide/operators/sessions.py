@@ -19,6 +19,8 @@ ACCOUNT_DIMENSION = 59
 # A day is loaded at 09:00 on the next one.
 LOAD_DELAY = "INTERVAL 33 HOURS"
 
+HIT_TIME = "visit_start + coalesce(hit_ms, 0) * INTERVAL 1 MILLISECOND"
+
 VISITOR = "full_visitor_id"
 CITY = ("country", "city")
 PLACE = (*CITY, "latitude", "longitude")
@@ -57,14 +59,15 @@ def split_by_punctuality(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sessions.where(~late), sessions.where(late)
 
 
-def flatten_hits(sessions: DataFrame) -> DataFrame:
+def flatten_hits(sessions: DataFrame, *carried: str) -> DataFrame:
     """One row per custom dimension of each hit, with the session's columns and its place.
 
     Exploding twice stays in generated code, and is several times faster than filtering the
     lists with lambda functions first. The hits are taken apart into one list per field
-    beforehand, so that the scan reads only the fields that a query goes on to use.
+    beforehand, so that the scan reads only the fields that a query goes on to use. Further
+    columns of the session can be ``carried`` along.
     """
-    visit = ["session_id", VISITOR, "visit_date", "visit_start"]
+    visit = ["session_id", VISITOR, "visit_date", "visit_start", *carried]
     lists = sessions.selectExpr(
         *visit,
         "geo_network.*",
@@ -84,10 +87,10 @@ def flatten_hits(sessions: DataFrame) -> DataFrame:
     )
 
 
-def page_dimensions(sessions: DataFrame) -> DataFrame:
+def page_dimensions(sessions: DataFrame, *carried: str) -> DataFrame:
     """The flattened story and account dimensions of page views."""
     wanted = F.col("dim_index").isin(STORY_DIMENSION, ACCOUNT_DIMENSION)
-    return flatten_hits(sessions).where((F.col("hit_type") == PAGE_HIT) & wanted)
+    return flatten_hits(sessions, *carried).where((F.col("hit_type") == PAGE_HIT) & wanted)
 
 
 def named_stories(dimensions: DataFrame) -> DataFrame:
@@ -96,9 +99,9 @@ def named_stories(dimensions: DataFrame) -> DataFrame:
     return dimensions.where(names_story).withColumnRenamed("dim_value", "story_id")
 
 
-def story_reads(sessions: DataFrame) -> DataFrame:
+def story_reads(sessions: DataFrame, *carried: str) -> DataFrame:
     """One row each time a page view names a story, repeats included."""
-    return named_stories(page_dimensions(sessions))
+    return named_stories(page_dimensions(sessions, *carried))
 
 
 def story_shares(sessions: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def story_shares(sessions: DataFrame) -> DataFrame:
 def session_story_views(reads: DataFrame) -> DataFrame:
     """Per session and story read in it: how many hits read it, and when the first one did."""
     keys = ["session_id", "story_id", VISITOR, "visit_date", *CITY]
-    read_at = F.expr("visit_start + coalesce(hit_ms, 0) * INTERVAL 1 MILLISECOND")
+    read_at = F.expr(HIT_TIME)
     return reads.groupBy(*keys).agg(
         F.count_distinct("hit_position").alias("page_views"), F.min(read_at).alias("first_read_at")
     )

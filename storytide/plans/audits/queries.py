@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storytide.jobs import gates
+from storytide.jobs import gates, upkeep
 from storytide.jobs.fact_load import AuditState, rebuild_reconciliation
+from storytide.jobs.seals import seal_facts, verify_facts
 from storytide.jobs.story_load import rebuild_ledger
 from storytide.operators import audit
 from storytide.operators.facts import daily_story_reads, reader_counts, visitor_areas
@@ -51,6 +52,16 @@ def reconciliation_gate(spark: SparkSession, folder: str) -> DataFrame:
     return audit.reconciliation_verdict(reconciled)
 
 
+def fact_content_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The stories whose sealed facts a repair and a relabelling change, even where counts agree."""
+    inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
+    inputs.hand_over(store, tables.FACTS)
+    seal_facts(store)
+    upkeep.repair_facts(store)
+    upkeep.relabel_facts(store, inputs.metadata)
+    return verify_facts(store).stories
+
+
 def load_calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every day of production's span: missing, loaded once or more, and by whom it was due."""
     inputs = Inputs(spark, folder)

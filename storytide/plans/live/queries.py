@@ -7,12 +7,15 @@ every part, and returns the live table as it stands at the end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storytide.functions.dates import event_time, key_to_date
+from storytide.functions.sums import unit_draw
 from storytide.sources import tables
 from storytide.sources.inputs import Inputs
 from storytide.sources.store import Store
 from storytide.streaming import catalogue as streams
-from storytide.streaming.feeds import replay
+from storytide.streaming.feeds import Backlog, replay, replay_together
 
 
 def stream_story_reads(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +29,7 @@ def stream_story_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The story fact, kept current as sessions arrive."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
     replay(inputs.sessions, streams.facts(store, inputs))
-    return store.read(tables.LIVE_FACTS).drop("part")
+    return streams.VIEWS["facts"](store)
 
 
 def stream_city_readers_48h(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +43,7 @@ def stream_new_stories(spark: SparkSession, folder: str) -> DataFrame:
     """The stories that are not stored yet, each with the first session that read it."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
     replay(inputs.sessions, streams.new_stories(store, inputs))
-    return store.read(tables.LIVE_NEW_STORIES).drop("bucket")
+    return streams.VIEWS["new_stories"](store)
 
 
 def stream_topic_alert(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,4 +57,34 @@ def stream_story_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Each story's topic words, kept current as versions arrive in any order."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
     replay(inputs.metadata, streams.keywords(store, inputs))
-    return store.read(tables.LIVE_KEYWORDS).drop("month")
+    return streams.VIEWS["keywords"](store)
+
+
+def stream_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hour's readers of each story as published at closing, and those who came too late."""
+    inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
+    as_exported = _in_order_of(inputs.sessions, "exported_at")
+    replay_together([as_exported], streams.hourly_readership(store, inputs))
+    return streams.VIEWS["hourly_readership"](store)
+
+
+def stream_alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run of days on which a city shared a topic unusually often, with its peak."""
+    inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
+    # The fraction lets a delivery end in the middle of a day.
+    by_day = F.unix_date(key_to_date("visit_date")) + F.expr(unit_draw("session_id"))
+    replay_together([Backlog(inputs.sessions, by_day)], streams.alert_episodes(store, inputs))
+    return streams.VIEWS["alert_episodes"](store)
+
+
+def stream_read_story_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Every read with the details of its story, whichever of the two arrived first."""
+    inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
+    sessions = _in_order_of(inputs.sessions, "exported_at")
+    versions = _in_order_of(inputs.metadata, "published_at")
+    replay_together([sessions, versions], streams.matched_reads(store, inputs))
+    return streams.VIEWS["matched_reads"](store)
+
+
+def _in_order_of(rows: DataFrame, moment: str) -> Backlog:
+    return Backlog(rows, F.zeroifnull(F.unix_seconds(event_time(F.col(moment)))))

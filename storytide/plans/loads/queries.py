@@ -17,6 +17,7 @@ from storytide.jobs.daily import run_daily
 from storytide.jobs.drills import run_until
 from storytide.jobs.fact_load import AuditState, load_name, run_fact_load
 from storytide.jobs.faults import accept_faults
+from storytide.jobs.rollback import last_faulty_job, roll_back, with_remains
 from storytide.jobs.status import gate_summary, job_history, production_by_day, run_history
 from storytide.jobs.story_load import run_story_load
 from storytide.jobs.topic_load import Extractor, TopicOptions, run_topic_load
@@ -119,6 +120,16 @@ def fact_load_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return job_history(store)
 
 
+def load_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """What undoing the last job that does not reconcile, and all later ones, removes and leaves."""
+    store = Store.in_scratch(spark)
+    history = (tables.FACTS, tables.LOAD_AUDIT, tables.STORIES, tables.LEDGER)
+    Inputs(spark, folder).hand_over(store, *history)
+    if (first_job := last_faulty_job(store)) is not None:
+        roll_back(store, first_job)
+    return with_remains(store.read(tables.ROLLBACKS), store)
+
+
 def topic_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Production topics by word count, after a stop between publishing and logging."""
     inputs, store = Inputs(spark, folder), Store.in_scratch(spark)

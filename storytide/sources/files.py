@@ -33,6 +33,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below a name."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._path(name))) as stream:
             return stream.readAllBytes().decode()

@@ -12,6 +12,7 @@ LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
 BINARY = T.BinaryType()
+DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
 
 

@@ -38,10 +38,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors, cuts the lineage and tells the
     optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+class Passes:
+    """Scratch for an iteration, in which a pass's table is needed only to compute the next."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: list[Folder] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` a pass, and then remove the tables of those before it."""
+        table = _written(rows, self.next_folder())
+        self.release(keep=1)
+        return table
+
+    def next_folder(self) -> str:
+        self._made.append(Folder(self._spark, scratch_folder(self._spark, "pass")))
+        return self._made[-1].root
+
+    def release(self, keep: int = 0) -> None:
+        """Remove the folders that were made here, but for the latest few."""
+        while len(self._made) > keep:
+            self._made.pop(0).remove()
 
 
 @contextmanager
@@ -66,6 +86,11 @@ def small_table(spark: SparkSession, schema: StructType, records: Sequence[Mappi
     return spark.createDataFrame(values, schema)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

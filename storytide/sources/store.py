@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -31,8 +31,10 @@ from storytide.sources.scratch import scratch_folder, small_table
 
 WHOLE_TABLE = "all"
 ADOPTED = "adopted"
+ORIGIN = "_origin"
 
 Loads = dict[str, list[str]]
+Step = Callable[[DataFrame], DataFrame]
 
 
 class SchemaMismatch(ValueError):
@@ -43,7 +45,7 @@ class SchemaMismatch(ValueError):
 class Table:
     """A stored table: where it lives, what it holds and which column splits it into folders.
 
-    Within a split, files may be ``sorted_by`` a column, so that a filter on it skips their pages.
+    Files may be ``sorted_by`` a column, so that a filter on it skips their pages.
     """
 
     layer: str
@@ -84,26 +86,32 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"))
 
     def read(
-        self, table: Table, splits: Collection | None = None, loads: Collection[str] | None = None
+        self,
+        table: Table,
+        splits: Collection | None = None,
+        loads: Collection[str] | None = None,
+        version: int | None = None,
     ) -> DataFrame:
-        """The table as of now, whatever is written later; optionally some splits or loads only."""
-        chosen = {n: load for n, load in self._loads(table).items() if loads is None or n in loads}
-        parts = [self.spark.read.schema(table.schema).parquet(p) for p in chosen.pop(ADOPTED, [])]
-        base, wanted = self.files.location(table.folder), set(map(str, splits or ()))
+        """The table as of now or of an earlier ``version``, whatever is written later.
+
+        Optionally some splits or loads only.
+        """
+        known = self._loads(table) if version is None else self._loads_at(table, version)
+        chosen = {name: load for name, load in known.items() if loads is None or name in loads}
+        adopted, wanted = chosen.pop(ADOPTED, []), set(map(str, splits or ()))
         folders = [
-            f"{base}/{folder}"
+            folder
             for load in chosen.values()
             for folder in load
             if splits is None or _split_value(folder) in wanted
         ]
-        if folders:
-            schema = StructType([*table.schema, StructField("write", StringType())])
-            parts.append(self.spark.read.load(folders, "parquet", schema, basePath=base))
-        if not parts:
-            return small_table(self.spark, table.schema, [])
-        rows = reduce(DataFrame.union, [part.selectExpr(*table.schema.names) for part in parts])
+        rows = self._scan(table, folders, adopted).drop(ORIGIN)
         return rows if splits is None else rows.where(rows[table.split_by].isin(*splits))
 
+    def version(self, table: Table) -> int:
+        """The number of the table's current version; 0 if it was never written."""
+        return self._current(table)[0]
+
     def loads(self, table: Table) -> list[str]:
         """The names of all loads that the table has taken in."""
         return list(self._loads(table))
@@ -114,11 +122,17 @@ class Store:
         names = loads.keys() - {ADOPTED} if load is None else [load]
         return sorted({_split_value(folder) for name in names for folder in loads[name]})
 
-    def crowded_splits(self, table: Table, folders: int) -> list[str]:
-        """The splits whose rows are spread over at least so many folders."""
-        written = (load for name, load in self._loads(table).items() if name != ADOPTED)
-        spread = Counter(_split_value(folder) for load in written for folder in load)
-        return [split for split, count in spread.items() if count >= folders]
+    def crowded_splits(self, table: Table, folders: int) -> list[dict[str, int]]:
+        """For each split that is spread over at least so many folders: the bytes of each."""
+        spread = defaultdict(list)
+        for name, load in self._loads(table).items():
+            for folder in load if name != ADOPTED else ():
+                spread[table.split_by and _split_value(folder)].append(folder)
+        return [
+            {folder: self.files.size(f"{table.folder}/{folder}") for folder in split}
+            for split in spread.values()
+            if len(split) >= folders
+        ]
 
     def adopt(self, table: Table, path: str) -> None:
         """Start an empty table from Parquet files that lie elsewhere, without copying them."""
@@ -163,24 +177,76 @@ class Store:
                     del loads[name]
             loads.setdefault(load, []).extend(written)
 
+    def merge_folders(self, table: Table, folders: Collection[str], merge: Step) -> None:
+        """Replace some folders with what ``merge`` makes of them. Emptied loads are forgotten."""
+        with self._new_version(table) as loads:
+            written = self._write(table, merge(self._scan(table, folders).drop(ORIGIN)))
+            for name in list(loads):
+                loads[name] = [folder for folder in loads[name] if folder not in folders]
+                if not loads[name]:
+                    del loads[name]
+            loads.setdefault(WHOLE_TABLE, []).extend(written)
+
+    def revise(self, table: Table, affected: Step, revised: Step) -> None:
+        """Rewrite through ``revised`` just the folders in which ``affected`` finds a row.
+
+        All loads keep their names and their order.
+        """
+        loads = self._loads(table)
+        own = {folder for name in loads.keys() - {ADOPTED} for folder in loads[name]}
+        found = affected(self._scan(table, own, loads.get(ADOPTED, [])))
+        if not (origins := {origin for (origin,) in found.select(ORIGIN).distinct().collect()}):
+            return
+        with self._new_version(table) as loads:
+            for name, load in loads.items():
+                if name == ADOPTED and ADOPTED in origins:
+                    written = self._write(table, revised(self.read(table, loads=[name])))
+                    roots = {f"{table.folder}/{folder.split('/')[0]}" for folder in written}
+                    load[:] = [f"{self.files.absolute()}/{root}" for root in roots]
+                elif stale := origins.intersection(load):
+                    written = self._write(table, revised(self._scan(table, stale).drop(ORIGIN)))
+                    load[:] = [*(folder for folder in load if folder not in stale), *written]
+
+    def new_folder(self, purpose: str) -> str:
+        """An unused path for files in a layout of their own, which a table then has to name."""
+        return f"{self.files.absolute()}/{purpose}/{uuid.uuid4().hex}"
+
     def superseded(self, table: Table) -> list[str]:
         """Folders that the current version no longer uses, for a retention job to expire."""
-        used = {folder.split("/")[0] for load in self._loads(table).values() for folder in load}
+        folders = [folder for load in self._loads(table).values() for folder in load]
+        used = {name for folder in folders for name in folder.split("/")}
         written = self.files.matching(f"{table.folder}/write=*")
         return [self.files.location(f"{table.folder}/{w}") for w in written if w not in used]
 
+    def _scan(
+        self, table: Table, folders: Collection[str], adopted: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows of some of the table's own folders and adopted paths, with their ``ORIGIN``."""
+        parts = [(self.spark.read.schema(table.schema).parquet(p), repr(ADOPTED)) for p in adopted]
+        if folders:
+            base = self.files.location(table.folder)
+            paths = [f"{base}/{folder}" for folder in folders]
+            schema = StructType([*table.schema, StructField("write", StringType())])
+            split = f" || '/{table.split_by}=' || {table.split_by}" if table.split_by else ""
+            own = self.spark.read.load(paths, "parquet", schema, basePath=base)
+            parts.append((own, f"'write=' || write{split}"))
+        parts = parts or [(small_table(self.spark, table.schema, []), "''")]
+        marked = [rows.selectExpr(*table.schema.names, f"{at} AS {ORIGIN}") for rows, at in parts]
+        return reduce(DataFrame.union, marked)
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         name = f"write={uuid.uuid4().hex}"
         folder = f"{table.folder}/{name}"
         rows = table.checked(rows)
+        if layout := [column for column in (table.split_by, table.sorted_by) if column]:
+            # Rebalancing gives a small split one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", layout[0])
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*layout)
         if table.split_by is None:
             rows.write.parquet(self.files.location(folder))
             return [name]
-        # Rebalancing gives a small split one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", table.split_by)
-        if table.sorted_by:
-            balanced = balanced.sortWithinPartitions(table.split_by, table.sorted_by)
-        balanced.write.partitionBy(table.split_by).parquet(self.files.location(folder))
+        rows.write.partitionBy(table.split_by).parquet(self.files.location(folder))
         return [f"{name}/{split}" for split in self.files.matching(f"{folder}/{table.split_by}=*")]
 
     def _current(self, table: Table) -> tuple[int, Loads]:
@@ -192,8 +258,10 @@ class Store:
             else:
                 step //= 2
         self._seen_versions[table.folder] = version
-        loads = json.loads(self.files.read_text(_pointer(table, version))) if version else {}
-        return version, loads
+        return version, self._loads_at(table, version)
+
+    def _loads_at(self, table: Table, version: int) -> Loads:
+        return json.loads(self.files.read_text(_pointer(table, version))) if version else {}
 
     def _loads(self, table: Table) -> Loads:
         return self._current(table)[1]

@@ -4,6 +4,7 @@ from storytide.sources import schemas
 from storytide.sources.schemas import (
     BINARY,
     BOOLEAN,
+    DATE,
     DOUBLE,
     FACT_FIELDS,
     INT,
@@ -27,6 +28,8 @@ DAILY_STEPS = (
 )
 
 _VISITOR_FIELDS = dict(visit_date=TEXT, full_visitor_id=TEXT)
+_READ_FIELDS = dict(session_id=LONG, story_id=TEXT, visit_start=TIMESTAMP)
+_UNRANKED_FIELDS = {name: kind for name, kind in FACT_FIELDS.items() if name != "daily_rank"}
 _KEYWORD_FIELDS = dict(story_id=TEXT, token=TEXT, occurrences=LONG, word_rank=INT)
 _TOPIC_FIELDS = dict(**_KEYWORD_FIELDS, job_number=LONG)
 
@@ -99,6 +102,35 @@ ACCEPTED_FAULTS = Table(
     "accepted_faults",
     record(name=TEXT, figures=TEXT, reason=TEXT, accepted_at=TIMESTAMP, required=("reason",)),
 )
+FACT_SEALS = Table(
+    "audit",
+    "fact_seals",
+    record(
+        level=TEXT,
+        sys_run_time=TIMESTAMP,
+        date_key=INT,
+        id_range=TEXT,
+        fact_rows=LONG,
+        fingerprint=TEXT,
+        facts_version=LONG,
+    ),
+    split_by="level",
+)
+CHANGED_RANGES = Table(
+    "audit",
+    "changed_ranges",
+    record(
+        sys_run_time=TIMESTAMP,
+        date_key=INT,
+        id_range=TEXT,
+        old_rows=LONG,
+        new_rows=LONG,
+        counts_agree=BOOLEAN,
+    ),
+)
+ROLLBACKS = Table(
+    "audit", "rollbacks", record(job_number=LONG, removed_facts=LONG, removed_stories=LONG)
+)
 RUN_TIME_LOG = Table(
     "audit",
     "run_times",
@@ -174,8 +206,14 @@ TOPIC_READER_SKETCHES = Table(
     record(token=TEXT, visit_date=TEXT, sketch=BINARY),
     split_by="visit_date",
 )
+ARCHIVE_FILES = Table(
+    "published",
+    "archive_files",
+    record(content=TEXT, path=TEXT, first_key=TEXT, last_key=TEXT, rows_before=LONG),
+)
+STAR_LAYOUT = Table("published", "star_layout", record(folder=TEXT, buckets=INT))
 
-# Live: kept current by the streams.
+# Live: kept current by the streams. Those with a ``revision`` hold changes, not current rows.
 LIVE_READS = Table(
     "live",
     "reads",
@@ -191,22 +229,19 @@ LIVE_READS = Table(
     ),
     split_by="visit_date",
 )
-LIVE_VISITS = Table(
-    "live",
-    "visits",
-    record(**_VISITOR_FIELDS, country=TEXT, city=TEXT, account_id=TEXT, slot=INT),
-    split_by="visit_date",
-    sorted_by="slot",
-)
 LIVE_PAGE_DIMENSIONS = Table(
     "live",
     "page_dimensions",
-    record(**_VISITOR_FIELDS, **PLACE_FIELDS, dim_index=INT, dim_value=TEXT, slot=INT),
+    record(**_VISITOR_FIELDS, **PLACE_FIELDS, dim_index=INT, dim_value=TEXT),
     split_by="visit_date",
-    sorted_by="slot",
+    sorted_by="full_visitor_id",
 )
 LIVE_FACTS = Table(
-    "live", "facts", record(visit_date=TEXT, **FACT_FIELDS, part=TEXT), split_by="part"
+    "live",
+    "fact_changes",
+    record(visit_date=TEXT, **_UNRANKED_FIELDS, revision=LONG),
+    split_by="visit_date",
+    sorted_by="story_id",
 )
 LIVE_CITY_READERS = Table(
     "live",
@@ -226,7 +261,7 @@ LIVE_CITY_READERS = Table(
 )
 LIVE_NEW_STORIES = Table(
     "live",
-    "new_stories",
+    "new_story_changes",
     record(
         story_id=TEXT,
         headline=TEXT,
@@ -234,24 +269,21 @@ LIVE_NEW_STORIES = Table(
         first_session_id=LONG,
         first_visit_start=TIMESTAMP,
         first_city=TEXT,
-        bucket=INT,
+        revision=LONG,
     ),
-    split_by="bucket",
+    sorted_by="story_id",
 )
 LIVE_STORY_VERSIONS = Table(
     "live", "story_versions", record(**STORY_FIELDS, week=TEXT), split_by="week"
 )
 LIVE_STORY_DATES = Table(
-    "live",
-    "story_dates",
-    record(story_id=TEXT, published_at=TIMESTAMP, bucket=INT),
-    split_by="bucket",
+    "live", "story_dates", record(story_id=TEXT, published_at=TIMESTAMP), sorted_by="story_id"
 )
 LIVE_KEYWORDS = Table(
     "live",
-    "keywords",
-    record(**_KEYWORD_FIELDS, published_at=TIMESTAMP, month=TEXT),
-    split_by="month",
+    "keyword_changes",
+    record(**_KEYWORD_FIELDS, published_at=TIMESTAMP, revision=LONG),
+    sorted_by="story_id",
 )
 LIVE_CITY_READS = Table(
     "live",
@@ -276,3 +308,59 @@ LIVE_ALERTS = Table(
     "alerts",
     record(country=TEXT, city=TEXT, token=TEXT, observed=LONG, expected=DOUBLE, p_value=DOUBLE),
 )
+CLOSED_HOURS = Table(
+    "live",
+    "closed_hours",
+    record(window_start=TIMESTAMP, story_id=TEXT, punctual_sessions=LONG, day=INT),
+    split_by="day",
+)
+HOUR_CORRECTIONS = Table(
+    "live",
+    "hour_corrections",
+    record(window_start=TIMESTAMP, story_id=TEXT, session_id=LONG, day=INT),
+    split_by="day",
+)
+HOUR_RECEIPTS = Table("live", "hour_receipts", record(session_id=LONG, day=INT), split_by="day")
+HOUR_PROGRESS = Table(
+    "live",
+    "hour_progress",
+    record(batch_id=LONG, watermark=TIMESTAMP, released_counts=LONG, released_reads=LONG),
+    sorted_by="batch_id",
+)
+LIVE_SHARES = Table(
+    "live",
+    "shares",
+    record(visit_date=TEXT, session_id=LONG, story_id=TEXT, country=TEXT, city=TEXT),
+    split_by="visit_date",
+    sorted_by="session_id",
+)
+EPISODE_EVENTS = Table(
+    "live",
+    "episode_events",
+    record(
+        country=TEXT,
+        city=TEXT,
+        token=TEXT,
+        event=TEXT,
+        opened_date=DATE,
+        alert_days=INT,
+        peak_date=DATE,
+        peak_observed=LONG,
+        peak_expected=DOUBLE,
+    ),
+    sorted_by="token",
+)
+ARRIVED_READS = Table("live", "arrived_reads", record(**_READ_FIELDS, part=TEXT), split_by="part")
+ARRIVED_VERSIONS = Table(
+    "live", "arrived_versions", record(**STORY_FIELDS, part=TEXT), split_by="part"
+)
+READ_MATCHES = Table(
+    "live", "read_matches", record(**_READ_FIELDS, published_at=TIMESTAMP, day=INT), split_by="day"
+)
+UNMATCHED_READS = Table("live", "unmatched_reads", record(**_READ_FIELDS, day=INT), split_by="day")
+MATCH_PROGRESS = Table(
+    "live",
+    "match_progress",
+    record(batch_id=LONG, visit_start=TIMESTAMP, published_at=TIMESTAMP),
+    sorted_by="batch_id",
+)

@@ -1,7 +1,15 @@
 """Streams that keep the store's live tables current as files arrive.
 
-Sessions can be days late and none may be dropped, so no watermark could ever release state.
-The streams therefore keep theirs in tables split by day, by hash bucket or by both. A batch
-appends what it brings, and reads and rewrites only the splits it touches. Applying a batch twice
-changes nothing, which makes a restart exact.
+Sessions can be days late, and none may be dropped. Where a result is final at some time, as a
+closed hour is, Spark's state store holds the running state and a watermark releases it; rows behind
+the watermark take a second way, through tables. Where any session may still change the result,
+all state lies in tables, to which a batch appends what it changes. Applying a batch twice changes
+nothing, which makes a restart exact.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task functions travel with their tasks, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql.streaming import StreamingQuery
-
 from storytide.operators.facts import FACT_LABELS
 from storytide.operators.joins import not_among
 from storytide.operators.stories import current_labels
@@ -14,11 +11,8 @@ from storytide.operators.terms import current_keywords
 from storytide.sources.inputs import Inputs
 from storytide.sources.scratch import materialize
 from storytide.sources.store import Store
-from storytide.streaming import sessions, stories
-from storytide.streaming.feeds import Feed
-
-# Starts or resumes a stream on a feed.
-Starter = Callable[[Feed], StreamingQuery]
+from storytide.streaming import episodes, hours, matching, sessions, stories
+from storytide.streaming.feeds import Starter
 
 
 def reads(store: Store, _: Inputs) -> Starter:
@@ -50,6 +44,20 @@ def keywords(store: Store, inputs: Inputs) -> Starter:
     return partial(stories.start_keywords, store, stop_list=inputs.stop_list)
 
 
+def hourly_readership(store: Store, _: Inputs) -> Starter:
+    return partial(hours.start_hours, store)
+
+
+def alert_episodes(store: Store, inputs: Inputs) -> Starter:
+    words = materialize(current_keywords(inputs.metadata, inputs.stop_list))
+    return partial(episodes.start_episodes, store, keywords=words)
+
+
+def matched_reads(store: Store, _: Inputs) -> Starter:
+    """Takes two feeds: the sessions, and then the story versions."""
+    return partial(matching.start_matching, store)
+
+
 # By the name of the live table that each keeps.
 STREAMS = {
     "reads": reads,
@@ -58,4 +66,17 @@ STREAMS = {
     "new_stories": new_stories,
     "alerts": alerts,
     "keywords": keywords,
+    "hourly_readership": hourly_readership,
+    "alert_episodes": alert_episodes,
+    "matched_reads": matched_reads,
+}
+
+# The live tables that are put together on reading, each as a function of the store.
+VIEWS = {
+    "facts": sessions.current_facts,
+    "new_stories": sessions.NEW_STORIES.current,
+    "keywords": stories.live_keywords,
+    "hourly_readership": hours.hourly_readership,
+    "alert_episodes": episodes.alert_episodes,
+    "matched_reads": matching.matched_reads,
 }

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -42,29 +43,79 @@ class Feed:
     ) -> StreamingQuery:
         """Start or resume the stream that maintains ``target``; its progress lies in the store."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        progress = store.files.location(f"streams/{target.name}")
-        writer = rows.writeStream.outputMode("update").trigger(**trigger)
+        progress = store.files.location(checkpoint_folder(target))
+        writer = rows.writeStream.outputMode("append").trigger(**trigger)
         tidy_batch = temporary_scratch()(apply_batch)
         return writer.foreachBatch(tidy_batch).start(checkpointLocation=progress)
 
 
+class Relay(NamedTuple):
+    """Streams of which each feeds the next, to be awaited or stopped as one."""
+
+    queries: Sequence[StreamingQuery]
+
+    def awaitTermination(self) -> None:
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+class Backlog(NamedTuple):
+    """A table to be delivered in the ``order`` of a number, or else dealt out row by row."""
+
+    rows: DataFrame
+    order: Column | None = None
+
+    def delivery(self, deliveries: int) -> Column:
+        if self.order is None:
+            return F.monotonically_increasing_id() % deliveries
+        shares = [number / deliveries for number in range(1, deliveries)]
+        borders = self.rows.select(self.order.alias("order")).approxQuantile("order", shares, 0.01)
+        return sum(((self.order > border).cast("int") for border in borders), F.lit(0))
+
+
+# Starts or resumes a stream on its feeds.
+Starter = Callable[..., StreamingQuery | Relay]
+
+
+def checkpoint_folder(target: Table) -> str:
+    """Where in a store Spark keeps the offsets and the state of the stream behind a table."""
+    return f"streams/{target.name}"
+
+
 def batch_name(batch_id: int) -> str:
     """The load under which a batch's rows are appended."""
     return f"batch-{batch_id}"
 
 
-@temporary_scratch()
-def replay(
-    rows: DataFrame, start: Callable[[Feed], StreamingQuery], deliveries: int = REPLAY_DELIVERIES
-) -> None:
+def replay(rows: DataFrame, start: Starter, deliveries: int = REPLAY_DELIVERIES) -> None:
     """Backfill a stream with all rows of a table, restarting it for each delivery.
 
     Rows are dealt out in turn, so days, copies and versions are spread over the deliveries.
     """
-    spark = rows.sparkSession
-    files = Folder(spark, scratch_folder(spark, "replay"))
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(files.location("waiting"))
-    for delivery in files.matching("waiting/delivery=*"):
-        files.rename(f"waiting/{delivery}", f"arrived/{delivery.replace('=', '-')}")
-        start(Feed(files.location("arrived"))).awaitTermination()
+    replay_together([Backlog(rows)], start, deliveries)
+
+
+@temporary_scratch()
+def replay_together(
+    backlogs: Sequence[Backlog], start: Starter, deliveries: int = REPLAY_DELIVERIES
+) -> None:
+    """``replay`` with one backlog for each feed of the stream; a delivery brings part of each."""
+    spark = backlogs[0].rows.sparkSession
+    folders = [Folder(spark, scratch_folder(spark, "replay")) for _ in backlogs]
+    for backlog, files in zip(backlogs, folders):
+        dealt = backlog.rows.withColumn("delivery", backlog.delivery(deliveries))
+        dealt.write.partitionBy("delivery").parquet(files.location("waiting"))
+        files.write_text("arrived/_started", "")
+    for number in range(deliveries):
+        due = [files for files in folders if files.exists(f"waiting/delivery={number}")]
+        for files in due:
+            files.rename(f"waiting/delivery={number}", f"arrived/delivery-{number}")
+        if due:
+            start(*(Feed(files.location("arrived")) for files in folders)).awaitTermination()

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storytide.functions.dates import date_to_key, format_day, parse_day
 from storytide.functions.sketches import estimated_readers, merged_sketch, reader_sketch
-from storytide.jobs.upkeep import replace_rows, split_values
+from storytide.jobs.upkeep import split_values
 from storytide.operators.alerts import (
     CITY_TOPIC,
     added_topic_readers,
     reading_alerts,
     window_start,
 )
-from storytide.operators.facts import VISITOR_DAY, story_facts
-from storytide.operators.joins import among, lookup, stack
+from storytide.operators.facts import (
+    CITY_STORY,
+    FACT_KEY,
+    changed_counts,
+    count_changes,
+    with_daily_rank,
+)
+from storytide.operators.joins import among, lookup, not_among, stack, with_keys
 from storytide.operators.sessions import (
-    ACCOUNT_DIMENSION,
     CITY,
-    PLACE,
-    STORY_DIMENSION,
     VISITOR,
     DayRange,
     page_dimensions,
@@ -29,16 +34,19 @@ from storytide.operators.sessions import (
     story_reads,
 )
 from storytide.sources import tables
-from storytide.sources.schemas import WEB_SESSIONS
+from storytide.sources.schemas import FACT_FIELDS, WEB_SESSIONS
 from storytide.sources.scratch import materialize
 from storytide.sources.store import Store
 from storytide.streaming.feeds import Feed, batch_name
-from storytide.streaming.state import bucket, extend, slot, stored_near
+from storytide.streaming.state import ChangeLog, bucket, extend
 
 READER_WINDOW = "48 hours"
 READER_WINDOW_STEP = "24 hours"
 
-CITY_DAY = (*CITY, "visit_date")
+# A row without counts deletes the earlier ones of its key.
+FACTS = ChangeLog(tables.LIVE_FACTS, FACT_KEY)
+NEW_STORIES = ChangeLog(tables.LIVE_NEW_STORIES, ["story_id"])
+
 FIRST_SESSION = ("first_visit_start", "first_session_id", "first_city")
 
 
@@ -61,56 +69,40 @@ def start_reads(store: Store, feed: Feed) -> StreamingQuery:
 def start_facts(
     store: Store, feed: Feed, reader_areas: DataFrame, labels: DataFrame
 ) -> StreamingQuery:
-    """Keep ``LIVE_FACTS`` equal to the story fact of all sessions so far.
+    """Keep ``current_facts`` equal to the story fact of all sessions so far.
 
-    One session can shift every rank of its city that day, so a batch derives the cities and days
-    it touches again, from their stored page dimensions. If it changes a visitor's account, the
-    new one is handed to each city that the visitor was in that day, which touches those too.
+    A batch looks up what its own visitors showed earlier that day, works out by how much they
+    change the counts, and upserts or deletes just the rows that change.
     """
-    part = F.concat_ws("-", "visit_date", bucket(*CITY))
 
     def apply_batch(dimensions: DataFrame, batch_id: int) -> None:
-        batch = batch_name(batch_id)
-        if batch in store.loads(tables.LIVE_VISITS):
+        if batch_name(batch_id) in store.loads(tables.LIVE_PAGE_DIMENSIONS):
             return
-        dimensions = materialize(dimensions.distinct())
-        visits = materialize(_changed_visits(store, dimensions))
-        accounts = visits.where("account_id IS NOT NULL").selectExpr(
-            VISITOR, *CITY_DAY, f"{ACCOUNT_DIMENSION} AS dim_index", "account_id AS dim_value"
-        )
-        news = stack(dimensions.where(F.col("dim_index") == STORY_DIMENSION), accounts)
-        extend(store, tables.LIVE_PAGE_DIMENSIONS, news.withColumn("slot", slot(*CITY)), batch)
-
-        touched = materialize(news.select(*CITY_DAY).distinct())
-        placed = touched.withColumns({"slot": slot(*CITY), "part": part})
-        known = among(stored_near(store, tables.LIVE_PAGE_DIMENSIONS, placed), touched, *CITY_DAY)
-        facts = story_facts(known, reader_areas, labels).withColumn("part", part)
-        replace_rows(store, tables.LIVE_FACTS, touched, facts, split_values(placed, "part"))
-        # Visits go last: until they are stored, a replayed batch finds the same changes.
-        extend(store, tables.LIVE_VISITS, visits, batch)
+        arrived = materialize(dimensions.distinct())
+        days = split_values(arrived, "visit_date")
+        stored = store.read(tables.LIVE_PAGE_DIMENSIONS, days)
+        earlier = materialize(with_keys(stored, arrived, VISITOR))
+        added = materialize(not_among(arrived, earlier, VISITOR, *arrived.drop(VISITOR).columns))
+        changes = materialize(count_changes(earlier, added, reader_areas))
+        known = among(FACTS.current(store, days, changes), changes, *CITY_STORY)
+        before = materialize(known.where("uvs IS NOT NULL"))
+        after = lookup(changed_counts(before, changes), labels, ["story_id"], "left")
+        FACTS.replace(store, after, batch_id)
+        # Dimensions go last: until they are stored, a replayed batch finds the same changes.
+        extend(store, tables.LIVE_PAGE_DIMENSIONS, added, batch_name(batch_id))
 
     dimensions = page_dimensions(feed.read(store.spark, WEB_SESSIONS)).dropna(subset="dim_value")
-    arrivals = dimensions.select(*VISITOR_DAY, *PLACE, "dim_index", "dim_value")
+    arrivals = dimensions.select(*tables.LIVE_PAGE_DIMENSIONS.schema.names)
     return feed.start(arrivals, apply_batch, store, tables.LIVE_FACTS)
 
 
-def _changed_visits(store: Store, dimensions: DataFrame) -> DataFrame:
-    """Each visitor, day and city that is new or has a new account, with the account of the day."""
-    account = F.when(F.col("dim_index") == ACCOUNT_DIMENSION, F.col("dim_value"))
-    arrived = dimensions.select(
-        *VISITOR_DAY, *CITY, account.alias("account_id"), slot(VISITOR).alias("slot")
-    )
-    stored = stored_near(store, tables.LIVE_VISITS, arrived)
-    earlier = among(stored, arrived, *VISITOR_DAY).withColumn("told", F.struct("account_id"))
-    cities = (
-        stack(arrived, earlier)
-        .groupBy(*VISITOR_DAY, *CITY, "slot")
-        .agg(F.max("account_id").alias("account_id"), F.max("told").alias("told"))
-    )
-    # A visitor has one row for each city here, however many sessions they have.
-    greatest = F.max("account_id").over(Window.partitionBy(*VISITOR_DAY))
-    current = cities.withColumn("account_id", greatest)
-    return current.where(~F.col("told").eqNullSafe(F.struct("account_id"))).drop("told")
+def current_facts(store: Store, days: Collection[str] | None = None) -> DataFrame:
+    """The live story fact, of all days or some.
+
+    Ranks are given on reading, since one new reader can shift every rank of a place.
+    """
+    ranked = with_daily_rank(FACTS.current(store, days).where("uvs IS NOT NULL"))
+    return ranked.select("visit_date", *FACT_FIELDS)
 
 
 def start_city_readers(store: Store, feed: Feed, sites: DataFrame) -> StreamingQuery:
@@ -145,24 +137,23 @@ def start_city_readers(store: Store, feed: Feed, sites: DataFrame) -> StreamingQ
 
 
 def start_new_stories(store: Store, feed: Feed, unstored: DataFrame) -> StreamingQuery:
-    """Keep ``LIVE_NEW_STORIES``: each ``unstored`` story that was read, with its first session.
+    """Keep ``NEW_STORIES``: each ``unstored`` story that was read, with its first session.
 
     ``unstored`` has one row per ``story_id``, with its ``headline`` and ``primary_site``.
-    The table is its own state: nothing is kept of other stories, and a batch rewrites only the
-    buckets in which it finds a new story or an earlier session.
+    The table is its own state: nothing is kept of other stories, and a batch writes only the
+    stories that are new or for which it has an earlier session.
     """
     first_session = F.struct(*FIRST_SESSION)
 
-    def apply_batch(reads: DataFrame, _: int) -> None:
+    def apply_batch(reads: DataFrame, batch_id: int) -> None:
         earliest = reads.groupBy("story_id").agg(F.min(first_session).alias("first"))
-        placed = earliest.select("story_id", "first.*", bucket("story_id").alias("bucket"))
-        sighted = materialize(placed.join(unstored, "story_id"))
-        stored = store.read(tables.LIVE_NEW_STORIES, split_values(sighted, "bucket"))
+        sighted = materialize(earliest.select("story_id", "first.*").join(unstored, "story_id"))
+        stored = NEW_STORIES.current(store, wanted=sighted)
         so_far = stored.select("story_id", first_session.alias("so_far"))
         earlier = F.col("so_far").isNull() | (first_session < F.col("so_far"))
-        found = materialize(sighted.join(so_far, "story_id", "left").where(earlier).drop("so_far"))
-        if buckets := split_values(found, "bucket"):
-            replace_rows(store, tables.LIVE_NEW_STORIES, found.select("story_id"), found, buckets)
+        found = materialize(sighted.join(so_far, "story_id", "left").where(earlier))
+        if not found.isEmpty():
+            NEW_STORIES.replace(store, found, batch_id)
 
     reads = story_reads(feed.read(store.spark, WEB_SESSIONS))
     arrivals = reads.select("story_id", "visit_start", "session_id", "city")

@@ -2,48 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate
 from operator import methodcaller
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storytide.sources.store import Store, Table
+from storytide.operators.joins import with_keys
+from storytide.operators.ranking import top_rows
+from storytide.sources.scratch import small_table
+from storytide.sources.store import Step, Store, Table
+from storytide.streaming.feeds import batch_name
 
-# Both are fixed for the life of a store. A bucket is a folder, which can be rewritten alone; a
-# slot is a stretch of a sorted file, which can be read alone.
+# Fixed for the life of a store.
 BUCKETS = 8
-SLOTS = 256
-# When a split has gathered so many folders, they are merged into one.
+# When a split has gathered so many folders, its small ones are merged.
 MAX_FOLDERS = 8
 
-Merge = Callable[[DataFrame], DataFrame]
 
+class ChangeLog(NamedTuple):
+    """A table that is updated by appending: the rows of a ``group`` replace its earlier ones.
 
-def bucket(*keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+    Rows carry their batch as ``revision``. Readers take each group's latest, and merges drop the
+    others, so a batch writes no more than the groups it changes.
+    """
+
+    table: Table
+    group: Sequence[str]
 
+    def replace(self, store: Store, rows: DataFrame, batch_id: int) -> None:
+        """Let ``rows`` replace the groups they belong to, unless this batch has done so."""
+        revised = rows.withColumn("revision", F.lit(batch_id).cast("long"))
+        fitting = revised.select(*self.table.schema.names)
+        extend(store, self.table, fitting, batch_name(batch_id), self._latest)
 
-def slot(*keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
+    def current(
+        self, store: Store, splits: Collection | None = None, wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows that hold now; optionally of some splits, and of the ``wanted`` sort keys."""
+        rows = store.read(self.table, splits)
+        if wanted is not None:
+            rows = with_keys(rows, wanted, self.table.sorted_by)
+        return self._latest(rows).drop("revision")
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        newest_first = [F.desc("revision")]
+        return top_rows(rows, self.group, newest_first, 1, "place", keep_ties=True).drop("place")
 
-def stored_near(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """What a table holds for the days and slots of ``rows``."""
-    days, slots = rows.agg(F.collect_set("visit_date"), F.collect_set("slot")).first()
-    return store.read(table, days).where(F.col("slot").isin(slots))
+
+def bucket(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
 
 
 def extend(
-    store: Store, table: Table, rows: DataFrame, batch: str, merge: Merge = methodcaller("distinct")
+    store: Store, table: Table, rows: DataFrame, batch: str, merge: Step = methodcaller("distinct")
 ) -> list[str]:
     """Append a batch's rows, unless an earlier attempt has, and return the splits they lie in.
 
-    Crowded splits are first rewritten through ``merge``, so that neither files nor names of
-    batches pile up.
+    The small folders of crowded splits are first rewritten through ``merge``, so that neither
+    files nor names of batches pile up.
     """
     if batch not in store.loads(table):
-        if crowded := store.crowded_splits(table, MAX_FOLDERS):
-            store.replace_splits(table, merge(store.read(table, crowded)), crowded)
+        crowded = store.crowded_splits(table, MAX_FOLDERS)
+        if small := {folder for sizes in crowded for folder in worth_merging(sizes)}:
+            store.merge_folders(table, small, merge)
         store.append(table, rows, batch)
     return store.splits(table, batch)
+
+
+def worth_merging(sizes: Mapping[str, int]) -> list[str]:
+    """The most folders, from the smallest up, of which none is larger than all others together.
+
+    Every merge thus doubles the folder that a row lies in, so a row is rewritten a logarithmic
+    number of times, and a logarithmic number of folders is left.
+    """
+    folders = sorted(sizes, key=sizes.get)
+    totals = accumulate(map(sizes.get, folders))
+    balanced = [n for n, total in enumerate(totals, 1) if 2 * sizes[folders[n - 1]] <= total]
+    return folders[: max(balanced, default=0)]
+
+
+def note_progress(store: Store, log: Table, batch_id: int, **figures) -> None:
+    """Keep one row of figures on a batch. As its last write, this also marks the batch as done."""
+    row = small_table(store.spark, log.schema, [dict(figures, batch_id=batch_id)])
+    extend(store, log, row, batch_name(batch_id))

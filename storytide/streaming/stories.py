@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storytide.jobs.upkeep import replace_rows, split_values
-from storytide.operators.joins import among
+from storytide.jobs.upkeep import split_values
+from storytide.operators.joins import among, with_keys
 from storytide.operators.stories import PRECEDENCE, best_rows
 from storytide.operators.terms import frequent_words, term_counts
 from storytide.sources import tables
@@ -15,17 +15,18 @@ from storytide.sources.schemas import STORY_METADATA
 from storytide.sources.scratch import materialize
 from storytide.sources.store import Store
 from storytide.streaming.feeds import Feed, batch_name
-from storytide.streaming.state import bucket, extend
+from storytide.streaming.state import ChangeLog, extend
 
 UNDATED = "undated"
+# A version without terms has one row without a token, which replaces the story's earlier words.
+KEYWORDS = ChangeLog(tables.LIVE_KEYWORDS, ["story_id"])
 
 
 def start_keywords(store: Store, feed: Feed, stop_list: DataFrame) -> StreamingQuery:
-    """Keep ``LIVE_KEYWORDS`` equal to the keywords of each story's best version so far.
+    """Keep ``live_keywords`` equal to the keywords of each story's best version so far.
 
-    Winning versions are appended. A narrow index of their dates, in buckets by story, settles
-    nearly every contest; a stored body is read only for a rival of the very same date. Keywords
-    are rewritten only in the months that a story leaves or enters.
+    Winning versions and their keywords are appended. A narrow index of their dates settles nearly
+    every contest; a stored body is read only for a rival of the very same date.
     """
 
     def apply_batch(versions: DataFrame, batch_id: int) -> None:
@@ -33,53 +34,45 @@ def start_keywords(store: Store, feed: Feed, stop_list: DataFrame) -> StreamingQ
         if batch in store.loads(tables.LIVE_STORY_DATES):
             return
         better = materialize(_improvements(store, versions))
-        months = split_values(better.selectExpr("explode(array(month, old_month))").dropna(), "col")
-        if not months:
+        if better.isEmpty():
             return
-        counts = term_counts(better, stop_list, ["story_id", "published_at", "month"])
-        stale = better.select("story_id")
-        replace_rows(store, tables.LIVE_KEYWORDS, stale, frequent_words(counts), months)
-        extend(store, tables.LIVE_STORY_VERSIONS, better.drop("old_month", "month"), batch)
+        dates = better.select("story_id", "published_at")
+        words = frequent_words(term_counts(better, stop_list))
+        KEYWORDS.replace(store, dates.join(words, "story_id", "left"), batch_id)
+        extend(store, tables.LIVE_STORY_VERSIONS, better, batch)
         # The index goes last: until it has the batch, a replay finds the same improvements.
-        dates = better.select("story_id", "published_at", bucket("story_id").alias("bucket"))
         extend(store, tables.LIVE_STORY_DATES, dates, batch, _latest_dates)
 
     arrivals = feed.read(store.spark, STORY_METADATA)
     return feed.start(arrivals, apply_batch, store, tables.LIVE_KEYWORDS)
 
 
-def _improvements(store: Store, versions: DataFrame) -> DataFrame:
-    """The best arrived version of each story, where it beats the stored one.
+def live_keywords(store: Store) -> DataFrame:
+    """The keywords of each story's best version so far, with that version's date."""
+    return KEYWORDS.current(store).where("token IS NOT NULL")
 
-    ``week`` and ``month`` are those of its date, ``old_month`` that of the version it replaces.
-    """
-    dated = {period: _first_day_of(period) for period in ("week", "month")}
-    buckets = split_values(versions.select(bucket("story_id").alias("bucket")), "bucket")
-    index = among(store.read(tables.LIVE_STORY_DATES, buckets), versions, "story_id")
-    known = _latest_dates(index).select(
-        "story_id", F.struct("published_at").alias("old"), dated["month"].alias("old_month")
-    )
+
+def _improvements(store: Store, versions: DataFrame) -> DataFrame:
+    """The best arrived version of each story with its ``week``, where it beats the stored one."""
+    monday = F.date_format(F.trunc(F.to_date("published_at"), "week"), "yyyyMMdd")
+    index = with_keys(store.read(tables.LIVE_STORY_DATES), versions, "story_id")
+    known = _latest_dates(index).select("story_id", F.struct("published_at").alias("old"))
     # Inside a struct, a null date compares as the earliest.
     date, old = F.struct("published_at"), F.col("old")
     contenders = materialize(
         best_rows(versions, PRECEDENCE)
         .join(known, "story_id", "left")
         .where(old.isNull() | (date >= old))
-        .withColumns({**dated, "tied": date == old})
+        .withColumns({"week": F.coalesce(monday, F.lit(UNDATED)), "tied": date == old})
     )
 
     tied = contenders.where("tied")
     stored = store.read(tables.LIVE_STORY_VERSIONS, split_values(tied, "week"))
     rivals = among(stored, tied, "story_id").withColumn("stored", F.lit(True))
     contest = contenders.withColumn("stored", F.lit(False)).unionByName(rivals, True)
-    winners = best_rows(contest, [*PRECEDENCE, "stored", *dated, "old_month"])
+    winners = best_rows(contest, [*PRECEDENCE, "stored", "week"])
     return winners.where("NOT stored").drop("stored")
 
 
 def _latest_dates(dates: DataFrame) -> DataFrame:
-    return dates.groupBy("story_id", "bucket").agg(F.max("published_at").alias("published_at"))
-
-
-def _first_day_of(period: str) -> Column:
-    first_day = F.trunc(F.to_date("published_at"), period)
-    return F.coalesce(F.date_format(first_day, "yyyyMMdd"), F.lit(UNDATED))
+    return dates.groupBy("story_id").agg(F.max("published_at").alias("published_at"))

@@ -34,6 +34,24 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame: DataFrame, folder: str) -> int:
+    """Collect a frame, and count the rows that its scans read from files below a folder."""
+
+    def scanned(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            is_wanted = folder in step.relation().location().rootPaths().toString()
+            return is_wanted * step.metrics().apply("numOutputRows").value()
+        if kind.endswith("QueryStageExec"):
+            return scanned(step.plan())
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(step.executedPlan())
+        return sum(scanned(step.children().apply(n)) for n in range(step.children().size()))
+
+    frame.collect()
+    return scanned(frame._jdf.queryExecution().executedPlan())
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table in the folder."""
     database = duckdb.connect()
@@ -71,8 +89,12 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(result: Result, folder: str, name: str) -> None:
     """The result has the columns, types and rows of the SQL definition called ``name``."""
+    assert_matches_statement(result, folder, sql_definition(name))
+
+
+def assert_matches_statement(result: Result, folder: str, statement: str) -> None:
     database = connect(folder)
-    expected = database.sql(sql_definition(name))
+    expected = database.sql(statement)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result.rows, expected.fetchall())

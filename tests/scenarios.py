@@ -6,6 +6,7 @@ a module to be reached starts all of that module's selected ones side by side.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
@@ -20,7 +21,8 @@ from storytide.operators.audit import VolumeBand
 from storytide.operators.terms import frequent_words
 from storytide.sources import schemas
 from storytide.sources.inputs import Inputs
-from storytide.sources.store import Store
+from storytide.sources.store import Store, Table
+from storytide.streaming.catalogue import VIEWS
 from storytide.streaming.feeds import Feed
 from tests.compare import rows_of
 from tests.made_up import hit, session, story, write_tables
@@ -66,17 +68,43 @@ class World:
     def stored(self, table, *columns: str) -> list[tuple]:
         return rows_of(self.store.read(table).select(*columns))
 
-    def deliver(self, start, *rows, schema=schemas.WEB_SESSIONS) -> None:
-        arrivals = Path(self.feed.folder)
+    def live(self, view: str, *columns: str) -> list[tuple]:
+        return rows_of(VIEWS[view](self.store).select(*columns or "*"))
+
+    def second_feed(self) -> Feed:
+        (self.folder / "more arrivals").mkdir(exist_ok=True)
+        return Feed(str(self.folder / "more arrivals"))
+
+    def drop_off(self, *rows, schema=schemas.WEB_SESSIONS, feed: Feed | None = None) -> None:
+        arrivals = Path((feed or self.feed).folder)
+        number = len(list(arrivals.iterdir()))
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
-        pq.write_table(table, arrivals / f"{len(list(arrivals.iterdir()))}.parquet")
-        start(self.feed).awaitTermination()
+        pq.write_table(table, path := arrivals / f"{number}.parquet")
+        # Spark takes files in the order of their times, which must therefore differ.
+        os.utime(path, (path.stat().st_mtime + number,) * 2)
 
-    def repeat_last_batch(self, start) -> None:
-        """As after a stop between a batch's writes and Spark's note that the batch is done."""
-        commit = max(self.folder.glob("store/streams/*/commits/[0-9]"))
-        for note in commit.parent.glob(f"*{commit.name}*"):
-            note.unlink()
+    def deliver(self, start, *rows, schema=schemas.WEB_SESSIONS):
+        self.drop_off(*rows, schema=schema)
         query = start(self.feed)
         query.awaitTermination()
-        assert query.recentProgress[0]["batchId"] == int(commit.name)
+        return query
+
+    def repeat_last_batch(self, start, stream: str = "*") -> None:
+        """As after a stop between a batch's writes and Spark's note that the batch is done."""
+        commits = self.folder.glob(f"store/streams/{stream}/commits/[0-9]*")
+        commit = max(commits, key=lambda path: int(path.name))
+        for note in (commit, *commit.parent.glob(f".{commit.name}.*")):
+            note.unlink()
+        start(self.feed).awaitTermination()
+        assert commit.exists()
+
+    def failing_after(self, table: Table) -> Store:
+        """A view of the store with which a batch fails right after its write to a table."""
+
+        class FailingStore(Store):
+            def append(self, target: Table, rows, load: str) -> None:
+                super().append(target, rows, load)
+                if target is table:
+                    raise OSError("the store went away")
+
+        return FailingStore(self.spark, self.store.files.root)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 from functools import partial
 
+from storytide.plans.facts.queries import story_fact
 from storytide.sources import schemas, tables
-from storytide.sources.schemas import INT, TEXT, record
+from storytide.sources.schemas import INT, LONG, TEXT, record
 from storytide.sources.store import Table
 from storytide.streaming import catalogue as streams
-from storytide.streaming.state import BUCKETS, MAX_FOLDERS, extend
+from storytide.streaming.state import MAX_FOLDERS, ChangeLog, extend, worth_merging
+from tests.compare import rows_of
 from tests.made_up import frame, hit, session, story
 from tests.scenarios import THREE_DAYS, scenario
 
@@ -18,6 +21,10 @@ def files_of(world, table: Table, folder: str = "") -> set[str]:
     return {path for path in world.store.read(table).inputFiles() if folder in path}
 
 
+def rows_written(world, table: Table, batch_id: int) -> int:
+    return world.store.read(table, loads=[f"batch-{batch_id}"]).count()
+
+
 def town(number: int) -> tuple:
     return ("Land", f"Town {number}", "1", "2")
 
@@ -37,28 +44,93 @@ def test_streamed_reads_are_stored_once(world):
 def test_a_later_session_replaces_rows_of_the_streamed_fact(world):
     areas = [{"account_id": "R1", "functional_area": "Finance"}]
     start = streams.facts(world.store, world.inputs(reader_areas=areas))
-    figures = partial(world.stored, tables.LIVE_FACTS, "story_id", "functional_area", "daily_rank")
+    figures = partial(world.live, "facts", "story_id", "functional_area", "daily_rank")
     world.deliver(start, session("u", "20240301", hit("b")), session("u", "20240302", hit("c")))
     assert figures() == [("b", "n/a", 1), ("c", "n/a", 1)]
-    other_day = files_of(world, tables.LIVE_FACTS, "part=20240302")
+    other_day = files_of(world, tables.LIVE_FACTS, "visit_date=20240302")
     world.deliver(start, session("u", "20240301", hit("a", "b", account="R1")))
     world.repeat_last_batch(start)
     assert figures() == [("a", "Finance", 1), ("b", "Finance", 2), ("c", "n/a", 1)]
-    assert other_day and files_of(world, tables.LIVE_FACTS, "part=20240302") == other_day
+    assert other_day and files_of(world, tables.LIVE_FACTS, "visit_date=20240302") == other_day
 
 
 @scenario
-def test_one_session_leaves_most_files_of_a_large_day_untouched(world):
+def test_one_session_leaves_all_files_of_a_large_day_untouched(world):
     start = streams.facts(world.store, world.inputs())
     crowd = [session(f"v{n}", "20240301", hit("b"), place=town(n % 200)) for n in range(2000)]
     world.deliver(start, *crowd)
     before = files_of(world, tables.LIVE_FACTS)
     world.deliver(start, session("v7", "20240301", hit("a"), place=town(3)))
-    assert len(before) == BUCKETS and len(before - files_of(world, tables.LIVE_FACTS)) == 1
-    figures = world.stored(tables.LIVE_FACTS, "story_id", "uvs", "daily_rank")
+    assert before < files_of(world, tables.LIVE_FACTS)
+    assert rows_written(world, tables.LIVE_FACTS, 1) == 1
+    figures = world.live("facts", "story_id", "uvs", "daily_rank")
     assert figures == [("a", 1, 2)] + [("b", 10, 1)] * 200
 
 
+@scenario
+def test_a_hundredth_of_a_day_in_many_cities_writes_just_the_rows_that_it_changes(world):
+    chance = random.Random(1)
+
+    def visit() -> dict:
+        stories = [f"story {int(chance.paretovariate(0.3))}" for _ in range(3)]
+        read = hit(*stories, account=chance.choice([None, None, "R0", "R1", "R2", "unlisted"]))
+        place = (*town(chance.randrange(40))[:3], chance.choice("12"))
+        return session(f"v{chance.randrange(3000)}", "20240301", read, place=place)
+
+    day = [visit() for _ in range(6000)]
+    areas = [{"account_id": f"R{n}", "functional_area": f"area {n}"} for n in range(3)]
+    inputs = world.inputs(web_sessions=day, reader_areas=areas)
+    start = streams.facts(world.store, inputs)
+    world.deliver(start, *day[60:])
+    files, before = files_of(world, tables.LIVE_FACTS), world.live("facts")
+    world.deliver(start, *day[:60])
+    facts = world.live("facts")
+    assert facts == rows_of(story_fact(world.spark, inputs.folder))
+    assert files < files_of(world, tables.LIVE_FACTS)
+    differing = {row[:-1] for row in before} ^ {row[:-1] for row in facts}
+    changed = {(*row[:6], row[8]) for row in differing}
+    assert rows_written(world, tables.LIVE_FACTS, 1) == len(changed) < len(facts) / 10
+
+
+@scenario
+def test_story_streams_write_only_the_stories_of_a_batch(world):
+    stories = [story(f"s{n:03d}", "bond yield") for n in range(500)]
+    visits = [session("u", "20240301", hit(one["story_id"])) for one in stories]
+    spot = streams.new_stories(world.store, world.inputs(story_metadata=stories))
+    extract, versions = streams.keywords(world.store, world.inputs()), world.second_feed()
+    for part in (slice(5, None), slice(5)):
+        world.deliver(spot, *visits[part])
+        world.drop_off(*stories[part], schema=schemas.STORY_METADATA, feed=versions)
+        extract(versions).awaitTermination()
+    assert (len(world.live("new_stories")), len(world.live("keywords"))) == (500, 1000)
+    written = [tables.LIVE_NEW_STORIES, tables.LIVE_STORY_DATES, tables.LIVE_KEYWORDS]
+    assert [rows_written(world, table, 1) for table in written] == [5, 5, 10]
+
+
+@scenario
+def test_a_change_log_keeps_each_groups_latest_rows_and_leaves_its_large_folder_alone(world):
+    table = Table("live", "notes", record(key=INT, value=TEXT, revision=LONG), sorted_by="key")
+    log, chance, latest = ChangeLog(table, ["key"]), random.Random(2), {}
+    for number in range(MAX_FOLDERS + 3):
+        keys = chance.sample(range(6), 2) if number else range(5000)
+        news = {key: [str(chance.random()) for _ in range(chance.randint(1, 3))] for key in keys}
+        rows = [(key, value) for key in news for value in news[key]]
+        log.replace(world.store, frame(world.spark, "key int, value string", rows), number)
+        latest |= news
+    assert rows_of(log.current(world.store)) == sorted((k, v) for k in latest for v in latest[k])
+    assert len(world.store.loads(table)) < MAX_FOLDERS and "batch-0" in world.store.loads(table)
+
+
+def test_merging_by_size_rewrites_a_row_only_a_few_times():
+    sizes, rewritten = {}, 0
+    for number in range(10_000):
+        if len(sizes) >= MAX_FOLDERS and (merged := sum(map(sizes.pop, worth_merging(sizes)))):
+            sizes[f"merged-{number}"], rewritten = merged, rewritten + merged
+        sizes[f"batch-{number}"] = 1
+        assert len(sizes) <= 15
+    assert rewritten < 10 * 10_000
+
+
 @scenario
 def test_an_account_reaches_the_visitors_earlier_and_later_cities(world):
     areas = [{"account_id": f"R{n}", "functional_area": f"area {n}"} for n in (1, 2)]
@@ -66,7 +138,7 @@ def test_an_account_reaches_the_visitors_earlier_and_later_cities(world):
     for number, account in enumerate(["R1", "R2", None]):
         visit = session("u", "20240301", hit("a", account=account), place=town(number))
         world.deliver(start, visit)
-    assert world.stored(tables.LIVE_FACTS, "functional_area") == [("area 2",)] * 3
+    assert world.live("facts", "functional_area") == [("area 2",)] * 3
 
 
 @scenario
@@ -98,10 +170,10 @@ def test_late_and_repeated_readers_are_merged_into_their_windows(world):
 def test_an_earlier_session_corrects_a_new_story(world):
     start = streams.new_stories(world.store, world.inputs(**THREE_DAYS))
     world.deliver(start, session("u", "20240302", hit("a", "unknown"), session_id=1))
-    assert world.stored(tables.LIVE_NEW_STORIES, "first_session_id") == [(1,)]
+    assert world.live("new_stories", "first_session_id") == [(1,)]
     world.deliver(start, session("v", "20240301", hit("a"), session_id=2, place=None))
     world.repeat_last_batch(start)
-    assert world.stored(tables.LIVE_NEW_STORIES, "first_session_id", "first_city") == [(2, None)]
+    assert world.live("new_stories", "first_session_id", "first_city") == [(2, None)]
     before = files_of(world, tables.LIVE_NEW_STORIES)
     world.deliver(start, session("w", "20240303", hit("a")))
     assert files_of(world, tables.LIVE_NEW_STORIES) == before
@@ -134,10 +206,10 @@ def test_streamed_keywords_follow_the_best_version(world):
     )
     world.repeat_last_batch(start)
     deliver(story("b", "zinc"))
-    assert world.stored(tables.LIVE_KEYWORDS, "story_id", "token") == [("a", "bond"), ("c", "wind")]
+    assert world.live("keywords", "story_id", "token") == [("a", "bond"), ("c", "wind")]
 
     bodies = files_of(world, tables.LIVE_STORY_VERSIONS)
     deliver(story("a", "tied and greater"), story("c", "tied and less", published_at=april))
-    assert ("a", "greater") in world.stored(tables.LIVE_KEYWORDS, "story_id", "token")
-    assert ("c", "wind") in world.stored(tables.LIVE_KEYWORDS, "story_id", "token")
+    assert ("a", "greater") in world.live("keywords", "story_id", "token")
+    assert ("c", "wind") in world.live("keywords", "story_id", "token")
     assert bodies < files_of(world, tables.LIVE_STORY_VERSIONS)
