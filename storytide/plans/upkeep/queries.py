@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storytide.jobs import publish, upkeep
-from storytide.operators.facts import place_rankings
+from storytide.jobs.archive import look_up_stories, publish_archive
+from storytide.jobs.star import Star, publish_star
+from storytide.operators.facts import place_rankings, repaired_facts
 from storytide.operators.sessions import (
     day_range,
     delivery_summary,
     split_by_punctuality,
     story_reads,
 )
-from storytide.operators.stories import PRECEDENCE, best_rows
+from storytide.operators.stories import PRECEDENCE, best_rows, current_labels
 from storytide.operators.terms import current_keywords
 from storytide.sources import tables
 from storytide.sources.inputs import Inputs
@@ -78,6 +80,23 @@ def story_topic_star(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_topic_star(Store.in_scratch(spark), inputs.fact_history, keywords)
 
 
+def story_ordered_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The bodies and topics of production's last day, fetched from an archive in story order."""
+    inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
+    publish_archive(store, inputs.metadata, inputs.stop_list)
+    last_day = inputs.fact_history.agg(F.max("date_key")).first()[0]
+    return look_up_stories(store, inputs.fact_history.where(F.col("date_key") == last_day))
+
+
+def stored_topic_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic's daily reads and lead story, from tables stored to join without a shuffle."""
+    inputs, store = Inputs(spark, folder), Store.in_scratch(spark)
+    keywords = current_keywords(inputs.metadata, inputs.stop_list)
+    headlines = current_labels(inputs.metadata, "headline")
+    publish_star(store, repaired_facts(inputs.fact_history), keywords, headlines)
+    return Star.open(store).topic_history()
+
+
 def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Each place's daily top ten, as read back from the CSV files written for dashboards."""
     facts = Inputs(spark, folder).fact_history
