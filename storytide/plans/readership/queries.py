@@ -12,6 +12,7 @@ from storytide.operators.facts import latest_loads
 from storytide.operators.joins import lookup
 from storytide.operators.sentiment import audience_tone, sentiment_scores
 from storytide.operators.sessions import story_reads
+from storytide.operators.spells import visitor_spells
 from storytide.operators.stories import current_labels, current_versions, current_versions_of
 from storytide.operators.terms import term_counts
 from storytide.sources.inputs import Inputs
@@ -86,6 +87,11 @@ def audience_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return audience_tone(story_reads(inputs.sessions), scores)
 
 
+def reading_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's reading, cut into spells at pauses of over 30 minutes."""
+    return visitor_spells(story_reads(Inputs(spark, folder).sessions))
+
+
 def city_rank_movers(spark: SparkSession, folder: str) -> DataFrame:
     """How stories climb and fall from one day to the next in each city, by the production fact."""
     return readership.rank_movements(latest_loads(Inputs(spark, folder).fact_history))
