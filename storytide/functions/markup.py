@@ -18,9 +18,16 @@ PARAGRAPH = f"(?i){PARAGRAPH_START}([^<]*+(?:(?!{PARAGRAPH_START}|{PARAGRAPH_END
 # The second branch takes an unclosed "<" with all that follows, so it is scanned only once.
 TAG_OR_REST = r"<[^>]*+>|(<[^>]*+)"
 
+NUMERIC_REFERENCE = r"^#(?:[0-9]+|[xX]\p{XDigit}+)\z"
+# Seven digits cover Unicode; a longer number extracts nothing and counts as invalid.
+DECIMAL_REFERENCE = r"^#0*([0-9]{1,7})\z"
+HEX_REFERENCE = r"^#[xX]0*(\p{XDigit}{1,7})\z"
+# The byte order mark keeps a decoded U+FEFF from being taken for one.
+AS_UTF_32 = "0000FEFF%08X"
 REPLACEMENT_CHARACTER = 0xFFFD
 # HTML reads the numbers of these control characters as Windows-1252.
-WINDOWS_RANGE = range(0x80, 0xA0)
+WINDOWS_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
+WINDOWS_CHARACTERS = "".join(html.unescape(f"&#{ord(control)};") for control in WINDOWS_CONTROLS)
 # Spark searches a map from the front, so the references that are in daily use go first.
 COMMON_REFERENCES = ("amp", "quot", "lt", "gt", "nbsp", "copy", "middot", "apos")
 
@@ -63,23 +70,22 @@ def decode_references(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, "&"), decode), "")
 
 
-def _named(name: Column) -> Column:
+def named_characters() -> str:
+    """All named references with their characters, as a JSON object."""
     names = [*COMMON_REFERENCES, *(key[:-1] for key in html5 if key.endswith(";"))]
-    characters = json.dumps({key: html5[f"{key};"] for key in names})
-    return F.try_element_at(F.from_json(F.lit(characters), "map<string,string>"), name)
+    return json.dumps({key: html5[f"{key};"] for key in names})
+
+
+def _named(name: Column) -> Column:
+    return F.try_element_at(F.from_json(F.lit(named_characters()), "map<string,string>"), name)
 
 
 def _numeric(name: Column) -> Column:
-    # Seven digits cover Unicode; a longer number extracts nothing and counts as invalid.
-    decimal = F.regexp_extract(name, r"^#0*([0-9]{1,7})\z", 1)
-    hexadecimal = F.conv(F.regexp_extract(name, r"^#[xX]0*(\p{XDigit}{1,7})\z", 1), 16, 10)
+    decimal = F.regexp_extract(name, DECIMAL_REFERENCE, 1)
+    hexadecimal = F.conv(F.regexp_extract(name, HEX_REFERENCE, 1), 16, 10)
     code = F.coalesce(decimal.try_cast("int"), hexadecimal.try_cast("int"))
     valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-    # The byte order mark keeps a decoded U+FEFF from being taken for one.
-    utf32 = F.format_string("0000FEFF%08X", F.when(valid, code).otherwise(REPLACEMENT_CHARACTER))
-    character = F.translate(
-        F.decode(F.unhex(utf32), "UTF-32"),
-        "".join(map(chr, WINDOWS_RANGE)),
-        "".join(html.unescape(f"&#{number};") for number in WINDOWS_RANGE),
-    )
-    return F.when(name.rlike(r"^#(?:[0-9]+|[xX]\p{XDigit}+)\z"), character)
+    utf32 = F.format_string(AS_UTF_32, F.when(valid, code).otherwise(REPLACEMENT_CHARACTER))
+    decoded = F.decode(F.unhex(utf32), "UTF-32")
+    character = F.translate(decoded, WINDOWS_CONTROLS, WINDOWS_CHARACTERS)
+    return F.when(name.rlike(NUMERIC_REFERENCE), character)

@@ -10,6 +10,7 @@ LINE_FEED = "\n"
 # Ruling out the commonest characters first spares most of the Unicode lookups.
 PUNCTUATION_OR_DIGIT = r"[[^a-z ]&&[\p{P}\p{S}0-9]]"
 REST_OF_HANDLE = r"(?<=@)[\p{L}\p{N}_]+"
+SIGN_OR_HANDLE = f"{PUNCTUATION_OR_DIGIT}(?:{REST_OF_HANDLE})?"
 LINK = r"http[\p{L}\p{N}_]+"
 BLANK_RUN = r"[ \t]{2,}"
 # Captures all but one leading and one trailing space, without testing every position.
@@ -29,7 +30,7 @@ def clean_text(text: Column, join_words: bool = True) -> Column:
     """
     gap = "" if join_words else " "
     text = F.replace(F.lower(text), F.lit(LINE_FEED), F.lit(gap))
-    text = F.regexp_replace(text, f"{PUNCTUATION_OR_DIGIT}(?:{REST_OF_HANDLE})?", "")
+    text = F.regexp_replace(text, SIGN_OR_HANDLE, "")
     text = F.regexp_replace(text, LINK, "")
     text = F.regexp_replace(text, BLANK_RUN, gap)
     return F.regexp_extract(text, WITHIN_OUTER_SPACES, 1)

@@ -16,6 +16,7 @@ from storytide.jobs.gates import Gate
 from storytide.jobs.timing import StepTimer
 from storytide.models.single_story import own_model_words
 from storytide.models.topics import TOPICS, likely_words
+from storytide.models.word_breaks import broken_term_counts, broken_words
 from storytide.operators.audit import MAX_MISSING_RATE
 from storytide.operators.corpus import distinctive_words
 from storytide.operators.joins import stack
@@ -44,15 +45,24 @@ class TopicOptions:
     """Which stories get topics, what their terms are, and how many may end up without any.
 
     With a ``story_type``, other stories get no topics and never count as missing. With
-    ``stemmed``, terms are word stems. For ``join_words``, see ``functions.text.clean_text``.
+    ``stemmed``, terms are word stems; with ``word_breaks`` instead, scripts without spaces are cut
+    into words. For ``join_words``, see ``functions.text.clean_text``.
     """
 
     story_type: str | None = None
     stemmed: bool = False
     join_words: bool = True
     max_missing_rate: float = MAX_MISSING_RATE
+    word_breaks: bool = False
+
+    def __post_init__(self) -> None:
+        if self.stemmed and self.word_breaks:
+            raise ValueError("stems are for English text, and do not go with word breaks")
 
     def term_counts(self, stories: DataFrame, stop_list: DataFrame) -> DataFrame:
+        if self.word_breaks:
+            words = broken_words(stories, self.join_words)
+            return broken_term_counts(words, stop_list).drop("unspaced")
         tokens = body_tokens(stories, stop_list, join_words=self.join_words)
         if not self.stemmed:
             return count_terms(tokens)

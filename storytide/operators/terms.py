@@ -32,7 +32,7 @@ def body_words(
 
     A body without words keeps one row, with a null token. For ``join_words``, see ``clean_text``.
     """
-    return _words_of(stories, keys, paragraph_text(F.col("body")), join_words)
+    return text_words(stories, keys, paragraph_text(F.col("body")), join_words)
 
 
 def body_tokens(
@@ -120,7 +120,7 @@ def termless_stories(stories: DataFrame, stop_list: DataFrame, keys: Sequence[st
     """The stories without any term, with the stage at which their text ran out as ``reason``."""
     marked_up = stories.select(*keys, paragraphs(F.col("body")).alias("contents"))
     counted = marked_up.withColumn("paragraphs", F.array_size("contents"))
-    found = _words_of(counted, [*keys, "paragraphs"], joined_text(F.col("contents")))
+    found = text_words(counted, [*keys, "paragraphs"], joined_text(F.col("contents")))
     stopped = stop_list.selectExpr("word AS token", "true AS stopped").distinct()
     measured = (
         lookup(found, stopped, ["token"], "left")
@@ -140,9 +140,10 @@ def termless_stories(stories: DataFrame, stop_list: DataFrame, keys: Sequence[st
     return measured.select(*keys, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def _words_of(
+def text_words(
     rows: DataFrame, keys: Sequence[str], text: Column, join_words: bool = True
 ) -> DataFrame:
+    """``body_words`` of any plain text."""
     listed = rows.select(*keys, words(clean_text(text, join_words)).alias("words"))
     # Below a plain explode, Catalyst would add a not-empty filter that cleans each text again.
     exploded = listed.selectExpr(*keys, "posexplode_outer(words) AS (place, token)")

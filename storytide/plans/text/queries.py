@@ -7,15 +7,43 @@ from pyspark.sql import functions as F
 
 from storytide.functions.markup import joined_text, paragraph_text, paragraphs
 from storytide.functions.text import LETTERS, LETTERS_AND_DIGITS, clean_text, keep_characters
+from storytide.models.word_breaks import broken_term_counts, broken_words
 from storytide.operators import corpus, terms
+from storytide.operators.phrases import text_without_phrases
 from storytide.operators.ranking import top_rows
 from storytide.operators.sentiment import sentiment_scores
 from storytide.operators.stemming import stem_counts
 from storytide.operators.stories import current_versions
 from storytide.sources.inputs import Inputs
-from storytide.sources.scratch import materialize
+from storytide.sources.schemas import WORD_LIST
+from storytide.sources.scratch import materialize, small_table
+from storytide.statements import run_statement
 
 WORDS_PER_SITE = 10
+# The newsroom's stock footer, as cleaning leaves it.
+FOOTER_PHRASES = (
+    "contact the newsroom",
+    "contact the newsroom at deskexample",
+    "deskexample syndication",
+)
+
+WORD_IN_CONTEXT = """
+WITH cleaned AS (
+    SELECT story_id, headline, clean_text(paragraph_text(body)) AS text FROM current_stories
+), split AS (
+    SELECT *, words(text) AS pieces FROM cleaned
+), uses AS (
+    SELECT story_id, token_position, headline,
+        array_join(
+            slice(pieces, greatest(token_position - :width, 1), least(token_position - 1, :width)),
+            ' '
+        ) AS words_before,
+        array_join(slice(pieces, token_position + 1, :width), ' ') AS words_after
+    FROM split, LATERAL numbered_words(text)
+    WHERE token = :word
+)
+SELECT *, count(*) OVER (PARTITION BY story_id) AS mentions FROM uses
+"""
 
 
 def html_paragraph_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +68,29 @@ def story_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return terms.body_tokens(current_versions(inputs.metadata), inputs.stop_list)
 
 
+def story_phrase_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each story's tokens without the stock footer and the phrases of the custom stop list."""
+    inputs = Inputs(spark, folder)
+    footer = small_table(spark, WORD_LIST, [{"word": phrase} for phrase in FOOTER_PHRASES])
+    entries = inputs.custom_stop_words.union(footer)
+    return text_without_phrases(current_versions(inputs.metadata), entries, inputs.stop_list)
+
+
+def story_word_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each story's six topic words once unspaced scripts are cut up, and all its words in those."""
+    inputs = Inputs(spark, folder)
+    counts = broken_term_counts(broken_words(current_versions(inputs.metadata)), inputs.stop_list)
+    by_count = Window.partitionBy("story_id").orderBy(F.desc("occurrences"), "term")
+    ranked = counts.withColumn("word_rank", F.row_number().over(by_count))
+    chosen = ranked.withColumn("topic_word", F.col("word_rank") <= terms.TOPIC_WORDS)
+    return chosen.where("topic_word OR unspaced").withColumnRenamed("term", "token")
+
+
+def sql_word_in_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Every use of 'bond' with five words on each side, by a statement with two parameters."""
+    return run_statement(spark, WORD_IN_CONTEXT, {"word": "bond", "width": 5}, inputs=folder)
+
+
 def document_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The sparse story-by-term count matrix, with each story's total."""
     total = F.sum("occurrences").over(Window.partitionBy("story_id"))
