@@ -5,16 +5,18 @@ The model is a table of the pairs of site and term that occur, so it takes any n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storytide.functions.sums import steady_sum
-from storytide.operators.joins import among, lookup, stack
+from storytide.operators.joins import among, lookup
 from storytide.sources.scratch import materialize
 
 SMOOTHING = 0.3
 # Damped counts keep one long story from speaking for its whole section.
 WEIGHT = "log1p(occurrences)"
+# A story is scored against about so many sites at a time, within one row.
+BLOCK_SITES = 64
 
 
 def predict_sites(training: DataFrame, labels: DataFrame, others: DataFrame) -> DataFrame:
@@ -43,17 +45,38 @@ def predict_sites(training: DataFrame, labels: DataFrame, others: DataFrame) ->
     seen = lookup(others, model, ["term"]).selectExpr(
         "story_id", "primary_site", f"{WEIGHT} * log1p(mass / {SMOOTHING}) AS evidence"
     )
-    all_pairs = others.select("story_id").distinct().crossJoin(sites.select("primary_site"))
-    candidates = (
-        stack(seen, all_pairs)
-        .groupBy("story_id", "primary_site")
-        .agg(steady_sum("zeroifnull(evidence)").alias("evidence"))
-        .transform(lookup, sites, ["primary_site"])
-        .join(known, "story_id", "left")
-        .withColumn("score", F.expr("prior + zeroifnull(known) * unseen + evidence"))
-        .withColumn("top", F.max("score").over(Window.partitionBy("story_id")))
+    summed = seen.groupBy("story_id", "primary_site").agg(steady_sum("evidence").alias("evidence"))
+    stories = others.select("story_id").distinct().join(known, "story_id", "left")
+    return _best_sites(stories.fillna(0.0, "known"), summed, sites)
+
+
+def _best_sites(stories: DataFrame, evidence: DataFrame, sites: DataFrame) -> DataFrame:
+    """Fold each block of sites into its best one and a total, and then the blocks likewise."""
+    blocks = -(-sites.count() // BLOCK_SITES)
+    block = F.pmod(F.hash("primary_site"), F.lit(blocks)).alias("block")
+    rivals = F.collect_list(F.struct("primary_site", "prior", "unseen")).alias("rivals")
+    shown = F.map_from_entries(F.collect_list(F.struct("primary_site", "evidence"))).alias("shown")
+    scores = """transform(rivals, site -> struct(
+        -(site.prior + known * site.unseen + coalesce(shown[site.primary_site], 0)) AS cost,
+        site.primary_site AS site,
+        1D AS total
+    ))"""
+    by_block = (
+        stories.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .join(evidence.groupBy("story_id", block).agg(shown), ["story_id", "block"], "left")
+        .transform(lookup, materialize(sites.groupBy(block).agg(rivals)), ["block"])
+        .select("story_id", F.sort_array(F.expr(scores)).alias("ranked"))
+        .select("story_id", _folded("ranked").alias("best"))
     )
-    return candidates.groupBy("story_id").agg(
-        F.expr("min(primary_site) FILTER (WHERE score = top) AS predicted_site"),
-        (1 / steady_sum("exp(score - top)")).alias("confidence"),
+    merged = by_block.groupBy("story_id").agg(F.sort_array(F.collect_list("best")).alias("ranked"))
+    best = merged.select("story_id", _folded("ranked").alias("best"))
+    return best.selectExpr("story_id", "best.site AS predicted_site", "1 / best.total confidence")
+
+
+def _folded(ranked: str) -> Column:
+    """The cheapest of a sorted list, with the ``total`` probability of all relative to its own."""
+    best = F.col(ranked)[0]
+    total = F.aggregate(
+        ranked, F.lit(0.0), lambda so_far, own: so_far + own.total * F.exp(best.cost - own.cost)
     )
+    return best.withField("total", total)
