@@ -7,6 +7,7 @@ result depends on the rows alone.
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -17,7 +18,9 @@ from storytide.models.topics import SEED
 from storytide.operators.corpus import with_tfidf
 from storytide.operators.joins import lookup
 from storytide.sources.schemas import DOUBLE, INT, LONG, TEXT, record
-from storytide.sources.scratch import materialize, small_table
+from storytide.sources.scratch import Passes, materialize, small_table
+
+logger = logging.getLogger(__name__)
 
 CLUSTERS = 4
 MAX_STARTS = 5
@@ -54,12 +57,16 @@ def cluster_stories(counts: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         return small_table(counts.sparkSession, CLUSTERED, [])
     outcomes = []
     for seed in range(SEED, SEED + MAX_STARTS):
-        outcomes.append(last := _settle(terms, _first_members(terms, clusters, seed), clusters))
+        passes = Passes(terms.sparkSession)
+        members = _first_members(terms, clusters, seed, passes)
+        outcomes.append(last := _settle(terms, members, clusters, passes))
         stories, largest = sum(last.sizes.values()), max(last.sizes.values())
         # With fewer directions than clusters, every start ends the same.
         if last.settled and (largest <= MAX_CLUSTER_SHARE * stories or len(last.sizes) < clusters):
             break
     best = min(outcomes, key=lambda own: (not own.settled, max(own.sizes.values())))
+    if not best.settled:
+        logger.warning("the clusters had not settled when their passes ended")
     sizes = F.lit([best.sizes.get(number, 0) for number in range(1, clusters + 1)])
     size = F.element_at(sizes, F.col("cluster_id")).cast("long")
     return best.compared.withColumn("cluster_size", size).select(*CLUSTERED.names)
@@ -78,7 +85,7 @@ def _unit_weights(counts: DataFrame) -> DataFrame:
     return scaled.where(F.col("weight") > 0)
 
 
-def _first_members(terms: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _first_members(terms: DataFrame, clusters: int, seed: int, passes: Passes) -> DataFrame:
     """Every story with the nearest of a few that are drawn as in k-means++.
 
     A story's chance grows with its distance from those drawn before, and with its terms, since a
@@ -92,14 +99,15 @@ def _first_members(terms: DataFrame, clusters: int, seed: int) -> DataFrame:
         if (story := distant.orderBy(race, "story_id").first()) is None:
             break
         drawn.append(dict(story_id=story.story_id, cluster_id=len(drawn) + 1))
-        compared = _compare(terms, small_table(terms.sparkSession, MEMBERS, drawn), clusters)
+        members = small_table(terms.sparkSession, MEMBERS, drawn)
+        compared = _compare(terms, members, clusters, passes)
     return compared.selectExpr("story_id", "nearest AS cluster_id")
 
 
-def _settle(terms: DataFrame, members: DataFrame, clusters: int) -> Outcome:
+def _settle(terms: DataFrame, members: DataFrame, clusters: int, passes: Passes) -> Outcome:
     """Move stories to their nearest centre until few want to, short of emptying a cluster."""
     for _ in range(MAX_PASSES):
-        compared = _compare(terms, members, clusters)
+        compared = _compare(terms, members, clusters, passes)
         moves = compared.groupBy("cluster_id", "nearest").count().collect()
         sizes = {old: sum(n for other, _, n in moves if other == old) for old, _, _ in moves}
         restless = sum(n for old, new, n in moves if old != new)
@@ -110,7 +118,7 @@ def _settle(terms: DataFrame, members: DataFrame, clusters: int) -> Outcome:
     return Outcome(compared, sizes, settled)
 
 
-def _compare(terms: DataFrame, members: DataFrame, clusters: int) -> DataFrame:
+def _compare(terms: DataFrame, members: DataFrame, clusters: int, passes: Passes) -> DataFrame:
     """Each story's ``similarity`` to its centre, the ``highest`` to any, and the ``nearest``."""
     names = [f"centre_{number}" for number in range(1, clusters + 1)]
     assigned = lookup(terms, members, ["story_id"])
@@ -118,7 +126,8 @@ def _compare(terms: DataFrame, members: DataFrame, clusters: int) -> DataFrame:
     sums = assigned.groupBy("term").agg(*map(steady_sum, own)).toDF("term", *names)
     # Squares of sums can pass the range of steady_sum; decimals add up just as exactly.
     squares = [F.expr(f"sum(cast({name} * {name} AS decimal(38, 14))) AS {name}") for name in names]
-    centres = materialize(sums.observe(measured := Observation(), *squares))
+    scratch = Passes(terms.sparkSession)
+    centres = scratch.materialize(sums.observe(measured := Observation(), *squares))
     lengths = {name: float(square) ** 0.5 for name, square in measured.get.items()}
 
     cosines = [
@@ -141,4 +150,6 @@ def _compare(terms: DataFrame, members: DataFrame, clusters: int) -> DataFrame:
         f"coalesce(if(similarity > highest - {ROUNDING}, cluster_id, null), "
         "int(array_position(cosines, highest))) AS nearest",
     )
-    return materialize(compared)
+    compared = passes.materialize(compared)
+    scratch.release()
+    return compared

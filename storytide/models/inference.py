@@ -7,15 +7,20 @@ story's terms and their topic weights together, and NumPy iterates over a whole
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from storytide.models.blocks import Block
+
 # Each story counts as having so many occurrences of every topic beforehand.
 SHARE_PRIOR = 1.0
 STORY_PASSES = 10
+# A block is worked through in whole stories of about so many cells, which fit the cache.
+SLICE_CELLS = 1 << 13
 
 
 class Inferred(NamedTuple):
@@ -29,24 +34,45 @@ class Inferred(NamedTuple):
 
 
 def infer(batches: Iterable[pa.RecordBatch], totals: dict[str, float]) -> Iterator[Inferred]:
-    """Variational inference (Blei et al., 2003) for cells in the order of ``story_id``.
+    """``share_out`` for cells in the order of ``story_id``.
 
     A cell has ``occurrences``, and its term's mass in one column for each topic in ``totals``.
     """
     whole = np.array(list(totals.values()))[:, None]
     for cells, starts in _whole_stories(batches):
-        sizes = np.diff(starts, append=len(cells))
-        occurrences = cells["occurrences"].to_numpy()
         masses = np.stack([cells[topic].to_numpy() for topic in totals])
         affinity = exp_digamma(masses) / exp_digamma(whole)
-        held = np.ones((len(totals), len(starts)))
-        for _ in range(STORY_PASSES):
-            joint = affinity * np.repeat(exp_digamma(held), sizes, axis=1)
-            assigned = joint * (occurrences / sum(joint))
-            held = SHARE_PRIOR + np.add.reduceat(assigned, starts, axis=1)
-        shares = held / sum(held)
-        probability = sum(np.repeat(shares, sizes, axis=1) * (masses / whole))
-        yield Inferred(cells, starts, shares, assigned, probability)
+        found = share_out(starts, cells["occurrences"].to_numpy(), affinity, masses / whole)
+        yield Inferred(cells, starts, *found)
+
+
+def assign_block(totals: dict[str, float], block: Block, masses: np.ndarray) -> np.ndarray:
+    """For each cell: the occurrences that each topic takes, and in a last row their likelihood."""
+    whole = np.array(list(totals.values()))[:, None]
+    affinity, weights = exp_digamma(masses) / exp_digamma(whole), masses / whole
+    found = np.empty((len(totals) + 1, len(block.places)))
+    cuts = np.unique(block.stories.searchsorted(block.stories[::SLICE_CELLS]))
+    for part in starmap(slice, pairwise([*cuts, None])):
+        stories, places, occurrences = (column[part] for column in block)
+        starts = np.flatnonzero(np.diff(stories, prepend=-1))
+        own = (affinity.take(places, axis=1), weights.take(places, axis=1))
+        _, found[:-1, part], probability = share_out(starts, occurrences, *own)
+        found[-1, part] = occurrences * np.log(probability)
+    return found
+
+
+def share_out(
+    starts: np.ndarray, occurrences: np.ndarray, affinity: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Variational inference (Blei et al., 2003): the last three fields of ``Inferred``."""
+    sizes = np.diff(starts, append=len(occurrences))
+    held = np.ones((len(weights), len(starts)))
+    for _ in range(STORY_PASSES):
+        joint = affinity * np.repeat(exp_digamma(held), sizes, axis=1)
+        assigned = joint * (occurrences / sum(joint))
+        held = SHARE_PRIOR + np.add.reduceat(assigned, starts, axis=1)
+    shares = held / sum(held)
+    return shares, assigned, sum(np.repeat(shares, sizes, axis=1) * weights)
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Latent Dirichlet allocation over a whole corpus, with the model as a table keyed by term.
 
-A pass joins the counts to the model, infers each story's topics and sums the outcome by term into
-the next model. Only one total for each topic leaves the cluster. The start is a hash and the sums
-are exact, so a fit depends on its rows and its seed alone.
+A pass sends each stored block of stories the model's rows for its terms, infers each story's topics
+and sums the outcome by term into the next model, which replaces the last. Only one total for each
+topic leaves the cluster. The start is a hash and the order of all sums is fixed or immaterial, so a
+fit depends on its rows and its seed alone.
 
 ``counts`` are the rows of ``terms.term_counts``. They are read several times, so pass a stored
 or materialized table.
@@ -10,10 +11,12 @@ or materialized table.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,12 +26,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storytide.functions.sums import steady_sum, unit_draw
-from storytide.models.inference import Inferred, infer
+from storytide.models.blocks import StoryBlocks, story_blocks
+from storytide.models.inference import Inferred, assign_block, infer
 from storytide.operators.joins import among, lookup, not_among, stack
 from storytide.operators.ranking import top_rows
 from storytide.operators.terms import leading_terms
 from storytide.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, record
-from storytide.sources.scratch import materialize, small_table
+from storytide.sources.scratch import Passes, materialize, small_table
+
+logger = logging.getLogger(__name__)
 
 TOPICS = 4
 SEED = 1234
@@ -77,8 +83,12 @@ class TopicModel:
         blank = cls(terms, nothing, 0, 0)
         draws = {topic: unit_draw("term", repr(topic), str(seed)) for topic in nothing}
         start = [f"{TERM_PRIOR} + {START_SPREAD} * {draws[topic]} AS {topic}" for topic in draws]
-        cells = counts.selectExpr("story_id", "term", "occurrences", *start)
-        return blank._learn(counts, _Cells(cells, dict.fromkeys(nothing, 1.0)))
+
+        def first_pass(blocks: StoryBlocks) -> DataFrame:
+            masses = blocks.terms.selectExpr("*", *start)
+            return _assignments(blocks, masses, dict.fromkeys(nothing, 1.0))
+
+        return blank._learn(counts, first_pass)
 
     def update(self, counts: DataFrame) -> TopicModel:
         """This model after it has also learned from other stories and their new terms.
@@ -86,7 +96,7 @@ class TopicModel:
         What the topics have taken so far stays as it is (Broderick et al., 2013), so they keep
         their numbers, and the earlier stories are not needed.
         """
-        return self._learn(counts, self._cells(counts, "left"))
+        return self._learn(counts, self.assignments)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TopicModel:
@@ -141,31 +151,39 @@ class TopicModel:
         likelihood, occurrences = self.scores(counts).agg(*sums).first()
         return occurrences and math.exp(-likelihood / occurrences)
 
+    def assignments(self, blocks: StoryBlocks) -> DataFrame:
+        """Per block and term: the occurrences that each topic takes, and their log likelihood."""
+        return _assignments(blocks, self._with_masses(blocks.terms, "left"), self._totals())
+
     def _totals(self) -> dict[str, float]:
         return {topic: own + TERM_PRIOR * max(self.size, 1) for topic, own in self.taken.items()}
 
-    def _cells(self, counts: DataFrame, how: str = "inner") -> _Cells:
+    def _with_masses(self, rows: DataFrame, how: str) -> DataFrame:
         masses = [f"zeroifnull({topic}) + {TERM_PRIOR} AS {topic}" for topic in self.taken]
-        joined = lookup(counts, self.terms, ["term"], how)
-        return _Cells(joined.selectExpr("story_id", "term", "occurrences", *masses), self._totals())
+        return lookup(rows, self.terms, ["term"], how).selectExpr(*rows.columns, *masses)
+
+    def _cells(self, counts: DataFrame) -> _Cells:
+        cells = counts.select("story_id", "term", "occurrences")
+        return _Cells(self._with_masses(cells, "inner"), self._totals())
 
-    def _learn(self, counts: DataFrame, cells: _Cells) -> TopicModel:
-        stories = counts.select("story_id").distinct().count()
+    def _learn(self, counts: DataFrame, assign: Callable[[StoryBlocks], DataFrame]) -> TopicModel:
+        stories, cells = counts.agg(F.count_distinct("story_id"), F.count("*")).first()
         if not stories:
             return self
         sums = [steady_sum(name).alias(name) for name in (*self.taken, "likelihood")]
-        likelihoods = []
-        while not _converged(likelihoods):
-            measured = Observation()
-            summed = stack(cells.assignments(), self.terms).groupBy("term").agg(*sums)
-            terms = materialize(summed.observe(measured, F.count("*").alias("size"), *sums))
-            figures = dict(measured.get)
-            likelihoods.append(figures["likelihood"])
-            taken = {topic: figures[topic] for topic in self.taken}
-            model = TopicModel(
-                terms.drop("likelihood"), taken, figures["size"], self.stories + stories
-            )
-            cells = model._cells(counts)
+        size, passes, likelihoods = F.count("*").alias("size"), Passes(counts.sparkSession), []
+        with story_blocks(counts, cells) as blocks:
+            while not _converged(likelihoods):
+                measured = Observation()
+                summed = stack(assign(blocks), self.terms).groupBy("term").agg(*sums)
+                terms = passes.materialize(summed.observe(measured, size, *sums))
+                figures = dict(measured.get)
+                likelihoods.append(figures["likelihood"])
+                taken = {topic: figures[topic] for topic in self.taken}
+                model = TopicModel(
+                    terms.drop("likelihood"), taken, figures["size"], self.stories + stories
+                )
+                assign = model.assignments
         return model
 
 
@@ -185,17 +203,9 @@ class _Cells:
         by_story = self.rows.repartition("story_id").sortWithinPartitions("story_id", "term")
         return by_story.mapInArrow(task, columns)
 
-    def assignments(self) -> DataFrame:
-        """For each cell: the occurrences that each topic takes, and their log ``likelihood``."""
-        topics = list(self.totals)
-
-        def by_term(found: Inferred) -> dict:
-            likelihood = found.cells["occurrences"].to_numpy() * np.log(found.probability)
-            taken = dict(zip(topics, found.assigned))
-            return {"term": found.cells["term"], "likelihood": likelihood, **taken}
 
-        doubles = ", ".join(f"{name} double" for name in ("likelihood", *topics))
-        return self.inferred(by_term, f"term string, {doubles}")
+def _assignments(blocks: StoryBlocks, masses: DataFrame, totals: dict[str, float]) -> DataFrame:
+    return blocks.term_sums(masses, partial(assign_block, totals), [*totals, "likelihood"])
 
 
 def _converged(likelihoods: Sequence[float]) -> bool:
@@ -203,7 +213,10 @@ def _converged(likelihoods: Sequence[float]) -> bool:
         return False
     # The first likelihood is that of the start, which is no model.
     gains = [after - before for before, after in pairwise(likelihoods[1:])]
-    return gains[-1] <= CONVERGED_SHARE * max(gains) or len(likelihoods) == MAX_PASSES
+    levelled = gains[-1] <= CONVERGED_SHARE * max(gains)
+    if not levelled and len(likelihoods) == MAX_PASSES:
+        logger.warning("the topic model was still improving after %d passes", MAX_PASSES)
+    return levelled or len(likelihoods) == MAX_PASSES
 
 
 def likely_words(counts: DataFrame, topics: int = TOPICS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from storytide.models import topics
+from storytide.models.blocks import story_blocks
 from storytide.models.clusters import cluster_stories
 from storytide.models.inference import exp_digamma
 from storytide.models.single_story import heaviest_term_places, own_topics, textrank_scores
@@ -19,7 +21,7 @@ from storytide.operators.stories import current_labels
 from storytide.operators.terms import current_term_counts
 from storytide.sources.inputs import Inputs
 from storytide.sources.scratch import materialize
-from tests.compare import assert_same_rows, rows_of, side_by_side
+from tests.compare import assert_same_rows, plan_of, rows_of, side_by_side
 from tests.made_up import frame
 
 COUNTS = "story_id string, term string, occurrences long"
@@ -125,6 +127,25 @@ def test_fits_are_the_same_to_the_bit_in_one_task_and_in_many(fitted):
     assert sorted(fitted("clusters")) == sorted(fitted("clusters in many tasks"))
 
 
+def test_a_pass_shuffles_the_terms_of_blocks_and_none_of_the_counts(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    cells = session.range(200_000).selectExpr(
+        "string(id div 50) story_id", "string(id % 50 + id div 50 % 7 * 20) term", "1L occurrences"
+    )
+    model = TopicModel.fit(cells)
+    assert len(list(tmp_path.glob("*/*"))) == 1
+
+    with story_blocks(cells, 200_000) as blocks:
+        sums = model.assignments(blocks)
+        assert len(sums.collect()) == blocks.terms.count() < 200_000 / 100
+        shuffled = re.findall(r"Exchange hashpartitioning\((.*)", plan_of(sums).split("Initial")[0])
+    assert len(shuffled) == 3 and not [keys for keys in shuffled if "story" in keys]
+    assert "Bucketed: true" in plan_of(sums)
+
+
 def test_topic_words_are_the_six_of_greatest_share_times_weight(fitted, counts):
     stories = defaultdict(list)
     for (story, term), (probability, _) in probabilities(fitted("topics"), counts).items():
