@@ -12,21 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storytide.functions.dates import parse_day, utc_now
 from storytide.jobs import publish, upkeep
+from storytide.jobs.archive import look_up_stories, publish_archive
 from storytide.jobs.daily import run_daily
 from storytide.jobs.fact_load import AuditState, run_fact_load
 from storytide.jobs.faults import accept_faults, current_faults
 from storytide.jobs.gates import all_passed
+from storytide.jobs.rollback import roll_back, with_remains
+from storytide.jobs.seals import seal_facts, verify_facts
+from storytide.jobs.star import publish_star
 from storytide.jobs.status import run_history
 from storytide.jobs.story_load import facts_awaiting_stories, run_story_load
 from storytide.jobs.topic_load import EXTRACTORS, TopicOptions, named_extractor, run_topic_load
 from storytide.models.topics import TOPICS
 from storytide.operators.audit import MAX_MISSING_RATE, VolumeBand
+from storytide.operators.facts import repaired_facts
 from storytide.operators.sessions import between_days
+from storytide.operators.stories import current_labels
 from storytide.plans.catalogue import all_queries
 from storytide.session import build_session
 from storytide.sources import tables
 from storytide.sources.inputs import HISTORY, Inputs
-from storytide.sources.store import Store, Table
+from storytide.sources.schemas import TEXT, record
+from storytide.sources.scratch import small_table
+from storytide.sources.store import Store
+from storytide.statements import run_statement
 from storytide.streaming.catalogue import STREAMS
 from storytide.streaming.feeds import Feed
 
@@ -44,12 +53,18 @@ OPTIONS = {
     "story_type": dict(help="give topics to stories of this type only"),
     "stem": dict(action="store_true", help="take word stems as terms"),
     "keep_gaps": dict(action="store_true", help="don't join the words around removed characters"),
+    "word_breaks": dict(action="store_true", help="cut scripts without spaces into words"),
+    "first_job": dict(type=int, help="the first job to undo"),
+    "afresh": dict(action="store_true", help="accept all of production as it is now"),
+    "story": dict(action="append", metavar="ID", help="may be repeated"),
+    "buckets": dict(type=int, help="files of each table; one per shuffle partition by default"),
     "reason": dict(help="why the faults are accepted"),
     "fault": dict(action="append", metavar="NAME", help="may be repeated; all faults by default"),
     "export": dict(help="folder of the daily session export"),
     "first_day": dict(type=parse_day, help="the first session day to take, as yyyyMMdd"),
     "last_day": dict(type=parse_day, help="the last session day to take, as yyyyMMdd"),
     "arrivals": dict(help="folder in which Parquet files arrive"),
+    "story_arrivals": dict(help="for matched_reads: folder in which story versions arrive"),
     "interval": dict(help="such as '5 minutes'; without it, take what is there and stop"),
     "table": dict(choices=STREAMS, help="the live table to keep current"),
     "name": dict(choices=all_queries(), metavar="NAME", help="see the queries command"),
@@ -81,11 +96,12 @@ def daily(
     stem: bool = False,
     keep_gaps: bool = False,
     max_missing: float = MAX_MISSING_RATE,
+    word_breaks: bool = False,
 ) -> bool:
     """Run the fact, story and topic loads."""
     inputs.sessions = between_days(inputs.sessions, None, last_day)
     band, pick_words = VolumeBand(min_rows, max_rows), named_extractor(extractor, topic_count)
-    options = TopicOptions(story_type, stem, not keep_gaps, max_missing)
+    options = TopicOptions(story_type, stem, not keep_gaps, max_missing, word_breaks)
     return run_daily(store, inputs, run_time or utc_now(), band, pick_words, options).succeeded
 
 
@@ -122,10 +138,11 @@ def topics(
     stem: bool = False,
     keep_gaps: bool = False,
     max_missing: float = MAX_MISSING_RATE,
+    word_breaks: bool = False,
 ) -> bool:
     """Run the topic load alone."""
     pick_words = named_extractor(extractor, topic_count)
-    options = TopicOptions(story_type, stem, not keep_gaps, max_missing)
+    options = TopicOptions(story_type, stem, not keep_gaps, max_missing, word_breaks)
     return run_topic_load(store, inputs.stop_list, pick_words, utc_now(), options).promoted
 
 
@@ -134,6 +151,28 @@ def repair(store: Store) -> None:
     upkeep.repair_facts(store)
 
 
+def relabel(store: Store, inputs: Inputs) -> None:
+    """Give the production fact the current section, date and headline of each story."""
+    upkeep.relabel_facts(store, inputs.metadata)
+
+
+def rollback(store: Store, first_job: int) -> None:
+    """Undo a job and all later ones, so that the next run loads their days again."""
+    with_remains(roll_back(store, first_job), store).orderBy("job_number").show(truncate=False)
+
+
+def seal(store: Store, afresh: bool = False) -> None:
+    """Record the fingerprints of the loads that have none yet."""
+    seal_facts(store, afresh)
+
+
+def verify(store: Store, output: str | None = None) -> bool:
+    """Check the content of production against its seals, and show the stories that changed."""
+    verification = verify_facts(store)
+    _deliver(verification.stories, output)
+    return verification.gate.passed
+
+
 def faults(store: Store) -> None:
     """List the discrepancies that fail the reconciliation or the ledger check."""
     for name, figures in sorted(current_faults(store).collect()):
@@ -153,11 +192,36 @@ def dashboards(store: Store, inputs: Inputs, output: str) -> None:
     publish.export_top_stories(production, output)
 
 
+def archive(store: Store, inputs: Inputs) -> None:
+    """Publish all stories and their keywords in story order, for the lookup command."""
+    publish_archive(store, inputs.metadata, inputs.stop_list)
+
+
+def lookup(store: Store, story: list[str], output: str | None = None) -> None:
+    """Fetch the bodies and topics of some stories from the archive."""
+    request = small_table(store.spark, record(story_id=TEXT), [{"story_id": one} for one in story])
+    _deliver(look_up_stories(store, request), output)
+
+
+def star(store: Store, inputs: Inputs, buckets: int | None = None) -> None:
+    """Publish production's facts and topics, and headlines, to be joined without a shuffle."""
+    production, words = repaired_facts(store.read(tables.FACTS)), store.read(tables.TOPICS)
+    publish_star(store, production, words, current_labels(inputs.metadata, "headline"), buckets)
+
+
 def stream(
-    store: Store, inputs: Inputs, table: str, arrivals: str, interval: str | None = None
+    store: Store,
+    inputs: Inputs,
+    table: str,
+    arrivals: str,
+    story_arrivals: str | None = None,
+    interval: str | None = None,
 ) -> None:
     """Keep a live table current from arriving files."""
-    STREAMS[table](store, inputs)(Feed(arrivals, interval)).awaitTermination()
+    if (table == "matched_reads") != bool(story_arrivals):
+        raise SystemExit("matched_reads, and no other table, needs --story-arrivals")
+    feeds = [Feed(folder, interval) for folder in (arrivals, story_arrivals) if folder]
+    STREAMS[table](store, inputs)(*feeds).awaitTermination()
 
 
 def status(store: Store) -> None:
@@ -167,14 +231,17 @@ def status(store: Store) -> None:
 
 
 def sql(
-    store: Store, statement: str, parameter: list[str] | None = None, output: str | None = None
+    statement: str,
+    store: Store | None = None,
+    inputs: Inputs | None = None,
+    parameter: list[str] | None = None,
+    output: str | None = None,
 ) -> None:
-    """Run a SQL statement on the store's tables."""
-    for table in vars(tables).values():
-        if isinstance(table, Table) and store.loads(table):
-            store.read(table).createOrReplaceTempView(f"{table.layer}_{table.name}")
+    """Run a SQL statement on the store's tables or the inputs; it may call the text functions."""
+    spark = (store or inputs).spark if store or inputs else build_session()
     values = dict(pair.split("=", 1) for pair in parameter or [])
-    _deliver(store.spark.sql(statement, args=values), output)
+    folders = (inputs and inputs.folder, store and store.files.root)
+    _deliver(run_statement(spark, statement, values, *folders), output)
 
 
 def query(inputs: Inputs, name: str, output: str | None = None) -> None:
@@ -188,8 +255,9 @@ def queries() -> None:
         print(f"{name}: {function.__doc__}")
 
 
-LOAD_COMMANDS = (adopt, ingest, daily, facts, stories, topics, repair, accept, dashboards, stream)
-READ_COMMANDS = (status, faults, sql, query, queries)
+LOAD_COMMANDS = (adopt, ingest, daily, facts, stories, topics, stream)
+UPKEEP_COMMANDS = (repair, relabel, rollback, accept, seal, verify, dashboards, archive, star)
+READ_COMMANDS = (status, faults, lookup, sql, query, queries)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -200,9 +268,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     store = None
-    if "store" in options:
+    if options.get("store"):
         store = options["store"] = Store(spark or build_session(), options["store"])
-    if "inputs" in options:
+    if options.get("inputs"):
         inputs = options["inputs"] = Inputs(spark or build_session(), options["inputs"])
         if store and store.loads(tables.SESSIONS):
             inputs.sessions = store.read(tables.SESSIONS)
@@ -212,7 +280,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="storytide", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for command in LOAD_COMMANDS + READ_COMMANDS:
+    for command in LOAD_COMMANDS + UPKEEP_COMMANDS + READ_COMMANDS:
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():

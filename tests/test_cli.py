@@ -9,6 +9,7 @@ from storytide.plans.catalogue import all_queries
 from storytide.sources import tables
 from storytide.sources.session_export import write_session_export
 from tests.compare import rows_of
+from tests.made_up import story
 from tests.scenarios import THREE_DAYS, scenario
 
 
@@ -52,6 +53,43 @@ def test_single_loads_read_the_ingested_sessions(world):
     assert world.stored(tables.TOPICS, "story_id", "token") == [("a", "bond")]
 
 
+@scenario
+def test_production_is_sealed_laid_out_for_readers_and_rolled_back(world):
+    store = world.store.files.root
+    places = dict(store=store, inputs=world.inputs(**THREE_DAYS).folder)
+
+    def answer(command: str, **options) -> list[tuple]:
+        output = f"{world.folder}/{command}"
+        assert run(world, command, store=store, output=output, **options) == 0
+        return rows_of(world.spark.read.parquet(output))
+
+    assert run(world, "daily", extractor="counts", min_rows=1, **places) == 0
+    assert run(world, "archive", **places) == run(world, "star", buckets=2, **places) == 0
+    assert answer("lookup", story="b") == [("b", True, 2, "About b", "<p>zinc</p>", "zinc")]
+    statement = "SELECT DISTINCT token FROM star_facts JOIN star_topics USING (story_id, shard)"
+    assert answer("sql", statement=statement) == [("bond",), ("zinc",)]
+
+    assert run(world, "seal", store=store) == 0 and answer("verify") == []
+    world.inputs(story_metadata=[story("b", headline="Corrected")])
+    assert [run(world, "relabel", **places), run(world, "verify", store=store)] == [0, 1]
+    assert run(world, "rollback", store=store, first_job=1) == 0
+    assert world.stored(tables.FACTS, "story_id") == world.stored(tables.TOPICS, "story_id") == []
+
+
+@scenario
+def test_a_stream_of_two_feeds_is_queried_as_a_live_table(world):
+    inputs, versions = world.inputs(**THREE_DAYS), world.second_feed().folder
+    inputs.sessions.write.parquet(f"{world.feed.folder}/first")
+    inputs.metadata.write.parquet(f"{versions}/first")
+    places = dict(store=world.store.files.root, inputs=inputs.folder)
+    feeds = dict(arrivals=world.feed.folder, story_arrivals=versions)
+    assert run(world, "stream", table="matched_reads", **feeds, **places) == 0
+    statement = "SELECT story_id FROM live_matched_reads WHERE NOT matched"
+    answer = f"{world.folder}/answer"
+    assert run(world, "sql", statement=statement, output=answer, **places) == 0
+    assert rows_of(world.spark.read.parquet(answer)) == [("unknown",)]
+
+
 @scenario
 def test_streams_and_queries_run_by_name(world):
     inputs, answer = world.inputs(**THREE_DAYS), f"{world.folder}/answer"
