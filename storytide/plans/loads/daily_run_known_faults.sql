@@ -12,11 +12,18 @@ pending AS (
 ), counted AS (
     SELECT coalesce(sum(distinct_story_load), 0) + (SELECT count(*) FROM story_body_load)
     FROM body_ledger JOIN done ON coalesce(job_number > last_job, true)
+), reloaded AS (
+    -- A stored day that is loaded again is contested anew, and its acceptance, if any, lapses.
+    SELECT count(*) FILTER (loads = 1) AS newly_contested, count(*) FILTER (loads > 1) AS lapsed
+    FROM (
+        SELECT count(*) AS loads FROM load_reconciliation SEMI JOIN story_fact_load USING (date_key)
+        GROUP BY date_key
+    )
 ), gates(gate_no, checked, violations, accepted) AS (
     SELECT 1, NULL, 0, 0
     UNION ALL SELECT 2, count(*), (count(*) = 0)::INT, 0 FROM story_fact_load
     UNION ALL SELECT 3, checked_rows + (SELECT count(DISTINCT date_key) FROM story_fact_load),
-        violations, violations FROM reconciliation_gate
+        violations + newly_contested, violations - lapsed FROM reconciliation_gate, reloaded
     UNION ALL SELECT 4, count(*), 0, 0 FROM story_body_load
     UNION ALL SELECT 5, count(*) + 1, count(*) FILTER (story_load_success <> 1),
         count(*) FILTER (story_load_success <> 1) FROM story_ledger_rebuild
