@@ -24,6 +24,7 @@ from storytide.llm.components import component_roots
 from storytide.llm.count_tree import DIMENSIONS, count_vector, merged_labels, similar
 from storytide.llm.documents import IDENTITY, document_id, text_hash, whole_text
 from storytide.llm.shingle_sets import CUTS_DDL, CUTS_TYPE, cuts, shingle_sets
+from storytide.llm.sieve import HashSieve
 from storytide.llm.word_arrays import text_slices
 from storytide.operators.joins import among, lookup
 from storytide.operators.ranking import number_rows
@@ -67,7 +68,8 @@ def similar_documents(
         .select("set_digest", "first.*")
     )
     doubtful = materialize(among(nodes, _doubtful_nodes(rows), "node").drop("set_digest"))
-    wanted = lookup(texts, doubtful, IDENTITY).select("node", "text").dropDuplicates(["node"])
+    likely = texts.where(HashSieve.of(doubtful, "text_hash").may_hold(F.col("text_hash")))
+    wanted = lookup(likely, doubtful, IDENTITY).select("node", "text").dropDuplicates(["node"])
     sets = materialize(_whole_sets(wanted, shingle_words, min_percent))
     roots = _linked_roots(sets, _neighbourhoods(sets), min_percent, page_sets)
 

@@ -1,0 +1,45 @@
+"""A Bloom filter as a column expression, which keeps most rows out of an exact join's shuffle."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storytide.sources.scratch import materialize
+
+HASHES_PER_WORD = 4
+# 32 MB, which every executor receives. Beyond that the sieve lets more pass, and still loses none.
+MAX_WORDS = 1 << 22
+
+
+class HashSieve(NamedTuple):
+    """Each 64-bit hash sets three bits of one of so many words."""
+
+    words: Column
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, hashed: str, max_words: int = MAX_WORDS) -> HashSieve:
+        """From a column of hashes in a stored table."""
+        size = min(rows.count() // HASHES_PER_WORD + 1, max_words)
+        marks = rows.select(F.pmod(hashed, F.lit(size)).alias("id"), _bits(F.col(hashed)))
+        blanks = rows.sparkSession.range(size).selectExpr("id", "0L AS bits")
+        words = blanks.union(marks).groupBy("id").agg(F.bit_or("bits").alias("bits"))
+        listed = words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"])
+        return cls(materialize(listed.toDF("words")).scalar(), size)
+
+    def may_hold(self, hashed: Column) -> Column:
+        word = F.get(self.words, F.pmod(hashed, F.lit(self.size)).cast("int"))
+        return _bits(hashed).bitwiseAND(F.bitwise_not(word)) == 0
+
+
+def _bits(hashed: Column) -> Column:
+    """A shift uses only the lowest six bits of its distance."""
+    one = F.lit(1).cast("long")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(hashed, skipped).cast("int"))
+        for skipped in (40, 46, 52)
+    )
+    return first.bitwiseOR(second).bitwiseOR(third)

@@ -72,7 +72,7 @@ def jaccard_rows(rows: list[tuple], shingle_words: int, percent: int) -> list[tu
         sets.append({" ".join(words[n : n + shingle_words]) for n in starts})
     groups = [{n} for n in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
-        overlap = len(sets[one] & sets[other])
+        overlap = other not in groups[one] and len(sets[one] & sets[other])
         if overlap and 100 * overlap >= percent * len(sets[one] | sets[other]):
             for member in (joined := groups[one] | groups[other]):
                 groups[member] = joined

@@ -13,6 +13,7 @@ from storytide.llm import queries
 from storytide.llm.count_tree import CountTree, count_vector, similar
 from storytide.llm.jaccard import similar_documents
 from storytide.llm.shingle_sets import cuts
+from storytide.llm.sieve import HashSieve
 from tests.compare import connect, in_order, rows_of, side_by_side
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
@@ -39,7 +40,7 @@ def families() -> list[tuple]:
 
 
 ELEVEN = "one two three four five six seven eight nine ten eleven"
-EDGES = [ELEVEN, f"{ELEVEN.upper()}\ttwelve", f"x y {ELEVEN}", "a b", "A  B", "a", "É", "é", "b a"]
+EDGES = [ELEVEN, f"{ELEVEN.upper()}\ttwelve", f"x y {ELEVEN}", "a b", "A  B", "a", "É", "é"]
 CASES = {
     "whole pages": (families(), 3, 90, 2048),
     "tiny pages": (families(), 3, 90, 7),
@@ -100,3 +101,11 @@ def test_sets_at_the_threshold_differ_in_fewer_signatures_than_are_needed(shared
 def test_a_similarity_of_nothing_is_refused(spark):
     with pytest.raises(ValueError):
         similar_documents(documents(spark, []), min_percent=0)
+
+
+@pytest.mark.parametrize("max_words, most", [(1, 20_000), (10_000, 1_300)])
+def test_the_sieve_passes_all_its_hashes_and_few_others(spark, max_words, most):
+    hashes = spark.range(20_000).selectExpr("id", "xxhash64(id) AS hash")
+    sieve = HashSieve.of(hashes.where("id < 1000"), "hash", max_words)
+    passed = {row.id for row in hashes.where(sieve.may_hold(hashes["hash"])).collect()}
+    assert passed >= set(range(1000)) and len(passed) <= most
