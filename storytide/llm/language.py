@@ -5,6 +5,9 @@ n-grams of its neighbours, so a second filter marks its typical ones, which thus
 filters use the same hash functions and are stored side by side, one bit a filter in each slot, so
 that a few probes return the mask of all languages that have an n-gram. The set bits are counted
 over the whole text and corrected for each filter's false positives, and the highest count wins.
+
+Four languages share a plane of bytes, which is sized by their n-grams, so no filter ever fills up.
+Planes that outgrow a broadcast are cut into shards by n-gram, and texts pass by each in turn.
 """
 
 from __future__ import annotations
@@ -13,20 +16,24 @@ import re
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storytide.llm.batches import bounded_runs
-from storytide.llm.documents import whole_text
+from storytide.llm.batches import bounded_runs, offsets_of
+from storytide.llm.documents import text_hash, whole_text
 from storytide.operators.joins import lookup
-from storytide.sources.scratch import materialize, temporary_scratch
+from storytide.sources.scratch import Passes, materialize
 
 UNDETERMINED = "und"
+# A text is in a language if it reaches this score, and this part of the score of a usual new text.
 MIN_SCORE = 0.2
+MIN_PART_OF_USUAL = 0.7
 
 LONGEST_NGRAM = 4
 # An n-gram is typical of a language unless its share there is far below that in another language.
@@ -35,8 +42,10 @@ MIN_RELATIVE_SHARE = 0.3
 MIN_SIGHTINGS = 20
 
 SLOTS_PER_NGRAM = 10
-# Bounds the broadcast filters. Beyond it false positives rise, and are corrected for.
-MAX_FILTER_BYTES = 64 << 20
+PLANE_LANGUAGES = 4
+SHARD_BYTES = 64 << 20
+# The size of Spark's bitmaps.
+PAGE_BYTES = 4096
 # Odd constants for multiplicative hashing: the golden ratio, and those of SplitMix64 and XXH64.
 NGRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PROBE_MULTIPLIERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xC2B2AE3D27D4EB4F], "u8")
@@ -49,43 +58,71 @@ STRETCH = re.compile(rf".{{1,{RUN_CHARACTERS}}}\w*", re.DOTALL)
 MASK_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
-@dataclass(frozen=True)
-class LanguageFilters:
-    """Bit n of a byte in ``planes[p]`` belongs to filter ``8 * p + n``.
+class Layout(NamedTuple):
+    """Bits 2n and 2n + 1 of a plane's bytes mark all and the typical n-grams of its language n.
 
-    Languages are listed by falling amount of training text. The filters of all their n-grams come
-    first, in that order, and then those of their typical ones.
+    Languages are listed by falling amount of training text. ``usual_scores`` estimates the share of
+    a new text's n-grams that each knows, by how many it saw only once (Good, 1953).
     """
 
     languages: list[str]
-    planes: np.ndarray
+    usual_scores: list[float]
+    plane_slots: list[int]
+    shards: int
     false_positive_rates: np.ndarray
 
-    def identify(self, texts: Sequence[str], letters: np.ndarray) -> pa.StructArray:
-        hits = np.zeros((len(texts), 8 * len(self.planes)))
-        ngrams = np.zeros(len(texts), np.int64)
+    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> np.uint64(32)) % np.uint64(self.shards)).view(np.int64)
+
+    def count(
+        self, texts: Sequence[str], letters: np.ndarray, shard: int, planes: np.ndarray
+    ) -> np.ndarray:
+        """For each text: its n-grams in each filter of a shard, and last all those of the shard."""
+        counts = np.zeros((len(texts), 8 * len(self.plane_slots) + 1), np.int64)
         for owners, hashes in letter_ngrams(texts, letters):
             first, end = owners[0], owners[-1] + 1
-            rows = (owners - first) << 8
-            probes = _probes(hashes, self.planes.shape[1])
-            for number, plane in enumerate(self.planes):
-                masks = np.bitwise_and.reduce([plane[slots] for slots in probes])
+            own = self.shard_of(hashes) == shard if self.shards > 1 else slice(None)
+            rows, hashes = (owners[own] - first) << 8, hashes[own]
+            for number, plane in enumerate(np.split(planes, offsets_of(self.plane_slots))[1:-1]):
+                masks = np.bitwise_and.reduce([plane[at] for at in _probes(hashes, len(plane))])
                 by_mask = np.bincount(rows | masks, minlength=(end - first) << 8).reshape(-1, 256)
-                hits[first:end, 8 * number : 8 * number + 8] += by_mask @ MASK_BITS
-            ngrams[first:end] += by_mask.sum(axis=1)
+                counts[first:end, 8 * number : 8 * number + 8] += by_mask @ MASK_BITS
+            counts[first:end, -1] += by_mask.sum(axis=1)
+        return counts
+
+    def verdicts(self, counts: np.ndarray) -> pa.StructArray:
+        known, ngrams, by_chance = len(self.languages), counts[:, -1], self.false_positive_rates
+        shares = (counts[:, :-1] / np.maximum(ngrams, 1)[:, None] - by_chance) / (1 - by_chance)
+        best = (shares[:, 0::2] + shares[:, 1::2])[:, : max(known, 1)].argmax(axis=1)
+        named = np.where(ngrams > 0, best, known)
+        fields = {
+            "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(named),
+            "score": shares[np.arange(len(counts)), 2 * best].clip(0, 1),
+            "usual_score": np.array([*self.usual_scores, 0.0])[named],
+            "ngrams": ngrams,
+            "counts": pa.array([row.tobytes() for row in counts], pa.binary()),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+@dataclass(frozen=True)
+class LanguageFilters:
+    """``pages`` is a stored table with the ``bits`` of each ``shard`` and ``page``."""
+
+    layout: Layout
+    pages: DataFrame
 
-        by_chance = self.false_positive_rates
-        shares = (hits / np.maximum(ngrams, 1)[:, None] - by_chance) / (1 - by_chance)
-        known = len(self.languages)
-        votes = shares[:, :known] + shares[:, known : 2 * known]
-        best = votes.argmax(axis=1) if known else np.zeros(len(texts), np.int64)
-        names = pa.array([*self.languages, UNDETERMINED]).take(np.where(ngrams > 0, best, known))
-        scores = shares[np.arange(len(texts)), best].clip(0, 1)
-        return pa.StructArray.from_arrays([names, scores, ngrams], ["lang_pred", "score", "ngrams"])
+    def planes(self, shard: int) -> np.ndarray:
+        """The planes of one shard, end to end."""
+        whole = np.zeros((sum(self.layout.plane_slots) // PAGE_BYTES + 1, PAGE_BYTES), np.uint8)
+        for _, page, bits in self.pages.where(F.col("shard") == shard).collect():
+            whole[page] = np.frombuffer(bits, np.uint8)
+        return whole.ravel()
 
 
-@temporary_scratch()
-def learn_languages(labelled: DataFrame, filter_bytes: int = MAX_FILTER_BYTES) -> LanguageFilters:
+def learn_languages(
+    labelled: DataFrame, shard_bytes: int = SHARD_BYTES, slots_per_ngram: int = SLOTS_PER_NGRAM
+) -> LanguageFilters:
     """Build the filters from the whole ``text`` of every row that has a ``lang``.
 
     Repeated rows count each time. Rows without a letter teach nothing, and if there are no
@@ -99,17 +136,21 @@ def learn_languages(labelled: DataFrame, filter_bytes: int = MAX_FILTER_BYTES) -
     graded = materialize(
         shares.withColumn("typical", F.col("share") >= MIN_RELATIVE_SHARE * highest)
     )
-    sizes = graded.groupBy("lang", "total").agg(F.count("*").alias("size"))
-    profiles = sorted(sizes.collect(), key=lambda row: (-row.total, row.lang))
-    languages = [profile.lang for profile in profiles]
-
-    width = max(1, (2 * len(languages) + 7) // 8)
-    wanted = SLOTS_PER_NGRAM * max((profile.size for profile in profiles), default=1)
-    slot_bits = max(1, min(wanted.bit_length(), (filter_bytes // width).bit_length() - 1))
-    planes = _planes(graded, languages, (width, 1 << slot_bits))
-    set_bits = [np.count_nonzero(plane & (1 << bit)) for plane in planes for bit in range(8)]
-    filled = np.array(set_bits) / ((1 << slot_bits) + 1)
-    return LanguageFilters(languages, planes, filled ** len(PROBE_MULTIPLIERS))
+    figures = [F.count("*"), F.count_if("typical"), F.count_if(F.col("count") == 1)]
+    sizes = graded.groupBy("lang", "total").agg(*figures)
+    profiles = sizes.toDF("lang", "total", "size", "typical", "once").collect()
+    profiles.sort(key=lambda own: (-own.total, own.lang))
+
+    entries = np.zeros((max(1, -(-len(profiles) // PLANE_LANGUAGES)), 8), np.int64)
+    entries.flat[: 2 * len(profiles)] = [n for own in profiles for n in (own.size, own.typical)]
+    slots = np.array([2 << (int(n) * slots_per_ngram // 2).bit_length() for n in entries.max(1)])
+    shards = 1 << int((slots.sum() - 1) // shard_bytes).bit_length()
+    slots = np.maximum(slots // shards, 2)
+    probes = len(PROBE_MULTIPLIERS)
+    by_chance = (1 - np.exp(-probes * entries / (slots * shards)[:, None])) ** probes
+    names, usual = [own.lang for own in profiles], [1 - own.once / own.total for own in profiles]
+    layout = Layout(names, usual, slots.tolist(), shards, by_chance.ravel())
+    return LanguageFilters(layout, materialize(_pages(graded, layout)))
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -120,20 +161,37 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     no language was learned. Ties go to the language with more training text. Rows, also repeated
     ones, keep their other columns; columns with those two names are replaced.
     """
-    verdict = _verdict(documents.sparkSession, filters)
-    return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
+    row = F.col("row")
+    for name in ("lang_pred", "score"):
+        row = row.withField(name, F.col("verdict")[name])
+    return _judged(documents, filters).select(row.alias("row")).select("row.*")
 
 
 def drop_unidentified(
     documents: DataFrame, filters: LanguageFilters, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The whole rows that have a letter and reach ``min_score`` in some language.
+    """The whole rows that have a letter and reach the bar of the language they are closest to.
 
+    That is ``min_score``, or ``MIN_PART_OF_USUAL`` of the language's usual score if this is more.
     Filters without any language cannot judge a text, and let all with a letter pass.
     """
-    verdict = _verdict(documents.sparkSession, filters)
-    bar = min_score if filters.languages else 0.0
-    return documents.where((verdict["ngrams"] > 0) & (verdict["score"] >= bar))
+    return _judged(documents, filters).where(_identified(filters, min_score)).select("row.*")
+
+
+def drop_unlike_the_rest(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """``drop_unidentified`` for a corpus that is its own training text.
+
+    Each half is judged by filters learned from the other, and copies of a text lie in one half, so
+    no text vouches for itself. A text with a letter stays if the other half lacks its ``lang``.
+    """
+    halves = [documents.where(F.pmod(text_hash(), F.lit(2)) == number) for number in range(2)]
+    kept = []
+    for own, other in (halves, halves[::-1]):
+        filters = learn_languages(other)
+        unknown = ~F.col("row.lang").cast("string").isin(filters.layout.languages)
+        stays = _identified(filters, min_score) | unknown & (F.col("verdict.ngrams") > 0)
+        kept.append(_judged(own, filters).where(stays).select("row.*"))
+    return DataFrame.union(*kept)
 
 
 def letter_table() -> np.ndarray:
@@ -173,38 +231,63 @@ def _probes(hashes: np.ndarray, slots: int) -> list[np.ndarray]:
     return [(hashes * multiplier >> shift).view(np.int64) for multiplier in PROBE_MULTIPLIERS]
 
 
-def _planes(graded: DataFrame, languages: list[str], shape: tuple[int, int]) -> np.ndarray:
-    """Each task enters its n-grams into planes of its own, which are united one at a time."""
+def _pages(graded: DataFrame, layout: Layout) -> DataFrame:
+    """Tasks name the bits that their n-grams set, and Spark unites them page by page."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(shape, np.uint8)
+        starts = offsets_of(layout.plane_slots)
         for batch in batches:
-            numbers = pc.index_in(batch["lang"], pa.array(languages, pa.string())).to_numpy()
-            typical = batch["typical"].to_numpy(zero_copy_only=False)
-            filters = np.concatenate([numbers, numbers[typical] + len(languages)])
-            hashes = batch["ngram"].to_numpy().view(np.uint64)
-            for slots in _probes(np.concatenate([hashes, hashes[typical]]), shape[1]):
-                np.bitwise_or.at(own, (filters // 8, slots), (1 << filters % 8).astype(np.uint8))
-        yield pa.record_batch({"planes": [own.tobytes()]})
-
-    planes = np.zeros(shape, np.uint8)
-    parts = graded.select("lang", "ngram", "typical").mapInArrow(enter, "planes binary")
-    for part in parts.toLocalIterator():
-        planes |= np.frombuffer(part.planes, np.uint8).reshape(shape)
-    return planes
-
-
-def _verdict(spark: SparkSession, filters: LanguageFilters) -> Column:
-    shared = spark.sparkContext.broadcast(vars(filters))
-
-    @F.arrow_udf("lang_pred string, score double, ngrams long")
-    def verdict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own, letters = LanguageFilters(**shared.value), letter_table()
-        for texts in batches:
+            languages = pc.index_in(batch["lang"], pa.array(layout.languages, pa.string()))
+            planes, bits = np.divmod(2 * languages.to_numpy() + batch["kind"].to_numpy(), 8)
+            for plane in np.unique(planes):
+                hashes = batch["ngram"].to_numpy().view(np.uint64)[planes == plane]
+                for slots in _probes(hashes, layout.plane_slots[plane]):
+                    bit = 8 * (starts[plane] + slots) + bits[planes == plane]
+                    yield pa.record_batch({"shard": layout.shard_of(hashes), "bit": bit})
+
+    entries = graded.selectExpr("lang", "ngram", "explode(sequence(0, int(typical))) AS kind")
+    bits = entries.mapInArrow(enter, "shard long, bit long")
+    pages = bits.groupBy("shard", F.expr(f"bit div {8 * PAGE_BYTES} AS page"))
+    return pages.agg(F.bitmap_construct_agg(F.col("bit") % (8 * PAGE_BYTES)).alias("bits"))
+
+
+def _judged(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """Each whole ``row`` with its ``verdict``. Executors hold one shard at a time."""
+    spark, layout = documents.sparkSession, filters.layout
+    uncounted = F.struct(F.lit(b"").alias("counts")).alias("verdict")
+    rows, passes = documents.select(F.struct("*").alias("row"), uncounted), Passes(spark)
+    for shard in range(layout.shards):
+        planes = spark.sparkContext.broadcast(filters.planes(shard))
+        rows = rows.withColumn("verdict", _verdict(layout, shard, planes))
+        if shard < layout.shards - 1:
+            rows = passes.materialize(rows)
+            planes.destroy()
+    return rows
+
+
+def _verdict(layout: Layout, shard: int, planes: Broadcast) -> Column:
+    """The verdict once a shard's counts are added to those of the earlier ones."""
+
+    @F.arrow_udf("lang_pred string, score double, usual_score double, ngrams long, counts binary")
+    def verdict(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        letters = letter_table()
+        for texts, earlier in batches:
             runs = bounded_runs(pc.binary_length(texts), RUN_CHARACTERS)
-            yield pa.concat_arrays([own.identify(texts[run].to_pylist(), letters) for run in runs])
+            counts = np.concatenate(
+                [layout.count(texts[run].to_pylist(), letters, shard, planes.value) for run in runs]
+            )
+            if shard:
+                counts += np.stack([np.frombuffer(own, np.int64) for own in earlier.to_pylist()])
+            yield layout.verdicts(counts)
+
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    return verdict(F.make_valid_utf8(text), "verdict.counts")
+
 
-    return verdict(F.make_valid_utf8(whole_text()))
+def _identified(filters: LanguageFilters, min_score: float) -> Column:
+    least = F.lit(min_score if filters.layout.languages else 0.0)
+    bar = F.greatest(least, MIN_PART_OF_USUAL * F.col("verdict.usual_score"))
+    return (F.col("verdict.ngrams") > 0) & (F.col("verdict.score") >= bar)
 
 
 def _ngram_counts(labelled: DataFrame) -> DataFrame:

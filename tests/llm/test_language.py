@@ -9,14 +9,18 @@ import pytest
 
 from storytide.llm.language import (
     drop_unidentified,
+    drop_unlike_the_rest,
     identify_languages,
     learn_languages,
     letter_ngrams,
     letter_table,
 )
 from storytide.llm.queries import document_languages
+from tests.compare import rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_whole_rows, documents, prose
 
+VERDICT = "struct(lang_pred, score) AS verdict"
+
 
 def syllables(language: int) -> str:
     chance = random.Random(language)
@@ -28,6 +32,24 @@ def speakers(seed: int, words: int) -> list[tuple]:
     return [(n, prose(random.Random(seed + n), words, syllables(n)), f"l{n}") for n in range(10)]
 
 
+def identify(spark, filters, *texts: str) -> list:
+    found = identify_languages(documents(spark, enumerate(texts)), filters)
+    return [row.verdict for row in sorted(found.selectExpr("doc_id", VERDICT).collect())]
+
+
+def ngrams(text: str) -> list[str]:
+    return [
+        f" {word} "[start : start + size]
+        for word in re.findall(r"[^\W\d_]+", text.lower())
+        for size in (2, 3, 4)
+        for start in range(len(word) + 3 - size)
+    ]
+
+
+def random_han(seed: int, letters: int) -> str:
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9000), k=letters)))
+
+
 @pytest.fixture(scope="module")
 def filters(spark):
     return learn_languages(documents(spark, [*speakers(100, 2000), *ODD_ROWS, (20, None, "mute")]))
@@ -35,13 +57,7 @@ def filters(spark):
 
 def test_ngrams_are_those_of_the_marked_words():
     texts = ["A naïve Naïve 3x", "", "12 !", LONG_TEXT, "字"]
-    wanted = Counter(
-        (number, f" {word} "[start : start + size])
-        for number, text in enumerate(texts)
-        for word in re.findall(r"[^\W\d_]+", text.lower())
-        for size in (2, 3, 4)
-        for start in range(len(word) + 3 - size)
-    )
+    wanted = Counter((number, ngram) for number, text in enumerate(texts) for ngram in ngrams(text))
     portions = letter_ngrams(texts, letter_table())
     found = Counter(pair for owners, codes in portions for pair in zip(owners.tolist(), codes))
     assert sorted((n, count) for (n, _), count in found.items()) == sorted(
@@ -51,23 +67,55 @@ def test_ngrams_are_those_of_the_marked_words():
 
 def test_unseen_texts_get_their_language(spark, filters):
     found = identify_languages(documents(spark, speakers(200, 12)), filters).collect()
-    assert sorted(filters.languages) == [f"l{n}" for n in range(10)]
+    assert sorted(filters.layout.languages) == [f"l{n}" for n in range(10)]
     assert all(row.lang_pred == row.lang and 0.8 < row.score <= 1 for row in found)
 
 
-def test_the_end_of_a_long_text_counts_like_its_beginning(filters):
+def test_the_end_of_a_long_text_counts_like_its_beginning(spark, filters):
     chance = random.Random(1)
     text = f"{prose(chance, 30_000, syllables(1))} {prose(chance, 40_000, syllables(9))}"
-    assert filters.identify([text], letter_table())[0]["lang_pred"].as_py() == "l9"
+    assert identify(spark, filters, text)[0].lang_pred == "l9"
 
 
 def test_false_positives_of_crowded_filters_are_corrected_for(spark):
-    crowded = learn_languages(documents(spark, speakers(100, 2000)), filter_bytes=4096)
-    chance = random.Random(4)
-    foreign = "".join(chr(chance.randrange(0x4E00, 0x9000)) for _ in range(5000))
-    own, other = crowded.identify([speakers(200, 50)[3][1], foreign], letter_table()).to_pylist()
-    assert crowded.planes.nbytes <= 4096 and np.min(crowded.false_positive_rates[:10]) > 0.2
-    assert own["lang_pred"] == "l3" and other["score"] < 0.1
+    crowded = learn_languages(documents(spark, speakers(100, 2000)), slots_per_ngram=1)
+    own, other = identify(spark, crowded, speakers(200, 50)[3][1], random_han(4, 5000))
+    assert np.min(crowded.layout.false_positive_rates[:20:2]) > 0.2
+    assert own.lang_pred == "l3" and other.score < 0.1
+
+
+@pytest.mark.parametrize("shard_bytes, shards", [(1 << 24, 1), (1 << 19, 4)])
+def test_scores_equal_those_of_exact_sets_in_one_shard_and_in_several(spark, shard_bytes, shards):
+    taught = speakers(100, 40)
+    learned = learn_languages(documents(spark, taught), shard_bytes, slots_per_ngram=1000)
+    known = {lang: set(ngrams(text)) for _, text, lang in taught}
+    asked = speakers(200, 30)
+    *found, blank = identify(spark, learned, *(text for _, text, _ in asked), "")
+    assert learned.layout.shards == shards and blank == ("und", 0)
+    for (_, text, lang), verdict in zip(asked, found):
+        share = np.mean([ngram in known[lang] for ngram in ngrams(text)])
+        assert verdict == (lang, pytest.approx(share, abs=1e-6))
+
+
+def test_a_language_of_very_many_ngrams_among_very_many_labels_wins_no_other_text(spark):
+    tiny = [(None, prose(random.Random(n), 3, syllables(n)), f"tiny{n}") for n in range(20, 150)]
+    rows = [*speakers(100, 2000), *tiny, (None, random_han(1, 300_000), "zh")]
+    learned = learn_languages(documents(spark, rows))
+    *found, thai = identify(spark, learned, *(text for _, text, _ in speakers(200, 12)), "ภาษาไทย")
+    assert [verdict.lang_pred for verdict in found] == [f"l{n}" for n in range(10)]
+    assert learned.layout.false_positive_rates.max() < 0.02 and thai.score < 0.2
+
+
+def test_a_label_does_not_save_a_text_that_is_unlike_the_rest_of_its_corpus(spark):
+    chance = random.Random(5)
+    clean = [row for seed in range(0, 200, 10) for row in speakers(seed, 100)[:3]]
+    clean.append((7, "the only text of its language", "en"))
+    noise = [prose(chance, 50, " ".join("abcdefghijklmnopqrstuvwxyz")) for _ in range(20)]
+    noise += [random_han(seed, 200) for seed in range(20)]
+    given = documents(spark, [*clean, *((99, text, "l0") for text in noise * 2), (98, "4", "xx")])
+    kept = drop_unlike_the_rest(given)
+    assert kept.dtypes == given.dtypes
+    assert rows_of(kept.select("doc_id", "text", "lang")) == sorted(clean)
 
 
 def test_odd_rows_all_get_a_verdict(spark, filters):
@@ -79,19 +127,18 @@ def test_odd_rows_all_get_a_verdict(spark, filters):
 
 def test_ties_go_to_the_language_with_more_text(spark):
     twins = learn_languages(documents(spark, [(1, "ab", "first"), (2, "ab ab", "second")]))
-    assert twins.identify(["ab"], letter_table())[0]["lang_pred"].as_py() == "second"
+    assert identify(spark, twins, "ab")[0].lang_pred == "second"
 
 
 def test_a_label_with_little_text_takes_no_ngrams_from_a_large_language(spark):
     rows = [(1, "the " * 30 + "quick brown fox " * 300, "large"), (2, "the", "rare")]
-    found = learn_languages(documents(spark, rows)).identify(["the"], letter_table())[0].as_py()
-    assert (found["lang_pred"], found["score"]) == ("large", 1)
+    assert identify(spark, learn_languages(documents(spark, rows)), "the") == [("large", 1)]
 
 
 def test_rare_and_borrowed_ngrams_count_for_their_language(spark):
     rows = [(1, "banana " * 40_000 + "quiz fjord", "large"), (2, "fjord " * 50, "other")]
     learned = learn_languages(documents(spark, rows))
-    found = learned.identify(["quiz", "banana banana fjord", "fjord"], letter_table()).to_pylist()
+    found = identify(spark, learned, "quiz", "banana banana fjord", "fjord")
     assert [row["lang_pred"] for row in found] == ["large", "large", "other"]
     assert [row["score"] for row in found] == [1, 1, 1]
 
