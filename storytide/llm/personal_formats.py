@@ -7,6 +7,7 @@ finds it and restores the original.
 from __future__ import annotations
 
 import string
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -42,6 +43,33 @@ SECRET_LEAD = (
 )
 SECRET = r"[\w+/-]{12,}+"
 NATIONAL_DIGITS = 10
+USUAL_CARD_DIGITS = 16
+
+# The countries of the IBAN registry (ISO 13616), by the length of their numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 
 MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 DATE_LAYOUTS = {
@@ -49,6 +77,8 @@ DATE_LAYOUTS = {
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
     "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
+    "M/d/yyyy": r"[1-9]\d?/[1-9]\d?/\d{4}",
+    "d/M/yyyy": r"[1-9]\d?/[1-9]\d?/\d{4}",
     "d MMMM yyyy": rf"[1-9]\d? {MONTH} \d{{4}}",
     "MMMM d, yyyy": rf"(?=[A-S]){MONTH} [1-9]\d?, \d{{4}}",
 }
@@ -107,13 +137,19 @@ def _phone(value: Column, cipher: Feistel) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """The Luhn remainder stays: a valid number gives a valid one, and a mistyped one doesn't."""
+    """A number of the usual length may be mistyped; any other needs its Luhn check and an issuer.
+
+    The first digit and the Luhn remainder stay, so a valid number gives a valid one.
+    """
 
     def checked(body: Column) -> Column:
         missing = _luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0")))
         return F.concat(body, F.pmod(missing, F.lit(10)).cast("string"))
 
-    return let(_characters(F.left(value, F.length(value) - 1), cipher, DIGITS), checked)
+    usual = F.regexp_count(value, F.lit(r"\d")) == USUAL_CARD_DIGITS
+    valid = usual | value.rlike("^[2-6]") & (_luhn_sum(value) % 10 == 0)
+    body = _part(value, "(.)(.*)().", lambda digits: _characters(digits, cipher, DIGITS))
+    return F.when(valid, let(body, checked))
 
 
 def _luhn_sum(number: Column) -> Column:
@@ -164,13 +200,12 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _calendars() -> list[dict]:
-    """Dates stay within one of these, so that day and month are as easy to tell apart as before."""
-    days = [date(2001, 1, 1) + timedelta(n) for n in range(365)]
-    return [
-        {"days": [f"{day:%m-%d}" for day in days if day.day <= 12], "years": list(YEARS)},
-        {"days": [f"{day:%m-%d}" for day in days if day.day > 12], "years": list(YEARS)},
-        {"days": ["02-29"], "years": list(YEARS[4::4])},
-    ]
+    """Dates stay within one of these, so that day and month stay as wide and as easy to tell."""
+    days = defaultdict(list)
+    for day in (date(2001, 1, 1) + timedelta(n) for n in range(365)):
+        days[day.month > 9, day.day > 9, day.day > 12].append(f"{day:%m-%d}")
+    leap_days = {"days": ["02-29"], "years": list(YEARS[4::4])}
+    return [*({"days": own, "years": list(YEARS)} for own in days.values()), leap_days]
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
@@ -198,11 +233,11 @@ def _date(value: Column, cipher: Feistel) -> Column:
     return let(F.coalesce(*map(reading, DATE_LAYOUTS)), moved)
 
 
-# Where two patterns match at one place, the earlier one decides.
+# Where two patterns match at one place, the earlier one whose check passes decides.
 FORMATS = (
     Format("email", r"[\w\p{L}.%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("secret", f"(?:{SECRET_LEAD}){SECRET}[\"']?", _secret),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{IBAN})", _iban),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("ip_address", rf"(?=\d)(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.\d)", _ip_address),
     Format("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
@@ -210,7 +245,7 @@ FORMATS = (
     Format(
         "phone",
         r"(?=[\d+(])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d(?:[ ().-]{0,2}\d){7,14}(?![.-]\d)",
+        rf"|\+\d(?:[ ().-]{{0,2}}\d){{7,14}}(?![./-]\d|(?<= \d| \d\d) {MONTH} \d{{4}})",
         _phone,
     ),
 )

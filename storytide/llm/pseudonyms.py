@@ -12,23 +12,32 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storytide.llm.documents import whole_text
-from storytide.llm.expressions import first_case, weave
+from storytide.llm.expressions import let
 from storytide.llm.feistel import Feistel
 from storytide.llm.personal_formats import FORMATS, Format
 
+# A value neither starts nor ends within a word or number, but a date may run into its time.
+START = r"(?<![a-z\p{L}\p{N}])"
+END = r"(?:(?![\p{L}\p{N}])|(?=T\d\d:))"
+# So much further than the first format to match at a place may another one reach.
+FURTHER_CHARACTERS = 48
+
 
 def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Replace the personal data in every whole ``text``, and list it in ``replacements``.
 
     A replacement has the ``kind`` and the ``pseudonym``, in the order of the text. Everything
-    else stays as it is, also a number or date that fails its check. A null text stays null and an
-    empty one empty, both without replacements. Rows, also repeated ones, keep their other
-    columns; a column called ``replacements`` is replaced.
+    else stays as it is, also a number or date that fails its check. Such a value hides no other:
+    every place is tried in every format, and of valid values that overlap, the leftmost is taken.
+
+    A null text stays null and an empty one empty, both without replacements. Rows, also repeated
+    ones, keep their other columns; a column called ``replacements`` is replaced.
     """
     return _rewritten(documents, key, formats, inverse=False)
 
@@ -44,25 +53,65 @@ def _rewritten(
     if not key:
         raise ValueError("pseudonyms need a key")
     digest = hashlib.sha256(key.encode()).hexdigest()
-    any_format = "|".join(own.pattern for own in formats)
-    pattern = rf"(?<![a-z\p{{L}}\p{{N}}])(?:{any_format})(?![\p{{L}}\p{{N}}])"
-
-    def replacement(value: Column) -> Column:
-        def in_format(own: Format) -> Column:
-            pseudonym = own.rewrite(value, Feistel(digest, own.kind, inverse))
-            kind = F.lit(own.kind).alias("kind")
-            return F.struct(kind, pseudonym.alias("pseudonym"), value.alias("value"))
-
-        return first_case((value.rlike(f"^(?:{own.pattern})$"), in_format(own)) for own in formats)
-
-    matches = F.transform(F.regexp_extract_all(whole_text(), F.lit(pattern), 0), replacement)
-    found, text = F.col("replacements"), F.col("text").cast("string")
-    fillings = F.transform(found, lambda match: F.coalesce(match["pseudonym"], match["value"]))
-    woven = weave(F.split(text, pattern), fillings)
-    valid = F.filter(found, lambda match: match["pseudonym"].isNotNull())
-    return documents.withColumn("replacements", matches).withColumns(
+    any_value = f"(?:{'|'.join(own.pattern for own in formats)}){END}"
+
+    def first_valid(ahead: Column) -> Column:
+        ciphers = (Feistel(digest, own.kind, inverse) for own in formats)
+        return F.coalesce(*map(partial(_valid, ahead), formats, ciphers))
+
+    places = F.lit(f"{START}(?=({any_value}(?s:.{{0,{FURTHER_CHARACTERS}}})))")
+    candidates = F.transform(F.regexp_extract_all(whole_text(), places, 1), first_valid)
+    # The blank gives a text that opens with a value a first piece too.
+    pieces = F.split(F.concat(F.lit(" "), whole_text()), f"{START}(?={any_value})")
+
+    def outcome(found: Column) -> Column:
+        return F.when(F.size(F.array_compact(found)) > 0, let(pieces, partial(_settled, found)))
+
+    settled = F.col("replacements")
+    return documents.withColumn("replacements", let(candidates, outcome)).withColumns(
         {
-            "text": F.when(F.size(valid) > 0, woven).otherwise(text),
-            "replacements": F.transform(valid, lambda match: match.dropFields("value")),
+            "text": F.coalesce(settled["text"], F.col("text").cast("string")),
+            "replacements": F.coalesce(settled["replacements"], F.array()),
         }
     )
+
+
+def _valid(ahead: Column, own: Format, cipher: Feistel) -> Column:
+    """The replacement for the value that a text opens with, if it is valid in this format."""
+
+    def checked(value: Column) -> Column:
+        def replacement(pseudonym: Column) -> Column:
+            named = (F.lit(own.kind).alias("kind"), pseudonym.alias("pseudonym"))
+            return F.when(pseudonym.isNotNull(), F.struct(*named, F.length(value).alias("length")))
+
+        return F.when(value != "", let(own.rewrite(value, cipher), replacement))
+
+    return let(F.regexp_extract(ahead, f"^(?:{own.pattern}){END}", 0), checked)
+
+
+def _settled(found: Column, pieces: Column) -> Column:
+    """The new ``text`` and its ``replacements``. Candidate n opens piece n + 1."""
+    tails = F.slice(pieces, 2, F.size(found))
+    places = F.arrays_zip(found.alias("value"), tails.alias("piece"))
+
+    def step(state: Column, place: Column) -> Column:
+        """Note how many of a piece's characters an earlier replacement has taken."""
+        own = F.zeroifnull(place["value"]["length"])
+        reach = F.when(state["taken"] > 0, state["taken"]).otherwise(own)
+        # A string grows by a copy of bytes, where an array would be rebuilt element by element.
+        notes = F.concat_ws(" ", state["notes"], state["taken"]).alias("notes")
+        taken = F.greatest(reach - F.length(place["piece"]), F.lit(0))
+        return F.struct(taken.alias("taken"), notes)
+
+    def written(place: Column, taken: Column) -> Column:
+        value = F.when(taken == 0, place["value"])
+        rest = F.substr(place["piece"], F.coalesce(value["length"], taken) + 1)
+        text = F.concat_ws("", value["pseudonym"], rest).alias("text")
+        return F.struct(text, value.dropFields("length").alias("value"))
+
+    def joined(parts: Column) -> Column:
+        text = F.concat(F.substr(pieces[0], F.lit(2)), F.array_join(parts["text"], ""))
+        return F.struct(text.alias("text"), F.array_compact(parts["value"]).alias("replacements"))
+
+    notes = F.aggregate(places, F.expr("struct(0 AS taken, string(null) AS notes)"), step)["notes"]
+    return let(F.zip_with(places, F.split(notes, " ").cast("array<int>"), written), joined)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import replace
 
@@ -22,6 +23,8 @@ from storytide.llm.token_files import TokenFiles
 from storytide.llm.tokenizing import Vocabulary
 from storytide.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 SEQUENCE_END_ID = 1
@@ -129,6 +132,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with pseudonyms for personal data, under the session's key."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        logger.warning("%s is not set: anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
     rewritten = pseudonymize(read_table(spark, folder, "documents"), key)
     return rewritten.selectExpr("doc_id", "text", "size(replacements) AS replaced", "replacements")
 

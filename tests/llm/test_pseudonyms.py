@@ -3,6 +3,8 @@
 import ipaddress
 import re
 from datetime import date, datetime, timedelta
+from hashlib import sha256
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,10 +38,15 @@ VALUES = {
     "25 March 1980": "date",
     "March 25, 1980": "date",
     "2000-02-29": "date",
+    "3/5/1980": "date",
+    "25/3/1980": "date",
+    "BE68 5390 0754 7034": "iban",
+    "ES91 2100 0418 4502 0005 1332": "iban",
 }
 HARMLESS = (
     "Version 2.0 of 1999 costs 12,345.67; 2023-02-30, 1850-01-01, 999.1.1.1, 1.2.3.4.5, "
-    "666-12-3456, GB00 WEST 1234 5698 7654 32, x4111111111111111, secret: understanding"
+    "666-12-3456, GB00 WEST 1234 5698 7654 32, x4111111111111111, secret: understanding, "
+    "ISBN 9780306406157 at 1700000000000 ms, parcel 4000000000000000001"
 )
 ROWS = [
     *((n, f"({value})") for n, value in enumerate(VALUES)),
@@ -85,6 +92,33 @@ def test_the_network_permutes_its_whole_domain_by_key(spark):
     assert sum(row.image in (row.plain, row.other) for row in rows) < 10
 
 
+def test_the_network_equals_plain_python(spark):
+    radices, state = [3, 10, 7, 26, 2], [2, 0, 6, 11, 1]
+    image = spark.range(1).select(Feistel(KEY, "tweak").permute(F.lit(state), F.lit(radices)))
+    for number in range(10):
+        half = state[1 - number % 2 :: 2]
+        seed = sha256(f"{KEY}|tweak|{number}|{radices}|{half}".encode()).hexdigest()
+        for place in range(number % 2, len(state), 2):
+            noise = int(sha256(f"{seed}|{place}".encode()).hexdigest()[:14], 16)
+            state[place] = (state[place] + noise) % radices[place]
+    assert image.first()[0] == state
+
+
+def test_no_neighbour_hides_a_value_or_changes_its_pseudonym(spark, pseudonyms):
+    cases = [
+        ("IBAN {} BIC GKCCBEBB", "BE68 5390 0754 7034"),
+        ("{} EUR 50", "ES91 2100 0418 4502 0005 1332"),
+        ("Ref AB12 {} or BE12 {}", "4111 1111 1111 1111", "4111 1111 1111 1111"),
+        ("🙂 {}T10:00:00Z and {}", "1980-03-25", "1980-03-25"),
+        *(("{} {}", *pair) for pair in product(VALUES, repeat=2)),
+    ]
+    texts = [(n, layout.format(*values)) for n, (layout, *values) in enumerate(cases)]
+    found = rows_of(pseudonymize(documents(spark, texts), KEY).select("doc_id", "text"))
+    wanted = [layout.format(*map(pseudonyms.get, values)) for layout, *values in cases]
+    assert [text for _, text in found] == wanted
+    assert rows_of(restore(documents(spark, found), KEY).select("doc_id", "text")) == texts
+
+
 def test_every_kind_is_found_and_changed(rewritten, pseudonyms):
     for (value, kind), row in zip(VALUES.items(), rewritten):
         assert row.replacements == [(kind, pseudonyms[value])] and pseudonyms[value] != value
