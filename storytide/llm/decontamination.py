@@ -11,7 +11,9 @@ Only DataFrame operations are used:
 
 Items with one template that repeat their values in the same places form a family. They all pass or
 fail the slot check together, so a family is aligned once, however many items it has. A window is
-aligned with every family that has it, at every place where it does.
+aligned with every family that has it, at every place where it does. Wording that many items share,
+such as an instruction, is the exception: it only extends an alignment that rarer wording anchors.
+So it is no leak on its own, and is never joined to all its items.
 
 Slots alone would match any table of numbers or list of names. So a template counts where the
 family's passage as a whole has half a window of wording, that is, of words that are no slots.
@@ -20,7 +22,6 @@ Windows that are mostly slots are also filed under their very words, which need
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,11 +30,14 @@ from pyspark.sql import functions as F
 
 from storytide.llm.documents import IDENTITY, document_id, leave_out, text_hash, whole_text
 from storytide.llm.expressions import let
+from storytide.llm.sieve import MAX_WORDS, HashSieve
 from storytide.llm.templates import NAME_SLOT, SLOT_MARK, templated
-from storytide.operators.joins import lookup, stack
+from storytide.operators.joins import among, lookup, stack
 from storytide.sources.scratch import materialize
 
 OPENING_WORDS = 3
+# However short a template is, it needs so many words of wording.
+MIN_WORDING = 3
 BY_TEMPLATE, BY_NAMES, BY_WORDS = range(3)
 
 
@@ -42,17 +46,17 @@ class Matching:
     """When a passage counts as a leak; lengths are in words.
 
     It must match ``passage_words``, or ``item_share`` of a shorter item. An item shorter than a
-    window must match whole; one below ``min_item_words`` cannot be told from prose and is ignored.
-    ``consistency`` is the least ratio of an alignment's distinct slots to their distinct fillings.
-    Window hashes are broadcast in blocks of ``block_keys``, at one scan of the corpus for each.
+    window must match whole. ``consistency`` is the least ratio of an alignment's distinct slots to
+    their distinct fillings. A window anchors if ``shared_by`` items at most have it, or if its item
+    has no rarer one. ``sieve_words`` bounds the Bloom filters that keep the corpus out of joins.
     """
 
     window_words: int = 8
     passage_words: int = 13
     item_share: float = 0.8
-    min_item_words: int = 5
     consistency: float = 0.8
-    block_keys: int = 4_000_000
+    shared_by: int = 3
+    sieve_words: int = MAX_WORDS
 
 
 def find_contamination(
@@ -92,11 +96,12 @@ def leaked_passages(
 ) -> DataFrame:
     """One row for each leak, with its ``first_word`` and ``last_word`` in the text, from 1."""
     items = materialize(_items(benchmark, matching))
-    windows = _windows(_starts(items), ["family", "spelling", "slot_ids", "needed", "titled"])
-    index = materialize(_window_index(windows))
-    hits = _with_verbatim(_hits(documents, index, matching.block_keys), windows)
+    traits = ["family", "spelling", "stem", "slot_ids", "needed", "titled"]
+    windows = _windows(_starts(items), traits)
+    index = materialize(_window_index(windows, matching.shared_by))
+    hits = _with_verbatim(_hits(documents, index, matching.sieve_words), windows)
     longest_item = items.agg(F.max(F.size("words"))).first()[0] or 0
-    alignments = _alignments(_probes(hits, longest_item), index)
+    alignments = _alignments(materialize(_probes(hits, longest_item)), index)
     distinct_slots = F.size(F.array_distinct("fillings.slot"))
     consistent = alignments.where(distinct_slots >= matching.consistency * F.size("fillings"))
 
@@ -131,7 +136,7 @@ def _worded(alignments: DataFrame, matching: Matching) -> DataFrame:
     return (
         _with_passage(alignments.where("literal OR size(wording) > 0"), in_family, matching)
         .withColumn("wording", F.size(F.array_distinct(F.flatten(wording))))
-        .where("literal OR 2 * wording >= size")
+        .where(f"literal OR 2 * wording >= size AND wording >= {MIN_WORDING}")
     )
 
 
@@ -176,7 +181,7 @@ def _windows(starts: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _mostly_slots() -> Column:
-    return 2 * F.col("slots") > F.col("size")
+    return F.expr(f"2 * slots > size OR size - slots < {MIN_WORDING}")
 
 
 def _verbatim_key() -> Column:
@@ -189,6 +194,7 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     # Names show by their case, so each item is also entered as a copy that lost its case would be.
     text = whole_text()
     casings = F.array_distinct(F.array(text, F.lower(text), F.upper(text), F.initcap(text)))
+    stem = F.xxhash64(templated(F.lower(text))["template"])
     length = F.size("words")
     slot_values = F.zip_with("template", "words", lambda a, b: F.when(a.startswith(SLOT_MARK), b))
     # A slot is known by the first place of its value, which is the same throughout a family.
@@ -196,10 +202,11 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         slot_values, lambda values: F.transform(values, lambda own: F.array_position(values, own))
     )
     return (
-        benchmark.select("item_id", F.explode(casings).alias("text"))
+        benchmark.select("item_id", "text", stem.alias("stem"))
+        .select("item_id", "stem", F.explode(casings).alias("text"))
         .withColumn("titled", F.col("text") == F.initcap("text"))
-        .select("item_id", "titled", F.inline(F.array(templated(F.col("text")))))
-        .where(length >= matching.min_item_words)
+        .select("item_id", "stem", "titled", F.inline(F.array(templated(F.col("text")))))
+        .where(length > 0)
         .withColumn("slot_ids", slot_ids)
         .withColumns(
             {
@@ -214,8 +221,8 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _window_index(windows: DataFrame) -> DataFrame:
-    """One row for each key of each window of each family."""
+def _window_index(windows: DataFrame, shared_by: int) -> DataFrame:
+    """One row for each key of each window of each family, and whether it is an ``anchor``."""
     # In title case the wording looks like names too, and has to be spelled out to be compared.
     kind = F.when(F.col("titled") & _mostly_slots(), BY_NAMES).otherwise(BY_TEMPLATE)
     # Under their very words, only items with the same words are one family.
@@ -223,42 +230,46 @@ def _window_index(windows: DataFrame) -> DataFrame:
     family = F.when(literal, F.col("spelling")).otherwise(F.col("family"))
     slot_ids = F.slice("slot_ids", F.col("position"), F.col("size")).alias("slot_ids")
     item = F.struct("position", "template", slot_ids)
+    entry = ["key", "kind", family.alias("family"), "size", "needed", item.alias("item")]
+    owners = [literal.alias("literal"), "spelling", "stem", _verbatim_key().alias("spelled")]
+    wanted = windows.where(literal | (F.col("kind") == kind))
+    entries = materialize(wanted.select(*entry, *owners).distinct())
+
+    # A window is shared by different templates, or word for word by different items.
+    by_template = entries.groupBy("key").agg(F.count_distinct("stem").alias("templates"))
+    by_words = entries.groupBy("spelled").agg(F.count_distinct("spelling").alias("items"))
+    counted = lookup(lookup(entries, by_template, ["key"]), by_words, ["spelled"])
+    sharers = F.greatest("templates", "items")
+    rarest = F.min(sharers).over(Window.partitionBy("spelling", "literal"))
     return (
-        windows.where(literal | (F.col("kind") == kind))
-        .select("key", "kind", family.alias("family"), "size", "needed", item.alias("item"))
-        .distinct()
+        counted.withColumn("anchor", sharers <= F.greatest(rarest, F.lit(shared_by)))
+        .groupBy("key", "kind", "family", "size", "needed", "item")
+        .agg(F.bool_or("anchor").alias("anchor"))
     )
 
 
-def _hits(documents: DataFrame, index: DataFrame, block_keys: int) -> DataFrame:
-    """The document windows whose key the index has."""
-    keys, sizes = index.agg(F.count_distinct("key"), F.collect_set("size")).first()
+def _hits(documents: DataFrame, index: DataFrame, sieve_words: int) -> DataFrame:
+    """The document windows whose key the index has, from one scan of the corpus."""
+    sizes = index.agg(F.collect_set("size")).first()[0]
     # Generators, unlike projections, are never copied into the filters and joins above them.
     texts = documents.select(document_id(), text_hash(), whole_text().alias("text")).select(
         F.inline(F.array(F.struct(*IDENTITY, templated(F.col("text")).alias("parsed"))))
     )
     sized = texts.select(*IDENTITY, "parsed.*", F.explode(F.lit(sizes or [1])).alias("size"))
-    # A window is cut out only if its first words, hashed where they lie, open one of the index.
-    ahead = range(min([OPENING_WORDS, *sizes]))
-    opening = F.xxhash64(*(F.col("template")[F.col("position") + (n - 1)] for n in ahead))
-    starts = _starts(sized).withColumn("opening", opening)
-    openings = F.xxhash64(*(F.col("item.template")[n] for n in ahead))
-
-    blocks = max(1, math.ceil(keys / block_keys))
-    # Stored, as a condition on the key itself would be carried over to every window of the corpus.
-    sought = materialize(
-        index.select("key", openings.alias("opening"), F.pmod("key", F.lit(blocks)).alias("block"))
-    )
-    hits = []
-    for block in range(blocks):
-        wanted = sought.where(F.col("block") == block)
-        promising = _among_few(starts, wanted.select("opening"))
-        hits.append(materialize(_among_few(_windows(promising, IDENTITY), wanted.select("key"))))
-    return stack(*hits)
+    openings = index.select(F.expr(_opening("item.template", "1")).alias("opening"))
+    sieves = {
+        column: HashSieve.of(rows, column, sieve_words).may_hold(F.col(column))
+        for column, rows in (("opening", openings), ("key", index))
+    }
+    # A window is cut out only if its first words, hashed where they lie, may open one of the index.
+    starts = _starts(sized).selectExpr("*", f"stack(1, {_opening('template', 'position')}) opening")
+    likely = _windows(starts.where(sieves["opening"]), IDENTITY).where(sieves["key"])
+    return among(materialize(likely), index, "key")
 
 
-def _among_few(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+def _opening(template: str, position: str) -> str:
+    words = (f"if(size > {n}, {template}[{position} + {n - 1}], '')" for n in range(OPENING_WORDS))
+    return f"xxhash64(size, {', '.join(words)})"
 
 
 def _with_verbatim(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -282,6 +293,15 @@ def _probes(hits: DataFrame, longest_item: int) -> DataFrame:
     return near.where(F.col("near") | named | (F.col("kind") == BY_WORDS)).drop("near", "kind")
 
 
+def _pairings(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Document windows with their anchors, and with the shared windows in line with those."""
+    anchored = materialize(lookup(probes, index.where("anchor"), ["key"]))
+    places = anchored.selectExpr(*IDENTITY, "family", "position - item.position AS shift")
+    expected = lookup(places.distinct(), index.where("NOT anchor"), ["family"])
+    placed = expected.withColumn("position", F.expr("item.position + shift")).drop("shift")
+    return stack(anchored, lookup(placed, probes, [*IDENTITY, "position", "key"]))
+
+
 def _alignments(probes: DataFrame, index: DataFrame) -> DataFrame:
     """For each family and place in a document: the ``matched`` positions and the slot fillings.
 
@@ -300,7 +320,7 @@ def _alignments(probes: DataFrame, index: DataFrame) -> DataFrame:
     wording = F.filter(in_item, lambda _, n: ~is_open(n))
     shift = F.col("position") - item["position"]
     return (
-        lookup(probes, index.drop("size"), ["key"])
+        _pairings(probes, index.drop("size"))
         .groupBy(*IDENTITY, "family", "size", "needed", shift.alias("shift"))
         .agg(
             _united(positions).alias("matched"),

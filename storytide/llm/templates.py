@@ -9,7 +9,12 @@ from storytide.llm.expressions import let
 
 SLOT_MARK = "<"
 NAME_SLOT = "<name>"
-TOKEN = r"\p{L}++[\p{L}\p{M}\p{N}]*+|\p{N}++(?:[.,]\p{N}++)*+"
+# Thai and Lao, Myanmar, Khmer, kana and Han, in which each character counts as a word.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
+WORD = rf"[a-z[\p{{L}}&&[^{UNSPACED}]]][a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]]*+"
+NUMBER = r"\p{N}++(?:[.,]\p{N}++)*+"
+SIGN_BETWEEN_NUMBERS = r"[-+*/×÷=^](?<=[\d)] ?.)(?= ?[\d(])"
+TOKEN = rf"(?! )(?:{WORD}|{NUMBER}|\p{{L}}\p{{M}}*+|{SIGN_BETWEEN_NUMBERS})"
 
 NUMBER_WORDS = """
 zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -41,12 +46,12 @@ why will with you
 def templated(text: Column) -> Column:
     """A struct of two arrays of equal size: the lower-cased ``words``, and their ``template``.
 
-    Punctuation and spacing don't count. A name is a word in mixed case that opens no sentence as
-    a rule.
+    Punctuation and spacing don't count, but arithmetic signs do. A name is a word in mixed case
+    that opens no sentence as a rule.
     """
 
     def placeholder(token: Column, word: Column) -> Column:
-        in_digits = F.ascii(word) <= ord("9")
+        in_digits = (word < ":") & (word >= "0")
         special = in_digits | word.isin([*NUMBER_WORDS, *UNITS, *PRONOUNS])
         return (
             # The common case comes first, and costs a single lookup.

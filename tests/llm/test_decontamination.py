@@ -1,8 +1,11 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
+from storytide.llm import decontamination
 from storytide.llm.decontamination import (
     Matching,
     drop_contaminated,
@@ -17,6 +20,7 @@ from tests.llm.corpus import (
     assert_no_python,
     assert_whole_rows,
     documents,
+    prose,
     table,
     with_clashes,
 )
@@ -58,12 +62,13 @@ LEAKS = {
     f"{SERIES} and {ESSAY}": ([2, 3], False),
     "So, which planet has the longest day? Venus.": ([4], False),
     ITEMS[-1][1]: ([], False),
+    "Is it so?": ([5], False),
 }
 CLEAN = [
     WALK.format("Ann", 1, "km", "Ben", "Cem", 2, "feet", "Dan", "Eve"),
     "Invoices: 10 20 30 40 50 60 70 80 90 15 25 35 45 55",
     "We know that the tide comes in twice a day because of what we saw.",
-    "Is it so?",
+    "Is it not so?",
 ]
 ROWS = [*enumerate([*LEAKS, *CLEAN]), *ODD_ROWS, (None, ESSAY), (906, ESSAY), (906, ESSAY)]
 
@@ -73,7 +78,7 @@ def benchmark(spark):
     return with_clashes(table(spark, ITEMS, "item_id long, text string"))
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(block_keys=40)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(sieve_words=1)])
 def test_leaks_are_found_and_lookalikes_are_not(spark, benchmark, matching):
     leaks = LEAKS | {ESSAY: ([2], False)}
     wanted = [(n, text in leaks, *leaks.get(text, ([], False))) for n, text in ROWS]
@@ -101,7 +106,7 @@ def items_found(spark, items, texts, matching=Matching()):
     return [row.item_ids for row in sorted(found)]
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(block_keys=40)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(sieve_words=1)])
 def test_every_item_of_a_shared_template_is_checked(spark, matching):
     items = [SHOP.format(*values) for values in [(5, 5, 2), (7, 3, 3), (1, 8, 8)]]
     texts = [SHOP.format(*values) for values in [(9, 4, 4), (9, 9, 4), (6, 6, 6), (9, 4, 6)]]
@@ -129,6 +134,64 @@ def test_questions_dense_in_slots_match_by_template_and_tables_do_not(spark):
     assert items_found(spark, items, wanted) == list(wanted.values())
 
 
+def test_short_items_unspaced_scripts_and_arithmetic_are_matched(spark):
+    apples = "小明有{}个苹果，他又买了{}个，现在他一共有多少个苹果？"
+    items = ["Who wrote Hamlet?", apples.format(5, 3), "What is 12 + 30 - 7 * 4 / 2?", "Zyzzyva"]
+    wanted = {
+        "Quiz: who wrote HAMLET? Guess.": [1],
+        "Who wrote Macbeth?": [],
+        f"练习{apples.format(5, 3)}答案": [2],
+        apples.format(12, 9): [2],
+        "小明有很多苹果。": [],
+        "What is 15 + 31 - 8 * 6 / 3?": [3],
+        "What is 15 - 31 + 8 / 6 * 3?": [],
+        "What is 15 31 8 6 3 on 2024-01-02 2024-01-03": [],
+        "A zyzzyva is a weevil.": [4],
+    }
+    assert items_found(spark, items, wanted) == list(wanted.values())
+
+
+@pytest.mark.parametrize("count", [200, 2000])
+def test_a_shared_instruction_is_no_leak_and_is_not_joined_to_its_items(spark, monkeypatch, count):
+    instruction = "Read the question below with care and answer it in one short plain sentence."
+    chance, pairings, pair = random.Random(1), [], decontamination._pairings
+    endings = [prose(chance, 6) if n % 2 else f"Is {n} a prime?" for n in range(count)]
+    items = [f"{instruction} {ending}" for ending in endings]
+    texts = [items[1], *(f"{instruction} Thanks, number {n}!" for n in range(200))]
+
+    def counted(*tables):
+        pairings.append(pair(*tables))
+        return pairings[0]
+
+    monkeypatch.setattr(decontamination, "_pairings", counted)
+    assert items_found(spark, items, texts) == [[2]] + [[]] * 200
+    assert pairings[0].count() < 100
+
+
+def test_copies_with_other_values_equal_a_plain_comparison_of_slots(spark):
+    chance, names = random.Random(2), "Ann Ben Cem Dan Eve Fay Gus Hal".split()
+    values = {"{name}": names, "{number}": list(map(str, range(2, 99))), "{unit}": ["km", "feet"]}
+
+    def filled(template: list[str], pattern: list[int]) -> str:
+        drawn = {kind: chance.sample(own, 2) for kind, own in values.items()}
+        return " ".join(drawn.get(word, [word] * 2)[n] for word, n in zip(template, pattern))
+
+    items, texts, wanted = [], [], []
+    for number in range(1, 101):
+        template = [*prose(chance, 14).split(), *chance.choices(list(values), k=4)]
+        chance.shuffle(template)
+        # With a name in every window, no part of a copy passes for one that lost its case.
+        template = [*template[:6], "{name}", *template[6:12], "{name}", *template[12:]]
+        own, other = (chance.choices(range(2), k=20) for _ in range(2))
+        items.append(filled(template, own))
+        for pattern in (own, other):
+            texts.append(f"{prose(chance, 9)} {filled(template, pattern)} {prose(chance, 9)}")
+            fillings = {slot for slot in zip(template, own, pattern) if slot[0] in values}
+            consistent = len({slot[:2] for slot in fillings}) >= 0.8 * len(fillings)
+            wanted.append([number] * consistent)
+    assert items_found(spark, items, texts) == wanted and wanted.count([]) > 30
+
+
 def test_dropping_leaves_the_clean_rows_whole(spark, benchmark):
     given = documents(spark, ROWS)
     kept = drop_contaminated(given, benchmark)
