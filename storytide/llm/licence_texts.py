@@ -11,6 +11,12 @@ from typing import NamedTuple
 UNKNOWN = "unknown"
 NO_LICENCE = "none"
 
+GNU_NOTICES = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {} License as published by the Free Software Foundation.",
+    "You should have received a copy of the GNU {} License along with this program.",
+)
+
 
 class Family(NamedTuple):
     names: tuple[str, ...]
@@ -22,16 +28,10 @@ def _creative_commons(code: str, *titles: str) -> Family:
     return Family((f"CC {code}", f"creativecommons.org/licenses/{code.lower()}", *spelled_out))
 
 
-def _gnu(code: str, title: str) -> Family:
-    short_names = (code, f"GNU {code}", f"{code}v2", f"{code}v3")
-    return Family(
-        (f"GNU {title} License", f"GNU {title} Licence", *short_names),
-        (
-            "This program is free software: you can redistribute it and/or modify it under the "
-            f"terms of the GNU {title} License as published by the Free Software Foundation.",
-            f"You should have received a copy of the GNU {title} License along with this program.",
-        ),
-    )
+def _gnu(code: str, titles: list[str], *openings: str) -> Family:
+    names = [f"GNU {title} {word}" for title in titles for word in ("License", "Licence")]
+    notices = [notice.format(title) for title in titles for notice in GNU_NOTICES]
+    return Family((*names, code, f"GNU {code}", f"{code}v2", f"{code}v3"), (*notices, *openings))
 
 
 FAMILIES = {
@@ -76,9 +76,26 @@ FAMILIES = {
             "If a copy of the MPL was not distributed with this file, You can obtain one.",
         ),
     ),
-    "GPL": _gnu("GPL", "General Public"),
-    "LGPL": _gnu("LGPL", "Lesser General Public"),
-    "AGPL": _gnu("AGPL", "Affero General Public"),
+    "GPL": _gnu(
+        "GPL",
+        ["General Public"],
+        "The GNU General Public License is a free, copyleft license for software and other kinds "
+        "of works.",
+    ),
+    "LGPL": _gnu(
+        "LGPL",
+        ["Lesser General Public", "Library General Public"],
+        "This version of the GNU Lesser General Public License incorporates the terms and "
+        "conditions of version 3 of the GNU General Public License.",
+    ),
+    "AGPL": _gnu("AGPL", ["Affero General Public"]),
+    "GFDL": Family(
+        ("GNU Free Documentation License", "GFDL", "GNU FDL"),
+        (
+            "Permission is granted to copy, distribute and/or modify this document under the terms "
+            "of the GNU Free Documentation License.",
+        ),
+    ),
     "CC-BY": _creative_commons("BY", "Attribution"),
     "CC-BY-SA": _creative_commons("BY-SA", "Attribution-ShareAlike", "Attribution-Share Alike"),
     "CC-BY-ND": _creative_commons("BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
@@ -93,6 +110,8 @@ FAMILIES = {
             "This is free and unencumbered software released into the public domain.",
             "This work is in the public domain.",
             "Dedicated to the public domain.",
+            "Affirmer voluntarily elects to apply CC0 to the Work and publicly distribute the Work "
+            "under its terms.",
         ),
     ),
     "proprietary": Family(
@@ -157,13 +176,18 @@ LOOKALIKES = (
     "Ask your parents for permission to use the car.",
     "The domain is public, and the source code is available.",
     "Copyright law differs from country to country.",
+    "A team at MIT built the robot in one summer.",
     "This work is the first part of a program of research.",
 )
 
 
-def labelled_examples(seed: int) -> Iterator[tuple[str, str]]:
-    """Pairs of class and paragraph: names in every wording, and sentences with words left out."""
+def labelled_examples(seed: int, folds: int) -> Iterator[tuple[str, str, bool]]:
+    """Class, paragraph and whether it is held out: names in each wording, and worn sentences.
+
+    One in so many wordings and lookalikes is held out, with all examples that are made from it.
+    """
     chance = random.Random(seed)
+    held_out = {*WORDINGS[folds - 1 :: folds], *LOOKALIKES[folds - 1 :: folds]}
 
     def worn(sentence: str) -> Iterator[str]:
         words = sentence.split()
@@ -174,11 +198,12 @@ def labelled_examples(seed: int) -> Iterator[tuple[str, str]]:
 
     for label, family in FAMILIES.items():
         for wording, name in product(WORDINGS, family.names):
-            yield label, wording.format(name + chance.choice(ENDINGS))
+            yield label, wording.format(name + chance.choice(ENDINGS)), wording in held_out
         for sentence in family.sentences:
-            yield from ((label, variant) for variant in worn(sentence))
-            yield label, f"Copyright (c) 2019 the authors. {sentence}"
+            yield from ((label, variant, False) for variant in worn(sentence))
+            yield label, f"Copyright (c) 2019 the authors. {sentence}", False
     for number, (wording, kind) in enumerate(product(WORDINGS * 2, OTHER_LICENCES)):
-        yield UNKNOWN, wording.format(kind.format(f"Name{number}") + chance.choice(ENDINGS))
+        name = kind.format(f"Name{number}") + chance.choice(ENDINGS)
+        yield UNKNOWN, wording.format(name), wording in held_out
     for sentence in LOOKALIKES:
-        yield from ((NO_LICENCE, variant) for variant in worn(sentence))
+        yield from ((NO_LICENCE, variant, sentence in held_out) for variant in worn(sentence))

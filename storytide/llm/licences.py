@@ -3,11 +3,15 @@
 A multinomial lasso logistic regression over word unigrams and bigrams tells the licence families
 from each other, from licence terms of an unknown family and from ordinary text. Few n-grams keep
 a weight, so the model compiles into a column expression: a scan uses no Python and no shuffle.
+
+A family's standard sentences confirm it anywhere in a paragraph. Its mere name does so only in a
+grant ("under the ...") or a caption, and nothing does in a negated clause.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
@@ -25,7 +29,7 @@ CLASSES = [NO_LICENCE, UNKNOWN, *FAMILIES]
 BACKGROUND_PARAGRAPHS = 2000
 PENALTY = 0.0001
 SEED = 1234
-# One example in so many is held out, to choose a temperature and a bias for the unknown class.
+# One wording in so many is held out, to choose a temperature and a bias for the unknown class.
 CALIBRATION_FOLDS = 5
 TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
 UNKNOWN_BIASES = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
@@ -35,6 +39,23 @@ MIN_SIMILARITY = 0.75
 
 # A blank line, or a line break after the end of a sentence. Wrapped sentences stay together.
 PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
+# Up to the end of a sentence; a point within a version number is none.
+CLAUSE_CHARACTER = r"(?:[^.;!?]|\.(?=\S))"
+NEGATED = (
+    r"(?i)(?:\b(?:not|never|no longer|neither)|n['’]t)\s+(?:\w+\s+){0,3}?"
+    r"(?:under|covered|governed|subject|in the public)\b"
+    rf"(?:(?!,|\bbut\b){CLAUSE_CHARACTER}){{0,150}}"
+)
+GRANT = (
+    r"(?i)\b(?:under|covered by|governed by|subject to|accordance with|carr(?:y|ies)|licen[sc]ed"
+    rf"|licen[sc]e(?=:)|identifier)\b{CLAUSE_CHARACTER}{{0,150}}"
+)
+# A short paragraph without the small words of a sentence that talks about something.
+CAPTION = (
+    r"(?is)\A(?!.{200})(?!.*\b(?:is|are|was|were|has|have|can|may|does|allows|requires|than|like"
+    r"|unlike|about|versus|we|i|you|they)\b)"
+)
+ALTERNATIVES = r"(?i)\s(?:or|and)\s"
 # Corpus paragraphs with these words might be licences, and are not used as examples of prose.
 LEGAL_WORDS = r"(?i)licen|copyright|right|recht|droit|derecho|permi|domain|commons|\bcc|gpl|mpl"
 # Neither these nor numbers make an n-gram on their own.
@@ -50,7 +71,7 @@ class LicenceModel:
 
     weights: dict[str, list[float]]
     intercepts: list[float]
-    templates: dict[str, list[list[str]]]
+    templates: dict[str, dict[str, list[list[str]]]]
 
     def logits(self, ngrams: Column) -> Column:
         weights = constant(self.weights, "map<string, array<double>>")
@@ -60,11 +81,26 @@ class LicenceModel:
             lambda sums, ngram: F.zip_with(sums, weights[ngram], lambda a, b: a + b),
         )
 
-    def similarity(self, ngrams: Column, family: Column) -> Column:
-        """The greatest share of the n-grams of one of the family's templates that are present."""
-        templates = constant(self.templates, "map<string, array<array<string>>>")[family]
-        shares = F.transform(templates, lambda t: F.size(F.array_intersect(t, ngrams)) / F.size(t))
-        return F.coalesce(F.array_max(shares), F.lit(0.0))
+    def best_match(self, ngrams: Column, family: Column, kind: str) -> Column:
+        """Of a family's 'names' or 'sentences': the best ``similarity``, and the ``evidence``.
+
+        The first is the share of a template's n-grams that are present. The second counts them,
+        for the longest template that is similar enough.
+        """
+
+        def matched(template: Column) -> Column:
+            present = F.size(F.array_intersect(template, ngrams))
+            return F.struct((present / F.size(template)).alias("share"), present.alias("present"))
+
+        def best(matches: Column) -> Column:
+            similar = F.filter(matches, lambda match: match["share"] >= MIN_SIMILARITY)
+            return F.struct(
+                F.zeroifnull(F.array_max(matches["share"])).alias("similarity"),
+                F.zeroifnull(F.array_max(similar["present"])).alias("evidence"),
+            )
+
+        templates = constant(self.templates[kind], "map<string, array<array<string>>>")[family]
+        return let(F.transform(templates, matched), best)
 
     def calibrated(self, temperature: float, unknown_bias: float) -> LicenceModel:
         intercepts = [value / temperature for value in self.intercepts]
@@ -77,38 +113,49 @@ class LicenceModel:
 def learn_licences(documents: DataFrame, background: int = BACKGROUND_PARAGRAPHS) -> LicenceModel:
     """Train on the built-in licence examples, against ordinary paragraphs of ``documents``.
 
-    At most ``background`` paragraphs are used, chosen by a hash; the table may be empty.
+    At most ``background`` paragraphs are used, chosen by a hash; the table may be empty. The
+    model is calibrated on wordings that a first fit has not seen, and then fitted on all.
     """
-    built_in = _texts(documents, list(labelled_examples(SEED)))
+    built_in = _texts(documents, list(labelled_examples(SEED, CALIBRATION_FOLDS)))
     ordinary = _ordinary_paragraphs(documents, background)
     examples = built_in.withColumn("built_in", F.lit(True)).unionByName(ordinary, True).select(
         (F.array_position(F.lit(CLASSES), F.col("family")) - 1).alias("label"),
         let(_words(F.col("text")), _ngrams).alias("ngrams"),
-        (F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0).alias("held_out"),
+        F.expr(f"coalesce(held_out, pmod(xxhash64(text), {CALIBRATION_FOLDS}) = 0) AS held_out"),
         "built_in",
     )
     examples = materialize(examples.repartition(1).sortWithinPartitions(*examples.columns))
-    weights, intercepts = _fit(examples.where("NOT held_out").coalesce(1))
-    model = LicenceModel(weights, intercepts, _templates(documents))
-    return model.calibrated(*_calibration(model, examples.where("held_out")))
+    trial = LicenceModel(*_fit(examples.where("NOT held_out").coalesce(1)), {})
+    templates = {kind: _templates(documents, kind) for kind in ("names", "sentences")}
+    model = LicenceModel(*_fit(examples.coalesce(1)), templates)
+    return model.calibrated(*_calibration(trial, examples.where("held_out")))
 
 
 def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """Add to every row the ``findings`` in all paragraphs of its text, and what they amount to.
 
     A finding has the ``paragraph`` number from 0, its ``text``, the ``family``, its calibrated
-    ``probability``, the ``similarity`` to the family's templates and whether that ``confirmed``
-    it. If no family reaches a probability of one half, which covers ties, it is ``unknown``.
-    ``licences`` lists the confirmed families by name. ``licence`` is the likeliest of them; else
-    ``unknown`` if there is any finding; else, also for null and empty texts, ``none``. Rows, also
-    repeated ones, keep their other columns; columns with the three added names are replaced.
+    ``probability``, the ``similarity`` to the family's templates, whether that ``confirmed`` it,
+    and the n-grams that did as ``evidence``. If no family reaches a probability of one half, which
+    covers ties, it is ``unknown``. A grant of several licences gives a finding for each.
+
+    ``licences`` lists the confirmed families by name. ``licence`` is the one with the most evidence
+    in the whole text, ties by smaller name; else ``unknown`` if there is any finding; else, also
+    for null and empty texts, ``none``. Rows, also repeated ones, keep their other columns; columns
+    with the three added names are replaced.
     """
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])
-    ranked = F.transform(confirmed, lambda own: F.struct(own["probability"], own["family"]))
+
+    def weighed(family: Column) -> Column:
+        own = F.filter(confirmed, lambda finding: finding["family"] == family)
+        doubt = F.aggregate(own["evidence"], F.lit(0), lambda so_far, more: so_far - more)
+        return F.struct(doubt, family.alias("family"))
+
+    ranked = F.transform(F.array_distinct(confirmed["family"]), weighed)
     fallback = F.when(F.size("findings") > 0, UNKNOWN).otherwise(NO_LICENCE)
     return documents.withColumn("findings", _findings(whole_text(), model)).withColumns(
         {
-            "licence": F.coalesce(F.array_max(ranked)["family"], fallback),
+            "licence": F.coalesce(F.array_min(ranked)["family"], fallback),
             "licences": F.sort_array(F.array_distinct(confirmed["family"])),
         }
     )
@@ -118,34 +165,60 @@ def _findings(text: Column, model: LicenceModel) -> Column:
     # Every weighted n-gram has one of these words, so a paragraph without any is ordinary text.
     telling = sorted({word for ngram in model.weights for word in ngram.split() if _tells(word)})
 
-    def classified(paragraph: Column, number: Column) -> Column:
-        def by_words(words: Column) -> Column:
-            worth_scoring = F.exists(words, lambda word: word.isin(telling))
-            return F.when(worth_scoring, let(_ngrams(words), by_ngrams))
+    def classified(passage: Column, number: Column) -> Column:
+        def by_logits(logits: Column) -> Column:
+            is_licence = F.array_max(logits) > logits[CLASSES.index(NO_LICENCE)]
+            return F.when(is_licence, let(_verdict(logits), finding))
 
-        def by_ngrams(ngrams: Column) -> Column:
-            return let(model.logits(ngrams), lambda logits: by_logits(ngrams, logits))
+        def finding(verdict: Column) -> Column:
+            place = F.struct(number.alias("paragraph"), passage.alias("text"))
+            return _confirmed(place, verdict, F.regexp_replace(passage, NEGATED, ""), model)
+
+        return let(model.logits(let(_words(passage), _ngrams)), by_logits)
+
+    def in_paragraph(paragraph: Column, number: Column) -> Column:
+        def once_each(found: Column) -> Column:
+            sure = F.filter(found, lambda own: own["confirmed"])
+            first = F.filter(sure, lambda own, n: F.array_position(sure.family, own.family) > n)
+            return F.when(F.size(sure) > 0, first).otherwise(F.slice(found, 1, 1))
+
+        passages = F.array_prepend(_alternatives(paragraph), paragraph)
+        found = F.transform(passages, lambda passage: classified(passage, number))
+        worth_scoring = F.exists(_words(paragraph), lambda word: word.isin(telling))
+        return F.when(worth_scoring, let(found, once_each)).otherwise(F.array())
+
+    return F.array_compact(F.flatten(F.transform(F.split(text, PARAGRAPH_BREAK), in_paragraph)))
 
-        def by_logits(ngrams: Column, logits: Column) -> Column:
-            is_licence = F.array_max(logits) > logits[CLASSES.index(NO_LICENCE)]
-            return F.when(is_licence, let(_verdict(logits), lambda own: finding(ngrams, own)))
-
-        def finding(ngrams: Column, verdict: Column) -> Column:
-            return let(
-                model.similarity(ngrams, verdict["family"]),
-                lambda similarity: F.struct(
-                    number.alias("paragraph"),
-                    paragraph.alias("text"),
-                    verdict["family"].alias("family"),
-                    verdict["probability"].alias("probability"),
-                    similarity.alias("similarity"),
-                    (similarity >= MIN_SIMILARITY).alias("confirmed"),
-                ),
-            )
 
-        return let(_words(paragraph), by_words)
+def _alternatives(paragraph: Column) -> Column:
+    """Each licence of a grant that names several, as a grant of its own."""
+    grants = F.regexp_extract_all(F.regexp_replace(paragraph, NEGATED, ""), F.lit(GRANT), 0)
+    choices = F.transform(grants, lambda grant: F.split(grant, ALTERNATIVES))
+    parts = F.flatten(F.filter(choices, lambda own: F.size(own) > 1))
+    return F.transform(parts, lambda part: F.concat(F.lit("Under "), part, F.lit(" license")))
+
+
+def _confirmed(place: Column, verdict: Column, affirmed: Column, model: LicenceModel) -> Column:
+    """The finding for a verdict, by the templates in the ``affirmed`` part of its text."""
+
+    def finding(matches: Column) -> Column:
+        fields = {
+            "family": verdict["family"],
+            "probability": verdict["probability"],
+            "similarity": F.array_max(matches["similarity"]),
+            "confirmed": F.array_max(matches["evidence"]) > 0,
+            "evidence": F.array_max(matches["evidence"]),
+        }
+        return reduce(lambda so_far, field: so_far.withField(*field), fields.items(), place)
 
-    return F.array_compact(F.transform(F.split(text, PARAGRAPH_BREAK), classified))
+    grants = F.array_join(F.regexp_extract_all(affirmed, F.lit(GRANT), 0), " ")
+    naming = F.when(affirmed.rlike(CAPTION), affirmed).otherwise(grants)
+    best_match = partial(model.best_match, family=verdict["family"])
+    matches = [
+        let(let(_words(text), _ngrams), partial(best_match, kind=kind))
+        for kind, text in (("names", naming), ("sentences", affirmed))
+    ]
+    return let(F.array(*matches), finding)
 
 
 def _verdict(logits: Column) -> Column:
@@ -184,9 +257,9 @@ def _ngrams(words: Column) -> Column:
     return F.array_union(F.filter(words, tells), F.array_compact(F.transform(words, bigram)))
 
 
-def _texts(beside: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    records = [{"family": family, "text": text} for family, text in pairs]
-    listed = constant(records, "array<struct<family: string, text: string>>")
+def _texts(beside: DataFrame, examples: list[tuple]) -> DataFrame:
+    records = [dict(zip(("family", "text", "held_out"), example)) for example in examples]
+    listed = constant(records, "array<struct<family: string, text: string, held_out: boolean>>")
     return beside.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
 
 
@@ -199,8 +272,8 @@ def _ordinary_paragraphs(documents: DataFrame, limit: int) -> DataFrame:
     return ordinary.select(F.lit(NO_LICENCE).alias("family"), "text").distinct()
 
 
-def _templates(beside: DataFrame) -> dict[str, list[list[str]]]:
-    pairs = [(name, text) for name, own in FAMILIES.items() for text in own.names + own.sentences]
+def _templates(beside: DataFrame, kind: str) -> dict[str, list[list[str]]]:
+    pairs = [(name, text) for name, own in FAMILIES.items() for text in getattr(own, kind)]
     templates = {family: [] for family in CLASSES}
     featured = _texts(beside, pairs).select("family", let(_words(F.col("text")), _ngrams))
     for family, ngrams in featured.collect():

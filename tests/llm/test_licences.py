@@ -1,15 +1,20 @@
 """The notices here are made up for the tests, in wordings that the training examples lack."""
 
 import random
+import re
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from storytide.llm.licences import learn_licences, scan_licences
+from storytide.llm.licences import CLASSES, learn_licences, scan_licences
 from storytide.llm.queries import document_licences
 from tests.compare import plan_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_no_python, documents, prose
 
+STANDARD_TEXTS = Path("/usr/share/common-licenses")
 NOTICES = {
     "Our library ships under the permissive MIT license, so enjoy.": "MIT",
     "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this "
@@ -72,6 +77,37 @@ def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
     assert (row.licence, row.licences) == ("unknown", [])
 
 
+def test_dual_licences_list_both_and_negations_and_mentions_confirm_nothing(spark, model):
+    wanted = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ("MIT", ["Apache", "MIT"]),
+        "Under the MIT License.\nUnder the BSD License.": ("BSD", ["BSD", "MIT"]),
+        "Dual licensed under the MIT and GPL licenses.": ("MIT", ["GPL", "MIT"]),
+        "This is not released under the MIT License.": ("unknown", []),
+        "Unlike the MIT License, ours is long.": ("unknown", []),
+        "We wrote an essay about the GNU General Public License.": ("unknown", []),
+    }
+    found = scan_licences(documents(spark, enumerate(wanted)), model).collect()
+    assert {row.text: (row.licence, row.licences) for row in found} == wanted
+
+
+@pytest.mark.skipif(not STANDARD_TEXTS.is_dir(), reason="the system has no licence texts")
+def test_the_systems_standard_texts_get_their_family(spark, model):
+    paths = [path for path in STANDARD_TEXTS.iterdir() if not path.is_symlink()]
+    texts = documents(spark, enumerate(path.read_text() for path in paths))
+    found = {paths[row.doc_id].name: row.licence for row in scan_licences(texts, model).collect()}
+    other_names = {"Artistic": "unknown", "CC0-1.0": "public-domain"}
+    assert found == {name: other_names.get(name, name.partition("-")[0]) for name in found}
+
+
+def test_probabilities_equal_the_softmax_in_plain_python(spark, model):
+    for row in scan_licences(documents(spark, enumerate(NOTICES)), model).collect():
+        words = re.findall(r"[^\W_]+", row.text.lower())
+        ngrams = {*words, *map(" ".join, pairwise(words))} & model.weights.keys()
+        odds = np.exp(np.sum([model.intercepts, *map(model.weights.get, ngrams)], axis=0))
+        wanted = [(CLASSES[odds.argmax()], pytest.approx(odds.max() / odds.sum()))]
+        assert [own[2:4] for own in row.findings] == wanted * (row.licence != "none")
+
+
 def test_odd_rows_have_no_licence(spark, model):
     found = scan_licences(documents(spark, ODD_ROWS), model).collect()
     assert [(row.doc_id, row.text) for row in found] == ODD_ROWS
