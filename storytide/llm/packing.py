@@ -22,7 +22,7 @@ from storytide.llm.batches import as_binary, offsets_of
 from storytide.llm.bins import best_fit_decreasing, fewest_bins
 from storytide.llm.documents import document_id
 from storytide.llm.tokenizing import Vocabulary, encodable_text
-from storytide.operators.joins import stack
+from storytide.operators.joins import lookup, stack
 from storytide.sources.scratch import materialize
 
 PARTITION_PIECES = 50_000
@@ -82,8 +82,8 @@ def pack_documents(
 
     Only documents longer than that are cut, into full pieces and a rest. A null or empty text is
     the end id alone. Every row is packed, also a repeated one or one with a null id. Pieces of
-    equal length are taken in the order of a hash, so the result depends on the rows alone. Other
-    columns are ignored, and an empty table gives empty results.
+    equal length are taken in the order of a hash, so with unique ids the result depends on the rows
+    alone. Other columns are ignored, and an empty table gives empty results.
     """
     pieces = cut_into_pieces(documents, vocabulary, capacity)
     pieces = materialize(pieces.withColumn("piece_key", F.monotonically_increasing_id()))
@@ -119,9 +119,12 @@ def place_pieces(
 
     Exchanges end when no two partitions have a gap, or when the last one saved nothing.
     """
-    sort_key = F.xxhash64("doc_id", "piece", "length")
+    hashed = pieces.withColumn("hash", F.xxhash64("doc_id", "piece", "length"))
+    # Pieces with a null or repeated id can share a hash, and must not all go to one partition.
+    shared = materialize(hashed.groupBy("hash").count().where("count > 1"))
+    sort_key = F.when(F.isnull("count"), F.col("hash")).otherwise(F.xxhash64("piece_key"))
     # At first every piece is a sequence of its own.
-    loose = pieces.select(
+    loose = lookup(hashed, shared, ["hash"], "left").select(
         "piece_key", "length", sort_key.alias("sort_key"), F.col("piece_key").alias("sequence_id")
     )
     waiting, dealt_by, used = pieces.count(), "sort_key", 0

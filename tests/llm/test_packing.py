@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from storytide.llm.bins import best_fit_decreasing, fewest_bins
-from storytide.llm.packing import pack_documents, place_pieces
+from storytide.llm.packing import pack_documents, place_pieces, place_pieces
 from storytide.llm.queries import default_vocabulary, packed_pieces
 from tests.compare import in_order
 from tests.llm.corpus import ODD_ROWS, documents, table
@@ -100,3 +100,10 @@ def test_the_query_gives_the_checksums_of_all_pieces(spark, small_sample, tokeni
     placed = packed_pieces(spark, small_sample).collect()
     assert sorted(row[:5] for row in placed) == [(*own[:4], zlib.crc32(own[4])) for own in wanted]
     assert len(checked_sequences(placed, 4096)) < sum(row.length for row in placed) / 4096 + 2
+
+
+def test_pieces_with_one_id_are_spread_over_the_partitions(spark):
+    pieces = spark.range(3000).selectExpr("id piece_key", "7L doc_id", "0 piece", "10L length")
+    placements, certificates = place_pieces(pieces, 100, partition_pieces=300, exchanges=0)
+    assert placements.count() == 3000
+    assert max(row.sequences for row in certificates.collect()) < 40
