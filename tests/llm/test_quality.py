@@ -1,5 +1,7 @@
 import math
+import operator
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -55,6 +57,54 @@ def test_statistics_of_a_text_worked_by_hand(spark):
     )
 
 
+def plain_statistics(text: str) -> dict[str, float]:
+    words, lines = text.split(), [line for line in text.split("\n") if line.strip()]
+
+    def mean(values) -> float:
+        values = list(values)
+        return sum(values) / max(len(values), 1)
+
+    def of_characters(listed: str, category: str = "none") -> float:
+        return mean(own in listed or unicodedata.category(own).startswith(category) for own in text)
+
+    return {
+        "words": len(words),
+        "word_length": mean(map(len, words)),
+        "line_words": len(words) / max(len(lines), 1),
+        "capital_share": of_characters("", "Lu"),
+        "digit_share": of_characters("", "N"),
+        "stop_share": of_characters(".,;:"),
+        "exclamation_share": of_characters("!?"),
+        "symbol_share": of_characters("#%&*@_{}\\", "S"),
+        "short_word_share": mean(len(word) <= 3 for word in words),
+        "echoed_word_share": mean(map(operator.eq, words, [None, *words])),
+        "distinct_word_share": len(set(words)) / max(len(words), 1),
+        "distinct_line_share": len(set(lines)) / max(len(lines), 1),
+        "distinct_line_text_share": len("".join(set(lines))) / max(len("".join(lines)), 1),
+        "finished_line_share": mean(line.rstrip()[-1] in ".!?" for line in lines),
+        "bullet_line_share": mean(line.lstrip()[0] in "-*•" for line in lines),
+    }
+
+
+def test_scores_equal_plain_python(spark):
+    chance = random.Random(7)
+    pieces = [" word", " Élan", " go", " go", " end.", " why?", " 42", " $", " #", "\n", "\n-"]
+    texts = ["".join(chance.choices(pieces, k=size)) for size in range(200)]
+
+    def condition(name: str) -> Condition:
+        bar = plain_statistics(chance.choice(texts))[name]
+        return Condition(name, chance.choice(["<=", ">"]), float(bar))
+
+    names = list(plain_statistics(""))
+    rules = [tuple(map(condition, chance.sample(names, 2))) for _ in range(40)]
+    ensemble = RuleEnsemble(0.3, {rule: chance.uniform(-1, 1) for rule in rules})
+    for row in score_quality(documents(spark, enumerate(texts)), ensemble).collect():
+        own = plain_statistics(row.text)
+        held = {rule for rule in rules if all((own[n] > bar) == (c == ">") for n, c, bar in rule)}
+        log_odds = 0.3 + sum(map(ensemble.weights.get, held))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_every_path_of_a_tree_becomes_a_rule():
     assert set(tree_rules(TREE + TREE, ["a", "b"])) == {
         (("a", "<=", 0.5),),
