@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return whole rows of ``docs``,
-unchanged and with any further columns they have. An empty table passes through every stage.
+unchanged and with any further columns they have. An empty table passes through every stage, and
+every stage reads a text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storytide.llm.decontamination import drop_contaminated
 from storytide.llm.exact_dedup import drop_exact_duplicates
-from storytide.llm.language import drop_unidentified, learn_languages
+from storytide.llm.language import drop_unlike_the_rest
 from storytide.llm.queries import KEPT_COPY, pack_for_training, read_table
 from storytide.llm.simhash import drop_near_duplicates
 from storytide.session import build_session
@@ -24,9 +25,11 @@ from storytide.sources.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no language that ``lang`` teaches.
 
-    A row's own ``lang`` may be null. Repeated rows share their fate.
+    Each half of the texts is judged by what the other half teaches, so a label saves no gibberish.
+    A row's own ``lang`` may be null, a score right at the bar stays, and repeated rows share their
+    fate.
     """
-    return drop_unidentified(docs, learn_languages(docs))
+    return drop_unlike_the_rest(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +46,19 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop rows that hold a passage of the ``benchmark`` table. Null and empty texts stay."""
+    """Drop rows that hold a passage of the ``benchmark`` table.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each row: its token ids and its place in a sequence."""
+    """One row for each piece of each row: its token ids and its place in a sequence.
+
+    A null or empty text is one piece, the end id alone, and a long one is cut into several. A
+    repeated row is packed each time. Pieces of equal length are placed in the order of a hash.
+    """
     return pack_for_training(docs).placed_pieces().withColumn("ids_crc32", F.crc32("ids"))
 
 
