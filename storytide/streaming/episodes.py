@@ -48,7 +48,8 @@ def start_episodes(store: Store, feed: Feed, keywords: DataFrame) -> Relay:
     A day is over once a session of a later day has arrived. Shares that come after that still
     count towards later windows and baselines, but change no stored event.
     """
-    store.files.write_text(f"{HANDOVER}/_started-{uuid.uuid4().hex}", "")
+    if not store.files.exists(HANDOVER):
+        store.files.write_text(f"{HANDOVER}/_started", "")
     counting = _start_counting(store, feed, keywords)
     if not feed.interval:
         counting.awaitTermination()

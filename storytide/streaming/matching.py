@@ -140,7 +140,7 @@ def _joined(reads: DataFrame, versions: DataFrame, rules: MatchRules) -> DataFra
 def _watermark(rules: MatchRules, *clocks: Iterable[datetime | None]) -> datetime:
     """From the latest times of both streams: a time that Spark's own watermark has not passed."""
     reached = [max(filter(None, times), default=EPOCH) for times in zip(*clocks)]
-    return max(min(reached) - rules.lateness, EPOCH)
+    return max(min(reached), EPOCH + rules.lateness) - rules.lateness
 
 
 def _late_pairs(store: Store, rules: MatchRules, batch: str) -> list[DataFrame]:
