@@ -61,8 +61,11 @@ DEFINITIONS = {
         {_quoted(text.WITHIN_OUTER_SPACES)}
     )""",
     "words(text STRING) RETURNS ARRAY<STRING>": _WORDS,
+    # With a lambda, this would leave generated code and copy the caller's row for every word.
     "numbered_words(text STRING) RETURNS TABLE(token_position INT, token STRING)": f"""
-        SELECT inline(transform({_WORDS}, (piece, place) -> struct(place + 1, piece)))
+        SELECT inline(CASE WHEN text RLIKE {_quoted(f"[^{text.WHITE_SPACE}]")}
+            THEN arrays_zip(sequence(1, size({_WORDS})), {_WORDS})
+        END)
     """,
 }
 

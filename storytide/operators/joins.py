@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storytide.operators.sieve import HashSieve
+
 # So many keys may be collected and handed to a scan as a filter.
 PUSHED_KEYS = 1000
 
@@ -42,14 +44,17 @@ def among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, key: str, pushed: int = PUSHED_KEYS) -> DataFrame:
-    """The stored rows whose ``key`` is a non-null one of ``wanted``, which is read twice.
+    """The stored rows whose ``key`` is a non-null one of ``wanted``, which is read often.
 
     A few keys go into the scan, where Parquet's statistics and Bloom filters skip what cannot hold
-    them. More are joined.
+    them. More are joined, after a sieve that keeps nearly all other rows out of the shuffle.
     """
     keys = wanted.select(key).dropna().distinct()
     some = [value for (value,) in keys.take(pushed + 1)]
-    return rows.where(F.col(key).isin(some)) if len(some) <= pushed else among(rows, keys, key)
+    if len(some) <= pushed:
+        return rows.where(F.col(key).isin(some))
+    sieve = HashSieve.of(keys.select(F.xxhash64(key).alias("hash")), "hash")
+    return among(rows.where(sieve.may_hold(F.xxhash64(key))), keys, key)
 
 
 def not_among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

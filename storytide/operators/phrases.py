@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storytide.functions.markup import paragraph_text
 from storytide.functions.text import clean_text, words
 from storytide.operators.joins import lookup
+from storytide.operators.sieve import HashSieve
 from storytide.operators.terms import in_order
 from storytide.sources.scratch import materialize
 
@@ -27,15 +28,18 @@ def phrase_marks(stories: DataFrame, entries: DataFrame) -> DataFrame:
     longest = phrases.agg(F.max(F.size("phrase"))).first()[0] or 0
     openings = phrases.groupBy(F.expr("phrase[0] AS token"), F.expr("phrase[1] AS next_token"))
     lengths = openings.agg(F.collect_set(F.size("phrase")).alias("lengths"))
+    sieve = HashSieve.of(phrases.selectExpr("xxhash64(phrase[0], phrase[1]) AS hash"), "hash")
+    next_token = F.get("text", F.col("at") + 1)
+    may_open = sieve.may_hold(F.xxhash64("token", next_token))
 
     text = words(clean_text(paragraph_text(F.col("body"))))
     split = stories.select("story_id", text.alias("text"))
-    pieces = split.selectExpr("*", "posexplode_outer(text) AS (at, token)").selectExpr(
+    pieces = split.selectExpr("*", "posexplode_outer(text) AS (at, token)").select(
         "story_id",
-        "at + 1 AS token_position",
+        (F.col("at") + 1).alias("token_position"),
         "token",
-        "get(text, at + 1) AS next_token",
-        f"slice(text, at + 1, {longest}) AS ahead",
+        next_token.alias("next_token"),
+        F.when(may_open, F.slice("text", F.col("at") + 1, longest)).alias("ahead"),
     )
     tried = (
         lookup(pieces, lengths, ["token", "next_token"], "left")

@@ -39,16 +39,19 @@ def visitor_spells(reads: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFr
     moment = F.expr(HIT_TIME).alias("moment")
     timed = reads.select(VISITOR, "session_id", "hit_position", "story_id", moment)
     views = materialize(timed).withColumn("slice", time_slice("moment"))
-    slices = views.groupBy(VISITOR, "slice").agg(F.array(F.min("moment"), F.max("moment")))
-    ends = slices.toDF(VISITOR, "slice", "ends").selectExpr(VISITOR, "explode(ends) AS moment")
+    view = F.struct("moment", "story_id")
+    slices = views.groupBy(VISITOR, "slice").agg(F.array(F.min(view), F.max(view)).alias("ends"))
+    ends = slices.select(VISITOR, F.inline("ends"))
     spells = ends.groupBy(VISITOR, F.session_window("moment", f"{seconds} seconds")).agg(
-        F.min("moment").alias("spell_start"), F.max("moment").alias("spell_end")
+        F.min("moment").alias("spell_start"),
+        F.max("moment").alias("spell_end"),
+        F.min(view)["story_id"].alias("entry_story_id"),
     )
     covered = F.explode(F.sequence(time_slice("spell_start"), time_slice("spell_end")))
-    placed = lookup(views, spells.select(*SPELL, covered.alias("slice")), [VISITOR, "slice"])
-    return placed.groupBy(*SPELL).agg(
+    placed = lookup(views, spells.withColumn("slice", covered), [VISITOR, "slice"])
+    counted = placed.groupBy(*SPELL, "entry_story_id").agg(
         F.count_distinct("session_id", "hit_position").alias("page_views"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("story_id").alias("stories"),
-        F.expr("min(if(moment = spell_start, story_id, null)) AS entry_story_id"),
     )
+    return counted.select(*SPELL, "page_views", "sessions", "stories", "entry_story_id")

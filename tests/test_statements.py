@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,7 @@ def test_words_in_context_equal_plain_python_without_a_python_worker(spark, fold
     assert_same_rows(found.collect(), wanted)
     assert bool(wanted) == word.isalpha()
     assert not [step for step in ("Python", "Pandas", "InArrow", "Join") if step in plan_of(found)]
+    assert re.search(r"\*\(\d+\) Generate", plan_of(found))
 
 
 def test_a_statement_has_the_callers_settings_and_leaves_the_callers_names_alone(spark, folder):
