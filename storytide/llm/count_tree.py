@@ -53,37 +53,60 @@ class CountTree:
         return self._order[nodes[np.argsort(least[nodes] - 2 * bound, kind="stable")]]
 
 
-def merged_labels(
-    sets: list[np.ndarray],
-    labels: np.ndarray,
-    asking: np.ndarray,
-    indexed: np.ndarray,
-    percent: int,
-) -> np.ndarray:
-    """The labels after merging those of each ``asking`` set and every similar ``indexed`` one.
-
-    Sets that already have one label are not compared, so a crowd of near copies costs about one
-    verification for each of them. A set that has both roles is compared with later ones only.
-    """
-    sizes = np.array([len(elements) for elements in sets])
-    universe, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    members = np.split(numbers.astype(np.int32), offsets_of(sizes)[1:-1])
-    points, stored = np.stack([count_vector(elements) for elements in sets]), indexed.nonzero()[0]
-    tree, labels, held = CountTree(points[stored]), labels.copy(), np.zeros(len(universe), bool)
-
-    for own in asking.nonzero()[0]:
-        wanted = (labels[stored] != labels[own]) & ~(asking[stored] & (stored < own))
-        survivors, step = stored[tree.search(points[own], percent, wanted)], 1
-        held[members[own]] = True
-        while len(survivors):
-            some, survivors, step = survivors[:step], survivors[step:], step * FAN_OUT
-            shared = held[np.concatenate([members[other] for other in some])]
-            overlap = np.add.reduceat(shared, offsets_of(sizes[some])[:-1], dtype=np.int64)
-            if len(linked := some[similar(overlap, sizes[own], sizes[some], percent)]):
-                labels[np.isin(labels, labels[linked])] = labels[own]
-                survivors = survivors[labels[survivors] != labels[own]]
-        held[members[own]] = False
-    return labels
+class TreeJoin:
+    """Each ``asking`` set against a tree of the ``indexed`` ones; a set may have both roles."""
+
+    def __init__(
+        self, sets: list[np.ndarray], asking: np.ndarray, indexed: np.ndarray, percent: int
+    ) -> None:
+        self._asking, self._stored, self._percent = asking, np.flatnonzero(indexed), percent
+        self._sizes = np.array([len(elements) for elements in sets])
+        self._points = np.stack([count_vector(elements) for elements in sets])
+        self._tree = CountTree(self._points[self._stored])
+        universe, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self._members = np.split(numbers.astype(np.int32), offsets_of(self._sizes)[1:-1])
+        self._held = np.zeros(len(universe), bool)
+
+    def pairs(self) -> np.ndarray:
+        """Four rows: both sets of each similar pair, and the sizes of intersection and union."""
+        found = []
+        for own in np.flatnonzero(self._asking):
+            others, shared = self._verified(own, self._survivors(own, self._stored != own))
+            united = self._sizes[own] + self._sizes[others] - shared
+            found.append(np.stack([np.full(len(others), own), others, shared, united]))
+        return np.concatenate(found, axis=1)
+
+    def merged(self, labels: np.ndarray) -> np.ndarray:
+        """The labels after merging those of all similar pairs.
+
+        Sets that already have one label are not compared, so a crowd of near copies costs about
+        one verification for each of them.
+        """
+        labels = labels.copy()
+        for own in np.flatnonzero(self._asking):
+            survivors, step = self._survivors(own, labels[self._stored] != labels[own]), 1
+            while len(survivors):
+                some, survivors, step = survivors[:step], survivors[step:], step * FAN_OUT
+                if len(linked := self._verified(own, some)[0]):
+                    labels[np.isin(labels, labels[linked])] = labels[own]
+                    survivors = survivors[labels[survivors] != labels[own]]
+        return labels
+
+    def _survivors(self, own: int, wanted: np.ndarray) -> np.ndarray:
+        has_asked = self._asking[self._stored] & (self._stored < own)
+        found = self._tree.search(self._points[own], self._percent, wanted & ~has_asked)
+        return self._stored[found]
+
+    def _verified(self, own: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of some sets that really are similar, and how many elements each shares."""
+        if not len(others):
+            return others, others
+        self._held[self._members[own]] = True
+        held = self._held[np.concatenate([self._members[other] for other in others])]
+        self._held[self._members[own]] = False
+        shared = np.add.reduceat(held, offsets_of(self._sizes[others])[:-1], dtype=np.int64)
+        linked = similar(shared, self._sizes[own], self._sizes[others], self._percent)
+        return others[linked], shared[linked]
 
 
 def _packed_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:

@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 
 from storytide.llm.documents import IDENTITY, document_id, leave_out, text_hash, whole_text
 from storytide.llm.expressions import let
-from storytide.llm.sieve import MAX_WORDS, HashSieve
 from storytide.llm.templates import NAME_SLOT, SLOT_MARK, templated
 from storytide.operators.joins import among, lookup, stack
+from storytide.operators.sieve import MAX_WORDS, HashSieve
 from storytide.sources.scratch import materialize
 
 OPENING_WORDS = 3

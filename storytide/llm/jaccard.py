@@ -12,7 +12,8 @@ of all documents would fit no task, so the job first divides them without losing
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from storytide.llm.components import component_roots
-from storytide.llm.count_tree import DIMENSIONS, count_vector, merged_labels, similar
+from storytide.llm.count_tree import DIMENSIONS, TreeJoin, count_vector, similar
 from storytide.llm.documents import IDENTITY, document_id, text_hash, whole_text
 from storytide.llm.shingle_sets import CUTS_DDL, CUTS_TYPE, cuts, shingle_sets
-from storytide.llm.sieve import HashSieve
 from storytide.llm.word_arrays import text_slices
 from storytide.operators.joins import among, lookup
 from storytide.operators.ranking import number_rows
+from storytide.operators.sieve import HashSieve
 from storytide.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -41,6 +42,17 @@ PAGE_OVERLAP = 1 / 16
 PAGE = ("neighbourhood", "stray", "page")
 
 
+class SimilarPairs(NamedTuple):
+    """Rows with equal shingles form a class, which is named by their smallest id.
+
+    ``members`` has each row's ``doc_id`` and ``class_id``. ``links`` has each similar pair of
+    classes once: ``class_id``, a greater ``other_id``, and their ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def similar_documents(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -57,20 +69,7 @@ def similar_documents(
     kept, but name only a group without any other. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    if not 0 < min_percent <= 100 or shingle_words < 1:
-        raise ValueError("the similarity must be 1 to 100 percent, and a shingle needs a word")
-    texts = documents.select(document_id(), text_hash(), whole_text().alias("text"))
-    rows = materialize(_summaries(texts, shingle_words, min_percent))
-    nodes = materialize(
-        rows.where("n_shingles > 0")
-        .groupBy("set_digest")
-        .agg(F.min(F.struct("node", *IDENTITY)).alias("first"))
-        .select("set_digest", "first.*")
-    )
-    doubtful = materialize(among(nodes, _doubtful_nodes(rows), "node").drop("set_digest"))
-    likely = texts.where(HashSieve.of(doubtful, "text_hash").may_hold(F.col("text_hash")))
-    wanted = lookup(likely, doubtful, IDENTITY).select("node", "text").dropDuplicates(["node"])
-    sets = materialize(_whole_sets(wanted, shingle_words, min_percent))
+    rows, nodes, sets = _folded(documents, shingle_words, min_percent)
     roots = _linked_roots(sets, _neighbourhoods(sets), min_percent, page_sets)
 
     rooted = _labelled(nodes, roots).select("set_digest", "label")
@@ -84,6 +83,57 @@ def similar_documents(
     )
 
 
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    page_sets: int = PAGE_SETS,
+) -> SimilarPairs:
+    """Every link behind ``similar_documents``, which also tells how odd rows are treated.
+
+    A crowd of near copies has quadratically many links, so prefer the groups where they suffice.
+    """
+
+    def pairs(join: TreeJoin, labels: np.ndarray) -> pa.Table:
+        own, other, shared, united = join.pairs()
+        return pa.table({"node": labels[own], "other": labels[other], "share": shared / united})
+
+    rows, nodes, sets = _folded(documents, shingle_words, min_percent)
+    unlinked = _neighbourhoods(sets).selectExpr("*", "node AS label", "true AS stray")
+    seated = _with_other_pages(unlinked, sets, min_percent, page_sets)
+    links = _joined(seated, sets, min_percent, pairs, "node long, other long, share double")
+
+    names = rows.groupBy("set_digest").agg(F.min("doc_id").alias("name")).join(nodes, "set_digest")
+    for end in ("node", "other"):
+        links = lookup(links, names.select("node", "name").toDF(end, f"{end}_name"), [end])
+    ends = F.sort_array(F.array("node_name", "other_name"))
+    named = lookup(rows, names.select("set_digest", "name"), ["set_digest"], "left")
+    return SimilarPairs(
+        named.selectExpr("doc_id", "coalesce(name, doc_id) AS class_id"),
+        links.select(ends[0], ends[1], "share").toDF("class_id", "other_id", "similarity"),
+    )
+
+
+def _folded(
+    documents: DataFrame, shingle_words: int, percent: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Summaries of all rows, a node for each distinct set, and the sets that may have a partner."""
+    if not 0 < percent <= 100 or shingle_words < 1:
+        raise ValueError("the similarity must be 1 to 100 percent, and a shingle needs a word")
+    texts = documents.select(document_id(), text_hash(), whole_text().alias("text"))
+    rows = materialize(_summaries(texts, shingle_words, percent))
+    nodes = materialize(
+        rows.where("n_shingles > 0")
+        .groupBy("set_digest")
+        .agg(F.min(F.struct("node", *IDENTITY)).alias("first"))
+        .select("set_digest", "first.*")
+    )
+    doubtful = materialize(among(nodes, _doubtful_nodes(rows), "node").drop("set_digest"))
+    likely = texts.where(HashSieve.of(doubtful, "text_hash").may_hold(F.col("text_hash")))
+    wanted = lookup(likely, doubtful, IDENTITY).select("node", "text").dropDuplicates(["node"])
+    return rows, nodes, materialize(_whole_sets(wanted, shingle_words, percent))
+
+
 def _summaries(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each row's set by its size, digest and cuts, with a number for the row as ``node``."""
 
@@ -164,10 +214,17 @@ def _linked_roots(sets: DataFrame, members: DataFrame, percent: int, page_sets:
     if divided.isEmpty():
         return roots
     marked = lookup(labelled, divided, ["neighbourhood"]).selectExpr("*", "label != main AS stray")
-    paged = materialize(_paged(materialize(marked), page_sets))
+    seated = _with_other_pages(materialize(marked), sets, percent, page_sets)
+    return component_roots(roots.union(_links(seated, sets, percent)))
+
+
+def _with_other_pages(
+    members: DataFrame, sets: DataFrame, percent: int, page_sets: int
+) -> DataFrame:
+    """Each member once for every one of the ``_page_meetings`` that its page takes part in."""
+    paged = materialize(_paged(members, page_sets))
     points = paged.join(sets.select("node", "point"), "node")
-    meetings = materialize(_page_meetings(points, percent))
-    return component_roots(roots.union(_links(paged.join(meetings, list(PAGE)), sets, percent)))
+    return paged.join(materialize(_page_meetings(points, percent)), list(PAGE))
 
 
 def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -215,12 +272,25 @@ def _page_meetings(paged: DataFrame, percent: int) -> DataFrame:
 def _links(seated: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of labels that connect just what all similar pairs of each ``meeting`` connect."""
 
-    def join(rows: pa.Table) -> pa.Table:
+    def links(join: TreeJoin, labels: np.ndarray) -> pa.Table:
+        merged = join.merged(labels)
+        return pa.table({"label": labels, "merged": merged}).filter(labels != merged)
+
+    return _joined(seated, sets, percent, links, "label long, merged long")
+
+
+def _joined(
+    seated: DataFrame,
+    sets: DataFrame,
+    percent: int,
+    report: Callable[[TreeJoin, np.ndarray], pa.Table],
+    columns: str,
+) -> DataFrame:
+    def task(rows: pa.Table) -> pa.Table:
         elements = [np.frombuffer(value, np.uint64) for value in rows["elements"].to_pylist()]
         labels, asking, indexed = (rows[name].to_numpy() for name in ("label", "asking", "indexed"))
-        merged = merged_labels(elements, labels, asking, indexed, percent)
-        return pa.table({"label": labels, "merged": merged}).filter(labels != merged)
+        return report(TreeJoin(elements, asking, indexed, percent), labels)
 
     seats = seated.select("meeting", "node", "label", "asking", "indexed")
     meetings = seats.join(sets.select("node", "elements"), "node").groupBy("meeting")
-    return meetings.applyInArrow(join, "label long, merged long")
+    return meetings.applyInArrow(task, columns)

@@ -63,13 +63,15 @@ def spelling_rows(words: Iterable[str], min_length: int = 5, min_count: int = 3)
     ]
 
 
+def shingles_of(text: str | None, shingle_words: int) -> frozenset[str]:
+    words = words_of(ascii_lower(text))
+    starts = range(max(len(words) - shingle_words + 1, 1) if words else 0)
+    return frozenset(" ".join(words[n : n + shingle_words]) for n in starts)
+
+
 def jaccard_rows(rows: list[tuple], shingle_words: int, percent: int) -> list[tuple]:
     """By comparing the shingles of all pairs of rows as text."""
-    sets = []
-    for _, text in rows:
-        words = words_of(ascii_lower(text))
-        starts = range(max(len(words) - shingle_words + 1, 1) if words else 0)
-        sets.append({" ".join(words[n : n + shingle_words]) for n in starts})
+    sets = [shingles_of(text, shingle_words) for _, text in rows]
     groups = [{n} for n in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         overlap = other not in groups[one] and len(sets[one] & sets[other])

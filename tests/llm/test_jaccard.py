@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,9 +12,8 @@ from hypothesis import strategies as some
 
 from storytide.llm import queries
 from storytide.llm.count_tree import CountTree, count_vector, similar
-from storytide.llm.jaccard import similar_documents
+from storytide.llm.jaccard import similar_documents, similar_pairs
 from storytide.llm.shingle_sets import cuts
-from storytide.llm.sieve import HashSieve
 from tests.compare import connect, in_order, rows_of, side_by_side
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
@@ -41,6 +41,7 @@ def families() -> list[tuple]:
 
 ELEVEN = "one two three four five six seven eight nine ten eleven"
 EDGES = [ELEVEN, f"{ELEVEN.upper()}\ttwelve", f"x y {ELEVEN}", "a b", "A  B", "a", "É", "é"]
+PAIRED = [*families(), (1000, None), (1001, "")]
 CASES = {
     "whole pages": (families(), 3, 90, 2048),
     "tiny pages": (families(), 3, 90, 7),
@@ -58,6 +59,7 @@ def results(spark, small_sample):
 
     tasks = {name: case(*arguments) for name, arguments in CASES.items()}
     tasks["query"] = lambda: rows_of(queries.overlapping_documents(spark, small_sample))
+    tasks["pairs"] = lambda: list(map(rows_of, similar_pairs(documents(spark, PAIRED), 3, 90, 9)))
     return side_by_side(tasks)
 
 
@@ -66,6 +68,19 @@ def test_groups_equal_brute_force(results, name):
     assert results[name].result() == in_order(brute_force.jaccard_rows(*CASES[name][:3]))
 
 
+def test_every_link_between_different_texts_is_listed_once(results):
+    classes, members = {}, []
+    for doc_id, text in PAIRED:
+        shingles = brute_force.shingles_of(text, 3)
+        members.append((doc_id, classes.setdefault(shingles, doc_id) if shingles else doc_id))
+    links = [
+        (classes[one], classes[other], len(one & other) / len(one | other))
+        for one, other in combinations(classes, 2)
+        if 10 * len(one & other) >= 9 * len(one | other)
+    ]
+    assert results["pairs"].result() == [members, links]
+
+
 def test_the_query_equals_its_sql(results, small_sample):
     wanted = connect(small_sample).sql(queries.OVERLAPPING_DOCUMENTS_SQL).fetchall()
     assert results["query"].result() == in_order(wanted)
@@ -101,11 +116,3 @@ def test_sets_at_the_threshold_differ_in_fewer_signatures_than_are_needed(shared
 def test_a_similarity_of_nothing_is_refused(spark):
     with pytest.raises(ValueError):
         similar_documents(documents(spark, []), min_percent=0)
-
-
-@pytest.mark.parametrize("max_words, most", [(1, 20_000), (10_000, 1_300)])
-def test_the_sieve_passes_all_its_hashes_and_few_others(spark, max_words, most):
-    hashes = spark.range(20_000).selectExpr("id", "xxhash64(id) AS hash")
-    sieve = HashSieve.of(hashes.where("id < 1000"), "hash", max_words)
-    passed = {row.id for row in hashes.where(sieve.may_hold(hashes["hash"])).collect()}
-    assert passed >= set(range(1000)) and len(passed) <= most
