@@ -284,7 +284,8 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
-            usage = dict(required=parameter.default is parameter.empty, default=parameter.default)
+            required = parameter.default is parameter.empty
+            usage = dict(required=True) if required else dict(default=parameter.default)
             options.add_argument(f"--{name.replace('_', '-')}", **usage, **OPTIONS[name])
     return parser
 
