@@ -189,7 +189,7 @@ def test_copies_with_other_values_equal_a_plain_comparison_of_slots(spark):
             fillings = {slot for slot in zip(template, own, pattern) if slot[0] in values}
             consistent = len({slot[:2] for slot in fillings}) >= 0.8 * len(fillings)
             wanted.append([number] * consistent)
-    assert items_found(spark, items, texts) == wanted and wanted.count([]) > 30
+    assert items_found(spark, items, texts) == wanted and wanted.count([]) == 30
 
 
 def test_dropping_leaves_the_clean_rows_whole(spark, benchmark):
