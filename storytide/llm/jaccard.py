@@ -34,7 +34,7 @@ from storytide.sources.scratch import materialize
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-PAGE_SETS = 2048
+PAGE_SETS = 512
 PAGE_SHINGLES = 1 << 20
 # So large a part of a page is also put into the one before, which chains a crowd of near copies.
 PAGE_OVERLAP = 1 / 16
@@ -209,8 +209,8 @@ def _linked_roots(sets: DataFrame, members: DataFrame, percent: int, page_sets:
 
     labelled = _labelled(among(members, lent, "neighbourhood"), roots)
     groups = labelled.groupBy("neighbourhood", "label").count().groupBy("neighbourhood")
-    largest = groups.agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*"))
-    divided = materialize(largest.where(F.col("count(1)") > 1).drop("count(1)"))
+    main = F.max(F.struct("count", "label"))["label"].alias("main")
+    divided = materialize(groups.agg(main, F.count("*").alias("groups")).where("groups > 1"))
     if divided.isEmpty():
         return roots
     marked = lookup(labelled, divided, ["neighbourhood"]).selectExpr("*", "label != main AS stray")
