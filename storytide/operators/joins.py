@@ -44,7 +44,7 @@ def among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, key: str, pushed: int = PUSHED_KEYS) -> DataFrame:
-    """The stored rows whose ``key`` is a non-null one of ``wanted``, which is read often.
+    """The stored rows whose text or integer ``key`` is one of ``wanted``, which is read often.
 
     A few keys go into the scan, where Parquet's statistics and Bloom filters skip what cannot hold
     them. More are joined, after a sieve that keeps nearly all other rows out of the shuffle.
@@ -52,7 +52,9 @@ def with_keys(rows: DataFrame, wanted: DataFrame, key: str, pushed: int = PUSHED
     keys = wanted.select(key).dropna().distinct()
     some = [value for (value,) in keys.take(pushed + 1)]
     if len(some) <= pushed:
-        return rows.where(F.col(key).isin(some))
+        # As text, the list reaches the JVM in one call instead of several for each key.
+        listed = [f"string(X'{k.encode().hex()}')" if isinstance(k, str) else str(k) for k in some]
+        return rows.where(f"{key} IN ({', '.join(listed)})" if some else "false")
     sieve = HashSieve.of(keys.select(F.xxhash64(key).alias("hash")), "hash")
     return among(rows.where(sieve.may_hold(F.xxhash64(key))), keys, key)
 

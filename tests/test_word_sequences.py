@@ -66,7 +66,7 @@ def test_phrase_removal_equals_plain_python_and_shuffles_no_word(spark, phrases)
     found = text_without_phrases(stories, word_list(spark, *entries), word_list(spark, "e", "e"))
     wanted = [(str(n), *plain_removal(text, entries, ["e"])) for n, text in enumerate(texts)]
     assert_same_rows(found.collect(), wanted)
-    final_plan = plan_of(found).partition("Initial Plan")[0]
+    final_plan = plan_of(found).partition("\n+- == Initial Plan")[0]
     assert len(re.findall(r"Exchange hashpartitioning\(story_id", final_plan)) == 1
 
 
