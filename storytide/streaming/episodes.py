@@ -115,12 +115,18 @@ def _start_following(store: Store, counts: Feed) -> StreamingQuery:
         extend(store, tables.EPISODE_EVENTS, materialize(events), batch_name(batch_id))
 
     midnight = F.timestamp_millis(F.col("last_day").cast("long") * trends.DAY_MILLISECONDS)
+    timed = counts.read(store.spark, SHARE_COUNTS).select(
+        F.when(F.isnotnull("token"), F.to_json(F.struct(*CITY_TOPIC))).alias("topic"),
+        F.to_json(F.struct("last_day", "days", "shares", "first_day")).alias("counts"),
+        midnight.alias("midnight"),
+    )
     # The watermark stays just short of the latest day, which may go on in the next batch.
-    timed = counts.read(store.spark, SHARE_COUNTS).withColumn("midnight", midnight)
-    keyed = timed.withWatermark("midnight", "1 second").groupBy(*CITY_TOPIC)
+    keyed = timed.withWatermark("midnight", "1 second").groupBy("topic")
     timeouts = GroupStateTimeout.EventTimeTimeout
     events = keyed.applyInPandasWithState(
         trends.follow_trend, trends.EVENTS, trends.STATE, "append", timeouts
     )
     dates = {name: F.date_from_unix_date(name) for name in ("opened_date", "peak_date")}
-    return counts.start(events.withColumns(dates), apply_batch, store, tables.EPISODE_EVENTS)
+    topic = F.from_json("topic", record(**dict.fromkeys(CITY_TOPIC, TEXT)))
+    named = events.withColumns({**dates, "topic": topic}).select("topic.*", "*").drop("topic")
+    return counts.start(named, apply_batch, store, tables.EPISODE_EVENTS)

@@ -6,6 +6,7 @@ counts as an alert day from the share that makes it one, and never has to be tak
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ first_day int, day int, earlier long, yesterday long, today long,
 opened int, alert_days int, peak_day int, peak_observed long, peak_expected double
 """
 EVENTS = """
-country string, city string, token string, event string,
+topic string, event string,
 opened_date int, alert_days int, peak_date int, peak_observed long, peak_expected double
 """
 
@@ -104,19 +105,21 @@ def is_unusual(observed: int, expected: float) -> bool:
 def follow_trend(
     key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Apply a key's daily counts or its timeout, and ask to be woken when its day is over."""
+    """Apply a key's daily counts or its timeout, and ask to be woken when its day is over.
+
+    Spark converts every column anew for each key, so key and counts come as one JSON text each.
+    """
     if None in key:
         return
     trend, events = Trend(*state.get) if state.exists else None, []
     if state.hasTimedOut:
         events += trend.advance(round(state.getCurrentWatermarkMs() / DAY_MILLISECONDS))
     else:
-        columns = ("last_day", "first_day", "days", "shares")
-        rows = [row for part in arrivals for row in zip(*(part[name].tolist() for name in columns))]
-        for last_day, first_day, days, shares in sorted(rows, key=lambda row: (row[0], row[2][0])):
+        rows = [list(json.loads(text).values()) for part in arrivals for text in part["counts"]]
+        for last_day, days, shares, first_day in sorted(rows):
             trend = trend or Trend(first_day, first_day)
             trend.first_day = min(trend.first_day, first_day)
-            for day, count in zip(days.tolist(), shares.tolist()):
+            for day, count in zip(days, shares):
                 events += trend.add(day, count)
             events += trend.advance(last_day)
     state.update(tuple(vars(trend).values()))
