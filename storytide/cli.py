@@ -14,9 +14,9 @@ from storytide.functions.dates import parse_day, utc_now
 from storytide.jobs import publish, upkeep
 from storytide.jobs.archive import look_up_stories, publish_archive
 from storytide.jobs.daily import run_daily
-from storytide.jobs.fact_load import AuditState, run_fact_load
-from storytide.jobs.faults import accept_faults, current_faults
-from storytide.jobs.gates import all_passed
+from storytide.jobs.fact_load import AuditState, rebuild_reconciliation, run_fact_load
+from storytide.jobs.faults import accept_faults, accepted_faults, current_faults
+from storytide.jobs.gates import all_passed, reconciliation
 from storytide.jobs.rollback import roll_back, with_remains
 from storytide.jobs.seals import seal_facts, verify_facts
 from storytide.jobs.star import publish_star
@@ -161,6 +161,13 @@ def rollback(store: Store, first_job: int) -> None:
     with_remains(roll_back(store, first_job), store).orderBy("job_number").show(truncate=False)
 
 
+def recount(store: Store) -> bool:
+    """Count all of production again, without the stored tallies, and reconcile it."""
+    gate = reconciliation(rebuild_reconciliation(store, recount=True), accepted_faults(store))
+    print(gate.message)
+    return gate.passed
+
+
 def seal(store: Store, afresh: bool = False) -> None:
     """Record the fingerprints of the loads that have none yet."""
     seal_facts(store, afresh)
@@ -256,7 +263,8 @@ def queries() -> None:
 
 
 LOAD_COMMANDS = (adopt, ingest, daily, facts, stories, topics, stream)
-UPKEEP_COMMANDS = (repair, relabel, rollback, accept, seal, verify, dashboards, archive, star)
+UPKEEP_COMMANDS = (repair, relabel, rollback, accept, recount, seal, verify)
+PUBLISH_COMMANDS = (dashboards, archive, star)
 READ_COMMANDS = (status, faults, lookup, sql, query, queries)
 
 
@@ -280,7 +288,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="storytide", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for command in LOAD_COMMANDS + UPKEEP_COMMANDS + READ_COMMANDS:
+    for command in LOAD_COMMANDS + UPKEEP_COMMANDS + PUBLISH_COMMANDS + READ_COMMANDS:
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():

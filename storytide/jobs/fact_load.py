@@ -12,8 +12,9 @@ from storytide.functions.dates import parse_day, timestamp_literal
 from storytide.jobs import gates
 from storytide.jobs.faults import accepted_faults
 from storytide.jobs.gates import Gate
+from storytide.jobs.tallies import update_tallies
 from storytide.jobs.timing import StepTimer
-from storytide.operators.audit import VolumeBand, audited_jobs, reconcile
+from storytide.operators.audit import VolumeBand, audited_jobs, reconcile_counts
 from storytide.operators.facts import FACT_LABELS, ranked_reader_counts, with_labels
 from storytide.operators.joins import among
 from storytide.operators.sessions import between_days, page_dimensions
@@ -162,9 +163,12 @@ def finish_fact_load(store: Store, job: Job, timer: StepTimer) -> FactLoad:
     return FactLoad(job, [verdict])
 
 
-def rebuild_reconciliation(store: Store) -> DataFrame:
-    """Reconcile all of production with the audit, store the result and return it."""
-    reconciled = reconcile(store.read(tables.FACTS), store.read(tables.LOAD_AUDIT))
+def rebuild_reconciliation(store: Store, recount: bool = False) -> DataFrame:
+    """Reconcile all of production with the audit, store the result and return it.
+
+    Only new and changed folders are counted, or with ``recount`` all of them.
+    """
+    reconciled = reconcile_counts(update_tallies(store, recount), store.read(tables.LOAD_AUDIT))
     store.overwrite(tables.RECONCILIATION, reconciled)
     return store.read(tables.RECONCILIATION)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storytide.functions.dates import timestamp_literal, utc_now
+from storytide.jobs.tallies import current_tallies
 from storytide.operators import audit
 from storytide.sources import tables
 from storytide.sources.store import Store
@@ -15,7 +16,7 @@ from storytide.sources.store import Store
 
 def current_faults(store: Store) -> DataFrame:
     """The ``name`` and ``figures`` of all that fails the reconciliation or the ledger check."""
-    reconciled = audit.reconcile(store.read(tables.FACTS), store.read(tables.LOAD_AUDIT))
+    reconciled = audit.reconcile_counts(current_tallies(store), store.read(tables.LOAD_AUDIT))
     ledger = audit.check_ledger(audit.ledger_by_job(store.read(tables.LEDGER)))
     return audit.reconciliation_faults(reconciled).unionByName(audit.ledger_faults(ledger))
 

@@ -85,7 +85,12 @@ def reconcile(facts: DataFrame, audit: DataFrame) -> DataFrame:
 
     Loads that the audit does not know fail as job 0.
     """
-    loads = facts.groupBy("date_key", "sys_run_time").agg(F.count("*").alias("entry"))
+    return reconcile_counts(facts.withColumn("entry", F.lit(1)), audit)
+
+
+def reconcile_counts(counts: DataFrame, audit: DataFrame) -> DataFrame:
+    """``reconcile`` for rows that each stand for ``entry`` facts of a day and run time."""
+    loads = counts.groupBy("date_key", "sys_run_time").agg(F.sum("entry").alias("entry"))
     audited = audit.groupBy("job_number", "sys_run_time").agg(F.sum("entry").alias("audited"))
     whole_job = Window.partitionBy("job_number")
     jobs = audited.withColumn("audited", F.sum("audited").over(whole_job))

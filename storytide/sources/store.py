@@ -108,6 +108,22 @@ class Store:
         rows = self._scan(table, folders, adopted).drop(ORIGIN)
         return rows if splits is None else rows.where(rows[table.split_by].isin(*splits))
 
+    def stamps(self, table: Table) -> dict[str, str]:
+        """Each folder of the table, and ``ADOPTED``, with a text that changes when its bytes do.
+
+        No data is read, so a change that keeps the number of bytes goes unnoticed.
+        """
+        loads = self._loads(table)
+        adopted = [f"{p}: {Folder(self.spark, p).size('')}" for p in loads.pop(ADOPTED, [])]
+        folders = [folder for load in loads.values() for folder in load]
+        stamps = {folder: str(self.files.size(f"{table.folder}/{folder}")) for folder in folders}
+        return stamps | ({ADOPTED: ", ".join(adopted)} if adopted else {})
+
+    def read_origins(self, table: Table, origins: Collection[str]) -> DataFrame:
+        """The rows of some of the keys of ``stamps``, each with its key as ``ORIGIN``."""
+        adopted = self._loads(table)[ADOPTED] if ADOPTED in origins else []
+        return self._scan(table, set(origins) - {ADOPTED}, adopted)
+
     def version(self, table: Table) -> int:
         """The number of the table's current version; 0 if it was never written."""
         return self._current(table)[0]

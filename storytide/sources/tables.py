@@ -55,6 +55,11 @@ RECONCILIATION = Table(
     "reconciliation",
     record(job_number=LONG, date_key=INT, sys_run_time=TIMESTAMP, entry=LONG, job_success=INT),
 )
+FACT_TALLIES = Table(
+    "audit",
+    "fact_tallies",
+    record(origin=TEXT, stamp=TEXT, date_key=INT, sys_run_time=TIMESTAMP, entry=LONG),
+)
 LEDGER = Table(
     "audit",
     "story_ledger",
