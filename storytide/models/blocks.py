@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from storytide.sources.bucketed import Bucketed
 from storytide.sources.schemas import BINARY, LONG, TEXT, record
@@ -28,7 +28,12 @@ BUCKETS_PER_BLOCK = 3
 MAX_BUCKETS = 100_000
 
 STORED = record(
-    block=LONG, terms=ArrayType(TEXT), stories=BINARY, places=BINARY, occurrences=BINARY
+    block=LONG,
+    terms=ArrayType(TEXT),
+    story_ids=ArrayType(TEXT),
+    stories=BINARY,
+    places=BINARY,
+    occurrences=BINARY,
 )
 
 
@@ -59,16 +64,37 @@ class StoryBlocks(NamedTuple):
         """
 
         def task(stored: pa.Table, terms: pa.Table) -> pa.Table:
-            block = Block(*(np.frombuffer(stored[n][0].as_py(), np.int64) for n in Block._fields))
-            terms = terms.sort_by("place")
-            weights = np.stack(terms.drop_columns(["block", "place", "term"]).columns)
+            block, names, weights = _opened(stored, terms)
             sums = [np.bincount(block.places, row) for row in step(block, weights)]
-            return pa.table({"term": terms["term"], **dict(zip(results, sums))})
+            return pa.table({"term": names, **dict(zip(results, sums))})
 
         columns = ", ".join(["term string", *(f"{name} double" for name in results)])
-        together = self.cells.groupBy("block").cogroup(weighted.groupBy("block"))
+        together = self.cells.drop("story_ids").groupBy("block").cogroup(weighted.groupBy("block"))
         return together.applyInArrow(task, columns)
 
+    def story_rows(
+        self,
+        weighted: DataFrame,
+        step: Callable[[Block, np.ndarray], Sequence[np.ndarray]],
+        results: StructType,
+    ) -> DataFrame:
+        """Each ``story_id`` with the ``results`` of a step, which returns them by story."""
+
+        def task(stored: pa.Table, terms: pa.Table) -> pa.Table:
+            block, _, weights = _opened(stored, terms)
+            found = dict(zip(results.names, step(block, weights)))
+            return pa.table({"story_id": stored["story_ids"][0].values, **found})
+
+        together = self.cells.groupBy("block").cogroup(weighted.groupBy("block"))
+        return together.applyInArrow(task, StructType([*record(story_id=TEXT), *results]))
+
+
+def _opened(stored: pa.Table, terms: pa.Table) -> tuple[Block, pa.ChunkedArray, np.ndarray]:
+    """A stored block, with its terms and their numbers in the order of their places."""
+    block = Block(*(np.frombuffer(stored[name][0].as_py(), np.int64) for name in Block._fields))
+    terms = terms.sort_by("place")
+    return block, terms["term"], np.stack(terms.drop_columns(["block", "place", "term"]).columns)
+
 
 @contextmanager
 def story_blocks(counts: DataFrame, cells: int) -> Iterator[StoryBlocks]:
@@ -80,8 +106,9 @@ def story_blocks(counts: DataFrame, cells: int) -> Iterator[StoryBlocks]:
         terms = rows["term"].combine_chunks().dictionary_encode()
         block = Block(stories.indices, terms.indices, rows["occurrences"])._asdict()
         packed = {name: [np.asarray(own, np.int64).tobytes()] for name, own in block.items()}
-        listed = pa.ListArray.from_arrays([0, len(terms.dictionary)], terms.dictionary)
-        return pa.table({"block": rows["block"][:1], "terms": listed, **packed})
+        names = {"terms": terms.dictionary, "story_ids": stories.dictionary}
+        listed = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in names.items()}
+        return pa.table({"block": rows["block"][:1], **listed, **packed})
 
     spark, blocks = counts.sparkSession, max(MIN_BLOCKS, cells // BLOCK_CELLS + 1)
     scratch, buckets = Passes(spark), min(blocks * BUCKETS_PER_BLOCK, MAX_BUCKETS)

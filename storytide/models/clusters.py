@@ -1,22 +1,26 @@
 """Subjects as clusters of TF-IDF vectors, by spherical k-means.
 
-The centres are a table keyed by term. A pass joins the stories' terms to it and sums by story;
-only a few figures for each centre are collected. Draws are hashes and sums are exact, so the
-result depends on the rows alone.
+The counts are stored once in blocks of stories, and the centres are a table keyed by term. A pass
+sends each block the centres' rows for its distinct terms and gets back sums for the same terms, so
+the matrix is never shuffled again; only a few figures for each centre are collected. Draws are
+hashes and sums are exact, so the result depends on the rows alone.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Window
+import numpy as np
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storytide.functions.sums import steady_sum, unit_draw
+from storytide.models.blocks import Block, StoryBlocks, story_blocks
 from storytide.models.topics import SEED
-from storytide.operators.corpus import with_tfidf
-from storytide.operators.joins import lookup
+from storytide.operators.corpus import rarity, term_totals
+from storytide.operators.joins import lookup, stack
 from storytide.sources.schemas import DOUBLE, INT, LONG, TEXT, record
 from storytide.sources.scratch import Passes, materialize, small_table
 
@@ -32,19 +36,60 @@ MAX_PASSES = 100
 # Cosines that differ by less are equal.
 ROUNDING = 1e-9
 
-MEMBERS = record(story_id=TEXT, cluster_id=INT)
+PLACED = record(cluster_id=INT, similarity=DOUBLE, distinct_terms=LONG)
 CLUSTERED = record(
     story_id=TEXT, cluster_id=INT, cluster_size=LONG, similarity=DOUBLE, distinct_terms=LONG
 )
 
 
+class Centres(NamedTuple):
+    """Each ``term`` with its ``rarity``, and its weight in every cluster's anchor and centre.
+
+    A story belongs to the nearest anchor, which is the centre of the pass before, and a centre is
+    the sum of its members. So memberships are never stored. ``lengths`` has those of the anchors'
+    columns and then of the centres'.
+    """
+
+    terms: DataFrame
+    lengths: dict[str, float]
+
+    def advance(self, blocks: StoryBlocks, passes: Passes) -> tuple[Centres, list[int], int]:
+        """The next pass's centres, the sizes of its clusters, and the stories that have moved."""
+        anchors, centres, sizes = (
+            _numbered(name, len(self.lengths) // 2) for name in ("anchor", "centre", "size")
+        )
+        results = [*centres, *sizes, "moved"]
+        sums = blocks.term_sums(self._sent(blocks), partial(_member_sums, self.lengths), results)
+        carried = self.terms.select("term", "rarity", *centres).toDF("term", "rarity", *anchors)
+        terms = stack(sums, carried).groupBy("term").agg(
+            *(F.max(name).alias(name) for name in ("rarity", *anchors)),
+            *(steady_sum(name).alias(name) for name in results),
+        )
+        after, (*members, moved) = _stored(terms, [*anchors, *centres], [*sizes, "moved"], passes)
+        return after, members, moved
+
+    def members(self, blocks: StoryBlocks) -> DataFrame:
+        """Each story that has a direction, as ``PLACED``."""
+        placed = blocks.story_rows(self._sent(blocks), partial(_placed, self.lengths), PLACED)
+        return placed.where("cluster_id > 0")
+
+    def _sent(self, blocks: StoryBlocks) -> DataFrame:
+        return lookup(blocks.terms, self.terms.select("term", "rarity", *self.lengths), ["term"])
+
+
 class Outcome(NamedTuple):
     """Where one start ended."""
 
-    compared: DataFrame
-    sizes: dict[int, int]
+    centres: Centres
+    sizes: list[int]
     settled: bool
 
+    @property
+    def final(self) -> bool:
+        """Whether to try no other start. With fewer directions than clusters, all end the same."""
+        balanced = max(self.sizes) <= MAX_CLUSTER_SHARE * sum(self.sizes)
+        return self.settled and (balanced or 0 in self.sizes)
+
 
 def cluster_stories(counts: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Each story's cluster, and the cosine ``similarity`` to the mean of that cluster.
@@ -52,104 +97,126 @@ def cluster_stories(counts: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     ``counts`` is a stored ``terms.term_counts`` table. A story whose terms are all in every
     story has no direction and is left out. The first good start is taken, or the least poor one.
     """
-    terms = materialize(_unit_weights(counts))
-    if terms.isEmpty():
-        return small_table(counts.sparkSession, CLUSTERED, [])
-    outcomes = []
-    for seed in range(SEED, SEED + MAX_STARTS):
-        passes = Passes(terms.sparkSession)
-        members = _first_members(terms, clusters, seed, passes)
-        outcomes.append(last := _settle(terms, members, clusters, passes))
-        stories, largest = sum(last.sizes.values()), max(last.sizes.values())
-        # With fewer directions than clusters, every start ends the same.
-        if last.settled and (largest <= MAX_CLUSTER_SHARE * stories or len(last.sizes) < clusters):
-            break
-    best = min(outcomes, key=lambda own: (not own.settled, max(own.sizes.values())))
+    spark = counts.sparkSession
+    stories, cells = counts.agg(F.count_distinct("story_id"), F.count("*")).first()
+    weight = rarity(F.lit(stories), F.col("stories")).alias("rarity")
+    rarities = materialize(term_totals(counts).select("term", weight))
+    if rarities.where("rarity > 0").isEmpty():
+        return small_table(spark, CLUSTERED, [])
+
+    outcomes, starts = [], {SEED + number: Passes(spark) for number in range(MAX_STARTS)}
+    with story_blocks(counts, cells) as blocks:
+        for seed, passes in starts.items():
+            drawn = _drawn_centres(counts, rarities, blocks, clusters, seed, passes)
+            outcomes.append(_settle(drawn, blocks, passes))
+            if outcomes[-1].final:
+                break
+        best = min(outcomes, key=lambda own: (not own.settled, max(own.sizes)))
+        members = materialize(best.centres.members(blocks))
+    for passes in starts.values():
+        passes.release()
     if not best.settled:
         logger.warning("the clusters had not settled when their passes ended")
-    sizes = F.lit([best.sizes.get(number, 0) for number in range(1, clusters + 1)])
-    size = F.element_at(sizes, F.col("cluster_id")).cast("long")
-    return best.compared.withColumn("cluster_size", size).select(*CLUSTERED.names)
-
-
-def _unit_weights(counts: DataFrame) -> DataFrame:
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    story = Window.partitionBy("story_id").orderBy("term").rowsBetween(*whole)
-    length = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")).over(story))
-    scaled = with_tfidf(counts).select(
-        "story_id",
-        "term",
-        F.try_divide("tfidf", length).alias("weight"),
-        F.count("*").over(story).alias("distinct_terms"),
-    )
-    return scaled.where(F.col("weight") > 0)
+    size = F.element_at(F.lit(best.sizes), F.col("cluster_id")).cast("long")
+    return members.withColumn("cluster_size", size).select(*CLUSTERED.names)
 
 
-def _first_members(terms: DataFrame, clusters: int, seed: int, passes: Passes) -> DataFrame:
-    """Every story with the nearest of a few that are drawn as in k-means++.
+def _drawn_centres(
+    counts: DataFrame,
+    rarities: DataFrame,
+    blocks: StoryBlocks,
+    clusters: int,
+    seed: int,
+    passes: Passes,
+) -> Centres:
+    """A few stories, drawn as in k-means++, each as both the anchor and the centre of a cluster.
 
     A story's chance grows with its distance from those drawn before, and with its terms, since a
     story of few terms attracts no other.
     """
-    compared = terms.selectExpr("story_id", "distinct_terms", "0D AS highest").distinct()
-    race = F.expr(f"-ln({unit_draw('story_id', str(seed))}) / (1 - highest) / distinct_terms")
-    drawn = []
-    while len(drawn) < clusters:
-        distant = compared.where(F.col("highest") < 1 - ROUNDING)
+    anchors, centres = _numbered("anchor", clusters), _numbered("centre", clusters)
+    vectors = [*anchors, *centres]
+    blank = rarities.withColumns(dict.fromkeys(vectors, F.lit(0.0)))
+    drawn = Centres(blank, dict.fromkeys(vectors, 0.0))
+    race = F.expr(f"-ln({unit_draw('story_id', str(seed))}) / (1 - similarity) / distinct_terms")
+    for names in zip(anchors, centres):
+        distant = drawn.members(blocks).where(F.col("similarity") < 1 - ROUNDING)
         if (story := distant.orderBy(race, "story_id").first()) is None:
             break
-        drawn.append(dict(story_id=story.story_id, cluster_id=len(drawn) + 1))
-        members = small_table(terms.sparkSession, MEMBERS, drawn)
-        compared = _compare(terms, members, clusters, passes)
-    return compared.selectExpr("story_id", "nearest AS cluster_id")
+        own = counts.where(F.col("story_id") == story.story_id).select("term", "occurrences")
+        weights = dict.fromkeys(names, F.expr("zeroifnull(occurrences) * rarity"))
+        terms = drawn.terms.join(own, "term", "left").withColumns(weights).drop("occurrences")
+        drawn, _ = _stored(terms, vectors, [], passes)
+    return drawn
 
 
-def _settle(terms: DataFrame, members: DataFrame, clusters: int, passes: Passes) -> Outcome:
+def _settle(drawn: Centres, blocks: StoryBlocks, passes: Passes) -> Outcome:
     """Move stories to their nearest centre until few want to, short of emptying a cluster."""
+    centres, sizes, _ = drawn.advance(blocks, passes)
     for _ in range(MAX_PASSES):
-        compared = _compare(terms, members, clusters, passes)
-        moves = compared.groupBy("cluster_id", "nearest").count().collect()
-        sizes = {old: sum(n for other, _, n in moves if other == old) for old, _, _ in moves}
-        restless = sum(n for old, new, n in moves if old != new)
-        settled = restless <= RESTLESS_SHARE * sum(sizes.values())
-        if settled or {new for _, new, _ in moves} != set(sizes):
+        after, new_sizes, moved = centres.advance(blocks, passes)
+        settled = moved <= RESTLESS_SHARE * sum(sizes)
+        if settled or new_sizes.count(0) > sizes.count(0):
             break
-        members = compared.selectExpr("story_id", "nearest AS cluster_id")
-    return Outcome(compared, sizes, settled)
+        centres, sizes = after, new_sizes
+    return Outcome(centres, sizes, settled)
 
 
-def _compare(terms: DataFrame, members: DataFrame, clusters: int, passes: Passes) -> DataFrame:
-    """Each story's ``similarity`` to its centre, the ``highest`` to any, and the ``nearest``."""
-    names = [f"centre_{number}" for number in range(1, clusters + 1)]
-    assigned = lookup(terms, members, ["story_id"])
-    own = [f"if(cluster_id = {number}, weight, 0)" for number in range(1, clusters + 1)]
-    sums = assigned.groupBy("term").agg(*map(steady_sum, own)).toDF("term", *names)
+def _stored(
+    terms: DataFrame, vectors: list[str], counters: list[str], passes: Passes
+) -> tuple[Centres, list[int]]:
+    """Write a table of centres, measuring its ``vectors`` and adding up its ``counters``."""
     # Squares of sums can pass the range of steady_sum; decimals add up just as exactly.
-    squares = [F.expr(f"sum(cast({name} * {name} AS decimal(38, 14))) AS {name}") for name in names]
-    scratch = Passes(terms.sparkSession)
-    centres = scratch.materialize(sums.observe(measured := Observation(), *squares))
-    lengths = {name: float(square) ** 0.5 for name, square in measured.get.items()}
-
-    cosines = [
-        steady_sum(f"weight * {name} / {lengths[name]!r}D") if lengths[name] else F.lit(-1.0)
-        for name in names
-    ]
-    stories = (
-        lookup(terms, centres, ["term"], "left")
-        .fillna(0.0, names)
-        .groupBy("story_id", "distinct_terms")
-        .agg(F.array(*cosines).alias("cosines"))
-        .join(members, "story_id", "left")
-    )
-    compared = stories.selectExpr(
-        "story_id",
-        "distinct_terms",
-        "cluster_id",
-        "least(zeroifnull(cosines[cluster_id - 1]), 1) AS similarity",
-        "array_max(cosines) AS highest",
-        f"coalesce(if(similarity > highest - {ROUNDING}, cluster_id, null), "
-        "int(array_position(cosines, highest))) AS nearest",
-    )
-    compared = passes.materialize(compared)
-    scratch.release()
-    return compared
+    squares = [f"sum(cast({name} * {name} AS decimal(38, 14))) AS {name}" for name in vectors]
+    totals = [f"sum(bigint({name})) AS {name}" for name in counters]
+    observed = terms.observe(measured := Observation(), *map(F.expr, squares + totals))
+    # A pass shows whether the one before it was the last, whose table is therefore still needed.
+    stored, figures = passes.materialize(observed, keep=2), measured.get
+    lengths = {name: float(figures[name]) ** 0.5 for name in vectors}
+    return Centres(stored, lengths), [figures[name] for name in counters]
+
+
+def _numbered(name: str, clusters: int) -> list[str]:
+    return [f"{name}_{number}" for number in range(1, clusters + 1)]
+
+
+class _Compared(NamedTuple):
+    """A block's unit ``weights`` by cell, and the rest by story; no direction gives cluster -1."""
+
+    weights: np.ndarray
+    cluster: np.ndarray
+    nearest: np.ndarray
+    similarity: np.ndarray
+
+    @classmethod
+    def of(cls, lengths: dict[str, float], block: Block, columns: np.ndarray) -> _Compared:
+        rarities, *vectors = columns
+        tfidf = block.occurrences * rarities[block.places]
+        norms = np.sqrt(np.bincount(block.stories, tfidf * tfidf))
+        weights = tfidf / np.where(norms > 0, norms, 1)[block.stories]
+        cosines = np.full((len(vectors), len(norms)), -1.0)
+        for row, vector, length in zip(cosines, vectors, lengths.values()):
+            if length:
+                row[:] = np.bincount(block.stories, weights * vector[block.places]) / length
+        to_anchors, to_centres = np.split(cosines, 2)
+        cluster, nearest = (
+            np.where(norms > 0, (own > own.max(axis=0) - ROUNDING).argmax(axis=0), -1)
+            for own in (to_anchors, to_centres)
+        )
+        similarity = to_centres[cluster, np.arange(len(norms))].clip(0, 1)
+        return cls(weights, cluster, nearest, similarity)
+
+
+def _member_sums(lengths: dict[str, float], block: Block, columns: np.ndarray) -> np.ndarray:
+    """By cell: what it adds to each centre, to each cluster's size and to the moved stories."""
+    found = _Compared.of(lengths, block, columns)
+    joins = found.nearest[block.stories] == np.arange(len(lengths) // 2)[:, None]
+    # A story is counted at its first cell.
+    first = np.diff(block.stories, prepend=-1) > 0
+    moved = (found.nearest != found.cluster)[block.stories]
+    return np.vstack([joins * found.weights, joins & first, moved & first])
+
+
+def _placed(lengths: dict[str, float], block: Block, columns: np.ndarray) -> list[np.ndarray]:
+    found = _Compared.of(lengths, block, columns)
+    return [found.cluster.astype(np.int32) + 1, found.similarity, np.bincount(block.stories)]

@@ -50,11 +50,16 @@ def vocabulary_report(counts: DataFrame) -> DataFrame:
     return terms.withColumn("stop_candidate", F.col("story_share") > STOP_CANDIDATE_SHARE)
 
 
+def rarity(stories: Column, holding: Column) -> Column:
+    """The smoothed inverse frequency of a term that so many of all ``stories`` are holding."""
+    return F.ln((stories + 1) / (holding + 1))
+
+
 def with_tfidf(counts: DataFrame) -> DataFrame:
     """Add each term's ``story_frequency`` and its smoothed, unnormalised ``tfidf``."""
     frequencies = counts.groupBy("term").agg(F.count("*").alias("story_frequency"))
-    rarity = F.ln((story_count(counts) + 1) / (F.col("story_frequency") + 1))
-    return lookup(counts, frequencies, ["term"]).withColumn("tfidf", F.col("occurrences") * rarity)
+    weight = rarity(story_count(counts), F.col("story_frequency"))
+    return lookup(counts, frequencies, ["term"]).withColumn("tfidf", F.col("occurrences") * weight)
 
 
 def distinctive_words(counts: DataFrame) -> DataFrame:

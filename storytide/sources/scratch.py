@@ -48,10 +48,10 @@ class Passes:
         self._spark = spark
         self._made: list[Folder] = []
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """``materialize`` a pass, and then remove the tables of those before it."""
+    def materialize(self, rows: DataFrame, keep: int = 1) -> DataFrame:
+        """``materialize`` a pass, and then remove the tables of all but the latest few."""
         table = _written(rows, self.next_folder())
-        self.release(keep=1)
+        self.release(keep)
         return table
 
     def next_folder(self) -> str:
