@@ -18,11 +18,15 @@ So it is no leak on its own, and is never joined to all its items.
 Slots alone would match any table of numbers or list of names. So a template counts where the
 family's passage as a whole has half a window of wording, that is, of words that are no slots.
 Windows that are mostly slots are also filed under their very words, which need no wording.
+
+In title case the wording looks like names too. Such a window is read once for each set of places at
+which some item has its real names, with all its other words spelled out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,9 +69,12 @@ def find_contamination(
     """Whether each row's whole text holds a passage of an item (``item_id``, ``text``).
 
     Returns ``doc_id``, ``contaminated``, ``item_ids``, ``matched_words`` and ``reparameterized``
-    (some slot has another value). Null and empty texts are clean, and as items match nothing; so
-    does an empty benchmark. A null item id is not listed. Repeated items count once; a repeated
-    document, or one with a null id, is returned like any other. Other columns are ignored.
+    (some slot has another value). A family may have any number of items, so ``item_ids`` names
+    each matching one by its smallest id; ``leaked_items`` has them all.
+
+    Null and empty texts are clean, and as items match nothing; so does an empty benchmark. A null
+    item id is not listed. Repeated items count once; a repeated document, or one with a null id,
+    is returned like any other. Other columns are ignored.
     """
     leaks = leaked_passages(documents, benchmark, matching).groupBy(*IDENTITY).agg(
         F.sort_array(_united("item_ids")).alias("item_ids"),
@@ -87,7 +94,7 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The whole rows that ``find_contamination`` calls clean."""
-    leaks = leaked_passages(documents, benchmark, matching)
+    leaks, _ = _leaks(documents, benchmark, matching)
     return leave_out(documents, materialize(leaks.select(*IDENTITY)))
 
 
@@ -95,9 +102,35 @@ def leaked_passages(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """One row for each leak, with its ``first_word`` and ``last_word`` in the text, from 1."""
+    passages, members = _leaks(documents, benchmark, matching)
+    place, findings = [*IDENTITY, "first_word", "last_word"], ["matched_words", "reparameterized"]
+    families = members.groupBy("family").agg(F.min("item_id").alias("item_id"))
+    return (
+        lookup(passages.withColumn("family", F.explode("families")), families, ["family"])
+        .groupBy(*place, *findings)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .select(*place, "item_ids", *findings)
+    )
+
+
+def leaked_items(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """Each ``doc_id`` with every ``item_id`` that it leaks, once; clean documents have no row."""
+    passages, members = _leaks(documents, benchmark, matching)
+    leaked = passages.select("doc_id", F.explode("families").alias("family")).distinct()
+    return lookup(leaked, members.dropna().distinct(), ["family"]).drop("family").distinct()
+
+
+def _leaks(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching
+) -> tuple[DataFrame, DataFrame]:
+    """The leaked passages with their ``families``, and each ``item_id`` of every ``family``."""
     items = materialize(_items(benchmark, matching))
-    traits = ["family", "spelling", "stem", "slot_ids", "needed", "titled"]
-    windows = _windows(_starts(items), traits)
+    traits = ["family", "spelling", "stem", "slot_ids", "needed", "titled", "opening"]
+    starts = _starts(items).withColumn("opening", F.expr(_opening()))
+    real_names = _name_places(F.slice("pattern", F.col("position"), F.col("size")))
+    windows = _windows(starts, traits, F.array_union(F.array(real_names), _place_lists([])))
     index = materialize(_window_index(windows, matching.shared_by))
     hits = _with_verbatim(_hits(documents, index, matching.sieve_words), windows)
     longest_item = items.agg(F.max(F.size("words"))).first()[0] or 0
@@ -118,7 +151,7 @@ def leaked_passages(
         )
     )
     members = items.select("item_id", F.explode(F.array("family", "spelling")).alias("family"))
-    return _with_item_ids(passages.where("matched_words >= needed"), members)
+    return passages.where("matched_words >= needed"), members
 
 
 def _with_passage(alignments: DataFrame, within: Sequence[str], matching: Matching) -> DataFrame:
@@ -140,46 +173,65 @@ def _worded(alignments: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _with_item_ids(passages: DataFrame, members: DataFrame) -> DataFrame:
-    """Replace the ``families`` of each passage by the items that belong to them."""
-    place, findings = [*IDENTITY, "first_word", "last_word"], ["matched_words", "reparameterized"]
-    families = members.groupBy("family").agg(F.collect_set("item_id").alias("item_ids"))
-    return (
-        lookup(passages.withColumn("family", F.explode("families")), families, ["family"])
-        .groupBy(*place, *findings)
-        .agg(F.sort_array(_united("item_ids")).alias("item_ids"))
-        .select(*place, "item_ids", *findings)
-    )
-
-
 def _starts(texts: DataFrame) -> DataFrame:
     """Each text once for every ``position`` at which a window of its ``size`` begins."""
     starts = F.expr("if(size(words) >= size, sequence(1, size(words) - size + 1), array())")
     return texts.withColumn("position", F.explode(starts))
 
 
-def _windows(starts: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _windows(starts: DataFrame, keep: Sequence[str], name_places: Column) -> DataFrame:
     """The ``words``, ``template`` and ``slots`` of the window at each start, once for each ``key``.
 
-    Every window has the hash of its template for a key. One that is mostly slots has two more,
-    told apart by ``kind``: that of the template with its names spelled out, and that of its words.
+    Every window has the hash of its template for a key. One that is mostly slots has more, told
+    apart by ``kind``: that of its words, and for each list in ``name_places`` that of the template
+    with the names at all other places spelled out.
     """
     windows = starts.withColumns(
         {name: F.slice(name, F.col("position"), F.col("size")) for name in ("words", "template")}
     )
-    shape = F.col("shape")
+    shape, template = F.col("shape"), F.col("template")
     slots = F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(SLOT_MARK)))
-    named = F.zip_with("template", "words", lambda a, b: F.when(a == NAME_SLOT, b).otherwise(a))
-    keys = [F.xxhash64(shape), F.xxhash64(shape, F.concat_ws(" ", named)), _verbatim_key()]
-    own_keys = F.when(_mostly_slots(), F.array(*keys)).otherwise(F.array(keys[BY_TEMPLATE]))
+
+    def reading(kind: int, key: Column, read: Column = template) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), key.alias("key"), read.alias("read"))
+
+    def by_names(places: Column) -> Column:
+        read = _spelled_out(lambda n: F.array_contains(places, n))
+        return reading(BY_NAMES, F.xxhash64(shape, F.concat_ws(" ", read)), read)
+
+    def has_names_at(places: Column) -> Column:
+        return F.forall(places, lambda n: F.get(template, n) == NAME_SLOT)
+
+    plain, literal = reading(BY_TEMPLATE, F.xxhash64(shape)), reading(BY_WORDS, _verbatim_key())
+    named = F.transform(F.filter(name_places, has_names_at), by_names)
+    readings = F.when(_mostly_slots(), F.concat(F.array(plain, literal), named))
     return (
-        windows.withColumn("shape", F.concat_ws(" ", "template"))
+        windows.withColumn("shape", F.concat_ws(" ", template))
         .withColumn("slots", slots)
-        .select("*", F.posexplode(own_keys).alias("kind", "key"))
-        .select(*keep, "position", "size", "words", "template", "slots", "kind", "key")
+        .select("*", F.inline(readings.otherwise(F.array(plain))))
+        .selectExpr(*keep, "position", "size", "words", "read AS template", "slots", "kind", "key")
     )
 
 
+def _spelled_out(stays_open: Callable[[Column], Column]) -> Column:
+    """The ``template`` with its names as ``words``, except at the places that stay open."""
+
+    def spelled(own: Column, n: Column) -> Column:
+        return F.when((own == NAME_SLOT) & ~stays_open(n), F.get("words", n)).otherwise(own)
+
+    return F.transform("template", spelled)
+
+
+def _name_places(template: Column) -> Column:
+    return F.array_compact(F.transform(template, lambda own, n: F.when(own == NAME_SLOT, n)))
+
+
+def _place_lists(lists: Sequence[Sequence[int]]) -> Column:
+    """Lists of places as a literal, which always has the empty one."""
+    distinct = sorted({(), *map(tuple, lists)})
+    return F.from_json(F.lit(json.dumps(distinct)), "array<array<int>>")
+
+
 def _mostly_slots() -> Column:
     return F.expr(f"2 * slots > size OR size - slots < {MIN_WORDING}")
 
@@ -190,11 +242,15 @@ def _verbatim_key() -> Column:
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each item's ``words``, ``template`` and ``family``, and the words that a leak needs."""
+    """Each item's ``words``, ``template`` and ``family``, and the words that a leak needs.
+
+    ``pattern`` is the template with only the real names as slots.
+    """
     # Names show by their case, so each item is also entered as a copy that lost its case would be.
     text = whole_text()
     casings = F.array_distinct(F.array(text, F.lower(text), F.upper(text), F.initcap(text)))
-    stem = F.xxhash64(templated(F.lower(text))["template"])
+    # An item that is itself in title case does not show which of its words are names.
+    original = templated(F.when(text == F.initcap(text), F.lower(text)).otherwise(text))["template"]
     length = F.size("words")
     slot_values = F.zip_with("template", "words", lambda a, b: F.when(a.startswith(SLOT_MARK), b))
     # A slot is known by the first place of its value, which is the same throughout a family.
@@ -202,11 +258,12 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         slot_values, lambda values: F.transform(values, lambda own: F.array_position(values, own))
     )
     return (
-        benchmark.select("item_id", "text", stem.alias("stem"))
-        .select("item_id", "stem", F.explode(casings).alias("text"))
+        benchmark.select("item_id", "text", original.alias("original"))
+        .select("item_id", "original", F.explode(casings).alias("text"))
         .withColumn("titled", F.col("text") == F.initcap("text"))
-        .select("item_id", "stem", "titled", F.inline(F.array(templated(F.col("text")))))
+        .select("item_id", "original", "titled", F.inline(F.array(templated(F.col("text")))))
         .where(length > 0)
+        .withColumn("pattern", _spelled_out(lambda n: F.get("original", n).eqNullSafe(NAME_SLOT)))
         .withColumn("slot_ids", slot_ids)
         .withColumns(
             {
@@ -214,7 +271,8 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
                 "needed": F.least(
                     F.ceil(length * matching.item_share), F.lit(matching.passage_words)
                 ),
-                "family": F.xxhash64("template", "slot_ids"),
+                "family": F.xxhash64("template", "pattern", "slot_ids"),
+                "stem": F.xxhash64("original"),
                 "spelling": _verbatim_key(),
             }
         )
@@ -230,8 +288,8 @@ def _window_index(windows: DataFrame, shared_by: int) -> DataFrame:
     family = F.when(literal, F.col("spelling")).otherwise(F.col("family"))
     slot_ids = F.slice("slot_ids", F.col("position"), F.col("size")).alias("slot_ids")
     item = F.struct("position", "template", slot_ids)
-    entry = ["key", "kind", family.alias("family"), "size", "needed", item.alias("item")]
-    owners = [literal.alias("literal"), "spelling", "stem", _verbatim_key().alias("spelled")]
+    entry = ["key", "opening", "kind", family.alias("family"), "size", "needed", item.alias("item")]
+    owners = ["spelling", "stem", _verbatim_key().alias("spelled")]
     wanted = windows.where(literal | (F.col("kind") == kind))
     entries = materialize(wanted.select(*entry, *owners).distinct())
 
@@ -240,35 +298,37 @@ def _window_index(windows: DataFrame, shared_by: int) -> DataFrame:
     by_words = entries.groupBy("spelled").agg(F.count_distinct("spelling").alias("items"))
     counted = lookup(lookup(entries, by_template, ["key"]), by_words, ["spelled"])
     sharers = F.greatest("templates", "items")
-    rarest = F.min(sharers).over(Window.partitionBy("spelling", "literal"))
+    # Each casing of an item needs an anchor of its own, since a copy matches only one of them.
+    rarest = F.min(sharers).over(Window.partitionBy("spelling", "family"))
     return (
         counted.withColumn("anchor", sharers <= F.greatest(rarest, F.lit(shared_by)))
-        .groupBy("key", "kind", "family", "size", "needed", "item")
+        .groupBy("key", "opening", "kind", "family", "size", "needed", "item")
         .agg(F.bool_or("anchor").alias("anchor"))
     )
 
 
 def _hits(documents: DataFrame, index: DataFrame, sieve_words: int) -> DataFrame:
     """The document windows whose key the index has, from one scan of the corpus."""
-    sizes = index.agg(F.collect_set("size")).first()[0]
+    # A window of eight words has 256 sets of places at most.
+    real_names = F.when(F.col("kind") == BY_NAMES, _name_places(F.col("item.template")))
+    sizes, name_places = index.agg(F.collect_set("size"), F.collect_set(real_names)).first()
     # Generators, unlike projections, are never copied into the filters and joins above them.
     texts = documents.select(document_id(), text_hash(), whole_text().alias("text")).select(
         F.inline(F.array(F.struct(*IDENTITY, templated(F.col("text")).alias("parsed"))))
     )
     sized = texts.select(*IDENTITY, "parsed.*", F.explode(F.lit(sizes or [1])).alias("size"))
-    openings = index.select(F.expr(_opening("item.template", "1")).alias("opening"))
     sieves = {
-        column: HashSieve.of(rows, column, sieve_words).may_hold(F.col(column))
-        for column, rows in (("opening", openings), ("key", index))
+        column: HashSieve.of(index, column, sieve_words).may_hold(F.col(column))
+        for column in ("opening", "key")
     }
     # A window is cut out only if its first words, hashed where they lie, may open one of the index.
-    starts = _starts(sized).selectExpr("*", f"stack(1, {_opening('template', 'position')}) opening")
-    likely = _windows(starts.where(sieves["opening"]), IDENTITY).where(sieves["key"])
-    return among(materialize(likely), index, "key")
+    starts = _starts(sized).selectExpr("*", f"stack(1, {_opening()}) opening")
+    windows = _windows(starts.where(sieves["opening"]), IDENTITY, _place_lists(name_places))
+    return among(materialize(windows.where(sieves["key"])), index, "key")
 
 
-def _opening(template: str, position: str) -> str:
-    words = (f"if(size > {n}, {template}[{position} + {n - 1}], '')" for n in range(OPENING_WORDS))
+def _opening() -> str:
+    words = (f"if(size > {n}, template[position + {n - 1}], '')" for n in range(OPENING_WORDS))
     return f"xxhash64(size, {', '.join(words)})"
 
 
@@ -284,13 +344,13 @@ def _probes(hits: DataFrame, longest_item: int) -> DataFrame:
 
     A template of nothing but slots needs wording in its alignment, which no item's length exceeds.
     """
-    position, worded = F.col("position"), F.col("slots") < F.col("size")
+    position = F.col("position")
+    worded = F.exists("template", lambda own: ~own.startswith(SLOT_MARK))
     in_text, place = Window.partitionBy(*IDENTITY), F.when(worded, position)
     behind = position - F.max(place).over(in_text.orderBy(position))
     ahead = F.min(place).over(in_text.orderBy(position.desc())) - position
     near = hits.withColumn("near", F.least(behind, ahead) < longest_item)
-    named = (F.col("kind") == BY_NAMES) & F.array_contains("template", NAME_SLOT)
-    return near.where(F.col("near") | named | (F.col("kind") == BY_WORDS)).drop("near", "kind")
+    return near.where(F.col("near") | (F.col("kind") == BY_WORDS)).drop("near", "kind")
 
 
 def _pairings(probes: DataFrame, index: DataFrame) -> DataFrame:
@@ -312,8 +372,7 @@ def _alignments(probes: DataFrame, index: DataFrame) -> DataFrame:
     pairs = F.arrays_zip(item["slot_ids"].alias("slot"), F.col("words").alias("value"))
 
     def is_open(n: Column) -> Column:
-        spelled_out = (F.col("kind") == BY_NAMES) & (item["template"][n] == NAME_SLOT)
-        return item["template"][n].startswith(SLOT_MARK) & ~spelled_out
+        return item["template"][n].startswith(SLOT_MARK)
 
     fillings = F.filter(pairs, lambda _, n: is_open(n))
     in_item = F.sequence(item["position"], item["position"] + F.col("size") - 1)

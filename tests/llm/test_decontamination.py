@@ -10,6 +10,7 @@ from storytide.llm.decontamination import (
     Matching,
     drop_contaminated,
     find_contamination,
+    leaked_items,
     leaked_passages,
 )
 from storytide.llm.queries import benchmark_leaks
@@ -102,8 +103,8 @@ def test_items_with_one_template_each_find_their_own_copy(spark):
 def items_found(spark, items, texts, matching=Matching()):
     """For each text, the items that it leaks, numbered from 1."""
     given = table(spark, [*enumerate(items, 1)], "item_id long, text string")
-    found = find_contamination(documents(spark, [*enumerate(texts)]), given, matching).collect()
-    return [row.item_ids for row in sorted(found)]
+    found = sorted(leaked_items(documents(spark, [*enumerate(texts)]), given, matching).collect())
+    return [[item for doc_id, item in found if doc_id == number] for number in range(len(texts))]
 
 
 @pytest.mark.parametrize("matching", [Matching(), Matching(sieve_words=1)])
@@ -113,6 +114,13 @@ def test_every_item_of_a_shared_template_is_checked(spark, matching):
     assert items_found(spark, items, texts, matching) == [[2, 3], [1], [1, 2, 3], []]
 
 
+def test_a_large_family_is_named_by_its_first_item(spark):
+    items = [(n, SHOP.format(n, n + 1, n + 2)) for n in range(10, 3000)] + [(5000, ESSAY)]
+    given = documents(spark, [(1, f"{SHOP.format(1, 2, 3)} {ESSAY}")])
+    found = find_contamination(given, table(spark, items, "item_id long, text string"))
+    assert found.first().item_ids == [10, 5000]
+
+
 def test_a_passage_that_different_items_share_is_credited_to_all(spark):
     items = [f"{ESSAY} Is that true?", f"Explain this to a child. {ESSAY}"]
     assert items_found(spark, items, [ESSAY]) == [[1, 2]]
@@ -134,6 +142,23 @@ def test_questions_dense_in_slots_match_by_template_and_tables_do_not(spark):
     assert items_found(spark, items, wanted) == list(wanted.values())
 
 
+def test_names_may_vary_among_the_items_and_in_title_case(spark):
+    basket = "{} has {} red apples and buys some more at the market, then sells half. What is left?"
+    names = "Ann Ben Cem Dan Eve Fay".split()
+    items = [basket.format(name, number) for number, name in enumerate(names, 2)]
+    items += [RACE.format("Alice", 5, 20, "Bob", 3, 15), "Who wrote Hamlet?", "Who built Petra?"]
+    wanted = {
+        items[0]: [1, 2, 3, 4, 5, 6],
+        basket.format("Gus", 30): [1, 2, 3, 4, 5, 6],
+        basket.format("Gus", 30).title(): [1, 2, 3, 4, 5, 6],
+        RACE.format("Carol", 8, 40, "Dan", 6, 25).title(): [7],
+        RACE.format("Carol", 8, 40, "Dan", 6, 25).title().replace("Ran", "Swam"): [],
+        "Who Wrote Hamlet?": [8],
+        "Who Wrote Macbeth?": [],
+    }
+    assert items_found(spark, items, wanted) == list(wanted.values())
+
+
 def test_short_items_unspaced_scripts_and_arithmetic_are_matched(spark):
     apples = "小明有{}个苹果，他又买了{}个，现在他一共有多少个苹果？"
     items = ["Who wrote Hamlet?", apples.format(5, 3), "What is 12 + 30 - 7 * 4 / 2?", "Zyzzyva"]
