@@ -43,18 +43,22 @@ def phrase_marks(stories: DataFrame, entries: DataFrame) -> DataFrame:
     )
     tried = (
         lookup(pieces, lengths, ["token", "next_token"], "left")
-        .withColumn("length", F.explode_outer("lengths"))
+        .selectExpr("*", "posexplode_outer(lengths) AS (attempt, length)")
         .withColumn("phrase", F.array_join(F.slice("ahead", 1, F.col("length")), " "))
     )
     known = phrases.selectExpr("array_join(phrase, ' ') AS phrase", "size(phrase) AS matched")
-    matches = (
-        lookup(tried, known, ["phrase"], "left")
-        .groupBy("story_id", "token_position", "token")
-        .agg(F.max("matched").alias("match_length"))
-    )
-    position, so_far = F.col("token_position"), Window.partitionBy("story_id")
-    reach = F.max(position + F.col("match_length")).over(so_far.orderBy(position))
-    return matches.withColumn("in_phrase", F.coalesce(reach > position, F.lit(False)))
+    word = ["story_id", "token_position", "token"]
+    matches = lookup(tried, known, ["phrase"], "left").select(*word, "attempt", "matched")
+    # The attempts at a word are peers in the window, so no table of all words has to gather them.
+    position = F.col("token_position")
+    so_far = Window.partitionBy("story_id").orderBy(position)
+    here = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    reach = F.max(position + F.col("matched")).over(so_far)
+    marks = {
+        "match_length": F.max("matched").over(here),
+        "in_phrase": F.coalesce(reach > position, F.lit(False)),
+    }
+    return matches.withColumns(marks).where("zeroifnull(attempt) = 0").select(*word, *marks)
 
 
 def text_without_phrases(stories: DataFrame, entries: DataFrame, stop_list: DataFrame) -> DataFrame:

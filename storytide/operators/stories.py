@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storytide.functions.text import row_digest
+from storytide.operators.tasks import spread
 from storytide.sources.schemas import STORY_FIELDS
 from storytide.sources.scratch import materialize
 
@@ -15,6 +16,9 @@ from storytide.sources.scratch import materialize
 SHORT_PRECEDENCE = ("published_at", "headline")
 PRECEDENCE = (*SHORT_PRECEDENCE, "body", "summary", "primary_site", "story_type", "ga_type")
 
+# One task counts and sorts the words of about so many bytes of bodies.
+TASK_BODY_BYTES = 8 << 20
+
 
 def best_rows(versions: DataFrame, precedence: Sequence[str]) -> DataFrame:
     """For each non-null ``story_id``, the ``precedence`` columns of its greatest row."""
@@ -22,9 +26,26 @@ def best_rows(versions: DataFrame, precedence: Sequence[str]) -> DataFrame:
     return stories.agg(F.max(F.struct(*precedence)).alias("best")).select("story_id", "best.*")
 
 
+def spread_stories(stories: DataFrame, keys: Sequence[str] = ("story_id",)) -> DataFrame:
+    """Stored stories in tasks of about ``TASK_BODY_BYTES``, ready to be split into words."""
+    total = stories.agg(F.sum(F.octet_length("body"))).first()[0]
+    return spread(stories, total, TASK_BODY_BYTES, *keys)
+
+
 def current_versions(metadata: DataFrame) -> DataFrame:
-    """The current row of each story."""
-    return best_rows(metadata, PRECEDENCE).select(*STORY_FIELDS)
+    """The current row of each story, in tasks of about ``TASK_BODY_BYTES``.
+
+    The bodies are measured first, and then one shuffle both spreads and resolves them. Only if
+    the versions of a single story would overfill a task are they resolved beforehand.
+    """
+    versions = metadata.where(F.col("story_id").isNotNull())
+    sizes = versions.groupBy("story_id").agg(F.sum(F.octet_length("body")).alias("bytes"))
+    total, largest = sizes.agg(F.sum("bytes"), F.zeroifnull(F.max("bytes"))).first()
+    if largest > TASK_BODY_BYTES:
+        current = spread(best_rows(versions, PRECEDENCE), total, TASK_BODY_BYTES, "story_id")
+    else:
+        current = best_rows(spread(versions, total, TASK_BODY_BYTES, "story_id"), PRECEDENCE)
+    return current.select(*STORY_FIELDS)
 
 
 def current_versions_of(metadata: DataFrame, wanted: DataFrame) -> DataFrame:
