@@ -5,17 +5,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storytide.functions.sketches import estimated_readers, reader_sketch
 from storytide.operators.joins import lookup, stack
 from storytide.operators.ranking import rank_members
 from storytide.operators.sessions import ACCOUNT_DIMENSION, CITY, PLACE, VISITOR, named_stories
+from storytide.operators.tasks import in_ranges
 from storytide.sources.schemas import FACT_FIELDS
 from storytide.sources.scratch import materialize
 
 UNKNOWN_AREA = "n/a"
+# One task works out the changes of so many dimensions or counts.
+TASK_CHANGES = 300_000
 
 DAY_AND_PLACE = ("visit_date", *PLACE)
 RANKING_KEY = (*DAY_AND_PLACE, "story_id")
@@ -99,30 +102,89 @@ def ranked_reader_counts(dimensions: DataFrame, reader_areas: DataFrame) -> Data
     return _with_areas(with_daily_rank(_count_by_place(reads)), areas)
 
 
-def count_changes(earlier: DataFrame, added: DataFrame, reader_areas: DataFrame) -> DataFrame:
-    """What some ``added`` dimensions change: rows of ``uvs`` by place and ``uvs_by_fa`` by area.
+def marked_dimensions(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The distinct dimensions of two stored tables; ``added`` marks those not in ``earlier``.
 
-    Readers add up over visitors, so ``earlier`` need hold only what the same visitors showed
-    before. A new account can take a visitor out of an area, which is a negative change.
+    Of a visitor's rows of a day that differ only in their coordinates, one is ``first_in_city``,
+    an earlier one if there is any. The result lies in ranges of days and visitors.
     """
-    before = area_readers(earlier, reader_areas).withColumn("uvs_by_fa", -F.col("uvs_by_fa"))
-    areas = _summed_by_area(stack(before, area_readers(stack(earlier, added), reader_areas)))
-    return stack(place_readers(named_stories(added)), areas.dropna(subset=CITY))
+    both = stack(earlier, arrived.withColumn("added", F.lit(True))).fillna(False, "added")
+    ranged = in_ranges(both, both.count(), TASK_CHANGES, "visit_date", VISITOR, "dim_value", *CITY)
+    distinct = ranged.groupBy(*arrived.columns).agg(F.bool_and("added").alias("added"))
+    in_city = Window.partitionBy(*VISITOR_DAY, *CITY, "dim_index", "dim_value").orderBy("added")
+    return distinct.withColumn("first_in_city", F.row_number().over(in_city) == 1)
+
+
+def count_changes(marked: DataFrame, reader_areas: DataFrame) -> DataFrame:
+    """What the added ``marked_dimensions`` change: rows of ``place_change`` or ``area_change``.
+
+    Readers add up over visitors, so the earlier rows need hold only what the same visitors showed
+    before. An added read counts in the areas of the visitor's account. An earlier read moves only
+    if that account is new: out of the areas of the old one, and into its own.
+    """
+    accounts = (
+        marked.where(F.col("dim_index") == ACCOUNT_DIMENSION)
+        .groupBy(*VISITOR_DAY)
+        .agg(F.expr("max(dim_value) AS new"), F.expr("max(if(added, null, dim_value)) AS old"))
+    )
+    cases = "true, new, 1, false, nullif(new, old), 1, false, nullif(old, new), -1"
+    signed = accounts.selectExpr("*", f"stack(3, {cases}) AS (added, account_id, area_change)")
+    listed = reader_areas.select("account_id", "functional_area")
+    known = listed.where(F.col("functional_area") != UNKNOWN_AREA).distinct()
+    moves = lookup(signed, known, ["account_id"], match_nulls=False)
+
+    reads = named_stories(marked)
+    areas = lookup(reads.where("first_in_city").dropna(subset=CITY), moves, [*VISITOR_DAY, "added"])
+    return stack(
+        reads.where("added").selectExpr(*RANKING_KEY, "1 AS place_change"),
+        areas.select(*CITY_STORY, "functional_area", "area_change"),
+    )
+
+
+def in_city_ranges(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows in even ranges of whole ``CITY_STORY`` groups, by day first."""
+    return in_ranges(rows, size, TASK_CHANGES, "visit_date", *CITY, "story_id")
 
 
 def changed_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows that ``count_changes`` alter in whole ``CITY_STORY`` groups of ``reader_counts``.
 
-    A row that no longer holds has null counts.
+    Of the ``counts`` of one key, that with the greatest ``revision`` holds. A row that no longer
+    holds has null counts, there as in the result. All takes one shuffle, ``in_city_ranges``.
     """
-    places = stack(counts.select(*RANKING_KEY, "uvs").distinct(), changes.where("uvs > 0"))
-    areas = stack(counts.select(*CITY_STORY, "functional_area", "uvs_by_fa").distinct(), changes)
-    summed = places.groupBy(*RANKING_KEY).agg(F.sum("uvs").alias("uvs"))
-    states = {"old": counts, "new": _with_areas(summed, _summed_by_area(areas))}
-    figures = F.struct("uvs", "uvs_by_fa")
-    both = stack(*(rows.select(*FACT_KEY, figures.alias(name)) for name, rows in states.items()))
-    paired = both.groupBy(*FACT_KEY).agg(*(F.max(name).alias(name) for name in states))
-    return paired.where("NOT old <=> new").select(*FACT_KEY, "new.*")
+    figures = {"uvs": "place_change", "uvs_by_fa": "area_change"}
+    latest = [F.max_by(name, "revision").alias(name) for name in figures]
+    sums = [F.sum(change).alias(change) for change in figures.values()]
+    # Counting the areas' changes would run their join; there is about one for each of a place.
+    size = counts.count() + 2 * changes.where("place_change IS NOT NULL").count()
+    cells = in_city_ranges(stack(counts, changes), size).groupBy(*FACT_KEY).agg(*latest, *sums)
+
+    def counted(name: str, *by: str) -> Column:
+        group = Window.partitionBy(*CITY_STORY, *by)
+        before, change = F.max(name).over(group), F.sum(figures[name]).over(group)
+        readers = F.zeroifnull(before) + F.zeroifnull(change)
+        return F.when(readers != 0, F.struct(*by, readers.alias(name)))
+
+    key = "latitude, longitude, functional_area"
+    place, area = counted("uvs", "latitude", "longitude"), counted("uvs_by_fa", "functional_area")
+    groups = (
+        cells.withColumns({"place": place, "area": area})
+        .groupBy(*CITY_STORY)
+        .agg(
+            F.collect_set("place").alias("places"),
+            F.collect_set("area").alias("areas"),
+            F.expr(f"collect_list(if(uvs IS NULL, null, struct({key}, uvs, uvs_by_fa))) AS old"),
+        )
+    )
+    no_area = f"array(struct('{UNKNOWN_AREA}' AS functional_area, bigint(null) AS uvs_by_fa))"
+    row = "struct(p.latitude, p.longitude, a.functional_area, p.uvs, a.uvs_by_fa)"
+    rows = f"transform(places, p -> transform(if(size(areas) = 0, {no_area}, areas), a -> {row}))"
+    kind = groups.schema["old"].dataType.simpleString()
+    emptied = "r -> struct(r.latitude, r.longitude, r.functional_area, bigint(null), bigint(null))"
+    old_keys, new_keys = (f"cast(transform({own}, {emptied}) AS {kind})" for own in ("old", "new"))
+    differing = f"concat(array_except(new, old), array_except({old_keys}, {new_keys}))"
+    compared = groups.withColumn("new", F.flatten(F.expr(rows)).cast(kind))
+    return compared.selectExpr(*CITY_STORY, f"inline({differing})").select(*FACT_KEY, *figures)
 
 
 def with_labels(ranked: DataFrame, labels: DataFrame) -> DataFrame:

@@ -43,11 +43,14 @@ def among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def with_keys(rows: DataFrame, wanted: DataFrame, key: str, pushed: int = PUSHED_KEYS) -> DataFrame:
+def with_keys(
+    rows: DataFrame, wanted: DataFrame, key: str, pushed: int = PUSHED_KEYS, exact: bool = True
+) -> DataFrame:
     """The stored rows whose text or integer ``key`` is one of ``wanted``, which is read often.
 
     A few keys go into the scan, where Parquet's statistics and Bloom filters skip what cannot hold
     them. More are joined, after a sieve that keeps nearly all other rows out of the shuffle.
+    Unless ``exact``, that join is saved, and a few other keys come along with all their rows.
     """
     keys = wanted.select(key).dropna().distinct()
     some = [value for (value,) in keys.take(pushed + 1)]
@@ -56,7 +59,8 @@ def with_keys(rows: DataFrame, wanted: DataFrame, key: str, pushed: int = PUSHED
         listed = [f"string(X'{k.encode().hex()}')" if isinstance(k, str) else str(k) for k in some]
         return rows.where(f"{key} IN ({', '.join(listed)})" if some else "false")
     sieve = HashSieve.of(keys.select(F.xxhash64(key).alias("hash")), "hash")
-    return among(rows.where(sieve.may_hold(F.xxhash64(key))), keys, key)
+    likely = rows.where(sieve.may_hold(F.xxhash64(key)))
+    return among(likely, keys, key) if exact else likely
 
 
 def not_among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

@@ -21,3 +21,10 @@ def spread(rows: DataFrame, work: int | None, per_task: int, *keys: str) -> Data
     if tasks <= 1:
         return rows
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def in_ranges(rows: DataFrame, work: int, per_task: int, *keys: str) -> DataFrame:
+    """Like ``spread``, in even ranges of the keys. Neighbours are alike, so they compress well."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(work / per_task), cores if work * cores > per_task else 1)
+    return rows.repartitionByRange(tasks, *keys)

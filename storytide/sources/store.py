@@ -45,7 +45,8 @@ class SchemaMismatch(ValueError):
 class Table:
     """A stored table: where it lives, what it holds and which column splits it into folders.
 
-    Files may be ``sorted_by`` a column, so that a filter on it skips their pages.
+    Files may be ``sorted_by`` a column, so that a filter on it skips their pages. The rows
+    written to a ``ranged`` table come in ranges of the split column, and are not shuffled again.
     """
 
     layer: str
@@ -53,6 +54,7 @@ class Table:
     schema: StructType
     split_by: str | None = None
     sorted_by: str | None = None
+    ranged: bool = False
 
     @property
     def folder(self) -> str:
@@ -196,7 +198,10 @@ class Store:
     def merge_folders(self, table: Table, folders: Collection[str], merge: Step) -> None:
         """Replace some folders with what ``merge`` makes of them. Emptied loads are forgotten."""
         with self._new_version(table) as loads:
-            written = self._write(table, merge(self._scan(table, folders).drop(ORIGIN)))
+            merged = merge(self._scan(table, folders).drop(ORIGIN))
+            if table.ranged:
+                merged = merged.hint("rebalance", table.split_by)
+            written = self._write(table, merged)
             for name in list(loads):
                 loads[name] = [folder for folder in loads[name] if folder not in folders]
                 if not loads[name]:
@@ -254,7 +259,8 @@ class Store:
         name = f"write={uuid.uuid4().hex}"
         folder = f"{table.folder}/{name}"
         rows = table.checked(rows)
-        if layout := [column for column in (table.split_by, table.sorted_by) if column]:
+        layout = [column for column in (table.split_by, table.sorted_by) if column]
+        if layout and not table.ranged:
             # Rebalancing gives a small split one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", layout[0])
         if table.sorted_by:

@@ -6,7 +6,6 @@ from storytide.sources.schemas import (
     BOOLEAN,
     DATE,
     DOUBLE,
-    FACT_FIELDS,
     INT,
     LONG,
     PLACE_FIELDS,
@@ -29,7 +28,7 @@ DAILY_STEPS = (
 
 _VISITOR_FIELDS = dict(visit_date=TEXT, full_visitor_id=TEXT)
 _READ_FIELDS = dict(session_id=LONG, story_id=TEXT, visit_start=TIMESTAMP)
-_UNRANKED_FIELDS = {name: kind for name, kind in FACT_FIELDS.items() if name != "daily_rank"}
+_COUNT_FIELDS = dict(**PLACE_FIELDS, functional_area=TEXT, uvs=LONG, uvs_by_fa=LONG, story_id=TEXT)
 _KEYWORD_FIELDS = dict(story_id=TEXT, token=TEXT, occurrences=LONG, word_rank=INT)
 _TOPIC_FIELDS = dict(**_KEYWORD_FIELDS, job_number=LONG)
 
@@ -240,13 +239,21 @@ LIVE_PAGE_DIMENSIONS = Table(
     record(**_VISITOR_FIELDS, **PLACE_FIELDS, dim_index=INT, dim_value=TEXT),
     split_by="visit_date",
     sorted_by="full_visitor_id",
+    ranged=True,
 )
 LIVE_FACTS = Table(
     "live",
     "fact_changes",
-    record(visit_date=TEXT, **_UNRANKED_FIELDS, revision=LONG),
+    record(visit_date=TEXT, **_COUNT_FIELDS, revision=LONG),
     split_by="visit_date",
     sorted_by="story_id",
+    ranged=True,
+)
+LIVE_FACT_LABELS = Table(
+    "live",
+    "fact_label_changes",
+    record(story_id=TEXT, primary_site=TEXT, published_at=TIMESTAMP, headline=TEXT, revision=LONG),
+    sorted_by="story_id",
 )
 LIVE_CITY_READERS = Table(
     "live",

@@ -18,23 +18,26 @@ from storytide.operators.alerts import (
     window_start,
 )
 from storytide.operators.facts import (
-    CITY_STORY,
     FACT_KEY,
     changed_counts,
     count_changes,
+    in_city_ranges,
+    marked_dimensions,
     with_daily_rank,
+    with_labels,
 )
-from storytide.operators.joins import among, lookup, not_among, stack, with_keys
+from storytide.operators.joins import lookup, stack, with_keys
 from storytide.operators.sessions import (
     CITY,
     VISITOR,
     DayRange,
+    named_stories,
     page_dimensions,
     session_story_views,
     story_reads,
 )
 from storytide.sources import tables
-from storytide.sources.schemas import FACT_FIELDS, WEB_SESSIONS
+from storytide.sources.schemas import WEB_SESSIONS
 from storytide.sources.scratch import materialize
 from storytide.sources.store import Store
 from storytide.streaming.feeds import Feed, batch_name
@@ -45,6 +48,7 @@ READER_WINDOW_STEP = "24 hours"
 
 # A row without counts deletes the earlier ones of its key.
 FACTS = ChangeLog(tables.LIVE_FACTS, FACT_KEY)
+LABELS = ChangeLog(tables.LIVE_FACT_LABELS, ["story_id"])
 NEW_STORIES = ChangeLog(tables.LIVE_NEW_STORIES, ["story_id"])
 
 FIRST_SESSION = ("first_visit_start", "first_session_id", "first_city")
@@ -78,17 +82,18 @@ def start_facts(
     def apply_batch(dimensions: DataFrame, batch_id: int) -> None:
         if batch_name(batch_id) in store.loads(tables.LIVE_PAGE_DIMENSIONS):
             return
-        arrived = materialize(dimensions.distinct())
+        arrived = materialize(dimensions)
         days = split_values(arrived, "visit_date")
         stored = store.read(tables.LIVE_PAGE_DIMENSIONS, days)
-        earlier = materialize(with_keys(stored, arrived, VISITOR))
-        added = materialize(not_among(arrived, earlier, VISITOR, *arrived.drop(VISITOR).columns))
-        changes = materialize(count_changes(earlier, added, reader_areas))
-        known = among(FACTS.current(store, days, changes), changes, *CITY_STORY)
-        before = materialize(known.where("uvs IS NOT NULL"))
-        after = lookup(changed_counts(before, changes), labels, ["story_id"], "left")
-        FACTS.replace(store, after, batch_id)
+        # Visitors and stories without an added row change nothing, so a few may come along.
+        earlier = with_keys(stored, arrived, VISITOR, exact=False)
+        marked = materialize(marked_dimensions(earlier, arrived))
+        stories = materialize(named_stories(marked).select("story_id").distinct())
+        before = with_keys(store.read(tables.LIVE_FACTS, days), stories, "story_id", exact=False)
+        LABELS.replace(store, lookup(stories, labels, ["story_id"], "left"), batch_id)
+        FACTS.replace(store, changed_counts(before, count_changes(marked, reader_areas)), batch_id)
         # Dimensions go last: until they are stored, a replayed batch finds the same changes.
+        added = marked.where("added").select(*arrived.columns)
         extend(store, tables.LIVE_PAGE_DIMENSIONS, added, batch_name(batch_id))
 
     dimensions = page_dimensions(feed.read(store.spark, WEB_SESSIONS)).dropna(subset="dim_value")
@@ -99,10 +104,12 @@ def start_facts(
 def current_facts(store: Store, days: Collection[str] | None = None) -> DataFrame:
     """The live story fact, of all days or some.
 
-    Ranks are given on reading, since one new reader can shift every rank of a place.
+    Ranks are given on reading, since one new reader can shift every rank of a place. Labels are
+    stored once for each story and joined last, so that no shuffle carries them with every row.
     """
-    ranked = with_daily_rank(FACTS.current(store, days).where("uvs IS NOT NULL"))
-    return ranked.select("visit_date", *FACT_FIELDS)
+    stored = store.read(tables.LIVE_FACTS, days)
+    counts = FACTS.latest(in_city_ranges(stored, stored.count())).drop("revision")
+    return with_labels(with_daily_rank(counts.where("uvs IS NOT NULL")), LABELS.current(store))
 
 
 def start_city_readers(store: Store, feed: Feed, sites: DataFrame) -> StreamingQuery:

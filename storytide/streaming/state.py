@@ -36,7 +36,7 @@ class ChangeLog(NamedTuple):
         """Let ``rows`` replace the groups they belong to, unless this batch has done so."""
         revised = rows.withColumn("revision", F.lit(batch_id).cast("long"))
         fitting = revised.select(*self.table.schema.names)
-        extend(store, self.table, fitting, batch_name(batch_id), self._latest)
+        extend(store, self.table, fitting, batch_name(batch_id), self.latest)
 
     def current(
         self, store: Store, splits: Collection | None = None, wanted: DataFrame | None = None
@@ -45,9 +45,10 @@ class ChangeLog(NamedTuple):
         rows = store.read(self.table, splits)
         if wanted is not None:
             rows = with_keys(rows, wanted, self.table.sorted_by)
-        return self._latest(rows).drop("revision")
+        return self.latest(rows).drop("revision")
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """Of some stored rows, those of each group's last revision."""
         newest_first = [F.desc("revision")]
         return top_rows(rows, self.group, newest_first, 1, "place", keep_ties=True).drop("place")
 

@@ -6,13 +6,14 @@ import random
 from datetime import datetime
 from functools import partial
 
+from storytide.operators.facts import changed_counts
 from storytide.plans.facts.queries import story_fact
 from storytide.sources import schemas, tables
 from storytide.sources.schemas import INT, LONG, TEXT, record
 from storytide.sources.store import Table
 from storytide.streaming import catalogue as streams
 from storytide.streaming.state import MAX_FOLDERS, ChangeLog, extend, worth_merging
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.made_up import frame, hit, session, story
 from tests.scenarios import THREE_DAYS, scenario
 
@@ -92,6 +93,41 @@ def test_a_hundredth_of_a_day_in_many_cities_writes_just_the_rows_that_it_change
     assert rows_written(world, tables.LIVE_FACTS, 1) == len(changed) < len(facts) / 10
 
 
+@scenario
+def test_the_streamed_fact_follows_accounts_and_stores_each_headline_once_a_batch(world):
+    chance = random.Random(4)
+    places = [town(1), (*town(1)[:2], None, None), town(2), ("Land", None, "1", "2"), None]
+
+    def visit() -> dict:
+        read = hit(*chance.choices("abc", k=2), account=chance.choice([None, *"1234"]))
+        day = chance.choice(["20240301", "20240302"])
+        return session(f"v{chance.randrange(15)}", day, read, place=chance.choice(places))
+
+    visits = [visit() for _ in range(90)]
+    listed = [("1", "Finance"), ("2", "Finance"), ("2", "Law"), ("2", "Law"), ("3", None)]
+    areas = [{"account_id": account, "functional_area": area} for account, area in listed]
+    inputs = world.inputs(web_sessions=visits, reader_areas=areas, story_metadata=[story("a")])
+    start = streams.facts(world.store, inputs)
+    for part in (visits[:30], visits[20:60], visits[60:]):
+        world.deliver(start, *part)
+    assert world.live("facts") == rows_of(story_fact(world.spark, inputs.folder))
+    assert "headline" not in world.store.read(tables.LIVE_FACTS).columns
+    assert rows_written(world, tables.LIVE_FACT_LABELS, 2) == 3
+
+
+def test_changed_counts_take_one_shuffle(spark):
+    key = "visit_date country city latitude longitude story_id functional_area".split()
+    columns = ", ".join(f"{name} string" for name in key)
+    place = ("20240301", *town(1), "a")
+    stored = [(*place, "n/a", 1, None, 0), (*place, "n/a", 2, None, 1)]
+    moved = [(*place, None, 1, None), (*place[:3], None, None, "a", "Law", None, 1)]
+    counts = frame(spark, f"{columns}, uvs long, uvs_by_fa long, revision long", stored)
+    changes = frame(spark, f"{columns}, place_change int, area_change int", moved)
+    changed = changed_counts(counts, changes)
+    assert plan_of(changed).count("Exchange") == 1
+    assert rows_of(changed) == [(*place, "Law", 3, 1), (*place, "n/a", None, None)]
+
+
 @scenario
 def test_story_streams_write_only_the_stories_of_a_batch(world):
     stories = [story(f"s{n:03d}", "bond yield") for n in range(500)]
