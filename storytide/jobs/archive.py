@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storytide.operators.joins import stack
-from storytide.operators.stories import current_versions
+from storytide.operators.stories import current_versions, spread_stories
 from storytide.operators.terms import TOPIC_SEPARATOR, frequent_words, in_order, term_counts
 from storytide.sources import tables
 from storytide.sources.ranged import FileSizes, fetch, write_ranged
@@ -22,7 +22,7 @@ def publish_archive(
     """Write every current story and its keywords anew. One index makes both visible at once."""
     folder = store.new_folder("published/archive")
     stories = materialize(current_versions(metadata))
-    topics = materialize(frequent_words(term_counts(stories, stop_list)))
+    topics = materialize(frequent_words(term_counts(spread_stories(stories), stop_list)))
 
     def written(content: str, rows: DataFrame, *order: str) -> DataFrame:
         index = write_ranged(rows, f"{folder}/{content}", ["story_id", *order], sizes)

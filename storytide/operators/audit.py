@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from storytide.functions.dates import date_to_key, key_to_date, timestamp_literal
 from storytide.functions.text import row_digest
 from storytide.operators.joins import among, lookup, stack
+from storytide.operators.stories import spread_stories
 from storytide.operators.terms import body_tokens, frequent_words, only_terms, term_counts
 
 # The share of a topic load's stories that may end up without topic words.
@@ -265,7 +266,7 @@ def topic_gates_by_job(stories: DataFrame, ledger: DataFrame, stop_list: DataFra
         F.first("body").alias("body"), F.count("*").alias("copies")
     )
     staged = (
-        frequent_words(term_counts(bodies, stop_list, row), row)
+        frequent_words(term_counts(spread_stories(bodies, row), stop_list, row), row)
         .groupBy("job_number", "story_id", "token")
         .agg(F.sum("copies").alias("times"))
         .groupBy("job_number")

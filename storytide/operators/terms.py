@@ -1,7 +1,8 @@
 """From HTML bodies to tokens, term counts and keywords.
 
 Current versions arrive partitioned by story, and all steps here keep that partitioning: as
-long as the stop list is small enough for Spark to broadcast, no token is ever shuffled.
+long as the stop list is small enough for Spark to broadcast, no token is ever shuffled. A task
+holds the terms of all its stories, so pass stored stories through ``stories.spread_stories``.
 """
 
 from __future__ import annotations

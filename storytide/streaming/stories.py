@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storytide.jobs.upkeep import split_values
 from storytide.operators.joins import among, with_keys
-from storytide.operators.stories import PRECEDENCE, best_rows
+from storytide.operators.stories import PRECEDENCE, best_rows, spread_stories
 from storytide.operators.terms import frequent_words, term_counts
 from storytide.sources import tables
 from storytide.sources.schemas import STORY_METADATA
@@ -37,7 +37,7 @@ def start_keywords(store: Store, feed: Feed, stop_list: DataFrame) -> StreamingQ
         if better.isEmpty():
             return
         dates = better.select("story_id", "published_at")
-        words = frequent_words(term_counts(better, stop_list))
+        words = frequent_words(term_counts(spread_stories(better), stop_list))
         KEYWORDS.replace(store, dates.join(words, "story_id", "left"), batch_id)
         extend(store, tables.LIVE_STORY_VERSIONS, better, batch)
         # The index goes last: until it has the batch, a replay finds the same improvements.

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from storytide.operators.phrases import phrase_marks
 from storytide.operators.stories import current_versions
+from storytide.operators.terms import current_keywords, text_words
 from storytide.plans.text import queries as text
+from storytide.plans.upkeep import queries as upkeep
 from storytide.sources.inputs import Inputs
 from tests.compare import plan_of, rows_of
 from tests.made_up import fact, frame, hit, session, story, write_tables
@@ -67,3 +69,27 @@ def test_each_word_is_marked_once_without_a_table_of_all_words(spark):
     found = marks.select("token", "match_length", "in_phrase")
     wanted = [("a", 3, True), ("b", None, True), ("c", None, True), ("d", None, False)]
     assert rows_of(found) == wanted
+
+
+@pytest.fixture
+def texts_per_task(monkeypatch) -> list[int]:
+    """For each table whose texts are split into words: the most that one task gets."""
+    sizes = []
+
+    def noted(rows, *others):
+        sizes.append(largest_task(rows))
+        return text_words(rows, *others)
+
+    monkeypatch.setattr("storytide.operators.terms.text_words", noted)
+    return sizes
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        upkeep.stop_list_keyword_refresh,
+    ],
+)
+def test_queries_count_terms_in_small_tasks(inputs, texts_per_task, query):
+    query(inputs.spark, inputs.folder)
+    assert max(texts_per_task) < 2 * TASK_STORIES
