@@ -13,6 +13,7 @@ from storytide.functions.sketches import estimated_readers, merged_sketch, reade
 from storytide.operators.joins import lookup
 from storytide.operators.ranking import shared_ranks, top_rows
 from storytide.operators.sessions import CITY, VISITOR
+from storytide.operators.tasks import spread
 from storytide.operators.terms import TOPIC_SEPARATOR
 from storytide.sources.scratch import materialize
 
@@ -20,12 +21,18 @@ LEADING_TOPICS = 20
 REACH_DAYS = (1, 2, 7)
 # A topic that leads in every city is paired up in this many parts.
 CITY_BLOCKS = 32
+# One task tells apart the topics of so many reads, each of which has up to six.
+TASK_READS = 100_000
 
 
 def with_topics(reads: DataFrame, keywords: DataFrame, *columns: str) -> DataFrame:
-    """The distinct ``columns`` and ``story_id`` of reads, once per ``token`` of the story."""
-    distinct_reads = reads.select(*columns, "story_id").distinct()
-    return lookup(distinct_reads, keywords.select("story_id", "token"), ["story_id"])
+    """The distinct ``columns`` and ``story_id`` of reads, once per ``token`` of the story.
+
+    Rows that differ only in their story share a task, of about ``TASK_READS`` reads.
+    """
+    distinct_reads = materialize(reads.select(*columns, "story_id").distinct())
+    topics = lookup(distinct_reads, keywords.select("story_id", "token"), ["story_id"])
+    return spread(topics, distinct_reads.count(), TASK_READS, *columns, "token")
 
 
 def located(reads: DataFrame) -> DataFrame:

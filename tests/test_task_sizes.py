@@ -9,10 +9,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from storytide.operators.audiences import with_topics
 from storytide.operators.phrases import phrase_marks
+from storytide.operators.sessions import story_reads
 from storytide.operators.stories import current_versions
 from storytide.operators.terms import current_keywords, text_words
 from storytide.plans.text import queries as text
+from storytide.plans.topics import queries as topics
 from storytide.plans.upkeep import queries as upkeep
 from storytide.sources.inputs import Inputs
 from tests.compare import plan_of, rows_of
@@ -88,8 +91,18 @@ def texts_per_task(monkeypatch) -> list[int]:
     "query",
     [
         upkeep.stop_list_keyword_refresh,
+        topics.area_topic_affinity,
     ],
 )
 def test_queries_count_terms_in_small_tasks(inputs, texts_per_task, query):
     query(inputs.spark, inputs.folder)
     assert max(texts_per_task) < 2 * TASK_STORIES
+
+
+def test_reads_get_their_topics_in_small_tasks(inputs, monkeypatch):
+    reads = story_reads(inputs.sessions)
+    keywords = current_keywords(inputs.metadata, inputs.stop_list)
+    wanted = rows_of(with_topics(reads, keywords, "full_visitor_id"))
+    monkeypatch.setattr("storytide.operators.audiences.TASK_READS", 10)
+    found = with_topics(reads, keywords, "full_visitor_id")
+    assert rows_of(found) == wanted and largest_task(found) < len(wanted) / 4
