@@ -93,6 +93,7 @@ def texts_per_task(monkeypatch) -> list[int]:
         upkeep.stop_list_keyword_refresh,
         topics.area_topic_affinity,
         topics.city_topic_overlap,
+        text.document_term_matrix,
     ],
 )
 def test_queries_count_terms_in_small_tasks(inputs, texts_per_task, query):
