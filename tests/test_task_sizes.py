@@ -94,6 +94,7 @@ def texts_per_task(monkeypatch) -> list[int]:
         topics.area_topic_affinity,
         topics.city_topic_overlap,
         text.document_term_matrix,
+        topics.hub_topic_overlap,
     ],
 )
 def test_queries_count_terms_in_small_tasks(inputs, texts_per_task, query):
