@@ -95,6 +95,7 @@ def texts_per_task(monkeypatch) -> list[int]:
         topics.city_topic_overlap,
         text.document_term_matrix,
         topics.hub_topic_overlap,
+        topics.topic_cooccurrence,
     ],
 )
 def test_queries_count_terms_in_small_tasks(inputs, texts_per_task, query):
