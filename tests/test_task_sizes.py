@@ -96,6 +96,7 @@ def texts_per_task(monkeypatch) -> list[int]:
         text.document_term_matrix,
         topics.hub_topic_overlap,
         topics.topic_cooccurrence,
+        topics.topic_reach_windows,
     ],
 )
 def test_queries_count_terms_in_small_tasks(inputs, texts_per_task, query):
