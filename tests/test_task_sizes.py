@@ -97,6 +97,7 @@ def texts_per_task(monkeypatch) -> list[int]:
         topics.hub_topic_overlap,
         topics.topic_cooccurrence,
         topics.topic_reach_windows,
+        topics.topic_sharing_alert_history,
     ],
 )
 def test_queries_count_terms_in_small_tasks(inputs, texts_per_task, query):
