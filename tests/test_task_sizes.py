@@ -100,6 +100,7 @@ def texts_per_task(monkeypatch) -> list[int]:
         topics.topic_sharing_alert_history,
         topics.topic_word_groups,
         text.story_keywords,
+        upkeep.story_topic_star,
     ],
 )
 def test_queries_count_terms_in_small_tasks(inputs, texts_per_task, query):
