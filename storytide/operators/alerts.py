@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from storytide.functions.dates import format_day, key_to_date
 from storytide.functions.poisson import poisson_tail
-from storytide.operators.audiences import located, with_topics
+from storytide.operators.audiences import TASK_READS, located, with_topics
 from storytide.operators.joins import among, lookup
 from storytide.operators.sessions import CITY, NO_DAYS, VISITOR, DayRange, between_days, day_range
+from storytide.operators.tasks import spread
 
 WINDOW_DAYS = 2
 WRITING_BASELINE_WINDOWS = 14
@@ -61,8 +62,9 @@ def added_topic_readers(arrived: DataFrame, earlier: DataFrame, keywords: DataFr
     reader = [VISITOR, "visit_date", *CITY]
     new = located(arrived).withColumn("new", F.lit(True))
     old = among(earlier, new, *reader).withColumn("new", F.lit(False))
+    topics = lookup(new.unionByName(old), keywords.select("story_id", "token"), ["story_id"])
     return (
-        lookup(new.unionByName(old), keywords.select("story_id", "token"), ["story_id"])
+        spread(topics, arrived.count(), TASK_READS, *reader, "token")
         .groupBy(*reader, "token")
         .agg(F.bool_and("new").alias("new"))
         .where("new")

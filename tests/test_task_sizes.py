@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from storytide.operators.alerts import added_topic_readers
 from storytide.operators.audiences import with_topics
 from storytide.operators.phrases import phrase_marks
 from storytide.operators.sessions import story_reads
@@ -18,6 +19,7 @@ from storytide.plans.text import queries as text
 from storytide.plans.topics import queries as topics
 from storytide.plans.upkeep import queries as upkeep
 from storytide.sources.inputs import Inputs
+from storytide.streaming import catalogue as streams
 from tests.compare import plan_of, rows_of
 from tests.made_up import fact, frame, hit, session, story, write_tables
 
@@ -115,3 +117,25 @@ def test_reads_get_their_topics_in_small_tasks(inputs, monkeypatch):
     monkeypatch.setattr("storytide.operators.audiences.TASK_READS", 10)
     found = with_topics(reads, keywords, "full_visitor_id")
     assert rows_of(found) == wanted and largest_task(found) < len(wanted) / 4
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [
+        streams.alerts,
+    ],
+)
+def test_streams_count_terms_in_small_tasks(inputs, store, texts_per_task, stream):
+    stream(store, inputs)
+    assert max(texts_per_task) < 2 * TASK_STORIES
+
+
+def test_new_readers_of_topics_are_told_apart_in_small_tasks(inputs, monkeypatch):
+    reads = story_reads(inputs.sessions)
+    keywords = current_keywords(inputs.metadata, inputs.stop_list)
+    earlier = reads.where("story_id < 's3'")
+    wanted = rows_of(added_topic_readers(reads, earlier, keywords))
+    monkeypatch.setattr("storytide.operators.alerts.TASK_READS", 10)
+    found = added_topic_readers(reads, earlier, keywords)
+    assert re.search(r"hashpartitioning\(full_visitor_id.*REPARTITION_BY_NUM", plan_of(found))
+    assert wanted and rows_of(found) == wanted
