@@ -123,6 +123,7 @@ def test_reads_get_their_topics_in_small_tasks(inputs, monkeypatch):
     "stream",
     [
         streams.alerts,
+        streams.alert_episodes,
     ],
 )
 def test_streams_count_terms_in_small_tasks(inputs, store, texts_per_task, stream):
