@@ -21,6 +21,7 @@ from storytide.operators.audit import MAX_MISSING_RATE
 from storytide.operators.corpus import distinctive_words
 from storytide.operators.joins import stack
 from storytide.operators.stemming import stem_counts
+from storytide.operators.stories import spread_stories
 from storytide.operators.terms import body_tokens, count_terms, frequent_words, only_terms
 from storytide.sources import tables
 from storytide.sources.scratch import materialize, small_table, temporary_scratch
@@ -115,7 +116,7 @@ def run_topic_load(
         return TopicLoad(None, outcomes)
 
     with timer.step("body_run_time"):
-        counts = materialize(options.term_counts(stories, stop_list))
+        counts = materialize(options.term_counts(spread_stories(stories), stop_list))
     with timer.step("lda_run_time"):
         jobs = stories.groupBy("story_id").agg(F.max("job_number").alias("job_number"))
         words = extractor(counts).join(jobs, "story_id")

@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from storytide.jobs.topic_load import EXTRACTORS, run_topic_load
 from storytide.operators.alerts import added_topic_readers
 from storytide.operators.audiences import with_topics
 from storytide.operators.phrases import phrase_marks
@@ -18,6 +19,7 @@ from storytide.operators.terms import current_keywords, text_words
 from storytide.plans.text import queries as text
 from storytide.plans.topics import queries as topics
 from storytide.plans.upkeep import queries as upkeep
+from storytide.sources import tables
 from storytide.sources.inputs import Inputs
 from storytide.streaming import catalogue as streams
 from tests.compare import plan_of, rows_of
@@ -140,3 +142,11 @@ def test_new_readers_of_topics_are_told_apart_in_small_tasks(inputs, monkeypatch
     found = added_topic_readers(reads, earlier, keywords)
     assert re.search(r"hashpartitioning\(full_visitor_id.*REPARTITION_BY_NUM", plan_of(found))
     assert wanted and rows_of(found) == wanted
+
+
+def test_the_topic_load_counts_terms_in_small_tasks(inputs, store, texts_per_task):
+    store.append(tables.STORIES, inputs.metadata.selectExpr("*", "1L AS job_number"), "job-1")
+    counted = dict(job_number=1, distinct_story_load=STORIES, accumulated_story_load=STORIES)
+    store.log(tables.LEDGER, [counted], "job-1")
+    assert run_topic_load(store, inputs.stop_list, EXTRACTORS["counts"]).promoted
+    assert max(texts_per_task) < 2 * TASK_STORIES
