@@ -105,6 +105,7 @@ def texts_per_task(monkeypatch) -> list[int]:
         topics.topic_word_groups,
         text.story_keywords,
         upkeep.story_topic_star,
+        topics.topic_reading_alert,
     ],
 )
 def test_queries_count_terms_in_small_tasks(inputs, texts_per_task, query):
