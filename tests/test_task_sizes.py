@@ -106,6 +106,7 @@ def texts_per_task(monkeypatch) -> list[int]:
         text.story_keywords,
         upkeep.story_topic_star,
         topics.topic_reading_alert,
+        upkeep.stored_topic_history,
     ],
 )
 def test_queries_count_terms_in_small_tasks(inputs, texts_per_task, query):
