@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from storytide.operators.corpus import story_count
 from storytide.operators.joins import lookup
 from storytide.operators.ranking import top_rows
+from storytide.operators.tasks import spread
 from storytide.operators.terms import TOPIC_WORDS
 from storytide.sources.scratch import materialize
 
 MIN_PAIR_STORIES = 2
 MIN_SHARED_KEYWORDS = 2
 RELATED_STORIES = 3
+# One task works through the subsets of so many keywords; six of them have 57.
+TASK_KEYWORDS = 30_000
 
 
 def keyword_subsets(keywords: DataFrame, sizes: Container[int]) -> DataFrame:
@@ -63,15 +66,18 @@ def closest_stories(keywords: DataFrame, limit: int = RELATED_STORIES) -> DataFr
     keywords nominates its ``limit + 1`` smallest stories. That loses nothing: a story that its
     shared subset does not nominate has ``limit`` others before it that share at least as much.
     """
-    subsets = keyword_subsets(keywords, range(MIN_SHARED_KEYWORDS, TOPIC_WORDS + 1))
+    work = keywords.count()
+    by_story = spread(keywords, work, TASK_KEYWORDS, "story_id")
+    subsets = keyword_subsets(by_story, range(MIN_SHARED_KEYWORDS, TOPIC_WORDS + 1))
     nominees = (
         top_rows(subsets, ["subset"], ["story_id"], limit + 1, "place")
         .groupBy("subset")
         .agg(F.collect_list("story_id").alias("nominees"))
         .where(F.size("nominees") > 1)
     )
+    nominated = lookup(subsets, nominees, ["subset"]).drop("subset")
     candidates = (
-        lookup(subsets, nominees, ["subset"])
+        spread(nominated, work, TASK_KEYWORDS, "story_id")
         .withColumn("related_story_id", F.explode("nominees"))
         .where("related_story_id != story_id")
         .groupBy("story_id", "related_story_id")

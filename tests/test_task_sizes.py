@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storytide.jobs.topic_load import EXTRACTORS, run_topic_load
 from storytide.operators.alerts import added_topic_readers
 from storytide.operators.audiences import with_topics
+from storytide.operators.keyword_graph import closest_stories
 from storytide.operators.phrases import phrase_marks
 from storytide.operators.sessions import story_reads
 from storytide.operators.stories import current_versions
@@ -107,6 +108,7 @@ def texts_per_task(monkeypatch) -> list[int]:
         upkeep.story_topic_star,
         topics.topic_reading_alert,
         upkeep.stored_topic_history,
+        topics.related_stories,
     ],
 )
 def test_queries_count_terms_in_small_tasks(inputs, texts_per_task, query):
@@ -152,3 +154,11 @@ def test_the_topic_load_counts_terms_in_small_tasks(inputs, store, texts_per_tas
     store.log(tables.LEDGER, [counted], "job-1")
     assert run_topic_load(store, inputs.stop_list, EXTRACTORS["counts"]).promoted
     assert max(texts_per_task) < 2 * TASK_STORIES
+
+
+def test_closest_stories_are_chosen_in_small_tasks(inputs, monkeypatch):
+    keywords = current_keywords(inputs.metadata, inputs.stop_list)
+    wanted = rows_of(closest_stories(keywords))
+    monkeypatch.setattr("storytide.operators.keyword_graph.TASK_KEYWORDS", 120)
+    found = closest_stories(keywords)
+    assert rows_of(found) == wanted and largest_task(found) < len(wanted) / 4
