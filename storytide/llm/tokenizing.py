@@ -21,8 +21,11 @@ from storytide.llm.documents import whole_text
 # What a Python worker holds at a time: bytes of text in hand, and bytes of remembered words.
 TEXT_BYTES = 8 << 20
 MEMO_BYTES = 64 << 20
+# The memo grows by pages of about so many words, so that it is never copied as a whole.
+PAGE_WORDS = 10_000
 
 ID_LISTS = pa.list_(pa.uint32())
+MEMO = pa.schema({"word": pa.string(), "ids": ID_LISTS})
 SPACING_PROBE = " It's  3.14,\tNAÏVE\r\ne\u0301 \u0301x\x0b(a)\x0c'll 字 "
 # Letters that never combine with each other, and what usually follows a word.
 LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
@@ -57,10 +60,16 @@ class Vocabulary:
             state["encoder"] = TextEncoder(Tokenizer.from_str(state["file"]))
         for batch in batches:
             for run in bounded_runs(pc.binary_length(batch["text"]), TEXT_BYTES):
-                lists = state["encoder"].encode(batch["text"][run])
-                sizes = lists.value_lengths().to_numpy()
-                ids = np.insert(lists.flatten().to_numpy(), np.cumsum(sizes), self._end_id)
-                yield Encoded(batch["doc_id"][run], ids, offsets_of(sizes + 1))
+                ids, offsets = self._ended(state["encoder"].encode(batch["text"][run]))
+                yield Encoded(batch["doc_id"][run], ids, offsets)
+
+    def _ended(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all lists in a row, each followed by the end id, and their offsets."""
+        # Arrow would keep what it has freed, also while the worker waits for another task.
+        pa.default_memory_pool().release_unused()
+        sizes = lists.value_lengths().to_numpy()
+        ids = np.insert(lists.flatten().to_numpy(), np.cumsum(sizes), self._end_id)
+        return ids, offsets_of(sizes + 1)
 
 
 class TextEncoder:
@@ -76,7 +85,7 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._model, self._memo_bytes = tokenizer, tokenizer.model, memo_bytes
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        self._pages: list[pa.RecordBatch] = []
         self._letters = self._plain_letters()
         self._endings = {
             ending: self._ids(ending)
@@ -93,29 +102,34 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self.by_word:
             return pa.array([self._ids(text) for text in texts.to_pylist()], ID_LISTS)
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        places = self._remember(coded.dictionary)
-        word_ids = self._word_ids.take(places).take(coded.indices)
-        return pa.ListArray.from_arrays(word_ids.offsets.take(words.offsets), word_ids.values)
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words in the memo, after adding those that it lacks."""
-        while len(self._words) and self._words.nbytes + self._word_ids.nbytes > self._memo_bytes:
+        coded, starts = _coded_words(texts)
+        pa.default_memory_pool().release_unused()
+        word_ids = self._look_up(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(word_ids.offsets.take(starts), word_ids.values)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those that the memo lacks are encoded and added to it."""
+        while sum(page.nbytes for page in self._pages) > self._memo_bytes:
             # Frequent words are met early, so the older half is the more useful one.
-            half = len(self._words) // 2
-            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
+            del self._pages[len(self._pages) // 2 :]
+        memo = pa.Table.from_batches(self._pages, MEMO)
         # Probing the words with the memo spares building a hash table of the whole memo.
-        met = pc.index_in(self._words, value_set=words)
+        met = pc.index_in(memo["word"], value_set=words)
+        known, found = met.drop_null().to_numpy(), memo["ids"].filter(met.is_valid()).chunks
         places = np.full(len(words), -1)
-        places[met.drop_null()] = pc.indices_nonzero(met.is_valid())
+        places[known] = np.arange(len(known))
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        new_words = words.take(new)
-        new_ids = map(self._word, new_words.to_numpy(zero_copy_only=False))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, pa.array(new_ids, ID_LISTS)])
-        return places
+        places[new] = len(known) + np.arange(len(new))
+        for first in range(0, len(new), PAGE_WORDS):
+            found.append(self._remember(words.take(new[first : first + PAGE_WORDS])))
+        return pa.chunked_array(found, ID_LISTS).combine_chunks().take(places)
+
+    def _remember(self, words: pa.Array) -> pa.ListArray:
+        """The ids of new words, which go onto the memo's last page or begin the next."""
+        ids = pa.array(map(self._word, words.to_numpy(zero_copy_only=False)), ID_LISTS)
+        begun = [self._pages.pop()] if self._pages and len(self._pages[-1]) < PAGE_WORDS else []
+        self._pages.append(pa.concat_batches([*begun, pa.record_batch([words, ids], MEMO)]))
+        return ids
 
     def _word(self, word: str) -> list[int]:
         """Most of the tokenizer's time goes into finding pieces, which a plain word can skip."""
@@ -140,3 +154,9 @@ class TextEncoder:
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, pa.Array]:
+    """The words of all texts in a row, and where those of each text begin."""
+    words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    return words.flatten().dictionary_encode(), words.offsets

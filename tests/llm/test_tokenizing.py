@@ -34,6 +34,16 @@ def test_every_latin_character_is_encoded_alike_in_every_place_of_a_word(tokeniz
     assert TextEncoder(tokenizer).encode(pa.array(texts)).to_pylist() == wanted
 
 
+def test_a_new_word_is_remembered_without_a_copy_of_the_memo(tokenizer):
+    encoder, pool = TextEncoder(tokenizer), pa.default_memory_pool()
+    words = [f"madeupword{number}" for number in range(100_000)]
+    encoder.encode(pa.array(words))
+    text, before = f"{words[-1]} novel {words[0]} {words[54_321]}", pool.total_bytes_allocated()
+    [ids] = encoder.encode(pa.array([text])).to_pylist()
+    assert pool.total_bytes_allocated() - before < sum(map(len, words))
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     text = f"  {prose(random.Random(1), 20)}\n\nend "
