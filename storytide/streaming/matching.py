@@ -4,15 +4,18 @@ Spark's stream-stream join does the matching, on ids and times alone, and its wa
 each row when nothing punctual can match it any more. A row behind the watermark would be dropped.
 So both sides are also stored, in parts by time and lateness, and a batch joins its rows to the few
 stored parts where one side of a possible pair was late.
+
+The join's cost goes by the rows in its state, so reads wait there in bundles by story and day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +36,10 @@ VERSION = ("story_id", "published_at")
 # Spark adds days to an instant in the session's time zone, so the join's own bounds are wider.
 ZONE_MARGIN = timedelta(hours=3)
 
+BUNDLE = "story_id string, sessions array<long>, visits array<timestamp_ntz>"
+# A task bundles about so many reads at a time, which also limits the size of a bundle.
+HELD_READS = 200_000
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -128,13 +135,34 @@ def _joined(reads: DataFrame, versions: DataFrame, rules: MatchRules) -> DataFra
         timed = rows.select("*", salt.alias("salt"), event_time(F.col(moment)).alias(f"_{moment}"))
         return timed.withWatermark(f"_{moment}", f"{rules.lateness.total_seconds()} seconds")
 
-    left = side(reads, "visit_start", F.pmod(F.hash("session_id"), F.lit(rules.salts)))
+    # Timed by its last visit, a bundle is neither late nor released before all of its reads are.
+    bundles = _bundled(reads).withColumn("last_visit", F.array_max("visits"))
+    left = side(bundles, "last_visit", F.pmod(F.hash("sessions"), F.lit(rules.salts)))
     copies = F.explode(F.sequence(F.lit(0), F.lit(rules.salts - 1)))
     right = side(versions, "published_at", copies)
     right = right.withColumnsRenamed({"story_id": "version_id", "salt": "version_salt"})
-    in_range = rules.allow(F.col("_published_at"), F.col("_visit_start"), ZONE_MARGIN)
+    whole_day = replace(rules, before=rules.before + timedelta(days=1))
+    in_range = whole_day.allow(F.col("_published_at"), F.col("_last_visit"), ZONE_MARGIN)
     pairs = left.join(right, F.expr("story_id = version_id AND salt = version_salt") & in_range)
-    return pairs.select(*READ, "published_at")
+    each_read = "inline(arrays_zip(sessions, visits)) AS (session_id, visit_start)"
+    return pairs.selectExpr(each_read, *VERSION)
+
+
+def _bundled(reads: DataFrame) -> DataFrame:
+    """The ``sessions`` and ``visits`` of a story on one day, as far as they meet in a task."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held, size = [first], len(first)
+            while size < HELD_READS and (more := next(batches, None)) is not None:
+                held.append(more)
+                size += len(more)
+            groups = pa.Table.from_batches(held).group_by(["story_id", "day"], use_threads=False)
+            lists = groups.aggregate([("session_id", "list"), ("visit_start", "list")])
+            names = {"session_id_list": "sessions", "visit_start_list": "visits"}
+            yield from lists.select(["story_id", *names]).rename_columns(names).to_batches()
+
+    return reads.withColumn("day", F.col("visit_start").cast("date")).mapInArrow(bundle, BUNDLE)
 
 
 def _watermark(rules: MatchRules, *clocks: Iterable[datetime | None]) -> datetime:

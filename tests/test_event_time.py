@@ -227,6 +227,19 @@ def test_a_read_waits_for_its_story_and_is_reported_once_when_none_comes(world):
     ]
 
 
+@scenario
+def test_the_reads_of_a_story_and_day_wait_as_one_row_and_match_one_by_one(world):
+    visits = [visit(at(hour), at(48), "a") for hour in range(48)]
+    waiting = match(world, visits, [story("other", published_at=at(-46))])
+    assert state_rows(waiting, "numRowsTotal")[-1] == 2 + RULES.salts
+    match(world, [], [story("a", published_at=at(hour)) for hour in (-45, 50)])
+    assert "late" not in "".join(world.store.splits(tables.ARRIVED_VERSIONS))
+    assert world.stored(tables.READ_MATCHES, "visit_start", "published_at") == [
+        *((at(hour), at(-45)) for hour in range(4)),
+        *((at(hour), at(50)) for hour in range(45, 48)),
+    ]
+
+
 @scenario
 def test_matches_equal_plain_python_in_any_order_and_after_a_failed_batch(world):
     chance, names = random.Random(3), [f"story {n}" for n in range(25)]
