@@ -16,6 +16,8 @@ from storytide.sources.scratch import scratch_folder, temporary_scratch
 from storytide.sources.store import Store, Table
 
 REPLAY_DELIVERIES = 3
+# Once a writing task has so many files open, it sorts all its other rows by folder.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,24 @@ class Backlog(NamedTuple):
         borders = self.rows.select(self.order.alias("order")).approxQuantile("order", shares, 0.01)
         return sum(((self.order > border).cast("int") for border in borders), F.lit(0))
 
+    def deal_out(self, deliveries: int, folder: str) -> None:
+        """Write each delivery to a subfolder, in one pass and without sorting.
+
+        A task keeps a file open for each delivery, so it holds a row group of each instead of all
+        the rows it reads. Spark offers that as a session setting only, which is put back after.
+        """
+        dealt = self.rows.withColumn("delivery", self.delivery(deliveries))
+        settings = dealt.sparkSession.conf
+        before = settings.get(OPEN_FILES_SETTING, None)
+        settings.set(OPEN_FILES_SETTING, deliveries + 1)
+        try:
+            dealt.write.partitionBy("delivery").parquet(folder)
+        finally:
+            if before is None:
+                settings.unset(OPEN_FILES_SETTING)
+            else:
+                settings.set(OPEN_FILES_SETTING, before)
+
 
 # Starts or resumes a stream on its feeds.
 Starter = Callable[..., StreamingQuery | Relay]
@@ -110,8 +130,7 @@ def replay_together(
     spark = backlogs[0].rows.sparkSession
     folders = [Folder(spark, scratch_folder(spark, "replay")) for _ in backlogs]
     for backlog, files in zip(backlogs, folders):
-        dealt = backlog.rows.withColumn("delivery", backlog.delivery(deliveries))
-        dealt.write.partitionBy("delivery").parquet(files.location("waiting"))
+        backlog.deal_out(deliveries, files.location("waiting"))
         files.write_text("arrived/_started", "")
     for number in range(deliveries):
         due = [files for files in folders if files.exists(f"waiting/delivery={number}")]

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from datetime import datetime
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from storytide.plans.upkeep import queries as upkeep
 from storytide.sources import tables
 from storytide.sources.inputs import Inputs
 from storytide.streaming import catalogue as streams
+from storytide.streaming.feeds import REPLAY_DELIVERIES, replay
 from tests.compare import plan_of, rows_of
 from tests.made_up import fact, frame, hit, session, story, write_tables
 
@@ -137,6 +141,28 @@ def test_streams_count_terms_in_small_tasks(inputs, store, texts_per_task, strea
     assert max(texts_per_task) < 2 * TASK_STORIES
 
 
+def test_a_replay_writes_its_deliveries_while_it_still_reads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("storytide.streaming.feeds.scratch_folder", lambda *_: str(tmp_path))
+    own, ids = spark.newSession(), range(300_000)
+    own.conf.set("parquet.block.size", 16_384)
+    settings = own.conf.getAll
+
+    def end_once_written(_):
+        yield from pa.table({"id": ids}).to_batches(10_000)
+        for _ in range(300):
+            sizes = [file.stat().st_size for file in tmp_path.rglob("*.parquet")]
+            if sum(size > 16_384 for size in sizes) == REPLAY_DELIVERIES:
+                return
+            time.sleep(0.1)
+        raise TimeoutError("the task holds its rows back until it has read them all")
+
+    start = Mock()
+    replay(own.range(0, 1, 1, 1).mapInArrow(end_once_written, "id long"), start)
+    arrived = own.read.parquet(str(tmp_path / "arrived"), recursiveFileLookup=True)
+    assert sorted(arrived.toArrow()["id"].to_pylist()) == list(ids)
+    assert start.call_count == REPLAY_DELIVERIES and own.conf.getAll == settings
+
+
 def test_new_readers_of_topics_are_told_apart_in_small_tasks(inputs, monkeypatch):
     reads = story_reads(inputs.sessions)
     keywords = current_keywords(inputs.metadata, inputs.stop_list)
